@@ -1,0 +1,122 @@
+"""Many-to-one joins that stay balanced when one key holds much of the data.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Here
+the "one" side is nearly always an aggregate, so these joins do the splitting themselves.
+"""
+
+from collections.abc import Sequence
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import functions as F
+
+from rollcall.functions.times import HOUR, slot
+from rollcall.sources.scratch import materialize
+
+# A key is split once it has more rows than one task should handle alone.
+ROWS_PER_TASK = 100_000
+
+# The most that is ever sent to every executor.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+_BUCKETS = 16_384
+_ROW_OVERHEAD_BYTES = 32
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join `rows` to a `table` with one row per key, spreading crowded keys over many tasks.
+
+    `how` is `left`, `inner`, `left_semi` or `left_anti`. The keys of `rows` are counted first,
+    in a pass of their own, so `rows` should be cheap to read twice.
+    """
+    pieces = _pieces_per_key(rows, keys)
+    if pieces is None:
+        return rows.join(table, list(keys), how)
+    # Unlike a random number, the partition id gives a retried task the same salt for each row.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+class Lookup:
+    """A table with one row per key that is likely, but not certain, to be small.
+
+    It is computed once and measured. Joins broadcast it if it fits, which leaves the other side
+    where it is, and are salted if it does not.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        measured = Observation()
+        row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+        self.keys = list(keys)
+        self.table = materialize(table.observe(measured, F.sum(row_bytes).alias("bytes")), "lookup")
+        self.fits = (measured.get["bytes"] or 0) <= BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if self.fits:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return salted_join(rows, self.table, self.keys, how)
+
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """Cut a large table down to the keys of a small batch, by a scan without a shuffle."""
+        if self.fits:
+            return self
+        wanted = Lookup(rows.select(*self.keys).distinct(), self.keys)
+        return Lookup(wanted.join(self.table, "left_semi"), self.keys) if wanted.fits else self
+
+
+def as_of_join(rows: DataFrame, history: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """Add to each row the `value` of its key's latest `history` row that is not after it.
+
+    Of several at that instant the greatest value wins. A row without one gets null. No row is
+    paired with its whole past: both sides are laid on one timeline per key, which is cut into
+    hours, and each hour is handed the last value of the hours before it.
+    """
+    questions = rows.select(key, at).dropna()
+    relevant = Lookup(questions.select(key).distinct(), [key]).join(history, "left_semi")
+    facts = relevant.dropna(subset=at).select(key, at, F.struct(at, value).alias("found"))
+    timeline = (
+        facts.unionByName(questions.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+        .groupBy(key, at)
+        .agg(F.max("found").alias("found"), F.max("asked").alias("asked"))
+        .withColumn("hour", slot(at, HOUR))
+    )
+
+    earlier_hours = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        timeline.groupBy(key, "hour")
+        .agg(F.max("found").alias("found"), F.max("asked").alias("asked"))
+        .withColumn("found", F.max("found").over(earlier_hours))
+        .where("asked")
+        .drop("asked")
+    )
+
+    so_far = Window.partitionBy(key, "hour").orderBy(F.asc_nulls_first(at))
+    answers = (
+        timeline.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn(value, F.max("found").over(so_far)[value])
+        .where("asked")
+        .select(key, at, value)
+    )
+    return salted_join(rows, answers, [key, at])
+
+
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces to cut each key, or None if no key needs cutting.
+
+    Keys are counted in a fixed number of hash buckets, so the count shuffles next to nothing.
+    A piece is at least four average buckets, which bounds the copies at a quarter of the table.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    large = F.when(F.col("count") > ROWS_PER_TASK, F.struct("bucket", "count"))
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    total, large_buckets = sizes.agg(F.sum("count"), F.collect_list(large)).first()
+
+    piece = max(ROWS_PER_TASK, 4 * (total or 0) / _BUCKETS)
+    pieces = {number: ceil(size / piece) for number, size in large_buckets if size > piece}
+    if not pieces:
+        return None
+    by_bucket = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
+    return F.coalesce(by_bucket[bucket.cast("int")], F.lit(1))

@@ -1,0 +1,22 @@
+"""Joining stretches of time that follow each other closely into runs."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rollcall.functions.times import shift
+
+
+def with_run_start(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Add `run_start` to spans (`first_at`, `last_at`). A pause longer than `gap` ends a run.
+
+    Spans may overlap. Reduce events to one span per key and slot of width `gap` first: no run
+    can end inside such a slot, and it bounds the rows that a busy key brings to this window.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_at") <= shift(reached, gap)
+    marked = spans.withColumn("run_start", F.when(continues, None).otherwise(F.col("first_at")))
+    return marked.withColumn("run_start", F.max("run_start").over(in_order))
