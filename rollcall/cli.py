@@ -1,0 +1,191 @@
+"""The command line. A scheduler runs these commands and acts on their exit status."""
+
+import argparse
+import logging
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from rollcall import schemas
+from rollcall.functions.avro import RecordSchema
+from rollcall.functions.times import DAY
+from rollcall.jobs import chain, health, producer, recovery, rollup, upkeep
+from rollcall.operators.quality import signup_rules
+from rollcall.plans.catalog import all_plans
+from rollcall.session import build_session
+from rollcall.sources.files import stream_folder, write_new_folder
+from rollcall.sources.loads import LoadTable
+from rollcall.sources.locations import open_summary, open_topic, open_users, read_users
+from rollcall.sources.registry import USER_SUBJECT, latest_schema
+from rollcall.streaming.consumer import BATCH_METRICS, Consumer
+from rollcall.streaming.producer import TALLY, start_producer
+from rollcall.streaming.runner import DEFAULT_INTERVAL, Progress
+
+log = logging.getLogger(__name__)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s: %(message)s")
+    logging.getLogger("rollcall").setLevel(logging.INFO)
+    if args.run is None:
+        for name, plan in sorted(all_plans().items()):
+            print(f"{name:30}{plan.summary}")
+        return 0
+    try:
+        args.run(build_session(f"rollcall {args.command}"), args)
+    except health.StaleTableError as stale:
+        log.error("%s", stale)
+        return 1
+    return 0
+
+
+def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish stored responses to the user topic."""
+    producer.produce(
+        spark.read.schema(schemas.RESPONSE).parquet(args.responses),
+        open_topic(spark, args.topic),
+        _schema(spark, args),
+        clock=F.current_timestamp() if args.clock == "now" else args.clock,
+        rejects=args.rejects and LoadTable(spark, args.rejects, producer.REJECTED_RESPONSE),
+    )
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish responses continuously as their files arrive."""
+    start_producer(
+        stream_folder(spark, args.responses, schemas.RESPONSE),
+        open_topic(spark, args.topic),
+        _schema(spark, args),
+        LoadTable(spark, args.tallies, TALLY),
+        _progress(args),
+    ).awaitTermination()
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the topic's valid sign-ups and dead-letter the rest."""
+    consumer = Consumer(
+        _schema(spark, args),
+        open_users(spark, args.users),
+        open_topic(spark, args.dead_letters, schemas.DEAD_LETTER),
+        args.as_of,
+        metrics=args.metrics and LoadTable(spark, args.metrics, BATCH_METRICS),
+    )
+    messages = open_topic(spark, args.topic, batch_size=args.batch_size).read_stream()
+    consumer.start(messages, _progress(args)).awaitTermination()
+
+
+def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recount one day, or a range of days, in the summary."""
+    first = args.date or datetime.now(UTC).date() - DAY
+    users, summary = read_users(spark, args.users), open_summary(spark, args.summary)
+    rollup.backfill(first, args.through or first, users, summary)
+
+
+def _freshness(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Exit with status 1 unless a sign-up was created recently."""
+    look_back = timedelta(minutes=args.minutes)
+    health.check_freshness(read_users(spark, args.users), args.as_of, look_back)
+
+
+def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Produce, ingest, roll up and check in one go."""
+    chain.run_chain(
+        spark.read.schema(schemas.RESPONSE).parquet(args.responses),
+        spark.read.schema(schemas.SCHEMA_VERSION).parquet(args.registry),
+        chain.Outputs(spark, args.output),
+        args.as_of,
+    )
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the dead letters that pass the rules by now."""
+    recovery.replay_letters(
+        open_topic(spark, args.dead_letters, schemas.DEAD_LETTER).read(),
+        signup_rules(args.as_of),
+        open_users(spark, args.users),
+        LoadTable(spark, args.leftovers, schemas.DEAD_LETTER),
+    )
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a user table of small files into a new one organized by day."""
+    rows = upkeep.read_with_files(spark, args.users)
+    upkeep.compact_table(rows, args.output, args.file_megabytes * 1024 * 1024)
+
+
+def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made plan over a data folder."""
+    result = all_plans()[args.name].run(spark, args.data)
+    if args.output:
+        log.info("Wrote %d rows to %s", write_new_folder(result, args.output), args.output)
+    else:
+        result.show()
+
+
+def _schema(spark: SparkSession, args: argparse.Namespace) -> RecordSchema:
+    if args.schema_file:
+        return RecordSchema.parse(args.schema_file.read_text(encoding="utf-8"), args.schema_id)
+    registry = spark.read.schema(schemas.SCHEMA_VERSION).parquet(args.registry)
+    return latest_schema(registry, args.subject)
+
+
+def _progress(args: argparse.Namespace) -> Progress:
+    return Progress(args.progress, None if args.catch_up else timedelta(seconds=args.interval))
+
+
+def _parser() -> argparse.ArgumentParser:
+    clock = argparse.ArgumentParser(add_help=False)
+    clock.add_argument("--as-of", type=datetime.fromisoformat, help="the clock; default: now")
+
+    schema = argparse.ArgumentParser(add_help=False)
+    source = schema.add_mutually_exclusive_group(required=True)
+    source.add_argument("--registry", help="a Parquet table of schema versions")
+    source.add_argument("--schema-file", type=Path, help="an Avro schema")
+    schema.add_argument("--subject", default=USER_SUBJECT, help="with --registry")
+    schema.add_argument("--schema-id", type=int, help="with --schema-file, to frame messages")
+
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--progress", required=True, help="a shared folder for saved progress")
+    stream.add_argument("--interval", type=float, default=DEFAULT_INTERVAL.seconds, help="seconds")
+    stream.add_argument("--catch-up", action="store_true", help="stop when the input ends")
+
+    parser = argparse.ArgumentParser(prog="rollcall", description="Sign-up data jobs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(run, locations: Sequence[str], *parents) -> argparse.ArgumentParser:
+        name, summary = run.__name__.lstrip("_"), run.__doc__
+        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        for location in locations:
+            added.add_argument(f"--{location}", required=True, metavar="LOCATION")
+        added.set_defaults(run=run)
+        return added
+
+    produce = command(_produce, ["responses", "topic"], schema)
+    produce.add_argument("--clock", choices=["fetched_at", "now"], default="fetched_at")
+    produce.add_argument("--rejects", help="a table for the responses that are skipped")
+
+    command(_follow, ["responses", "topic", "tallies"], schema, stream)
+
+    ingest = command(_ingest, ["topic", "users", "dead-letters"], schema, stream, clock)
+    ingest.add_argument("--metrics", help="a table for the counts of each batch")
+    ingest.add_argument("--batch-size", type=int, help="most messages (Kafka) or files per batch")
+
+    daily = command(_rollup, ["users", "summary"])
+    daily.add_argument("--date", type=date.fromisoformat, help="default: yesterday, in UTC")
+    daily.add_argument("--through", type=date.fromisoformat, help="the last day of a backfill")
+
+    command(_freshness, ["users"], clock).add_argument("--minutes", type=int, default=60)
+    command(_chain, ["responses", "registry", "output"], clock)
+    command(_replay, ["dead-letters", "users", "leftovers"], clock)
+    command(_compact, ["users", "output"]).add_argument("--file-megabytes", type=int, default=256)
+
+    plan = command(_plan, ["data"])
+    plan.add_argument("name", choices=sorted(all_plans()), metavar="NAME")
+    plan.add_argument("--output", help="a new folder for the result; default: show a few rows")
+
+    commands.add_parser("plans", help="List the ready-made plans.").set_defaults(run=None)
+    return parser
