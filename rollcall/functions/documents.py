@@ -38,7 +38,8 @@ class Json:
         return self._as("struct<>").isNotNull()
 
     def text(self) -> Column:
-        return F.when(self._type() == "STRING", self._as("string"))
+        """Any JSON value can be cast to a string, but only a string can be cast to binary."""
+        return self._as("binary").cast("string")
 
     def integer(self) -> Column:
         return F.when(self._type() == "BIGINT", self._as("bigint"))

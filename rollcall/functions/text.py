@@ -1,6 +1,7 @@
 """Text expressions shared by the quality rules and the people analytics."""
 
 import unicodedata
+from string import ascii_letters, digits, punctuation
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -36,12 +37,13 @@ def email_domain(email: ColumnOrName = "email") -> Column:
 
 def phone_number(phone: ColumnOrName = "phone") -> Column:
     """The ASCII digits of a phone without its punctuation, or null if it has none."""
-    return unless_empty(F.regexp_replace(phone, "[^0-9]+", ""))
+    # `translate` is several times faster than the pattern, and leaves it next to nothing to do.
+    return unless_empty(F.regexp_replace(F.translate(phone, f"{punctuation} ", ""), "[^0-9]+", ""))
 
 
 def shape(text: ColumnOrName) -> Column:
     """The format of a value: ASCII digits become 9, ASCII letters A, and the rest stays."""
-    return F.regexp_replace(F.regexp_replace(text, "[0-8]", "9"), "[B-Za-z]", "A")
+    return F.translate(text, digits + ascii_letters, "9" * len(digits) + "A" * len(ascii_letters))
 
 
 def compose_accents(text: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """Jobs that keep the stored user table in shape."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from rollcall import schemas
 from rollcall.functions.times import utc_day
 from rollcall.operators.joins import Lookup
-from rollcall.operators.versions import latest_versions, pending_changes
+from rollcall.operators.versions import latest_versions, merge_versions
 from rollcall.schemas import CREATED_DAY, USER_FIELDS
 from rollcall.sources.days import KeyedUserTable, on_days
 from rollcall.sources.files import exists, write_new_folder
-from rollcall.sources.scratch import materialize, short_lived_scratch
+from rollcall.sources.scratch import short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -23,24 +24,24 @@ def load_keyed_table(users: DataFrame, table: KeyedUserTable) -> None:
     """Start a table with the winning row of each id."""
     if exists(table.spark, table.path):
         raise FileExistsError(f"{table.path} exists already; merge into it instead")
-    table.replace_days(latest_versions(users).withColumn(CREATED_DAY, utc_day("created_at")))
+    table.replace_days(_dated(latest_versions(users)).withColumn("outcome", F.lit("unchanged")))
 
 
-def merge_users(incoming: DataFrame, table: KeyedUserTable) -> DataFrame:
-    """Insert new ids and update superseded rows. Gives the changed rows with their `outcome`.
+def merge_users(incoming: DataFrame, table: KeyedUserTable) -> list[date | None]:
+    """Insert new ids and update superseded rows, and list the days that were rewritten.
 
-    Only days that gain or lose a row are rewritten, which for fresh events is a small, recent
-    part of the table. Merging in any order, in pieces or twice gives the same table.
+    Of other days only the ids are read. Fresh events thus rewrite a small, recent part of the
+    table. Merging in any order, in pieces or twice gives the same table.
     """
     stored = table.read()
-    changes = materialize(pending_changes(stored, incoming), "changes")
-    vacated = changes.where(F.col("outcome") == "updated").select("stored_day")
-    days = [day for (day,) in changes.select(CREATED_DAY).union(vacated).distinct().collect()]
+    rivals = stored.join(incoming.select("id").distinct(), "id", "left_semi")
+    involved = rivals.select(CREATED_DAY).union(_dated(incoming).select(CREATED_DAY)).distinct()
+    days = [day for (day,) in involved.collect()]
     if days:
-        untouched = stored.where(on_days(CREATED_DAY, days)).join(changes, "id", "left_anti")
-        table.replace_days(untouched.unionByName(changes.select(*table.columns)), days)
+        merged = merge_versions(stored.where(on_days(CREATED_DAY, days)), incoming)
+        table.replace_days(_dated(merged), days)
     log.info("The merge rewrote %d days", len(days))
-    return changes
+    return days
 
 
 def read_with_files(spark: SparkSession, path: str) -> DataFrame:
@@ -76,6 +77,10 @@ def compact_table(rows: DataFrame, target: str, file_bytes: int = FILE_BYTES) ->
     return count
 
 
+def _dated(users: DataFrame) -> DataFrame:
+    return users.withColumn(CREATED_DAY, utc_day("created_at"))
+
+
 def _plan_files(rows: DataFrame, file_bytes: int) -> DataFrame:
     """Per day, how many `files` it gets and the number of its `first_file`."""
     pieces = rows.groupBy("file_path", "file_size", "day_key").count()

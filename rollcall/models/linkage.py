@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.columns import named
 from rollcall.functions.text import phone_number, trim_space, unless_empty
 from rollcall.operators.components import connected_components
-from rollcall.operators.joins import salted_join
+from rollcall.operators.joins import salted_join, with_group_aggregates
 from rollcall.operators.people import name_groups
 from rollcall.operators.versions import latest_versions
 from rollcall.sources.scratch import materialize
@@ -70,7 +70,7 @@ def link_people(users: DataFrame, min_probability: float = 0.5) -> DataFrame:
         .join(best, "node", "left")
         .select("id", F.coalesce("component", "node").alias("group"), "link.*")
     )
-    return name_groups(members).select(
+    return name_groups(materialize(members, "members")).select(
         "id",
         F.col("cluster_id").alias("person_id"),
         F.col("cluster_size").alias("person_size"),
@@ -141,8 +141,7 @@ def scored_links(people: DataFrame, model: LinkModel, min_probability: float) ->
     """Links between the numbered `node`s of `people`. A near miss in a name earns part credit."""
     keys = F.array(*(_key(key) for key in model.match_keys(min_probability))).cast("array<bigint>")
     filed = people.select(F.col("node").alias("a"), F.explode(keys).alias("key")).dropna()
-    groups = filed.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("size"))
-    pairs = salted_join(filed, groups.where(F.col("size") > 1), ["key"], "inner")
+    pairs = with_group_aggregates(filed, ["key"], b=F.min("a"))
     pairs = materialize(pairs.where(F.col("a") != F.col("b")).select("a", "b").distinct(), "pairs")
 
     record = F.struct("id", *FIELDS)

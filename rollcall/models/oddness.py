@@ -6,6 +6,7 @@ bits, beyond what an ordinary minority value would cost.
 """
 
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,16 +64,16 @@ def score_oddness(records: DataFrame, normality: Normality, alarm_bits: float =
 def _field_patterns() -> dict[str, Column]:
     account_decades = F.floor(F.datediff(utc_day("created_at"), utc_day("registered_date")) / 3652.5)
     return {
-        "id": _outline("id", r"\p{L}\p{M}\p{N}"),
-        "first_name": _outline("first_name", r"\p{L}\p{M}"),
-        "last_name": _outline("last_name", r"\p{L}\p{M}"),
+        "id": _outline("id"),
+        "first_name": _outline("first_name", ascii_letters),
+        "last_name": _outline("last_name", ascii_letters),
         "gender": F.col("gender"),
-        "email": _outline("email", r"\p{L}\p{M}\p{N}"),
-        "username": _outline("username", r"\p{L}\p{M}\p{N}"),
+        "email": _outline("email"),
+        "username": _outline("username"),
         "country": F.col("country"),
         "post_code": shape("post_code"),
         "phone": shape("phone"),
-        "picture_url": _outline("picture_url", r"\p{L}\p{M}\p{N}"),
+        "picture_url": _outline("picture_url"),
         "registered_date": account_decades,
         "created_at": F.col("created_at").isNull(),
     }
@@ -87,8 +88,9 @@ def _pattern_keys() -> dict[str, Column]:
     return {trait: F.xxhash64(F.lit(trait), *parts) for trait, parts in traits.items()}
 
 
-def _outline(name: str, word_characters: str) -> Column:
-    """What is left of a text when its words, in any script, are blanked, and its rough length."""
-    blanked = F.regexp_replace(name, f"[{word_characters}]+", "a")
+def _outline(name: str, ordinary: str = ascii_letters + digits) -> Column:
+    """A text's rough length, and what remains without `ordinary` characters and other letters."""
+    rest = F.regexp_replace(shape(F.translate(name, ordinary, "")), r"[\p{L}\p{M}]+", "")
     size_class = F.floor(F.log2(F.length(name) + 1)).cast("string")
-    return F.when(F.col(name).isin(*_PLACEHOLDERS), F.col(name)).otherwise(F.concat(blanked, size_class))
+    outline = F.concat(size_class, F.lit(":"), rest)
+    return F.when(F.col(name).isin(*_PLACEHOLDERS), F.col(name)).otherwise(outline)

@@ -1,8 +1,11 @@
 """Exact breakdowns of the landed table by week, country, gender and year of registration."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.columns import named
 from rollcall.functions.text import address
 from rollcall.functions.times import utc_day, week_start
 
@@ -10,19 +13,37 @@ _DIMENSIONS = ("week_start", "country", "gender")
 
 
 def weekly_subtotals(users: DataFrame) -> DataFrame:
-    """Rows, distinct ids and distinct people for every subset of week, country and gender."""
+    """Rows, distinct ids and distinct people for every subset of week, country and gender.
+
+    Most ids and people occur in a single cell of the finest grouping, and can simply be added up.
+    Only the others are carried into all eight groupings to be counted distinctly.
+    """
+    members = F.inline(
+        F.array(named(is_id=F.lit(True), member="id"), named(is_id=F.lit(False), member=address()))
+    )
+    # A member has one row per cell here, so the window is no larger than the report itself.
+    in_several_cells = F.count("*").over(Window.partitionBy("member", "is_id")) > 1
+    cells = (
+        users.select(week_start(utc_day("created_at")).alias("week_start"), "country", "gender", members)
+        .groupBy(*_DIMENSIONS, "is_id", "member")
+        .count()
+        .withColumn("member", F.when(in_several_cells, F.col("member")))
+        .groupBy(*_DIMENSIONS, "is_id", "member")
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("members"))
+    )
+
     grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in _DIMENSIONS))
-    return (
-        users.withColumn("week_start", week_start(utc_day("created_at")))
-        .withColumn("address", address())
-        .cube(*_DIMENSIONS)
-        .agg(
-            grouped_by.alias("grouped_by"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("signups"),
-            F.count_distinct("address").alias("people"),
-        )
-        .select("grouped_by", *_DIMENSIONS, "row_count", "signups", "people")
+    added_up = F.sum(F.when(F.col("member").isNull(), F.col("members")).otherwise(0))
+    subsets = [[*names, "is_id"] for size in range(4) for names in combinations(_DIMENSIONS, size)]
+    totals = cells.groupingSets(subsets, *_DIMENSIONS, "is_id").agg(
+        grouped_by.alias("grouped_by"),
+        F.sum("rows").alias("rows"),
+        (added_up + F.count_distinct("member")).alias("members"),
+    )
+    return totals.groupBy("grouped_by", *_DIMENSIONS).agg(
+        F.max("rows").alias("row_count"),
+        F.max(F.when(F.col("is_id"), F.col("members"))).alias("signups"),
+        F.max(F.when(~F.col("is_id"), F.col("members"))).alias("people"),
     )
 
 

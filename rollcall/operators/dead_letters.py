@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.columns import named
+from rollcall.functions.columns import named, once
 from rollcall.functions.documents import parse_json
 from rollcall.functions.text import address, is_missing, trim_space, unless_empty
 from rollcall.functions.times import format_plain, parse_plain, utc_day
@@ -42,35 +42,40 @@ def envelopes(
     )
 
 
-def open_envelopes(letters: DataFrame) -> DataFrame:
-    """Add `readable`, the 12 fields as stored text, the stored labels and the batch id.
+def open_envelopes(letters: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
+    """Add `readable`, the record's `fields` as stored text, the stored labels and the batch id.
 
     A letter is readable if it is one JSON object with an object `original_record`. Anything of
     the wrong JSON type is null, as is everything in an unreadable letter.
     """
     parsed, envelope = parse_json(letters, F.col("msg_value"))
     record = envelope.member("original_record")
-    readable = F.col("readable")
+    texts = {name: record.member(name).text() for name in fields}
+    readable = F.col("record.readable")
     labels = F.coalesce(envelope.member(ERRORS).texts(), F.array())
-    return parsed.withColumn("readable", record.is_object()).select(
+    return parsed.withColumn("record", once(named(readable=record.is_object(), **texts))).select(
         *letters.columns,
-        readable,
-        *(record.member(name).text().alias(name) for name in USER_FIELDS),
+        "record.*",
         F.when(readable, labels).alias(ERRORS),
         F.when(readable, envelope.member("batch_id").integer()).alias("batch_id"),
     )
 
 
-def restore_letters(letters: DataFrame, nullable: bool = True) -> DataFrame:
+def restore_letters(
+    letters: DataFrame, fields: Sequence[str] = USER_FIELDS, nullable: bool = True
+) -> DataFrame:
     """Like `open_envelopes`, with the times and nulls of the original record restored.
 
     Pass `nullable=False` for records that could not hold a null, such as decoded messages, in
     which `None` can only have been text.
     """
-    opened = open_envelopes(letters)
-    if nullable:
-        opened = opened.withColumns({name: F.nullif(name, F.lit(NULL_TEXT)) for name in USER_FIELDS})
-    return opened.withColumns({name: parse_plain(name) for name in TIME_FIELDS})
+
+    def restore(name: str) -> Column:
+        if name in TIME_FIELDS:
+            return parse_plain(name)
+        return F.nullif(name, F.lit(NULL_TEXT)) if nullable else F.col(name)
+
+    return open_envelopes(letters, fields).withColumns({name: restore(name) for name in fields})
 
 
 def not_yet_landed(candidates: DataFrame, users: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def backlog(letters: DataFrame, users: DataFrame) -> DataFrame:
     reasons = F.when(F.col("readable"), F.array_join(ERRORS, ",")).otherwise("unreadable")
     # Counting per id first leaves the join a handful of rows for even the commonest id.
     per_id = (
-        restore_letters(letters)
+        restore_letters(letters, ["id"])
         .groupBy(
             utc_day("appended_at").alias("letter_day"),
             reasons.alias("reasons"),

@@ -31,13 +31,30 @@ def salted_join(
     `how` is `left`, `inner`, `left_semi` or `left_anti`. The keys of `rows` are counted first,
     in a pass of their own, so `rows` should be cheap to read twice.
     """
+    return _join_in_pieces(rows, table, keys, how, _pieces_per_key(rows, keys))
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key one task can handle alone, and the others, if there are any."""
+    pieces = _pieces_per_key(rows, keys)
+    return (rows, None) if pieces is None else (rows.where(pieces == 1), rows.where(pieces > 1))
+
+
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, whatever the size of the group.
+
+    Ordinary groups do go through a window, which takes one shuffle. Crowded ones are aggregated
+    in parts and joined back. The keys must not be null.
+    """
+    group = Window.partitionBy(*keys)
+    windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
     pieces = _pieces_per_key(rows, keys)
     if pieces is None:
-        return rows.join(table, list(keys), how)
-    # Unlike a random number, the partition id gives a retried task the same salt for each row.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+        return rows.withColumns(windowed)
+    crowded = rows.where(pieces > 1)
+    totals = crowded.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    joined = _join_in_pieces(crowded, totals, keys, "inner", pieces)
+    return rows.where(pieces == 1).withColumns(windowed).unionByName(joined)
 
 
 class Lookup:
@@ -61,7 +78,7 @@ class Lookup:
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """Cut a large table down to the keys of a small batch, by a scan without a shuffle."""
-        if self.fits:
+        if self.fits or rows.count() * _ROW_OVERHEAD_BYTES > BROADCAST_BYTES:
             return self
         wanted = Lookup(rows.select(*self.keys).distinct(), self.keys)
         return Lookup(wanted.join(self.table, "left_semi"), self.keys) if wanted.fits else self
@@ -103,6 +120,17 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, at: str, value: st
     return salted_join(rows, answers, [key, at])
 
 
+def _join_in_pieces(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, pieces: Column | None
+) -> DataFrame:
+    if pieces is None:
+        return rows.join(table, list(keys), how)
+    # Unlike a random number, the partition id gives a retried task the same salt for each row.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces to cut each key, or None if no key needs cutting.
 

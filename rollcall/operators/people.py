@@ -4,13 +4,15 @@ One automated address can hold a large part of the table. Nothing here sorts or
 rows of an address in one place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import address, phone_number
 from rollcall.functions.times import HOUR, slot, utc_day
 from rollcall.operators.components import connected_components
-from rollcall.operators.joins import Lookup, salted_join
+from rollcall.operators.joins import Lookup, split_crowded, with_group_aggregates
 from rollcall.schemas import USER_FIELDS
 from rollcall.sources.scratch import materialize
 
@@ -67,31 +69,25 @@ def new_and_returning(users: DataFrame) -> DataFrame:
 def profile_history(users: DataFrame) -> DataFrame:
     """Each person's successive country, postcode and phone, with when each version held.
 
-    A person's timeline is cut into hours. Changes are found inside each hour, and a summary of
-    one row per hour tells it what came before and after.
+    An ordinary person's timeline is put in order in one piece, after one shuffle. That of a
+    crowded address is cut into hours, and a summary of one row per hour tells each piece what
+    came before and after it.
     """
-    # Ties go to the greatest row. Fields after `phone` cannot change the profile.
-    winner = F.max(F.struct(*USER_FIELDS[: USER_FIELDS.index("phone") + 1]))
-    profile = F.struct(*(winner[name].alias(name) for name in PROFILE_FIELDS))
-    in_hour = Window.partitionBy("address", "hour").orderBy("valid_from")
-    moments = (
-        users.groupBy(address().alias("address"), F.col("created_at").alias("valid_from"))
-        .agg(profile.alias("profile"))
-        .withColumn("hour", slot("valid_from", HOUR))
-        .withColumn("changed", F.col("profile") != F.lag("profile").over(in_hour))
-    )
-
-    # `changed` is null on the first row of an hour, which only the hour before can settle.
-    starts = moments.join(_hours_in_context(moments), ["address", "hour"]).where(
-        F.coalesce("changed", "opens_with_change")
-    )
-    return starts.select(
-        "address",
-        (F.col("earlier_versions") + F.row_number().over(in_hour)).alias("version_no"),
-        "profile.*",
-        "valid_from",
-        F.coalesce(F.lead("valid_from").over(in_hour), "next_change_at").alias("valid_to"),
-    )
+    ordinary, crowded = split_crowded(users.withColumn("address", address()), ["address"])
+    nothing_else = {
+        "opens_with_change": F.lit(True),
+        "earlier_versions": F.lit(0).cast("bigint"),
+        "next_change_at": F.lit(None).cast("timestamp"),
+    }
+    whole = _mark_changes(_moments(ordinary.repartition("address")), ["address"])
+    history = _versions(whole.withColumns(nothing_else), ["address"])
+    if crowded is None:
+        return history
+
+    piece = ["address", "hour"]
+    cut = _mark_changes(_moments(crowded).withColumn("hour", slot("valid_from", HOUR)), piece)
+    cut = materialize(cut, "moments")
+    return history.union(_versions(cut.join(_hours_in_context(cut), piece), piece))
 
 
 def clusters(users: DataFrame) -> DataFrame:
@@ -100,26 +96,48 @@ def clusters(users: DataFrame) -> DataFrame:
     The graph is built on addresses, so the ids of one address cost no edges. Two addresses are
     linked by a phone or an id that both have used, which leaves most of the table out of it.
     """
-    ties = F.array(F.concat(F.lit("id:"), "id"), F.concat(F.lit("phone:"), phone_number()))
-    uses = users.select(address().alias("a"), F.explode(ties).alias("tie")).dropna()
-    shared = uses.groupBy("tie").agg(F.min("a").alias("b"), F.max("a").alias("other"))
-    hubs = Lookup(shared.where(F.col("b") != F.col("other")).drop("other"), ["tie"])
-    rings = connected_components(hubs.join(uses, "inner"))
-
-    ids = materialize(users.groupBy("id").agg(F.min(address()).alias("node")), "ids")
-    grouped = Lookup(rings, ["node"]).join(ids)
-    return name_groups(grouped.select("id", F.coalesce("component", "node").alias("group")))
+    uses = users.select("id", phone_number().alias("phone"), address().alias("a"))
+    extremes = F.min("a").alias("b"), (F.min("a") != F.max("a")).alias("shared")
+    ids = materialize(uses.groupBy("id").agg(*extremes), "ids")
+    phones = uses.dropna(subset="phone").groupBy("phone").agg(*extremes)
+    by_id, by_phone = (
+        Lookup(ties.where("shared").select(key, "b"), [key]).join(uses, "inner").select("a", "b")
+        for key, ties in (("id", ids), ("phone", phones))
+    )
+    rings = Lookup(connected_components(by_id.union(by_phone)), ["node"])
+    members = rings.join(ids.select("id", F.col("b").alias("node")))
+    return name_groups(members.select("id", F.coalesce("component", "node").alias("group")))
 
 
 def name_groups(members: DataFrame) -> DataFrame:
     """Replace each `id`'s `group` by `cluster_id`, the group's smallest id, and `cluster_size`."""
-    members = materialize(members, "members")
-    groups = members.groupBy("group").agg(F.min("id").alias("smallest"), F.count("*").alias("size"))
-    return (
-        salted_join(members, groups.where(F.col("size") > 1), ["group"])
-        .withColumn("cluster_id", F.coalesce("smallest", "id"))
-        .withColumn("cluster_size", F.coalesce("size", F.lit(1)))
-        .drop("group", "smallest", "size")
+    summary = {"cluster_id": F.min("id"), "cluster_size": F.count("*")}
+    return with_group_aggregates(members, ["group"], **summary).drop("group")
+
+
+def _moments(users: DataFrame) -> DataFrame:
+    """The profile of each person at each instant, taken from the greatest row of that instant."""
+    # Fields after `phone` could only choose between rows that have the same profile.
+    winner = F.max(F.struct(*USER_FIELDS[: USER_FIELDS.index("phone") + 1]))
+    profile = F.struct(*(winner[name].alias(name) for name in PROFILE_FIELDS))
+    instants = users.groupBy("address", F.col("created_at").alias("valid_from"))
+    return instants.agg(profile.alias("profile"))
+
+
+def _mark_changes(moments: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """`changed` is null on the first row of a piece, which only the piece before can settle."""
+    previous = F.lag("profile").over(Window.partitionBy(*piece).orderBy("valid_from"))
+    return moments.withColumn("changed", F.col("profile") != previous)
+
+
+def _versions(moments: DataFrame, piece: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*piece).orderBy("valid_from")
+    return moments.where(F.coalesce("changed", "opens_with_change")).select(
+        "address",
+        (F.col("earlier_versions") + F.row_number().over(in_order)).alias("version_no"),
+        "profile.*",
+        "valid_from",
+        F.coalesce(F.lead("valid_from").over(in_order), "next_change_at").alias("valid_to"),
     )
 
 

@@ -7,17 +7,15 @@ That is a plain maximum, so it can be taken before the shuffle, in pieces, and m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.times import utc_day
-from rollcall.operators.joins import Lookup
-from rollcall.schemas import CREATED_DAY, USER_FIELDS
-from rollcall.sources.scratch import materialize
+from rollcall.schemas import USER_FIELDS
 
 _DETAILS = [name for name in USER_FIELDS if name not in ("id", "created_at")]
 
 
 def latest_versions(users: DataFrame) -> DataFrame:
     """The winning row of each id."""
-    return _winners(users).select(*_fields_of("winner"))
+    winners = users.groupBy("id").agg(F.max(_precedence()).alias("winner"))
+    return winners.select(*_fields_of("winner"))
 
 
 def deduplicate(users: DataFrame) -> DataFrame:
@@ -35,38 +33,27 @@ def deduplicate(users: DataFrame) -> DataFrame:
     )
 
 
-def pending_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The `incoming` rows that would change a table with one row per id.
+def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The winner of each id among `stored` rows, which have an `outcome`, and `incoming` ones.
 
-    Each has its `outcome`, `inserted` or `updated`, the `created_day` it belongs under, and the
-    `stored_day` of the row it supersedes.
+    The outcome compares a row with the table as first loaded: `unchanged`, `updated` or
+    `inserted`. It therefore does not depend on how the incoming rows were split into merges.
     """
-    offers = materialize(_winners(incoming), "offers")
-    rivals = Lookup(offers.select("id"), ["id"]).join(stored, "left_semi")
-    # An interrupted merge can leave an id under two days. Merging again removes the lesser row.
-    extremes = rivals.groupBy("id").agg(
-        F.min(_precedence()).alias("rival"), F.max(_precedence()).alias("best_stored")
-    )
-    is_new = F.col("rival").isNull()
+    # An incoming row has no outcome yet, so it loses to a stored row that equals it.
+    winner = F.max(_precedence("outcome")).alias("winner")
+    was_loaded = F.bool_or(F.col("outcome") != "inserted").alias("was_loaded")
+    change = F.when(F.col("was_loaded"), "updated").otherwise("inserted")
     return (
-        offers.join(extremes, "id", "left")
-        .withColumn("winner", F.greatest("winner", "best_stored"))
-        .where(is_new | (F.col("winner") > F.col("rival")))
-        .select(
-            *_fields_of("winner"),
-            F.when(is_new, "inserted").otherwise("updated").alias("outcome"),
-            utc_day("winner.created_at").alias(CREATED_DAY),
-            utc_day("rival.created_at").alias("stored_day"),
-        )
+        stored.select(*USER_FIELDS, "outcome")
+        .unionByName(incoming.select(*USER_FIELDS), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(winner, was_loaded)
+        .select(*_fields_of("winner"), F.coalesce("winner.outcome", change).alias("outcome"))
     )
 
 
-def _precedence() -> Column:
-    return F.struct("created_at", *_DETAILS)
-
-
-def _winners(users: DataFrame) -> DataFrame:
-    return users.groupBy("id").agg(F.max(_precedence()).alias("winner"))
+def _precedence(*last_resort: str) -> Column:
+    return F.struct("created_at", *_DETAILS, *last_resort)
 
 
 def _fields_of(version: str) -> list[Column]:

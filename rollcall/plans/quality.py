@@ -212,7 +212,7 @@ def batch_quality_gate(spark: SparkSession, data_dir: str, as_of: datetime = CLO
 
     outputs = {
         "landed_rows": users.read(),
-        "dead_rows": open_envelopes(dead_letters.read()),
+        "dead_rows": open_envelopes(dead_letters.read(), fields=()),
         "held_rows": holding.read(),
     }
     report = validation.batch_verdicts(events, rules)

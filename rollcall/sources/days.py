@@ -88,4 +88,4 @@ class KeyedUserTable(DayTable):
 
     def __init__(self, spark: SparkSession, path: str):
         day = schemas.CREATED_DAY
-        super().__init__(spark, path, f"{schemas.USER}, {day} date", day)
+        super().__init__(spark, path, f"{schemas.USER}, outcome string, {day} date", day)

@@ -11,10 +11,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.session import runs_on_one_machine
+from rollcall.session import runs_on_one_machine, temporary_settings
 from rollcall.sources.files import locate, write_new_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
@@ -61,11 +62,13 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a block. Lost parts are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Compressing mostly distinct text for two or three reads costs more than it saves.
+    with temporary_settings(rows.sparkSession, {_COMPRESS_CACHE: "false"}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 @cache
