@@ -15,6 +15,7 @@ from rollcall.functions.columns import named, once
 from rollcall.functions.text import shape, trim_space
 from rollcall.functions.times import utc_day
 from rollcall.operators.joins import Lookup
+from rollcall.schemas import USER_FIELDS
 
 # A pattern that at least one row in 2^7 has is ordinary.
 _ORDINARY_BITS = 7
@@ -22,6 +23,11 @@ _ORDINARY_BITS = 7
 # What a missing value turns into when it passes through text.
 _PLACEHOLDERS = ("None", "null", "NULL", "NaN", "undefined")
 
+# These can have a format that is common in the world and still wrong for the country.
+_LOCAL_FIELDS = ("post_code", "phone")
+
+_DAYS_PER_DECADE = 3652.5
+
 
 @dataclass(frozen=True)
 class Normality:
@@ -33,24 +39,22 @@ class Normality:
 
 def learn_normality(users: DataFrame) -> Normality:
     keys = F.explode(F.array(*_pattern_keys().values())).alias("pattern")
-    return Normality(users.count(), users.select(keys).groupBy("pattern").count())
+    return Normality(users.count(), _with_patterns(users).select(keys).groupBy("pattern").count())
 
 
 def score_oddness(records: DataFrame, normality: Normality, alarm_bits: float = 2) -> DataFrame:
     """Add `odd_score`, the `odd_fields` that contribute to it, and `is_odd` from `alarm_bits` on."""
-    keys = _pattern_keys()
     counts = Lookup(normality.patterns, ["pattern"])
-    rows = records.withColumn("keys", once(named(**keys)))
-    for trait in keys:
-        found = counts.join(rows.withColumn("pattern", F.col("keys")[trait]))
+    rows = _with_patterns(records)
+    for trait, key in _pattern_keys().items():
+        found = counts.join(rows.withColumn("pattern", key))
         rows = found.withColumnRenamed("count", f"{trait}_count")
 
     def surprise(trait: str, among: Column) -> Column:
         return F.log2((among + 1) / (F.zeroifnull(f"{trait}_count") + 1))
 
-    bits = {name: surprise(name, F.lit(normality.rows)) for name in _field_patterns()}
-    # A postcode or phone can be common in the world and still be wrong for its country.
-    for name in ("post_code", "phone"):
+    bits = {name: surprise(name, F.lit(normality.rows)) for name in USER_FIELDS}
+    for name in _LOCAL_FIELDS:
         local = surprise(f"local_{name}", F.zeroifnull("nation_count"))
         bits[name] = F.greatest(bits[name], local)
 
@@ -61,31 +65,34 @@ def score_oddness(records: DataFrame, normality: Normality, alarm_bits: float =
     return scored.withColumn("is_odd", F.col("odd_score") >= alarm_bits)
 
 
-def _field_patterns() -> dict[str, Column]:
-    account_decades = F.floor(F.datediff(utc_day("created_at"), utc_day("registered_date")) / 3652.5)
-    return {
-        "id": _outline("id"),
-        "first_name": _outline("first_name", ascii_letters),
-        "last_name": _outline("last_name", ascii_letters),
-        "gender": F.col("gender"),
-        "email": _outline("email"),
-        "username": _outline("username"),
-        "country": F.col("country"),
-        "post_code": shape("post_code"),
-        "phone": shape("phone"),
-        "picture_url": _outline("picture_url"),
-        "registered_date": account_decades,
-        "created_at": F.col("created_at").isNull(),
-    }
+def _with_patterns(records: DataFrame) -> DataFrame:
+    age_days = F.datediff(utc_day("created_at"), utc_day("registered_date"))
+    patterns = named(
+        id=_outline("id"),
+        first_name=_outline("first_name", ascii_letters),
+        last_name=_outline("last_name", ascii_letters),
+        gender="gender",
+        email=_outline("email"),
+        username=_outline("username"),
+        country="country",
+        post_code=shape("post_code"),
+        phone=shape("phone"),
+        picture_url=_outline("picture_url"),
+        registered_date=F.floor(age_days / _DAYS_PER_DECADE),
+        created_at=F.col("created_at").isNull(),
+        nation=F.lower(trim_space("country")),
+    )
+    return records.withColumn("patterns", once(patterns))
 
 
 def _pattern_keys() -> dict[str, Column]:
     """A 64-bit key for each trait of a record, so that long values do not swell the model."""
-    traits = {name: [pattern] for name, pattern in _field_patterns().items()}
-    traits["nation"] = [F.lower(trim_space("country"))]
-    for name in ("post_code", "phone"):
-        traits[f"local_{name}"] = traits["nation"] + traits[name]
-    return {trait: F.xxhash64(F.lit(trait), *parts) for trait, parts in traits.items()}
+    traits = {name: [name] for name in (*USER_FIELDS, "nation")}
+    traits |= {f"local_{name}": ["nation", name] for name in _LOCAL_FIELDS}
+    return {
+        trait: F.xxhash64(F.lit(trait), *(f"patterns.{part}" for part in parts))
+        for trait, parts in traits.items()
+    }
 
 
 def _outline(name: str, ordinary: str = ascii_letters + digits) -> Column:
