@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from rollcall.functions.columns import named, once
 from rollcall.functions.text import email_domain, phone_number, shape
 from rollcall.operators.joins import Lookup
+from rollcall.sources.scratch import materialize
 
 _CUES = (
     ("post_shape", "phone_shape", "long_dialling_code"),
+    ("post_shape", "phone_shape", "dialling_code"),
     ("post_shape", "phone_shape"),
-    ("phone_shape", "long_dialling_code"),
     ("phone_shape", "dialling_code"),
     ("post_shape", "domain", "alphabet"),
     ("post_shape",),
@@ -24,23 +25,35 @@ _CUES = (
     (),
 )
 
-# Added to a cue's rows, so that a cue seen once or twice does not pass for certain.
-_DOUBT = 1
-
 
 def learn_countries(users: DataFrame) -> DataFrame:
-    """The model: one row per `cue`, with its `predicted_country` and `confidence`."""
+    """The model: one row per `cue`, with its `predicted_country` and `confidence`.
+
+    A cue seen only once or twice is trusted as far as its kind of cue deserves: if two rows with
+    the same cue agree on the country with probability p, the cue's rows are padded by 1 / p - 1
+    that vote against it. That is the predictive rule of a Dirichlet process.
+    """
     votes = (
         _with_traits(users)
-        .select(F.explode(F.array(*_cue_keys())).alias("cue"), "country")
-        .groupBy("cue", "country")
+        .select(F.posexplode(F.array(*_cue_keys())).alias("kind", "cue"), "country")
+        .groupBy("kind", "cue", "country")
         .count()
     )
-    leader = F.min(named(rank=-F.col("count"), country="country"))
-    return votes.groupBy("cue").agg(
-        leader["country"].alias("predicted_country"),
-        (F.max("count") / (F.sum("count") + _DOUBT)).alias("confidence"),
+    count = F.col("count").cast("double")
+    cues = votes.groupBy("kind", "cue").agg(
+        F.min(named(rank=-count, country="country"))["country"].alias("predicted_country"),
+        F.max(count).alias("wins"),
+        F.sum(count).alias("rows"),
+        F.try_divide(F.sum(count * (count - 1)), F.sum(count) - 1).alias("agreeing"),
     )
+    cues = materialize(cues, "cues")
+
+    compared = F.sum(F.when(F.col("rows") > 1, F.col("rows")).otherwise(0))
+    agreement = (F.zeroifnull(F.sum("agreeing")) + 1) / (compared + 2)
+    # There is one row for each entry of `_CUES`.
+    kinds = F.broadcast(cues.groupBy("kind").agg((1 / agreement - 1).alias("doubt")))
+    confidence = F.col("wins") / (F.col("rows") + F.col("doubt"))
+    return cues.join(kinds, "kind").select("cue", "predicted_country", confidence.alias("confidence"))
 
 
 def predict_countries(records: DataFrame, model: DataFrame) -> DataFrame:

@@ -98,11 +98,16 @@ def _fit(
     stiffness = np.diag([0, spread[0] ** -2, *[spread[1] ** -2] * WEEK])
 
     x, y = terms[known], counts[known]
-    expected, noise = y + 0.5, 1.0
-    for _ in range(15):
-        target = np.log(expected / base[known]) + y / expected - 1
-        weights = np.linalg.solve(x.T * expected @ x + noise * stiffness, x.T * expected @ target)
-        expected = base[known] * np.exp(x @ weights)
-        # Counts that scatter more than chance explains are trusted less.
-        noise = max(1, ((y - expected) ** 2 / expected).sum() / max(1, len(y) - WEEK - 1))
-    return base * np.exp(terms @ weights)
+
+    def solve(penalty: np.ndarray) -> np.ndarray:
+        expected = y + 0.5
+        for _ in range(12):
+            target = np.log(expected / base[known]) + y / expected - 1
+            weights = np.linalg.solve(x.T * expected @ x + penalty, x.T * expected @ target)
+            expected = base[known] * np.exp(x @ weights)
+        return base * np.exp(terms @ weights)
+
+    # Counts that scatter around a nearly free fit more than chance explains are trusted less.
+    free = solve(stiffness / 1000)[known]
+    scatter = ((y - free) ** 2 / free).sum() / max(1, len(y) - WEEK - 1)
+    return solve(stiffness * max(1, scatter))

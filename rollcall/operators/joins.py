@@ -127,7 +127,9 @@ def _join_in_pieces(
         return rows.join(table, list(keys), how)
     # Unlike a random number, the partition id gives a retried task the same salt for each row.
     salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    # Equal keys hash alike only if their types are the same.
+    aligned = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    copied = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -46,10 +46,10 @@ class Database:
         options = {"fetchsize": "10000", **self.options}
         return self.spark.read.format("jdbc").options(url=self.url, **options)
 
-    def insert(self, rows: DataFrame, table: str, **extra: str) -> None:
+    def insert(self, rows: DataFrame, table: str) -> None:
         """Append from the executors, creating `table` if it is absent."""
         options = {"batchsize": "10000", "numPartitions": self.max_connections, **self.options}
-        writer = rows.write.format("jdbc").options(url=self.url, dbtable=table, **options | extra)
+        writer = rows.write.format("jdbc").options(url=self.url, dbtable=table, **options)
         writer.mode("append").save()
 
     def has_table(self, table: str) -> bool:
@@ -151,7 +151,7 @@ class DatabaseSummaryTable:
         staging = f"staged_counts_{uuid4().hex}"
         counts = rows.select("run_date", "country", F.col("user_count").cast("int"))
         try:
-            self.database.insert(counts, staging, createTableColumnTypes=f"country {_COUNTRY_TYPE}")
+            self.database.insert(counts, staging)
             self._swap_in(staging, days)
         finally:
             if self.database.has_table(staging):
@@ -159,7 +159,6 @@ class DatabaseSummaryTable:
                     statement.execute(f"DROP TABLE {staging}")
 
     def _swap_in(self, staging: str, days: Collection[date]) -> None:
-        columns = '"run_date", "country", "user_count"'
         absent = not self.database.has_table(self.name)
         with self.database.transaction() as statement:
             if absent:
@@ -174,5 +173,6 @@ class DatabaseSummaryTable:
                 statement.execute(f"{clear} = CAST('{day.isoformat()}' AS DATE)")
             # A task that was retried after its commit has staged its rows twice.
             statement.execute(
-                f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
+                f'INSERT INTO {self.name} ("run_date", "country", "user_count") SELECT DISTINCT '
+                f'"run_date", CAST("country" AS {_COUNTRY_TYPE}), "user_count" FROM {staging}'
             )

@@ -54,8 +54,14 @@ class LoadTable:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add `rows` and count them. A load id that the table has already adds nothing."""
-        folder = self._folder(load_id or f"load-{uuid4().hex}")
-        return 0 if files.exists(self.spark, folder) else self._write(rows, folder)
+        if load_id and self.has_load(load_id):
+            # A stream with state saves that state only if its batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return 0
+        return self._write(rows, self._folder(load_id or f"load-{uuid4().hex}"))
+
+    def has_load(self, load_id: str) -> bool:
+        return files.exists(self.spark, self._folder(load_id))
 
     def read(self) -> DataFrame:
         return files.read_folder(self.spark, self.path, self.schema).select(*self.columns)

@@ -113,10 +113,11 @@ def fix_backlog(topic: Topic, started_at: datetime, progress: Progress) -> DataF
     so a restart cannot skip what arrived while the consumer was down.
     """
     messages = topic.read()
-    earlier = messages.where(F.col("appended_at") < instant(started_at))
     saved = LoadTable(messages.sparkSession, f"{progress.location}/backlog", _BACKLOG)
-    ends = earlier.groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end"))
-    saved.append(ends, "first-start")
+    if not saved.has_load("first-start"):
+        earlier = messages.where(F.col("appended_at") < instant(started_at))
+        ends = earlier.groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end"))
+        saved.append(ends, "first-start")
     return saved.read()
 
 

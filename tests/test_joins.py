@@ -1,0 +1,115 @@
+from random import Random
+
+import pytest
+from pyspark.sql import functions as F
+
+from rollcall import schemas
+from rollcall.operators import joins
+from rollcall.operators.components import connected_components
+from rollcall.operators.people import clusters
+from rollcall.plans.people import identity_clusters
+from rollcall.session import temporary_settings
+from tests.builders import frame, user
+from tests.results import assert_same_rows, records, stored
+
+ONLY_SHUFFLE_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+@pytest.fixture
+def skewed(spark):
+    """Half of the rows have key 0, and a tenth have none."""
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 5 != 0, F.col("id"))
+    return spark.range(0, 1600, numPartitions=16).withColumn("key", key)
+
+
+@pytest.fixture
+def table(spark):
+    return spark.range(0, 1600, 3).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+
+
+def groups_by_flood_fill(edges) -> set[frozenset]:
+    group_of = {}
+    for a, b in edges:
+        joined = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
+        group_of |= dict.fromkeys(joined, joined)
+    return set(group_of.values())
+
+
+def clusters_by_flood_fill(users) -> list[dict]:
+    edges = [(row["id"], ("address", row["email"].lower())) for row in users]
+    for row in users:
+        if number := "".join(c for c in row["phone"] or "" if c in "0123456789"):
+            edges.append((row["id"], ("phone", number)))
+    groups = ([node for node in group if isinstance(node, str)] for group in groups_by_flood_fill(edges))
+    return [{"id": i, "cluster_id": min(ids), "cluster_size": len(ids)} for ids in groups for i in ids]
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(skewed, table, how, cramped):
+    salted = joins.salted_join(skewed, table, ["key"], how)
+    assert_same_rows(records(salted), records(skewed.join(table, "key", how)))
+
+
+def test_salting_spreads_a_crowded_key(spark, skewed, table, cramped):
+    with temporary_settings(spark, ONLY_SHUFFLE_JOINS):
+        sizes = joins.salted_join(skewed, table, ["key"]).groupBy(F.spark_partition_id()).count()
+        assert max(size for _, size in sizes.collect()) < 400
+
+
+def test_salting_copes_with_keys_of_different_widths(skewed, table, cramped):
+    narrow = table.withColumn("key", F.col("key").cast("int"))
+    assert_same_rows(records(joins.salted_join(skewed, narrow, ["key"])), records(skewed.join(table, "key", "left")))
+
+
+def test_group_aggregates_equal_those_of_a_plain_join(skewed, cramped):
+    rows = skewed.dropna()
+    expected = rows.join(rows.groupBy("key").agg(F.sum("id").alias("total")), "key")
+    assert_same_rows(records(joins.with_group_aggregates(rows, ["key"], total=F.sum("id"))), records(expected))
+
+
+def test_a_lookup_is_broadcast_by_its_bytes_and_can_be_narrowed(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
+    assert joins.Lookup(table, ["key"]).fits
+    wide = joins.Lookup(table.withColumn("value", F.repeat(F.lit("x"), 1000)), ["key"])
+    assert not wide.fits
+
+    batch = spark.range(7).toDF("key")
+    narrowed = wide.narrowed_to(batch)
+    assert narrowed.fits
+    assert_same_rows(records(narrowed.join(batch)), records(wide.join(batch)))
+
+
+def test_components_of_chains_stars_and_tangles_over_many_passes(spark, cramped):
+    chance = Random(3)
+    chain = chance.sample(range(200), 200)
+    edges = list(zip(chain, chain[1:])) + [(300, leaf) for leaf in range(301, 380)]
+    edges += [(chance.randrange(400, 520), chance.randrange(400, 520)) for _ in range(70)]
+
+    labels = connected_components(frame(spark, "a bigint, b bigint", [dict(zip("ab", e)) for e in edges]))
+
+    found = {frozenset(nodes) for _, nodes in labels.groupBy("component").agg(F.collect_list("node")).collect()}
+    assert found == groups_by_flood_fill((a, b) for a, b in edges if a != b)
+
+
+def test_clusters_follow_addresses_phones_and_versions_of_an_id(spark, cramped):
+    chance = Random(4)
+    users = [
+        user(
+            id=f"id{chance.randrange(400)}",
+            email=f"{chance.choice('pP')}{chance.choice([0, *chance.sample(range(300), 2)])}@post.example",
+            phone=chance.choice([None, "n/a", "٣", f"({number})", f"{number} ", f"0{number}"]),
+        )
+        for number in (chance.randrange(60) for _ in range(200))
+    ]
+    assert_same_rows(records(clusters(frame(spark, schemas.USER, users))), clusters_by_flood_fill(users))
+
+
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
+def test_clusters_of_the_landed_table(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    expected = clusters_by_flood_fill(stored(data_dir, "created_users"))
+    assert_same_rows(records(identity_clusters(spark, data_dir)), expected)

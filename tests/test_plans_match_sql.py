@@ -1,6 +1,7 @@
 """Every plan that has a statement in SQL returns exactly what DuckDB makes of that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -25,17 +26,18 @@ SIZE_DEPENDENT = [
 ]
 
 
-def compare(spark, name: str, data_dir: str) -> None:
-    plan = PLANS[name]
-    assert_same_rows(records(plan.run(spark, data_dir)), sql_records(plan.sql, data_dir), data_dir)
+def compare(spark, name: str, data_dir: str) -> int:
+    expected = sql_records(PLANS[name].sql, data_dir)
+    assert_same_rows(records(PLANS[name].run(spark, data_dir)), expected, data_dir)
+    return len(expected)
 
 
 @pytest.mark.parametrize("name", PLANS)
 def test_on_ordinary_awkward_and_empty_tables(spark, name, small_data, awkward_data, empty_data):
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(compare, spark, name, d) for d in (small_data, awkward_data, empty_data)]
-    for run in runs:
-        run.result()
+        sizes = pool.map(partial(compare, spark, name), [small_data, awkward_data, empty_data])
+    _, awkward_rows, _ = sizes
+    assert awkward_rows > 0
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
