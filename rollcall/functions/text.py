@@ -18,7 +18,7 @@ def is_missing(text: ColumnOrName) -> Column:
 
 
 def unless_empty(text: ColumnOrName) -> Column:
-    return F.when(column(text) != "", column(text))
+    return F.nullif(text, F.lit(""))
 
 
 def trim_space(text: ColumnOrName) -> Column:

@@ -1,5 +1,6 @@
 """Time arithmetic in UTC, whatever the time zone of the session or the machine."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -44,7 +45,9 @@ def instant(moment: datetime | None) -> Column:
     In a stream, Spark's clock is the start of the micro-batch. It is saved with the batch's
     offsets, so a batch that is run again sees the same time.
     """
-    return F.current_timestamp() if moment is None else F.lit(as_utc(moment))
+    if moment is None:
+        return F.current_timestamp()
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp")
 
 
 def shift(moment: ColumnOrName, by: timedelta) -> Column:
@@ -64,6 +67,13 @@ def utc_day(moment: ColumnOrName) -> Column:
     return F.date_from_unix_date(slot(moment, DAY).cast("int"))
 
 
+def on_days(day: ColumnOrName, days: Collection[date | None]) -> Column:
+    """Whether `day` is one of `days`, among which None stands for a missing day."""
+    # Dates would pass through the JVM's old Julian calendar on their way; text does not.
+    listed = column(day).isin([each.isoformat() for each in days if each is not None])
+    return listed | column(day).isNull() if None in days else listed
+
+
 def utc_hour(moment: ColumnOrName) -> Column:
     """The hour of the day, 0 to 23."""
     return F.pmod(slot(moment, HOUR), F.lit(24)).cast("int")

@@ -11,7 +11,7 @@ from rollcall.functions.times import utc_day
 from rollcall.operators.joins import Lookup
 from rollcall.operators.versions import latest_versions, merge_versions
 from rollcall.schemas import CREATED_DAY, USER_FIELDS
-from rollcall.sources.days import KeyedUserTable, on_days
+from rollcall.sources.days import KeyedUserTable
 from rollcall.sources.files import exists, write_new_folder
 from rollcall.sources.scratch import short_lived_scratch
 
@@ -33,13 +33,11 @@ def merge_users(incoming: DataFrame, table: KeyedUserTable) -> list[date | None]
     Of other days only the ids are read. Fresh events thus rewrite a small, recent part of the
     table. Merging in any order, in pieces or twice gives the same table.
     """
-    stored = table.read()
-    rivals = stored.join(incoming.select("id").distinct(), "id", "left_semi")
+    rivals = table.read().join(incoming.select("id").distinct(), "id", "left_semi")
     involved = rivals.select(CREATED_DAY).union(_dated(incoming).select(CREATED_DAY)).distinct()
     days = [day for (day,) in involved.collect()]
     if days:
-        merged = merge_versions(stored.where(on_days(CREATED_DAY, days)), incoming)
-        table.replace_days(_dated(merged), days)
+        table.replace_days(_dated(merge_versions(table.read_days(days), incoming)), days)
     log.info("The merge rewrote %d days", len(days))
     return days
 

@@ -12,7 +12,7 @@ comparing all pairs, not even within blocks:
 An email that thousands share, a guest username or a family phone is too little on its own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -22,7 +22,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.columns import named
+from rollcall.functions.columns import named, once
 from rollcall.functions.text import phone_number, trim_space, unless_empty
 from rollcall.operators.components import connected_components
 from rollcall.operators.joins import salted_join, with_group_aggregates
@@ -36,6 +36,9 @@ FIELDS = (*_TYPED_FIELDS, "phone", "registered_date")
 # However the counts fall, a field is neither assumed to change at every sign-up nor never to.
 _STABILITY_RANGE = (0.5, 0.95)
 
+# Texts that are further apart than this many edits count as unrelated.
+_MOST_TYPOS = 8
+
 
 @dataclass(frozen=True)
 class LinkModel:
@@ -99,7 +102,7 @@ def learn_link_model(people: DataFrame) -> LinkModel:
     the same for one person is seen among records that agree on all the other fields. Identical
     records are counted once, so that a flood of copies cannot distort either.
     """
-    profiles = people.groupBy(*FIELDS).agg((F.count("*") > 1).alias("repeated"))
+    profiles = _hashed(people).groupBy(*FIELDS).agg((F.count("*") > 1).alias("repeated"))
     probes = [
         named(field=F.lit(name), alone=F.lit(alone), key=_key(fields))
         for name in FIELDS
@@ -140,7 +143,7 @@ def learn_link_model(people: DataFrame) -> LinkModel:
 def scored_links(people: DataFrame, model: LinkModel, min_probability: float) -> DataFrame:
     """Links between the numbered `node`s of `people`. A near miss in a name earns part credit."""
     keys = F.array(*(_key(key) for key in model.match_keys(min_probability))).cast("array<bigint>")
-    filed = people.select(F.col("node").alias("a"), F.explode(keys).alias("key")).dropna()
+    filed = _hashed(people, "node").select("node", F.explode(keys)).toDF("a", "key").dropna()
     pairs = with_group_aggregates(filed, ["key"], b=F.min("a"))
     pairs = materialize(pairs.where(F.col("a") != F.col("b")).select("a", "b").distinct(), "pairs")
 
@@ -148,7 +151,8 @@ def scored_links(people: DataFrame, model: LinkModel, min_probability: float) ->
     pairs = salted_join(pairs, people.select("node", record).toDF("b", "right"), ["b"], "inner")
     pairs = pairs.join(people.select("node", record).toDF("a", "left"), "a")
 
-    alike = {name: _similarity(name) for name in FIELDS}
+    pairs = pairs.withColumn("alike", once(named(**{name: _similarity(name) for name in FIELDS})))
+    alike = F.col("alike")
     evidence = (
         # Unrelated texts share some letters too, so credit starts at one half.
         model.differs[name]
@@ -168,10 +172,16 @@ def scored_links(people: DataFrame, model: LinkModel, min_probability: float) ->
     return links.where(F.col("match_bits") >= log2(min_probability / (1 - min_probability)))
 
 
-def _key(fields) -> Column:
+def _hashed(people: DataFrame, *kept: str) -> DataFrame:
+    """Each field as a 64-bit hash, from which its many combinations are cheap to form."""
+    hashes = named(**{name: _key([name]) for name in FIELDS})
+    return people.select(*kept, once(hashes).alias("hashes")).select(*kept, "hashes.*")
+
+
+def _key(fields: Sequence[str]) -> Column:
     """A hash of some fields and their names, or null if any of them is missing."""
     known = reduce(and_, (F.col(name).isNotNull() for name in fields))
-    return F.when(known, F.xxhash64(F.lit(",".join(fields)), *fields))
+    return F.when(known, F.xxhash64(F.xxhash64(F.lit(",".join(fields))), *fields))
 
 
 def _similarity(name: str) -> Column:
@@ -179,8 +189,9 @@ def _similarity(name: str) -> Column:
     left, right = F.col("left")[name], F.col("right")[name]
     if name not in _TYPED_FIELDS:
         return (left == right).cast("double")
-    edits = F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right))
-    return F.when(left == right, 1.0).otherwise(1 - edits)
+    length = F.greatest(F.length(left), F.length(right))
+    edits = F.coalesce(F.nullif(F.levenshtein(left, right, _MOST_TYPOS), F.lit(-1)), length)
+    return F.when(left == right, 1.0).when(left != right, 1 - edits / length)
 
 
 def _pairs(records: float) -> float:

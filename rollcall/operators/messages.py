@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import avro
 from rollcall.functions.avro import RecordSchema
-from rollcall.functions.columns import first_that_applies, once
+from rollcall.functions.columns import first_that_applies, named, once
+from rollcall.functions.times import format_plain
 from rollcall.operators.quality import ERRORS, Rule, failed_labels
+from rollcall.schemas import POSITION_FIELDS
 from rollcall.sources.registry import USER_SUBJECT, subject_versions
 
 
@@ -142,6 +144,33 @@ def header_audit(
     )
 
 
+def misreadings(messages: DataFrame, registry: DataFrame, subject: str = USER_SUBJECT) -> DataFrame:
+    """One row per field that the newest schema reads without fault, but not as it was written."""
+    current = subject_versions(registry, subject)[-1]
+    older = messages.where(avro.frame_schema_id("msg_value") != current.schema_id)
+    as_read = older.withColumn(
+        "as_read", once(avro.decode_body(avro.frame_body("msg_value"), current))
+    )
+    both = decode_by_writer(as_read.dropna(subset="as_read"), registry, subject)
+
+    def text(value: Column, name: str) -> Column:
+        return format_plain(value) if name in current.times else value
+
+    fields = [
+        named(
+            field_name=F.lit(name),
+            read_as=text(F.col("as_read")[name], name),
+            written_as=text(F.col(name), name),
+        )
+        for name in current.names
+    ]
+    return (
+        both.where(F.col("status") == "ok")
+        .select(*POSITION_FIELDS, "version_no", "id", F.inline(F.array(*fields)))
+        .where(~F.col("read_as").eqNullSafe(F.col("written_as")))
+    )
+
+
 def _lift(messages: DataFrame, record: Column) -> DataFrame:
     decoded = F.col("record").isNotNull().alias("decoded")
     return messages.withColumn("record", once(record)).select(*messages.columns, decoded, "record.*")

@@ -83,6 +83,24 @@ def newest_per_key(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("msg_key").isNull()).unionByName(survivors)
 
 
+def key_audit(records: DataFrame) -> DataFrame:
+    """Per partition, how the keys of the decoded `records` relate to the ids inside them.
+
+    Compaction and ordering go by key, so they only hold for a message whose key is its id.
+    """
+    key, own = F.col("msg_key"), F.col("id").cast("binary")
+    kind = first_that_applies(
+        {"no_key": key.isNull(), "empty_key": F.length(key) == 0, "own_id": key == own}, "other_key"
+    )
+    counts = records.groupBy("msg_partition", kind.alias("key_kind")).agg(
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+    total = F.sum("messages").over(Window.partitionBy("msg_partition"))
+    return counts.withColumn("partition_share", F.col("messages") / total)
+
+
 def reconcile(records: DataFrame, users: DataFrame, letters: DataFrame) -> DataFrame:
     """For each id among the decoded `records`, how often it was sent and where it ended up.
 

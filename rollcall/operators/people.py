@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.columns import once
 from rollcall.functions.text import address, phone_number
 from rollcall.functions.times import HOUR, slot, utc_day
 from rollcall.operators.components import connected_components
@@ -96,16 +97,14 @@ def clusters(users: DataFrame) -> DataFrame:
     The graph is built on addresses, so the ids of one address cost no edges. Two addresses are
     linked by a phone or an id that both have used, which leaves most of the table out of it.
     """
-    uses = users.select("id", phone_number().alias("phone"), address().alias("a"))
-    extremes = F.min("a").alias("b"), (F.min("a") != F.max("a")).alias("shared")
-    ids = materialize(uses.groupBy("id").agg(*extremes), "ids")
-    phones = uses.dropna(subset="phone").groupBy("phone").agg(*extremes)
-    by_id, by_phone = (
-        Lookup(ties.where("shared").select(key, "b"), [key]).join(uses, "inner").select("a", "b")
-        for key, ties in (("id", ids), ("phone", phones))
-    )
-    rings = Lookup(connected_components(by_id.union(by_phone)), ["node"])
-    members = rings.join(ids.select("id", F.col("b").alias("node")))
+    by_id = users.select(F.col("id").alias("tie"), address().alias("a"))
+    by_phone = users.select(once(phone_number()).alias("tie"), address().alias("a")).dropna()
+    hub = F.min("a").alias("b"), (F.min("a") != F.max("a")).alias("shared")
+    ids = materialize(by_id.groupBy("tie").agg(*hub), "ids")
+    edges = _spokes(by_id, ids).union(_spokes(by_phone, by_phone.groupBy("tie").agg(*hub)))
+
+    rings = Lookup(connected_components(edges), ["node"])
+    members = rings.join(ids.select(F.col("tie").alias("id"), F.col("b").alias("node")))
     return name_groups(members.select("id", F.coalesce("component", "node").alias("group")))
 
 
@@ -115,6 +114,12 @@ def name_groups(members: DataFrame) -> DataFrame:
     return with_group_aggregates(members, ["group"], **summary).drop("group")
 
 
+def _spokes(uses: DataFrame, hubs: DataFrame) -> DataFrame:
+    """An edge from each address that uses a shared tie to the smallest address that does."""
+    shared = Lookup(hubs.where("shared").select("tie", "b"), ["tie"])
+    return shared.join(uses, "inner").select("a", "b")
+
+
 def _moments(users: DataFrame) -> DataFrame:
     """The profile of each person at each instant, taken from the greatest row of that instant."""
     # Fields after `phone` could only choose between rows that have the same profile.

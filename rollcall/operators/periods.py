@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.times import HOUR, as_utc, day_end, instant, midnight, utc_day
+from rollcall.functions.times import HOUR, as_utc, day_end, instant, midnight, on_days, utc_day
 from rollcall.schemas import CREATED_DAY
 
 
@@ -38,7 +38,7 @@ def created_on(users: DataFrame, days: Collection[date]) -> DataFrame:
     if not days:
         return users.where(F.lit(False))
     day = F.col(CREATED_DAY) if CREATED_DAY in users.columns else utc_day("created_at")
-    return created_during(users, min(days), max(days)).where(day.isin(list(days)))
+    return created_during(users, min(days), max(days)).where(on_days(day, days))
 
 
 def day_calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:

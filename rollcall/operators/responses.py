@@ -1,11 +1,12 @@
 """From the user source's nested JSON responses to flat, stamped sign-ups.
 
-Everything but the drift report is a projection, and works on batches and streams alike.
+Mapping is a projection and works on batches and streams alike. Two reports watch the source.
 """
 
 import json
 from collections import Counter
 from collections.abc import Iterator
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import ColumnOrName, column, first_that_applies, named, once
 from rollcall.functions.documents import Json, parse_json
-from rollcall.functions.times import cut_to_millis, parse_iso, utc_day
+from rollcall.functions.times import cut_to_millis, parse_iso, slot, utc_day
+from rollcall.operators.runs import with_run_start
 
 # Where each field lies in one result of a response.
 SOURCE_PATHS = {
@@ -138,6 +140,31 @@ def json_paths(responses: DataFrame) -> DataFrame:
     )
 
 
+def failure_spells(
+    responses: DataFrame, gap: timedelta = timedelta(minutes=30), min_failures: int = 2
+) -> DataFrame:
+    """Runs of failed calls that are at most `gap` apart, split by how the source failed."""
+    status = F.col("http_status")
+    kinds = {"unanswered": status.isNull(), "throttled": status == 429, "server_errors": status >= 500}
+    slots = (
+        responses.where(fetch_failed())
+        .groupBy(slot("fetched_at", gap))
+        .agg(
+            F.min("fetched_at").alias("first_at"),
+            F.max("fetched_at").alias("last_at"),
+            F.count("*").alias("failures"),
+            *(F.count_if(condition).alias(kind) for kind, condition in kinds.items()),
+        )
+    )
+    totals = (F.sum(name).alias(name) for name in ("failures", *kinds))
+    return (
+        with_run_start(slots, [], gap)
+        .groupBy(F.col("run_start").alias("first_at"))
+        .agg(F.max("last_at").alias("last_at"), *totals)
+        .where(F.col("failures") >= min_failures)
+    )
+
+
 def _parse_bodies(responses: DataFrame) -> tuple[DataFrame, Json]:
     return parse_json(responses, F.when(~fetch_failed(), F.col("body")))
 

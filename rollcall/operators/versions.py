@@ -7,7 +7,9 @@ That is a plain maximum, so it can be taken before the shuffle, in pieces, and m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.schemas import USER_FIELDS
+from rollcall.functions.columns import named
+from rollcall.functions.times import utc_day
+from rollcall.schemas import TEXT_FIELDS, TIME_FIELDS, USER_FIELDS
 
 _DETAILS = [name for name in USER_FIELDS if name not in ("id", "created_at")]
 
@@ -33,6 +35,44 @@ def deduplicate(users: DataFrame) -> DataFrame:
     )
 
 
+def record_digest() -> Column:
+    """32 bytes that are equal for rows whose 12 fields are equal."""
+    # JSON keeps nulls and field boundaries apart. Times go in as numbers to keep microseconds.
+    times = (F.unix_micros(name).alias(name) for name in TIME_FIELDS)
+    return F.unhex(F.sha2(F.to_json(F.struct(*TEXT_FIELDS, *times)), 256))
+
+
+def redeliveries(events: DataFrame) -> DataFrame:
+    """Per day of arrival, the events with an id that were new, a correction, or a mere repeat.
+
+    Only the first day of each id and of each version is needed, which is a minimum and so is
+    taken before the shuffle.
+    """
+    kind = F.col("kind")
+    identities = F.array(
+        named(kind=F.lit("id"), key=F.col("id").cast("binary")),
+        named(kind=F.lit("version"), key=record_digest()),
+    )
+    arrivals = events.where(F.col("id") != "").withColumn("arrival_day", utc_day("arrived_at"))
+    firsts = (
+        arrivals.select("arrival_day", F.inline(identities))
+        .groupBy("kind", "key")
+        .agg(F.min("arrival_day").alias("arrival_day"))
+    )
+    rows, versions, ids = (F.count_if(kind == name) for name in ("row", "version", "id"))
+    return (
+        firsts.select("arrival_day", kind)
+        .union(arrivals.select("arrival_day", F.lit("row")))
+        .groupBy("arrival_day")
+        .agg(
+            rows.alias("deliveries"),
+            ids.alias("new_ids"),
+            (versions - ids).alias("corrections"),
+            (rows - versions).alias("repeats"),
+        )
+    )
+
+
 def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The winner of each id among `stored` rows, which have an `outcome`, and `incoming` ones.
 

@@ -32,6 +32,10 @@ RULES = """rules AS (SELECT unnest([
 ]) AS rule_label)"""
 
 
+def plain_time_sql(moment: str) -> str:
+    return f"replace(strftime({moment}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"
+
+
 def _in_utc(table: str, *columns: str) -> str:
     converted = ", ".join(f"timezone('UTC', {name}) AS {name}" for name in columns)
     return f"(SELECT * REPLACE ({converted}) FROM {table})"

@@ -20,6 +20,7 @@ from rollcall.plans.common import (
     LETTERS,
     SPACES,
     USERS,
+    plain_time_sql,
 )
 from rollcall.schemas import POSITION_FIELDS, TEXT_FIELDS, TIME_FIELDS, USER_FIELDS
 from rollcall.sources.dataset import read_table, table_path
@@ -29,10 +30,7 @@ from rollcall.sources.topics import FolderTopic
 
 _AS_TEXT = ", ".join(
     [f"coalesce({name}, 'None') AS {name}" for name in TEXT_FIELDS]
-    + [
-        f"coalesce(replace(strftime({name}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', ''), 'None') AS {name}"
-        for name in TIME_FIELDS
-    ]
+    + [f"coalesce({plain_time_sql(name)}, 'None') AS {name}" for name in TIME_FIELDS]
 )
 _ENVELOPES = f"""{EVENTS}, texts AS (
     SELECT {_AS_TEXT}, errors, batch_id FROM events WHERE errors <> []

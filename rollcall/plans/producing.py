@@ -176,6 +176,24 @@ SELECT *, (sum(sent) OVER (ORDER BY hour_start))::BIGINT AS sent_so_far FROM hou
 """
 
 
+def source_failure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which calls to the source kept failing, to explain gaps further down."""
+    return responses.failure_spells(read_table(spark, data_dir, "api_responses"))
+
+
+SOURCE_FAILURE_SPELLS_SQL = f"""
+WITH {RESPONSES}, failed AS (
+    SELECT *, fetched_at > lag(fetched_at) OVER (ORDER BY fetched_at) + INTERVAL 30 MINUTE AS anew
+    FROM responses WHERE http_status IS NULL OR http_status BETWEEN 400 AND 599
+)
+SELECT min(fetched_at) AS first_at, max(fetched_at) AS last_at, count(*) AS failures,
+    count(*) - count(http_status) AS unanswered, count(*) FILTER (http_status = 429) AS throttled,
+    count(*) FILTER (http_status >= 500) AS server_errors
+FROM (SELECT *, count(*) FILTER (anew) OVER (ORDER BY fetched_at) AS spell FROM failed)
+GROUP BY spell HAVING failures >= 2
+"""
+
+
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path and type that the source has sent, and when, to catch format changes."""
     return responses.json_paths(read_table(spark, data_dir, "api_responses"))

@@ -118,6 +118,23 @@ QUALIFY msg_key IS NULL OR (
 """
 
 
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages of each partition are not keyed by their id; check it before compacting."""
+    messages = read_table(spark, data_dir, "user_messages")
+    return offsets.key_audit(decoded_records(messages, user_schema()))
+
+
+MESSAGE_KEY_AUDIT_SQL = f"""
+WITH RECURSIVE {SCREENED}
+SELECT msg_partition,
+    CASE WHEN msg_key IS NULL THEN 'no_key' WHEN msg_key = '' THEN 'empty_key'
+        WHEN msg_key = encode(id) THEN 'own_id' ELSE 'other_key' END AS key_kind,
+    count(*) AS messages, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+    count(*) / sum(count(*)) OVER (PARTITION BY msg_partition) AS partition_share
+FROM screened WHERE decoded GROUP BY 1, 2
+"""
+
+
 def reconcile_topic_with_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each id on the topic landed, was dead-lettered, both or neither, and how often."""
     return offsets.reconcile(

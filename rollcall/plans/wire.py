@@ -9,7 +9,15 @@ from rollcall import schemas
 from rollcall.functions.avro import frame_body, frame_schema_id, user_schema
 from rollcall.jobs import producer
 from rollcall.operators import messages as wire
-from rollcall.plans.common import FIELDS, MESSAGES, READ_BODIES, SCHEMA_ID, SCREENED, USERS
+from rollcall.plans.common import (
+    FIELDS,
+    MESSAGES,
+    READ_BODIES,
+    SCHEMA_ID,
+    SCREENED,
+    USERS,
+    plain_time_sql,
+)
 from rollcall.schemas import POSITION_FIELDS, TEXT_FIELDS, TIME_FIELDS, USER_FIELDS
 from rollcall.sources.dataset import read_table
 from rollcall.sources.loads import LoadTable
@@ -192,6 +200,29 @@ FROM by_writer
 """
 
 
+def misread_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that the consumer lands wrongly, because it reads old messages as new ones."""
+    registry = read_table(spark, data_dir, "schema_versions")
+    return wire.misreadings(read_table(spark, data_dir, "user_messages"), registry)
+
+
+def _texts_sql(table: str) -> str:
+    times = (plain_time_sql(f"{table}.{name}") for name in TIME_FIELDS)
+    return ", ".join([*(f"{table}.{name}" for name in TEXT_FIELDS), *times])
+
+
+MISREAD_MESSAGE_FIELDS_SQL = f"""
+SELECT * FROM (
+    SELECT msg_partition, msg_offset, version_no, meant.id, unnest({list(USER_FIELDS)}) AS field_name,
+        unnest([{_texts_sql("seen")}]) AS read_as, unnest([{_texts_sql("meant")}]) AS written_as
+    FROM ({DECODE_USERS_SQL}) seen
+    JOIN ({DECODE_BY_WRITER_SCHEMA_SQL}) meant USING (msg_partition, msg_offset)
+    WHERE decoded AND status = 'ok'
+)
+WHERE read_as IS DISTINCT FROM written_as
+"""
+
+
 def migrate_topic_schema(spark: SparkSession, data_dir: str, schema_id: int = SCHEMA_ID) -> DataFrame:
     """Rewrite the topic in the current layout, quarantining what cannot be, and show the result."""
     work = scratch_folder(spark, "migration")

@@ -35,9 +35,11 @@ def configure(spark: SparkSession) -> None:
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return spark.sparkContext.master.startswith("local")
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -5,19 +5,20 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from itertools import accumulate
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.times import as_utc, day_end, midnight
-from rollcall.session import runs_on_one_machine
+from rollcall.functions.times import as_utc, day_end, midnight, on_days
+from rollcall.session import runs_in_one_process
 from rollcall.sources.files import empty_frame
 from rollcall.sources.scratch import scratch_folder
 
 _COUNTRY_TYPE = "VARCHAR(32000)"
+_LOADS = "rollcall_loads"
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Database:
 
         No other process can see it, so it is refused on a cluster.
         """
-        if not runs_on_one_machine(spark):
+        if not runs_in_one_process(spark):
             raise RuntimeError("Executors cannot share an embedded database; pass a JDBC URL")
         folder = urlparse(scratch_folder(spark, "database")).path
         spark._jvm.java.io.File(folder).mkdirs()
@@ -52,6 +53,28 @@ class Database:
         writer = rows.write.format("jdbc").options(url=self.url, dbtable=table, **options)
         writer.mode("append").save()
 
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds `rows` for the length of a block.
+
+        Each task commits for itself. One that is retried after its commit stages its rows twice.
+        """
+        name = f"staged_{uuid4().hex}"
+        try:
+            self.insert(rows, name)
+            yield name
+        finally:
+            if self.has_table(name):
+                with self.transaction() as statement:
+                    statement.execute(f"DROP TABLE {name}")
+
+    def count(self, source: str) -> int:
+        """`SELECT COUNT(*) FROM source`."""
+        with self.transaction() as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {source}")
+            result.next()
+            return result.getLong(1)
+
     def has_table(self, table: str) -> bool:
         with self.transaction() as statement:
             catalog = statement.getConnection().getMetaData()
@@ -83,8 +106,8 @@ class Database:
 class DatabaseUserTable:
     """Landed sign-ups in a table without a key.
 
-    Each task inserts in one transaction. Delivery is at least once: a micro-batch that is
-    repeated after a failure is inserted again.
+    The executors fill a staging table, and one transaction then moves its rows over and notes
+    the load's id in the table `rollcall_loads`. A load thus arrives whole, and at most once.
     """
 
     def __init__(self, database: Database, name: str = "created_users"):
@@ -93,10 +116,20 @@ class DatabaseUserTable:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Insert `rows` and count them. Without any, the database is not contacted."""
+        rows = rows.select(*schemas.USER_FIELDS)
         count = rows.count()
-        if count:
-            self.database.insert(rows.select(*schemas.USER_FIELDS), self.name)
-        return count
+        if not count or (load_id and self.has_load(load_id)):
+            return 0
+        for _ in range(_STAGING_ATTEMPTS):
+            with self.database.staged(rows) as staging:
+                if self.database.count(staging) == count:
+                    self._move_in(staging, load_id)
+                    return count
+        raise RuntimeError(f"Could not stage exactly {count} rows; are tasks being run twice?")
+
+    def has_load(self, load_id: str) -> bool:
+        noted = f'{_LOADS} WHERE "load" = {self._load_key(load_id)}'
+        return self.database.has_table(_LOADS) and self.database.count(noted) > 0
 
     def read(self, period: tuple[datetime, datetime] | None = None) -> DataFrame:
         """Scan the whole table over several connections. Filters run in the database.
@@ -116,6 +149,21 @@ class DatabaseUserTable:
         )
         return reader.load().select(*schemas.USER_FIELDS)
 
+    def _move_in(self, staging: str, load_id: str | None) -> None:
+        self.database.insert(empty_frame(self.database.spark, schemas.USER), self.name)
+        first_note = load_id and not self.database.has_table(_LOADS)
+        columns = ", ".join(f'"{name}"' for name in schemas.USER_FIELDS)
+        with self.database.transaction() as statement:
+            if first_note:
+                statement.execute(f'CREATE TABLE {_LOADS} ("load" VARCHAR(500) PRIMARY KEY)')
+            if load_id:
+                statement.execute(f"INSERT INTO {_LOADS} VALUES ({self._load_key(load_id)})")
+            statement.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
+
+    def _load_key(self, load_id: str) -> str:
+        """A SQL literal. Percent-encoding leaves nothing in it that needs escaping."""
+        return f"'{quote(self.name)}/{quote(load_id)}'"
+
     def _busy_period(self) -> tuple[datetime, datetime]:
         """The days between the first and last percent of rows, which may be dated decades off."""
         day = 'CAST("created_at" AS DATE)'
@@ -143,20 +191,16 @@ class DatabaseSummaryTable:
             return empty_frame(self.database.spark, schemas.DAILY_COUNT)
         return self.database.reader().option("dbtable", self.name).load()
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        return self.read().where(on_days("run_date", days))
+
     def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
         """Make `rows` the whole content of the days they lie on, and empty the rest of `days`.
 
         The executors fill a staging table, and one transaction then moves its rows over.
         """
-        staging = f"staged_counts_{uuid4().hex}"
-        counts = rows.select("run_date", "country", F.col("user_count").cast("int"))
-        try:
-            self.database.insert(counts, staging)
+        with self.database.staged(rows.select("run_date", "country", "user_count")) as staging:
             self._swap_in(staging, days)
-        finally:
-            if self.database.has_table(staging):
-                with self.database.transaction() as statement:
-                    statement.execute(f"DROP TABLE {staging}")
 
     def _swap_in(self, staging: str, days: Collection[date]) -> None:
         absent = not self.database.has_table(self.name)
@@ -171,7 +215,6 @@ class DatabaseSummaryTable:
             statement.execute(f'{clear} IN (SELECT "run_date" FROM {staging})')
             for day in days:
                 statement.execute(f"{clear} = CAST('{day.isoformat()}' AS DATE)")
-            # A task that was retried after its commit has staged its rows twice.
             statement.execute(
                 f'INSERT INTO {self.name} ("run_date", "country", "user_count") SELECT DISTINCT '
                 f'"run_date", CAST("country" AS {_COUNTRY_TYPE}), "user_count" FROM {staging}'

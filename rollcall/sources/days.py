@@ -2,8 +2,9 @@
 
 from collections.abc import Collection
 from datetime import date
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,10 +16,14 @@ from rollcall.sources import files
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def on_days(day_column: str, days: Collection[date | None]) -> Column:
-    """Whether a row lies on one of `days`, among which None stands for rows without a day."""
-    listed = F.col(day_column).isin([day for day in days if day is not None])
-    return listed | F.col(day_column).isNull() if None in days else listed
+class Summary(Protocol):
+    """What the rollup jobs need of the place where daily counts are kept."""
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The stored rows of some days."""
+
+    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Make `rows` the whole content of the days they lie on, and empty the rest of `days`."""
 
 
 class DayTable:
@@ -34,6 +39,14 @@ class DayTable:
     def read(self) -> DataFrame:
         return files.read_folder(self.spark, self.path, self.schema).select(*self.columns)
 
+    def read_days(self, days: Collection[date | None]) -> DataFrame:
+        """Read some days without listing the files of all the others."""
+        folders = [self._folder(day) for day in self._stored(days)]
+        if not folders:
+            return files.empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.columns)
+
     def replace_days(self, rows: DataFrame, days: Collection[date | None] = ()) -> None:
         """Make `rows` the whole content of the days they lie on, and empty the rest of `days`.
 
@@ -52,24 +65,32 @@ class DayTable:
             .partitionBy(self.day_column)
             .parquet(self.path)
         )
-        for day in set(days) - {day for (day,) in written.get["days"]}:
-            self._empty_day(day)
+        self._empty(self._stored(set(days) - {day for (day,) in written.get["days"]}))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather small days into one file each and split large ones across tasks."""
         return rows.hint("rebalance", self.day_column)
 
-    def _empty_day(self, day: date | None) -> None:
+    def _empty(self, days: Collection[date | None]) -> None:
         """Only a static overwrite clears a partition for which there are no new rows."""
-        if not files.exists(self.spark, f"{self.path}/{self.day_column}={day or _NO_DAY}"):
+        if not days:
             return
         reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
-        value = f"DATE '{day}'" if day else "NULL"
-        self.spark.sql(
-            f"INSERT OVERWRITE {{stored}} PARTITION ({self.day_column} = {value}) TABLE {{nothing}}",
-            stored=reader.parquet(self.path),
-            nothing=files.empty_frame(self.spark, self.schema).drop(self.day_column),
-        )
+        table = reader.parquet(self.path)
+        nothing = files.empty_frame(self.spark, self.schema).drop(self.day_column)
+        for day in days:
+            value = f"DATE '{day}'" if day else "NULL"
+            self.spark.sql(
+                f"INSERT OVERWRITE {{table}} PARTITION ({self.day_column} = {value}) TABLE {{rows}}",
+                table=table,
+                rows=nothing,
+            )
+
+    def _stored(self, days: Collection[date | None]) -> list[date | None]:
+        return [day for day in days if files.exists(self.spark, self._folder(day))]
+
+    def _folder(self, day: date | None) -> str:
+        return f"{self.path}/{self.day_column}={day or _NO_DAY}"
 
 
 class SummaryTable(DayTable):

@@ -1,25 +1,27 @@
 """Bursts of sign-ups under one email address, a sign of bots or retry loops.
 
 A session window would keep all the ids of a burst in one state row, and a bot's burst may never
-end. The ids are kept in a table instead, where counting them is an ordinary parallel job.
+end. The ids are filed by day in a table instead, where counting them is an ordinary parallel
+job. A batch reads the days it touches, and looks further only for runs that reach beyond them.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.text import address
-from rollcall.functions.times import slot
+from rollcall.functions.times import DAY, on_days, shift, slot, utc_day
 from rollcall.operators.joins import Lookup
 from rollcall.operators.runs import with_run_start
-from rollcall.sources.loads import Batch, ChangeTable, LoadTable
+from rollcall.sources.loads import Batch, ChangeTable, DatedLoadTable
 from rollcall.streaming.runner import Progress, for_each_batch
 
 BURST = "address string, first_at timestamp, last_at timestamp, signups bigint, row_count bigint"
 BURST_KEY = ("address", "first_at")
-_SIGHTING = "address string, id string, created_at timestamp, batch_no bigint"
+_SIGHTING = "address string, id string, created_at timestamp, cell bigint, batch_no bigint"
+_CELL = ("address", "cell")
 
 
 def start_burst_watch(
@@ -34,42 +36,64 @@ def start_burst_watch(
     A burst is published again whenever it grows. If a late row joins it to an earlier one, or
     moves its start, the old row is withdrawn.
     """
-    sightings = LoadTable(events.sparkSession, f"{progress.location}/sightings", _SIGHTING)
-    usable = (F.col("id") != "") & (F.col("email") != "") & F.col("created_at").isNotNull()
+    if gap > DAY:
+        raise ValueError("The longest pause within a burst can be a day at most")
+    folder = f"{progress.location}/sightings"
+    sightings = DatedLoadTable(events.sparkSession, folder, _SIGHTING, "created_at", "day")
 
     def update(rows: DataFrame, batch: Batch) -> None:
         sightings.append(batch.label(rows), batch.load_id)
-        seen = sightings.read().withColumn("cell", slot("created_at", gap))
-        addresses = sightings.read_load(batch.load_id).select("address").distinct()
-        runs = _changed_runs(seen, addresses, batch, gap).where(F.col("row_count") >= min_signups)
-        run_of_cell = Lookup(runs, ["address", "cell"])
-
+        seen, run_of_cell = _affected(sightings, batch, gap)
         grown = (
             run_of_cell.join(seen, "inner")
+            .where(F.col("row_count") >= min_signups)
             .groupBy("address", F.col("run_start").alias("first_at"), "last_at", "row_count")
             .agg(F.count_distinct("id").alias("signups"))
             .where(F.col("signups") >= min_signups)
         )
         published = bursts.read().select(*BURST_KEY, slot("first_at", gap).alias("cell"))
-        absorbed = run_of_cell.join(published, "inner").where(F.col("first_at") != F.col("run_start"))
-        bursts.publish(grown, batch, withdrawn=absorbed)
+        moved = F.col("first_at") != F.col("run_start")
+        bursts.publish(grown, batch, withdrawn=run_of_cell.join(published, "inner").where(moved))
 
-    signups = events.where(usable).select(address().alias("address"), "id", "created_at")
+    usable = (F.col("id") != "") & (F.col("email") != "") & F.col("created_at").isNotNull()
+    signups = events.where(usable).select(
+        address().alias("address"), "id", "created_at", slot("created_at", gap).alias("cell")
+    )
     return for_each_batch(signups, update, progress)
 
 
-def _changed_runs(seen: DataFrame, addresses: DataFrame, batch: Batch, gap: timedelta) -> DataFrame:
-    """For each cell of a run that `batch` added to: the run's start, end and number of rows."""
-    cells = seen.groupBy("address", "cell").agg(
+def _affected(sightings: DatedLoadTable, batch: Batch, gap: timedelta) -> tuple[DataFrame, Lookup]:
+    """The runs that `batch` added to, by cell, and a part of the sightings that covers them."""
+    new, history = sightings.read_load(batch.load_id), sightings.read_with_day()
+    nearby = new.select(F.explode(F.array(*_days_in_reach("created_at", gap)))).distinct()
+    days = [day for (day,) in nearby.collect()]
+    recent = history.where(on_days("day", days))
+    runs = Lookup(_changed_runs(recent, new, batch, gap), _CELL)
+
+    earliest, latest = _days_in_reach("run_start", gap)[0], _days_in_reach("last_at", gap)[-1]
+    cut_off = runs.table.where(~on_days(earliest, days) | ~on_days(latest, days)).select("address")
+    if cut_off.isEmpty():
+        return recent, runs
+    complete = runs.table.join(cut_off.distinct(), "address", "left_anti")
+    return history, Lookup(complete.union(_changed_runs(history, cut_off, batch, gap)), _CELL)
+
+
+def _days_in_reach(moment: str, gap: timedelta) -> list[Column]:
+    return [utc_day(shift(moment, gap * step)) for step in (-1, 0, 1)]
+
+
+def _changed_runs(seen: DataFrame, people: DataFrame, batch: Batch, gap: timedelta) -> DataFrame:
+    """For each cell of a run of `people` that `batch` added to: the run's start, end and rows."""
+    cells = seen.groupBy(*_CELL).agg(
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
         F.count("*").alias("row_count"),
         F.max("batch_no").alias("batch_no"),
     )
+    theirs = cells.join(people.select("address").distinct(), "address", "left_semi")
     run = Window.partitionBy("address", "run_start")
-    runs = with_run_start(cells.join(addresses, "address", "left_semi"), ["address"], gap).select(
-        "address",
-        "cell",
+    runs = with_run_start(theirs, ["address"], gap).select(
+        *_CELL,
         "run_start",
         F.max("last_at").over(run).alias("last_at"),
         F.sum("row_count").over(run).alias("row_count"),

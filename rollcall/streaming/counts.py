@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.columns import named
 from rollcall.functions.times import HOUR, shift, slot_start, utc_day
-from rollcall.jobs.rollup import Summary
 from rollcall.operators.quality import Rule
 from rollcall.operators.runs import with_run_start
+from rollcall.sources.days import Summary
 from rollcall.sources.loads import Batch, ChangeTable, SnapshotTable
 from rollcall.streaming.runner import Progress, for_each_batch
 

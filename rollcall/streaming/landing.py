@@ -13,7 +13,8 @@ from rollcall.functions.text import address
 from rollcall.functions.times import utc_day
 from rollcall.operators.joins import Lookup
 from rollcall.operators.quality import Rule, also_dated, split_tagged, tag_errors
-from rollcall.schemas import TEXT_FIELDS, TIME_FIELDS, USER_FIELDS
+from rollcall.operators.versions import record_digest
+from rollcall.schemas import USER_FIELDS
 from rollcall.session import temporary_settings
 from rollcall.sources.loads import Batch, RowSink
 from rollcall.sources.scratch import cached
@@ -39,7 +40,7 @@ def start_deduplication(events: DataFrame, users: RowSink, progress: Progress) -
     The state is one 32-byte digest per event. Copies that travel together are dropped before the
     shuffle, so that a retry storm of one event does not pile up on the task that owns its digest.
     """
-    digested = events.select(*USER_FIELDS, _digest().alias("digest"))
+    digested = events.select(*USER_FIELDS, record_digest().alias("digest"))
     fresh = digested.mapInArrow(_drop_nearby_copies, digested.schema).dropDuplicates(["digest"])
     with temporary_settings(events.sparkSession, _STATE_ON_DISK):
         return for_each_batch(fresh, lambda rows, batch: users.append(rows, batch.load_id), progress)
@@ -110,12 +111,6 @@ def start_marking(
     return for_each_batch(arrivals, mark, progress)
 
 
-def _digest() -> Column:
-    """JSON keeps nulls and field boundaries apart; times go in as numbers to keep microseconds."""
-    times = (F.unix_micros(name).alias(name) for name in TIME_FIELDS)
-    return F.unhex(F.sha2(F.to_json(F.struct(*TEXT_FIELDS, *times)), 256))
-
-
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes = batch["digest"].dictionary_encode().indices.to_numpy()

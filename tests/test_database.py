@@ -24,6 +24,21 @@ def test_appends_keep_every_row_and_value(spark, database):
     assert table.read().rdd.getNumPartitions() == database.max_connections
 
 
+def test_a_load_arrives_once_although_it_is_repeated_and_a_task_runs_twice(
+    spark, database, monkeypatch
+):
+    insert = Database.insert
+
+    def insert_twice_once(self, rows, table):
+        monkeypatch.setattr(Database, "insert", insert)
+        insert(self, rows.union(rows), table)
+
+    monkeypatch.setattr(Database, "insert", insert_twice_once)
+    table, rows = DatabaseUserTable(database, "loaded"), frame(spark, schemas.USER, [user()] * 2)
+    assert [table.append(rows, load_id) for load_id in ("it's", "it's", "other")] == [2, 0, 2]
+    assert table.read().count() == 4
+
+
 def test_an_empty_append_creates_no_table(spark, database):
     table = DatabaseUserTable(database, "untouched")
     assert table.append(frame(spark, schemas.USER, [])) == 0

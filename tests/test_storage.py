@@ -96,7 +96,7 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_removed(spar
     assert lasting.count() == 2
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Each continuous job gives the one-batch answer for any order, batching and restarts."""
 
 from collections import Counter
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -170,6 +171,17 @@ def test_a_late_row_joins_two_bursts_across_midnight(feed, burst_watch):
     assert table.read().select("signups", "row_count").collect() == [(5, 7)]
 
 
+def test_a_burst_is_counted_beyond_the_days_of_the_batch(feed, burst_watch):
+    table, start = burst_watch
+    first, step = at("2024-01-10 23:00"), timedelta(minutes=10)
+    retries = [event(id="a", created_at=first + step * n) for n in range(600)]
+    feed.send(start, user_events=[event(id="b", created_at=first), *retries])
+    assert table.read().isEmpty()
+    feed.send(start, user_events=[event(id="c", created_at=at("2024-01-12 12:00"))])
+    (burst,) = records(table.read().drop("address"))
+    assert list(burst.values()) == [first, first + step * 599, 3, 602]
+
+
 @pytest.mark.parametrize("ahead", [None, "user_messages", "dead_letters"])
 def test_lost_letters_at_any_relative_pace(spark, feed, ahead):
     streams = feed.stream("user_messages"), feed.stream("dead_letters")
