@@ -51,8 +51,8 @@ class RecordSchema:
 
     @property
     def spark_type(self) -> StructType:
-        kinds = {name: TimestampType() if name in self.times else StringType() for name in self.names}
-        return StructType([StructField(name, kind) for name, kind in kinds.items()])
+        kinds = (TimestampType() if name in self.times else StringType() for name in self.names)
+        return StructType([StructField(name, kind) for name, kind in zip(self.names, kinds)])
 
     @property
     def arrow_type(self) -> pa.StructType:

@@ -46,7 +46,8 @@ class Json:
 
     def digits(self) -> Column:
         """An integer as text. One of 19 to 38 digits is parsed as a decimal without a scale."""
-        return F.when(self._type().rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"), self._as("string"))
+        is_whole = self._type().rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
+        return F.when(is_whole, self._as("string"))
 
     def elements(self) -> Column:
         """The elements of an array, each of which can be wrapped in a `Json` of its own."""

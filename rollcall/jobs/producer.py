@@ -87,7 +87,8 @@ def migrate(
     The others go to `rejects` with their original bytes and a reason.
     """
     rewritten = wire.reencode(wire.decode_by_writer(messages, registry, subject), target)
-    outcomes = rewritten.withColumn("msg_value", F.coalesce("new_value", "msg_value")).drop("new_value")
+    value = F.coalesce("new_value", "msg_value")
+    outcomes = rewritten.withColumn("msg_value", value).drop("new_value")
     ok = F.col("status") == "ok"
     with cached(outcomes):
         sent = topic.publish(outcomes.where(ok).withColumnRenamed("version_no", "from_version"))
@@ -96,5 +97,7 @@ def migrate(
 
 
 def _report(source: str, delivery: Delivery) -> Delivery:
-    log.info("Published %d messages from %s and skipped %d", delivery.sent, source, delivery.skipped)
+    log.info(
+        "Published %d messages from %s and skipped %d", delivery.sent, source, delivery.skipped
+    )
     return delivery

@@ -35,7 +35,9 @@ class Replay(NamedTuple):
 def unpack_letters(letters: DataFrame, typed: RowSink, quarantine: RowSink) -> Unpacking:
     """Store readable letters as typed rows, and the others with their raw value."""
     readable = F.col("readable")
-    restored = restore_letters(letters).withColumn("msg_value", F.when(~readable, F.col("msg_value")))
+    restored = restore_letters(letters).withColumn(
+        "msg_value", F.when(~readable, F.col("msg_value"))
+    )
     with cached(restored):
         report = Unpacking(
             typed.append(restored.where(readable)), quarantine.append(restored.where(~readable))
@@ -61,7 +63,9 @@ def replay_letters(
     with short_lived_scratch(letters.sparkSession):
         raw_if_needed = F.when(~F.col("fit"), F.col("msg_value"))
         restored = materialize(restored.withColumn("msg_value", raw_if_needed), "letters")
-        unfit = restored.where(~F.col("fit")).join(leftovers.read(), list(POSITION_FIELDS), "left_anti")
+        unfit = restored.where(~F.col("fit")).join(
+            leftovers.read(), list(POSITION_FIELDS), "left_anti"
+        )
         report = Replay(
             recovered=users.append(not_yet_landed(restored.where("fit"), users.read()), load_id),
             kept_for_later=leftovers.append(unfit, load_id),

@@ -53,7 +53,9 @@ def learn_countries(users: DataFrame) -> DataFrame:
     # There is one row for each entry of `_CUES`.
     kinds = F.broadcast(cues.groupBy("kind").agg((1 / agreement - 1).alias("doubt")))
     confidence = F.col("wins") / (F.col("rows") + F.col("doubt"))
-    return cues.join(kinds, "kind").select("cue", "predicted_country", confidence.alias("confidence"))
+    return cues.join(kinds, "kind").select(
+        "cue", "predicted_country", confidence.alias("confidence")
+    )
 
 
 def predict_countries(records: DataFrame, model: DataFrame) -> DataFrame:
@@ -69,7 +71,9 @@ def predict_countries(records: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _with_traits(records: DataFrame) -> DataFrame:
-    foreign_letter = F.regexp_substr(F.concat_ws("", "first_name", "last_name"), F.lit(r"\P{ASCII}"))
+    foreign_letter = F.regexp_substr(
+        F.concat_ws("", "first_name", "last_name"), F.lit(r"\P{ASCII}")
+    )
     traits = named(
         post_shape=shape("post_code"),
         phone_shape=shape("phone"),

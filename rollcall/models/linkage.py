@@ -34,7 +34,7 @@ _TYPED_FIELDS = ("first_name", "last_name", "username", "email")
 FIELDS = (*_TYPED_FIELDS, "phone", "registered_date")
 
 # However the counts fall, a field is neither assumed to change at every sign-up nor never to.
-_STABILITY_RANGE = (0.5, 0.95)
+_LEAST_STABLE, _MOST_STABLE = 0.5, 0.95
 
 # Texts that are further apart than this many edits count as unrelated.
 _MOST_TYPOS = 8
@@ -62,7 +62,9 @@ class LinkModel:
 
 def link_people(users: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """One row per id: its `person_id` and `person_size`, and its best scored link if it has one."""
-    people = materialize(identities(users).withColumn("node", F.monotonically_increasing_id()), "ids")
+    people = materialize(
+        identities(users).withColumn("node", F.monotonically_increasing_id()), "ids"
+    )
     links = materialize(scored_links(people, learn_link_model(people), min_probability), "links")
 
     ends = F.array(named(node="a", matched_id="b_id"), named(node="b", matched_id="a_id"))
@@ -86,7 +88,7 @@ def link_people(users: DataFrame, min_probability: float = 0.5) -> DataFrame:
 
 
 def identities(users: DataFrame) -> DataFrame:
-    """The compared fields of each id, without case, padding, punctuation or fractions of seconds."""
+    """The compared fields of each id, without case, padding or fractions of seconds."""
     return latest_versions(users).select(
         "id",
         *(unless_empty(F.lower(trim_space(name))).alias(name) for name in _TYPED_FIELDS),
@@ -130,7 +132,7 @@ def learn_link_model(people: DataFrame) -> LinkModel:
     for name, spread in by_value.items():
         chance = (spread.equal_pairs + 1) / (_pairs(spread.profiles) + 2)
         kept, changed = by_others[name][-2:] if name in by_others else (0, 0)
-        stable = min(max((kept + 1) / (kept + changed + 2), _STABILITY_RANGE[0]), _STABILITY_RANGE[1])
+        stable = min(max((kept + 1) / (kept + changed + 2), _LEAST_STABLE), _MOST_STABLE)
         if stable > chance:
             agrees[name], differs[name] = log2(stable / chance), log2((1 - stable) / (1 - chance))
 
@@ -159,6 +161,7 @@ def scored_links(people: DataFrame, model: LinkModel, min_probability: float) ->
         + (model.agrees[name] - model.differs[name]) * F.greatest(2 * alike[name] - 1, F.lit(0.0))
         for name in FIELDS
     )
+    agreeing = (F.when(alike[name] == 1, name) for name in FIELDS)
     links = pairs.select(
         "a",
         "b",
@@ -166,7 +169,7 @@ def scored_links(people: DataFrame, model: LinkModel, min_probability: float) ->
         F.col("right.id").alias("b_id"),
         (model.prior + sum(evidence)).alias("match_bits"),
         ((alike["first_name"] + alike["last_name"]) / 2).alias("name_similarity"),
-        F.concat_ws(",", *(F.when(alike[name] == 1, name) for name in FIELDS)).alias("agreeing_fields"),
+        F.concat_ws(",", *agreeing).alias("agreeing_fields"),
     )
     # Only a collision of two keys' hashes can bring a pair here that falls short.
     return links.where(F.col("match_bits") >= log2(min_probability / (1 - min_probability)))

@@ -43,7 +43,7 @@ def learn_normality(users: DataFrame) -> Normality:
 
 
 def score_oddness(records: DataFrame, normality: Normality, alarm_bits: float = 2) -> DataFrame:
-    """Add `odd_score`, the `odd_fields` that contribute to it, and `is_odd` from `alarm_bits` on."""
+    """Add `odd_score`, the `odd_fields` that add to it, and `is_odd` from `alarm_bits` on."""
     counts = Lookup(normality.patterns, ["pattern"])
     rows = _with_patterns(records)
     for trait, key in _pattern_keys().items():

@@ -24,7 +24,8 @@ def weekly_subtotals(users: DataFrame) -> DataFrame:
     # A member has one row per cell here, so the window is no larger than the report itself.
     in_several_cells = F.count("*").over(Window.partitionBy("member", "is_id")) > 1
     cells = (
-        users.select(week_start(utc_day("created_at")).alias("week_start"), "country", "gender", members)
+        users.withColumn("week_start", week_start(utc_day("created_at")))
+        .select(*_DIMENSIONS, members)
         .groupBy(*_DIMENSIONS, "is_id", "member")
         .count()
         .withColumn("member", F.when(in_several_cells, F.col("member")))

@@ -86,4 +86,6 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = root[left], root[right]
 
     roots = by_rank[root]
-    yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(roots), "rank": rank[roots]})
+    yield pa.record_batch(
+        {"node": nodes.take(by_rank), "root": nodes.take(roots), "rank": rank[roots]}
+    )

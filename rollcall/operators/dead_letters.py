@@ -99,7 +99,9 @@ def propose_repairs(letters: DataFrame, users: DataFrame, rules: Sequence[Rule])
 
     # Ties go to the greatest row. Fields after `country` cannot change what is borrowed.
     deciding = USER_FIELDS[: USER_FIELDS.index("country") + 1]
-    donors = users.select(address().alias("address"), "created_at", F.struct(*deciding).alias("donor"))
+    donors = users.select(
+        address().alias("address"), "created_at", F.struct(*deciding).alias("donor")
+    )
     needy = records.where(lacks_something).withColumn("address", address())
     filled = as_of_join(needy, donors, "address", "created_at", "donor").withColumns(
         {name: F.coalesce(unless_empty(name), f"donor.{name}", name) for name in _BORROWED_FIELDS}

@@ -27,7 +27,9 @@ from rollcall.functions.times import (
 from rollcall.operators.periods import created_after, created_between, created_during, hour_calendar
 
 
-def freshness(users: DataFrame, clocks: Sequence[datetime], look_back: timedelta = HOUR) -> DataFrame:
+def freshness(
+    users: DataFrame, clocks: Sequence[datetime], look_back: timedelta = HOUR
+) -> DataFrame:
     """One verdict per clock, from one scan: healthy if any row is newer than `look_back`."""
     counts = [
         named(
@@ -57,8 +59,8 @@ def freshness_per_country(
 def replay_checks(users: DataFrame, first: date, last: date) -> DataFrame:
     """What the check would have said at the end of each hour, seeing only rows created by then."""
     start, end = midnight(first), midnight(last + DAY)
-    hour_end = shift(slot_start(shift("created_at", -MICROSECOND), HOUR), HOUR)
-    counts = created_between(users, start + MICROSECOND, end).groupBy(hour_end.alias("as_of")).count()
+    hour_end = shift(slot_start(shift("created_at", -MICROSECOND), HOUR), HOUR).alias("as_of")
+    counts = created_between(users, start + MICROSECOND, end).groupBy(hour_end).count()
     checks = (
         hour_calendar(users.sparkSession, start + HOUR, end, "as_of")
         .join(counts, "as_of", "left")

@@ -74,6 +74,9 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         if self.fits:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if rows.isStreaming:
+            # The keys of a stream cannot be counted in advance.
+            return rows.join(self.table, self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
@@ -101,11 +104,11 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, at: str, value: st
         .withColumn("hour", slot(at, HOUR))
     )
 
-    earlier_hours = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
         timeline.groupBy(key, "hour")
         .agg(F.max("found").alias("found"), F.max("asked").alias("asked"))
-        .withColumn("found", F.max("found").over(earlier_hours))
+        .withColumn("found", F.max("found").over(earlier))
         .where("asked")
         .drop("asked")
     )
@@ -128,7 +131,9 @@ def _join_in_pieces(
     # Unlike a random number, the partition id gives a retried task the same salt for each row.
     salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
     # Equal keys hash alike only if their types are the same.
-    aligned = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    aligned = table.withColumns(
+        {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
+    )
     copied = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

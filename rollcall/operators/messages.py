@@ -173,7 +173,8 @@ def misreadings(messages: DataFrame, registry: DataFrame, subject: str = USER_SU
 
 def _lift(messages: DataFrame, record: Column) -> DataFrame:
     decoded = F.col("record").isNotNull().alias("decoded")
-    return messages.withColumn("record", once(record)).select(*messages.columns, decoded, "record.*")
+    with_record = messages.withColumn("record", once(record))
+    return with_record.select(*messages.columns, decoded, "record.*")
 
 
 def _with_header(messages: DataFrame) -> DataFrame:

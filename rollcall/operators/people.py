@@ -33,7 +33,9 @@ def contested_usernames(users: DataFrame) -> DataFrame:
         claims.groupBy("username_key", "address")
         .agg(F.min("created_at").alias("claimed_at"))
         .groupBy("username_key")
-        .agg(F.count("*").alias("addresses"), F.min(F.struct("claimed_at", "address")).alias("first"))
+        .agg(
+            F.count("*").alias("addresses"), F.min(F.struct("claimed_at", "address")).alias("first")
+        )
         .where(F.col("addresses") > 1)
     )
     signups = claims.groupBy("username_key").agg(F.count_distinct("id").alias("signups"))
@@ -47,7 +49,7 @@ def contested_usernames(users: DataFrame) -> DataFrame:
 
 
 def new_and_returning(users: DataFrame) -> DataFrame:
-    """Per day: distinct sign-ups, distinct people, and how many of those came for the first time."""
+    """Per day: distinct sign-ups, distinct people, and how many of those are new."""
     dated = users.withColumn("run_date", utc_day("created_at"))
     signups = dated.groupBy("run_date").agg(F.count_distinct("id").alias("signups"))
     # After `distinct`, a person has at most one row for each day.
@@ -63,6 +65,7 @@ def new_and_returning(users: DataFrame) -> DataFrame:
             F.count_if(~F.col("is_new")).alias("returning_people"),
         )
     )
+    # This window has one row per day.
     so_far = F.sum("new_people").over(Window.orderBy("run_date"))
     return signups.join(people, "run_date").withColumn("people_so_far", so_far)
 

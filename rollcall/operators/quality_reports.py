@@ -62,7 +62,9 @@ def failure_slices(
 
     subsets = [list(names) for size in (0, 1, 2) for names in combinations(attributes, size)]
     has_values = reduce(and_, ((F.grouping(a) == 1) | F.col(a).isNotNull() for a in attributes))
-    per_rule = [named(rule_label=F.lit(rule.label), failed=flag) for rule, flag in zip(rules, flags)]
+    per_rule = [
+        named(rule_label=F.lit(rule.label), failed=flag) for rule, flag in zip(rules, flags)
+    ]
     slices = (
         cells.groupingSets(subsets, *attributes)
         .agg(F.sum("checked").alias("checked"), *sums, has_values.alias("has_values"))

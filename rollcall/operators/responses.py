@@ -145,7 +145,9 @@ def failure_spells(
 ) -> DataFrame:
     """Runs of failed calls that are at most `gap` apart, split by how the source failed."""
     status = F.col("http_status")
-    kinds = {"unanswered": status.isNull(), "throttled": status == 429, "server_errors": status >= 500}
+    kinds = {
+        "unanswered": status.isNull(), "throttled": status == 429, "server_errors": status >= 500
+    }
     slots = (
         responses.where(fetch_failed())
         .groupBy(slot("fetched_at", gap))

@@ -50,7 +50,9 @@ def domain_typos(users: DataFrame, ratio: int = 20) -> DataFrame:
     """
     if ratio <= 1:
         raise ValueError("The ratio must exceed 1, or every domain would correct itself")
-    counts = users.groupBy(email_domain().alias("email_domain")).agg(F.count("*").alias("row_count"))
+    counts = users.groupBy(email_domain().alias("email_domain")).agg(
+        F.count("*").alias("row_count")
+    )
     domains = materialize(counts.dropna().withColumn("length", F.length("email_domain")), "domains")
 
     # Most domains can be ruled out by the counts that occur at about their length.
@@ -63,7 +65,9 @@ def domain_typos(users: DataFrame, ratio: int = 20) -> DataFrame:
     rare = _templates(domains.where(F.col("most") >= ratio * F.col("row_count")))
     common = _templates(domains.where(F.col("row_count") >= ratio * F.col("fewest")))
 
-    leaders = common.groupBy("before", "after").agg(F.min(_by_popularity("email_domain")).alias("best"))
+    leaders = common.groupBy("before", "after").agg(
+        F.min(_by_popularity("email_domain")).alias("best")
+    )
     suggested_rows = -F.col("best.rank")
     return (
         rare.join(leaders, ["before", "after"])

@@ -9,7 +9,6 @@ from rollcall.functions.avro import user_schema
 from rollcall.functions.times import slot_start
 from rollcall.jobs.chain import Outputs, run_chain
 from rollcall.operators.dead_letters import restore_letters
-from rollcall.operators.joins import Lookup
 from rollcall.operators.messages import outcome_counts, screen_messages
 from rollcall.operators.quality import ERRORS, join_labels, signup_rules
 from rollcall.plans.common import CLOCK, FAILED_RULES, FIELDS, LABELS, SCREENED
@@ -98,11 +97,15 @@ def stream_resume(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -
 STREAM_RESUME_SQL = STREAM_ROUTE_SQL
 
 
-def ingest_resume_after_stop(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+def ingest_resume_after_stop(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
     """Stop the consumer between the two writes of a batch, resume it, and count each id's rows."""
     work = scratch_folder(spark, "drill")
     outputs = Outputs(spark, work)
-    messages = drill.stream_in_batches(read_table(spark, data_dir, "user_messages"), f"{work}/input")
+    messages = drill.stream_in_batches(
+        read_table(spark, data_dir, "user_messages"), f"{work}/input"
+    )
     consumer = _consumer(spark, data_dir, outputs, as_of)
     drill.stop_and_resume(consumer, messages, outputs.progress.location)
     return _sink_counts(outputs, "id")
@@ -133,7 +136,7 @@ def ingest_from_latest_offsets(
         metrics=metrics,
     ).awaitTermination()
 
-    backlog = Lookup(fix_backlog(topic, started_at, outputs.progress), ["msg_partition"])
+    backlog = fix_backlog(topic, started_at, outputs.progress)
     partitions = backlog.join(topic.read()).groupBy("msg_partition")
     skipped = partitions.agg(F.count_if(in_backlog()).alias("skipped"))
     return (

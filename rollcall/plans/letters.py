@@ -42,11 +42,13 @@ _ENVELOPES = f"""{EVENTS}, texts AS (
 )"""
 
 _STORED_TEXTS = ", ".join(
-    f"if(json_type(record, '$.{name}') = 'VARCHAR', nullif(record ->> '{name}', 'None'), NULL) AS {name}"
+    f"if(json_type(record, '$.{name}') = 'VARCHAR', nullif(record ->> '{name}', 'None'), NULL)"
+    f" AS {name}"
     for name in USER_FIELDS
 )
 _STORED_TIMES = ", ".join(
-    rf"""CASE WHEN regexp_full_match({name}, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{{6}})?')
+    rf"""CASE
+        WHEN regexp_full_match({name}, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{{6}})?')
         THEN try_cast({name} AS TIMESTAMP) END AS {name}"""
     for name in TIME_FIELDS
 )

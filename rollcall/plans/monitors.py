@@ -34,7 +34,9 @@ def _valid_events(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFr
     return valid_rows(stream_table(spark, data_dir, "user_events"), signup_rules(as_of))
 
 
-def stream_sliding_freshness(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+def stream_sliding_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
     """The last hour's valid sign-ups, every five minutes instead of once an hour."""
     folder = scratch_folder(spark, "windows")
     windows = ChangeTable(spark, folder, counts.WINDOW_COUNT, ["window_start"])
@@ -64,7 +66,9 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str, as_of: datetime = C
 STREAM_DEDUPE_EVENTS_SQL = f"WITH {EVENTS} SELECT DISTINCT {FIELDS} FROM events WHERE errors = []"
 
 
-def stream_route_late_rows(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+def stream_route_late_rows(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
     """Divert rows that missed their day's rollup to a side table; show the days to rerun."""
     work = scratch_folder(spark, "lateness")
     users, late = UserTable(spark, f"{work}/users"), UserTable(spark, f"{work}/late", schemas.EVENT)
@@ -103,7 +107,8 @@ WITH {EVENTS}, {RULES}, bad_hours AS (
         count(*) FILTER (rule_label IN errors) AS failed
     FROM events, rules GROUP BY 1, 2 HAVING failed * 5 > checked
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY rule_label ORDER BY hour_start) AS place FROM bad_hours
+    SELECT *, row_number() OVER (PARTITION BY rule_label ORDER BY hour_start) AS place
+    FROM bad_hours
 )
 SELECT rule_label, min(hour_start) AS started_at, max(hour_start) + INTERVAL 1 HOUR AS ended_at,
     sum(checked)::BIGINT AS checked, sum(failed)::BIGINT AS failed
@@ -162,10 +167,13 @@ WHERE errors <> [] AND id <> '' GROUP BY ALL
 """
 
 
-def stream_flag_known_people(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+def stream_flag_known_people(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
     """Each valid event marked as a redelivery, a returning person or a new one."""
     marked = LoadTable(spark, scratch_folder(spark, "marked"), landing.MARKED_EVENT)
-    events, landed = _valid_events(spark, data_dir, as_of), read_table(spark, data_dir, "created_users")
+    events = _valid_events(spark, data_dir, as_of)
+    landed = read_table(spark, data_dir, "created_users")
     landing.start_marking(events, landed, marked, _new_progress(spark)).awaitTermination()
     return marked.read()
 
@@ -176,14 +184,17 @@ WITH {EVENTS}, {USERS}, people AS (
         min(created_at) AS first_seen_at
     FROM users GROUP BY 1
 )
-SELECT id, arrived_at, lower(email) AS address, coalesce(signups, 0) AS known_signups, first_seen_at,
+SELECT id, arrived_at, lower(email) AS address, coalesce(signups, 0) AS known_signups,
+    first_seen_at,
     CASE WHEN id IN (SELECT id FROM users) THEN 'redelivered'
         WHEN signups > 0 THEN 'returning' ELSE 'new' END AS kind
 FROM events LEFT JOIN people ON known_address = lower(email) WHERE errors = []
 """
 
 
-def stream_partition_stalls(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+def stream_partition_stalls(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
     """Every time that a partition of the user topic stayed silent for more than an hour."""
     table = SnapshotTable(spark, scratch_folder(spark, "stalls"), stalls.STALL)
     messages = stream_table(spark, data_dir, "user_messages")

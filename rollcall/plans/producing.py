@@ -53,7 +53,8 @@ OUTCOMES = rf"""{RESPONSES}, documents AS (
     END) AS reason
     FROM (
         SELECT *, CASE WHEN regexp_full_match(
-            registered_date, '\d{{4}}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?'
+            registered_date,
+            '\d{{4}}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?'
         ) THEN timezone('UTC', try_cast(
             regexp_replace(registered_date, '(\.\d{{3}})\d+', '\1') AS TIMESTAMPTZ
         )) END AS registered

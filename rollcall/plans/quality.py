@@ -58,7 +58,9 @@ def rule_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
 RULE_MISSING_COUNTRY_SQL = f"{_FAILING} 'missing_country' IN errors"
 
 
-def rule_future_registration(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+def rule_future_registration(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
     """The events whose account was registered strictly after the clock."""
     return _failing(spark, data_dir, "registered_date_in_future", as_of)
 
@@ -147,7 +149,8 @@ SELECT slices.* EXCLUDE (fixed), (failed / checked) / (all_failed / all_checked)
 FROM slices JOIN overall USING (rule_label)
 WHERE fixed IN (1, 2)
     AND fixed = list_count([country, gender, arrival_day::VARCHAR, arrival_hour::VARCHAR])
-    AND failed > 0 AND failed * 10 >= all_failed AND failed * all_checked >= 2 * all_failed * checked
+    AND failed > 0 AND failed * 10 >= all_failed
+    AND failed * all_checked >= 2 * all_failed * checked
 """
 
 

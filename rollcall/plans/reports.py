@@ -68,7 +68,8 @@ WITH {_COUNTS}, mixes AS (
     FROM days LEFT JOIN counts ON counts.run_date BETWEEN days.run_date - 7 AND days.run_date
     WHERE days.run_date >= '{SECOND_WEEK}' GROUP BY ALL
 ), shares AS (
-    SELECT *, own / nullif(sum(own) OVER day, 0) AS p, earlier / nullif(sum(earlier) OVER day, 0) AS q
+    SELECT *, own / nullif(sum(own) OVER day, 0) AS p,
+        earlier / nullif(sum(earlier) OVER day, 0) AS q
     FROM mixes WINDOW day AS (PARTITION BY run_date)
 )
 SELECT run_date, sum(own)::BIGINT AS day_rows, sum(earlier)::BIGINT AS baseline_rows,

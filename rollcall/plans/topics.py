@@ -39,7 +39,9 @@ def publish_topic(spark: SparkSession, data_dir: str, schema_id: int = SCHEMA_ID
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
     complete = read_table(spark, data_dir, "user_events").where(has_all_fields(schema))
     topic.publish(encode_messages(complete, schema))
-    return decoded_records(topic.read(), schema).select(F.col("msg_key").cast("string"), *USER_FIELDS)
+    return decoded_records(topic.read(), schema).select(
+        F.col("msg_key").cast("string"), *USER_FIELDS
+    )
 
 
 PUBLISH_TOPIC_SQL = f"""
@@ -113,7 +115,8 @@ COMPACT_TOPIC_BY_KEY_SQL = f"""
 WITH {MESSAGES}
 SELECT {_IN_HEX} FROM messages
 QUALIFY msg_key IS NULL OR (
-    msg_offset = max(msg_offset) OVER (PARTITION BY msg_partition, msg_key) AND msg_value IS NOT NULL
+    msg_offset = max(msg_offset) OVER (PARTITION BY msg_partition, msg_key)
+    AND msg_value IS NOT NULL
 )
 """
 

@@ -50,7 +50,8 @@ _HEADERS = """headers AS (
     FROM messages
 ), claims AS (
     SELECT headers.*, subject, version_no, schema_text
-    FROM headers LEFT JOIN schema_versions known ON magic = 0 AND headers.schema_id = known.schema_id
+    FROM headers
+    LEFT JOIN schema_versions known ON magic = 0 AND headers.schema_id = known.schema_id
 )"""
 
 _BY_WRITER = f"""{MESSAGES}, {_HEADERS}, bodies AS (
@@ -86,7 +87,9 @@ SELECT hex(id) AS key_hex, {_FRAME_HEX} AS value_hex FROM users WHERE COLUMNS(*)
 """
 
 
-def encode_user_messages(spark: SparkSession, data_dir: str, schema_id: int = SCHEMA_ID) -> DataFrame:
+def encode_user_messages(
+    spark: SparkSession, data_dir: str, schema_id: int = SCHEMA_ID
+) -> DataFrame:
     """Rebuild a topic from the landed table, setting incomplete rows aside, and show the topic."""
     work = scratch_folder(spark, "republish")
     topic = FolderTopic(spark, f"{work}/topic")
@@ -213,7 +216,8 @@ def _texts_sql(table: str) -> str:
 
 MISREAD_MESSAGE_FIELDS_SQL = f"""
 SELECT * FROM (
-    SELECT msg_partition, msg_offset, version_no, meant.id, unnest({list(USER_FIELDS)}) AS field_name,
+    SELECT msg_partition, msg_offset, version_no, meant.id,
+        unnest({list(USER_FIELDS)}) AS field_name,
         unnest([{_texts_sql("seen")}]) AS read_as, unnest([{_texts_sql("meant")}]) AS written_as
     FROM ({DECODE_USERS_SQL}) seen
     JOIN ({DECODE_BY_WRITER_SCHEMA_SQL}) meant USING (msg_partition, msg_offset)
@@ -223,7 +227,9 @@ WHERE read_as IS DISTINCT FROM written_as
 """
 
 
-def migrate_topic_schema(spark: SparkSession, data_dir: str, schema_id: int = SCHEMA_ID) -> DataFrame:
+def migrate_topic_schema(
+    spark: SparkSession, data_dir: str, schema_id: int = SCHEMA_ID
+) -> DataFrame:
     """Rewrite the topic in the current layout, quarantining what cannot be, and show the result."""
     work = scratch_folder(spark, "migration")
     topic = FolderTopic(spark, f"{work}/topic", producer.MIGRATED_MESSAGE)

@@ -22,7 +22,9 @@ _PREFERRED = {
 }
 
 
-def build_session(name: str = "rollcall", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "rollcall", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session for the jobs. The master and resources come from `spark-submit`."""
     chosen = {**_PREFERRED, **_REQUIRED, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

@@ -158,7 +158,9 @@ class DatabaseUserTable:
                 statement.execute(f'CREATE TABLE {_LOADS} ("load" VARCHAR(500) PRIMARY KEY)')
             if load_id:
                 statement.execute(f"INSERT INTO {_LOADS} VALUES ({self._load_key(load_id)})")
-            statement.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
+            statement.execute(
+                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+            )
 
     def _load_key(self, load_id: str) -> str:
         """A SQL literal. Percent-encoding leaves nothing in it that needs escaping."""

@@ -80,11 +80,8 @@ class DayTable:
         nothing = files.empty_frame(self.spark, self.schema).drop(self.day_column)
         for day in days:
             value = f"DATE '{day}'" if day else "NULL"
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION ({self.day_column} = {value}) TABLE {{rows}}",
-                table=table,
-                rows=nothing,
-            )
+            target = f"{{table}} PARTITION ({self.day_column} = {value})"
+            self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", table=table, rows=nothing)
 
     def _stored(self, days: Collection[date | None]) -> list[date | None]:
         return [day for day in days if files.exists(self.spark, self._folder(day))]

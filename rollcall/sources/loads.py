@@ -67,7 +67,8 @@ class LoadTable:
         return files.read_folder(self.spark, self.path, self.schema).select(*self.columns)
 
     def read_load(self, load_id: str) -> DataFrame:
-        return files.read_folder(self.spark, self._folder(load_id), self.schema).select(*self.columns)
+        rows = files.read_folder(self.spark, self._folder(load_id), self.schema)
+        return rows.select(*self.columns)
 
     def read_stream(self, options: Mapping[str, object] | None = None) -> DataFrame:
         return files.stream_folder(self.spark, self.path, self.schema, options)
@@ -148,8 +149,9 @@ class SnapshotTable(_StreamOutput):
 
     def read(self) -> DataFrame:
         """The newest snapshot."""
-        load_ids = self._load_ids()
-        return self.read_load(load_ids[-1]) if load_ids else files.empty_frame(self.spark, self.schema)
+        if load_ids := self._load_ids():
+            return self.read_load(load_ids[-1])
+        return files.empty_frame(self.spark, self.schema)
 
     def read_before(self, batch: Batch) -> DataFrame:
         """The snapshot that `batch` builds on, also when the batch is being repeated."""

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.functions.avro import RecordSchema
 from rollcall.functions.times import instant
 from rollcall.operators.dead_letters import envelopes
+from rollcall.operators.joins import Lookup
 from rollcall.operators.messages import outcome_counts, screen_messages
 from rollcall.operators.quality import ERRORS, signup_rules, split_tagged
 from rollcall.schemas import POSITION_FIELDS
@@ -95,18 +96,17 @@ def start_consumer(
 ) -> StreamingQuery:
     """Ingest `topic` with the newest schema of `subject`, which is bound now and must exist.
 
-    With `skip_before`, a first start leaves out the backlog that the topic had at that time.
+    With `skip_before`, a first start leaves out the backlog that the topic had at that time. This
+    is for stored topics with offsets; a Kafka topic skips its backlog by itself.
     """
     consumer = Consumer(latest_schema(registry, subject), users, dead_letters, as_of, metrics)
     messages = topic.read_stream()
     if skip_before is not None:
-        # The planner sees the stored size of this table, one short row per partition.
-        messages = messages.join(fix_backlog(topic, skip_before, progress), "msg_partition", "left")
-        messages = messages.where(~in_backlog())
+        messages = fix_backlog(topic, skip_before, progress).join(messages).where(~in_backlog())
     return consumer.start(messages, progress)
 
 
-def fix_backlog(topic: Topic, started_at: datetime, progress: Progress) -> DataFrame:
+def fix_backlog(topic: Topic, started_at: datetime, progress: Progress) -> Lookup:
     """Each partition's `backlog_end`: its highest offset appended before `started_at`.
 
     The answer is saved with the progress on the first call. Later calls give that answer again,
@@ -118,7 +118,7 @@ def fix_backlog(topic: Topic, started_at: datetime, progress: Progress) -> DataF
         earlier = messages.where(F.col("appended_at") < instant(started_at))
         ends = earlier.groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end"))
         saved.append(ends, "first-start")
-    return saved.read()
+    return Lookup(saved.read(), ["msg_partition"])
 
 
 def in_backlog() -> Column:

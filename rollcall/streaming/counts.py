@@ -33,7 +33,9 @@ def start_daily_counts(users: DataFrame, summary: Summary, progress: Progress) -
     counts = (
         users.withColumn("batch_started_at", F.current_timestamp())
         .groupBy(utc_day("created_at").alias("run_date"), "country")
-        .agg(F.count("*").cast("int").alias("user_count"), F.max("batch_started_at").alias("touched"))
+        .agg(
+            F.count("*").cast("int").alias("user_count"), F.max("batch_started_at").alias("touched")
+        )
         .withColumn("changed", F.col("touched") >= F.current_timestamp())
     )
 
@@ -51,8 +53,10 @@ def start_sliding_counts(
     length: timedelta = HOUR,
     every: timedelta = timedelta(minutes=5),
 ) -> StreamingQuery:
-    """Count sign-ups in overlapping windows of `created_at`, publishing each window that changes."""
-    window = F.window("created_at", *(f"{span.total_seconds()} seconds" for span in (length, every)))
+    """Count sign-ups in overlapping windows of `created_at`, publishing those that change."""
+    window = F.window(
+        "created_at", *(f"{span.total_seconds()} seconds" for span in (length, every))
+    )
     counts = (
         users.groupBy(window)
         .agg(F.count("*").alias("recent_count"), F.max("created_at").alias("newest_created_at"))

@@ -43,7 +43,9 @@ def start_deduplication(events: DataFrame, users: RowSink, progress: Progress) -
     digested = events.select(*USER_FIELDS, record_digest().alias("digest"))
     fresh = digested.mapInArrow(_drop_nearby_copies, digested.schema).dropDuplicates(["digest"])
     with temporary_settings(events.sparkSession, _STATE_ON_DISK):
-        return for_each_batch(fresh, lambda rows, batch: users.append(rows, batch.load_id), progress)
+        return for_each_batch(
+            fresh, lambda rows, batch: users.append(rows, batch.load_id), progress
+        )
 
 
 def days_late() -> Column:
@@ -59,7 +61,7 @@ def start_late_routing(
     rejects: RowSink,
     progress: Progress,
 ) -> StreamingQuery:
-    """Send events to `users`, to `late` if their day is over, or to `rejects` if unfit or undated."""
+    """Send each event to `users`, to `late` if its day is over, or to `rejects` if it is unfit."""
 
     def route(tagged: DataFrame, batch: Batch) -> None:
         with cached(tagged):
@@ -105,7 +107,9 @@ def start_marking(
             for table in (ids, people):
                 joined = table.narrowed_to(rows).join(joined)
             joined = joined.fillna(0, "known_signups")
-            marked.append(joined.withColumn("kind", first_that_applies(known, "new")), batch.load_id)
+            marked.append(
+                joined.withColumn("kind", first_that_applies(known, "new")), batch.load_id
+            )
 
     arrivals = events.select("id", "arrived_at", address().alias("address"))
     return for_each_batch(arrivals, mark, progress)

@@ -41,5 +41,6 @@ def running_totals(tallies: DataFrame) -> DataFrame:
     hours = tallies.groupBy("hour_start").agg(
         F.sum("fetched").alias("fetched"), F.sum("sent").alias("sent")
     )
+    # This window has one row per hour.
     so_far = F.sum("sent").over(Window.orderBy("hour_start"))
     return hours.withColumns({"skipped": F.col("fetched") - F.col("sent"), "sent_so_far": so_far})

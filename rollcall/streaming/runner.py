@@ -53,5 +53,10 @@ def for_each_batch(
         with short_lived_scratch(spark):
             handle(rows, Batch(stream_id, number))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
-    return writer.option("checkpointLocation", progress.location).trigger(**progress.trigger).start()
+    return (
+        stream.writeStream.foreachBatch(run)
+        .outputMode(output_mode)
+        .option("checkpointLocation", progress.location)
+        .trigger(**progress.trigger)
+        .start()
+    )

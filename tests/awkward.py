@@ -38,14 +38,16 @@ _NUDGES = [
     timedelta(hours=2, milliseconds=1),
 ]
 
-_IDS = [f"0000{n:04x}-aaaa-4bbb-8CCC-000000000000" for n in range(60)] + [" ", "None", "A", "a", "😀"]
+_IDS = [f"0000{n:04x}-aaaa-4bbb-8CCC-000000000000" for n in range(60)]
+_IDS += [" ", "None", "A", "a", "😀"]
 _EMAILS = (
     ["bot@kiosk.example"] * 14
     + [f"p{n}@post.example" for n in range(24)]
     + ["P1@Post.Example", "ÉVA@post.example", "éva@post.example", "p2@post.example\n"]
 )
 _TYPOS = ["pos.example", "posts.example", "pøst.example", "psot.example", "ost.example", ""]
-_COUNTRIES = ["Norvale"] * 4 + ["norvale", " Norvale\t", "Ébre", "Ébre", "Ebre", " ", "\x0b", "a/b=c"]
+_COUNTRIES = ["Norvale"] * 4
+_COUNTRIES += ["norvale", " Norvale\t", "Ébre", "E\u0301bre", "Ebre", " ", "\x0b", "a/b=c"]
 
 
 @cache
@@ -58,7 +60,9 @@ def awkward_tables() -> dict[str, list[dict]]:
 
     events = [_flawed(chance, _signup(chance)) for _ in range(350)] + chance.sample(users, 30)
     events += [dict.fromkeys(user()), *chance.sample(events, 40)]
-    events = [row | {"arrived_at": _moment(chance), "batch_id": chance.randrange(40)} for row in events]
+    events = [
+        row | {"arrived_at": _moment(chance), "batch_id": chance.randrange(40)} for row in events
+    ]
 
     return {
         "created_users": users,
@@ -90,7 +94,9 @@ def _signup(chance: Random) -> dict:
         post_code=pick(["0150", "0150", "0150", "AB1 2é", "", None, "None"]),
         phone=pick(["555-0101", "555-0101", "(555) 0101", "05550101 ", "n/a", "٣٤", "", None]),
         picture_url="p" * pick([1, 1, 1, 63, 64, 65] * 12 + [8191, 8192, 33_000]),
-        registered_date=pick([None, _moment(chance), at("1967-07-16 02:50:28.461"), at("2020-02-29")]),
+        registered_date=pick(
+            [None, _moment(chance), at("1967-07-16 02:50:28.461"), at("2020-02-29")]
+        ),
         created_at=at(pick(_FAR_OFF)) if chance.random() < 0.04 else _moment(chance),
     )
 
@@ -103,7 +109,9 @@ def _flawed(chance: Random, record: dict) -> dict:
         "country": ["", None],
         "created_at": [None],
     }
-    return record | {n: chance.choice(values) for n, values in flaws.items() if chance.random() < 0.1}
+    return record | {
+        n: chance.choice(values) for n, values in flaws.items() if chance.random() < 0.1
+    }
 
 
 def _log(chance: Random, keyed_values) -> list[dict]:
@@ -143,7 +151,10 @@ def _letter(chance: Random):
         + ['{"original_record": {}}', '{"original_record": {"id": 5, "email": {"a": "b"}}}']
         + [envelope(record, labels) for labels in ([], "a", ["a", 1], ["a", None])]
         + [envelope(record, batch_id=number) for number in ("7", 7.0, 2**63, -(2**63))]
-        + [envelope(record | {"created_at": text}) for text in ("2024-02-30 00:00:00", "2024-01-15")]
+        + [
+            envelope(record | {"created_at": text})
+            for text in ("2024-02-30 00:00:00", "2024-01-15")
+        ]
     )
     return chance.choice([str(record["id"])] * 9 + [None]), value
 
@@ -160,9 +171,15 @@ def _response(chance: Random, number: int) -> dict:
 
     text = chance.choice(
         [body(result())] * 16
-        + [body(result(), indent=2), body(result(), None, 5, result(), [result()]), body(None, result())]
+        + [
+            body(result(), indent=2),
+            body(result(), None, 5, result(), [result()]),
+            body(None, result()),
+        ]
         + [None, "", "<html>", "[]", "null", body(), body(result())[:-1], body(result()) + "]"]
         + [json.dumps({"results": result()}), json.dumps({"Results": [[[1.5, {"a": None}]]]})]
     )
     status = chance.choice([200] * 16 + [None, 399, 400, 599, 600])
-    return {"response_id": number, "fetched_at": _moment(chance), "http_status": status, "body": text}
+    return {
+        "response_id": number, "fetched_at": _moment(chance), "http_status": status, "body": text
+    }

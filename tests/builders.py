@@ -78,7 +78,7 @@ def framed(record: dict, schema_id: int = 3) -> bytes:
     return b"".join(parts)
 
 
-def log_entries(values, **changes) -> list[dict]:
+def log_entries(values) -> list[dict]:
     """Rows of a topic with consecutive offsets."""
     return [
         {
@@ -88,7 +88,6 @@ def log_entries(values, **changes) -> list[dict]:
             "msg_key": None,
             "msg_value": value,
         }
-        | changes
         for offset, value in enumerate(values)
     ]
 
@@ -111,12 +110,9 @@ def body(*results, **dump_options) -> str:
     return json.dumps({"results": results, "info": {"page": 1}}, **dump_options)
 
 
-def responses(bodies, **changes) -> list[dict]:
-    fetched_at = at("2024-01-15 12:00:00.123999")
-    return [
-        {"response_id": number, "fetched_at": fetched_at, "http_status": 200, "body": text} | changes
-        for number, text in enumerate(bodies)
-    ]
+def responses(bodies) -> list[dict]:
+    call = {"fetched_at": at("2024-01-15 12:00:00.123999"), "http_status": 200}
+    return [call | {"response_id": number, "body": text} for number, text in enumerate(bodies)]
 
 
 def envelope(record: dict, labels=("missing_country",), batch_id=7) -> str:
@@ -135,7 +131,12 @@ def registry() -> list[dict]:
     rows = [(number, USER_SUBJECT, version, LAYOUTS[number]) for number, version in versions]
     rows.append((257, "visits-value", 10, ["id", "created_at"]))
     return [
-        {"schema_id": number, "subject": subject, "version_no": version, "schema_text": schema_text(names)}
+        {
+            "schema_id": number,
+            "subject": subject,
+            "version_no": version,
+            "schema_text": schema_text(names),
+        }
         for number, subject, version, names in rows
     ]
 

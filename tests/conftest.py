@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "rollcall-tests",
         {
-            "spark.master": "local[*]",
+            # Tasks get a second attempt, as they do on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

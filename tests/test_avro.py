@@ -14,7 +14,17 @@ from rollcall.functions.avro_batches import TIME, read_records, write_records
 from rollcall.operators.messages import decode_messages, encode_messages
 from rollcall.schemas import USER_FIELDS
 from rollcall.sources.registry import latest_schema
-from tests.builders import EPOCH, at, frame, framed, log_entries, registry, schema_text, user, varint
+from tests.builders import (
+    EPOCH,
+    at,
+    frame,
+    framed,
+    log_entries,
+    registry,
+    schema_text,
+    user,
+    varint,
+)
 from tests.results import records, values
 
 PAIR = pa.struct({"text": pa.string(), "time": TIME})
@@ -40,7 +50,8 @@ def read_pair_slowly(body: bytes | None):
     try:
         size = number()
         text = bytes([next(octets) for _ in range(size)]).decode()
-        return {"text": text, "time": EPOCH + timedelta(milliseconds=number())} if size >= 0 else None
+        time = EPOCH + timedelta(milliseconds=number())
+        return {"text": text, "time": time} if size >= 0 else None
     except (StopIteration, UnicodeDecodeError, OverflowError):
         return None
 
@@ -48,13 +59,18 @@ def read_pair_slowly(body: bytes | None):
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.text(), st.integers(FIRST_MILLI, LAST_MILLI))))
 def test_reading_undoes_writing(pairs):
-    columns = pa.array([text for text, _ in pairs], pa.string()), pa.array([n for _, n in pairs], pa.int64())
+    texts = pa.array([text for text, _ in pairs], pa.string())
+    times = pa.array([millis for _, millis in pairs], pa.int64())
     expected = [{"text": text, "time": EPOCH + timedelta(milliseconds=n)} for text, n in pairs]
-    assert read_pairs(write_records(b"", columns)) == expected
+    assert read_pairs(write_records(b"", [texts, times])) == expected
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.none() | st.lists(st.sampled_from(b"\0\1\2\4\6\x7f\x80\xa0\xc3\xed\xff")).map(bytes)))
+@given(
+    st.lists(
+        st.none() | st.lists(st.sampled_from(b"\0\1\2\4\6\x7f\x80\xa0\xc3\xed\xff")).map(bytes)
+    )
+)
 def test_any_bytes_are_read_as_a_plain_loop_reads_them(bodies):
     assert read_pairs(bodies) == [read_pair_slowly(body) for body in bodies]
 
@@ -87,12 +103,16 @@ def test_a_short_body_does_not_borrow_from_its_neighbour():
 
 
 def test_bytes_equal_those_of_the_java_avro_library(spark):
-    record = user(last_name="", picture_url="é" * 5000, registered_date=at("1967-07-16 02:50:28.461"))
+    record = user(
+        last_name="", picture_url="é" * 5000, registered_date=at("1967-07-16 02:50:28.461")
+    )
     avro, java = spark._jvm.org.apache.avro, spark._jvm.java
     schema = avro.Schema.Parser().parse(schema_text(USER_FIELDS))
     datum, output = avro.generic.GenericData.Record(schema), java.io.ByteArrayOutputStream()
     for name, value in record.items():
-        datum.put(name, value if isinstance(value, str) else (value - EPOCH) // timedelta(milliseconds=1))
+        datum.put(
+            name, value if isinstance(value, str) else (value - EPOCH) // timedelta(milliseconds=1)
+        )
     encoder = avro.io.EncoderFactory.get().directBinaryEncoder(output, None)
     avro.generic.GenericDatumWriter(schema).write(datum, encoder)
 
@@ -117,7 +137,9 @@ def test_a_null_field_cannot_be_encoded(spark, field):
         encode_messages(incomplete, user_schema(3)).collect()
 
 
-@pytest.mark.parametrize("avro_type", ["long", ["null", "string"], {"type": "array", "items": "int"}])
+@pytest.mark.parametrize(
+    "avro_type", ["long", ["null", "string"], {"type": "array", "items": "int"}]
+)
 def test_other_field_types_are_refused(avro_type):
     text = json.dumps({"type": "record", "fields": [{"name": "age", "type": avro_type}]})
     with pytest.raises(ValueError, match="'age'"):

@@ -13,7 +13,9 @@ from tests.results import assert_same_rows, records, sql_records
 def run(spark, small_data, tmp_path, monkeypatch):
     """Run a command on the tests' session, with `{data}` and `{out}` standing for folders."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    return lambda line: cli.main([word.format(data=small_data, out=tmp_path) for word in line.split()])
+    return lambda line: cli.main(
+        [word.format(data=small_data, out=tmp_path) for word in line.split()]
+    )
 
 
 @pytest.mark.parametrize("storage", ["parquet", "database"])
@@ -43,8 +45,9 @@ def test_the_jobs_one_after_another(spark, run, small_data, tmp_path, storage):
 
 def test_the_continuous_producer_feeds_a_topic(spark, run, tmp_path):
     run(
-        "follow --responses {data}/api_responses.parquet --topic {out}/topic --tallies {out}/tallies "
-        "--registry {data}/schema_versions.parquet --progress {out}/progress --catch-up"
+        "follow --responses {data}/api_responses.parquet --topic {out}/topic "
+        "--registry {data}/schema_versions.parquet --tallies {out}/tallies "
+        "--progress {out}/progress --catch-up"
     )
     assert not open_topic(spark, f"{tmp_path}/topic", schemas.MESSAGE).read().isEmpty()
 
@@ -55,7 +58,9 @@ def test_a_compacted_table_reads_like_the_original(spark, run, tmp_path):
         "--output {out}"
     )
     run("compact --users {out}/created_users --output {out}/compact")
-    before, after = (records(read_users(spark, f"{tmp_path}/{n}")) for n in ("created_users", "compact"))
+    before, after = (
+        records(read_users(spark, f"{tmp_path}/{n}")) for n in ("created_users", "compact")
+    )
     assert before
     assert_same_rows(after, before)
 

@@ -113,17 +113,23 @@ def test_a_stop_between_the_two_writes_loses_and_doubles_nothing(spark, flow, st
     for _ in range(3):
         flow.deliver(log_entries([VALID, VALID, INVALID]))
     out = flow.outputs
-    topic = FolderTopic(spark, str(flow.folder / "users_created"), read_options={"maxFilesPerTrigger": 1})
+    topic = FolderTopic(
+        spark, str(flow.folder / "users_created"), read_options={"maxFilesPerTrigger": 1}
+    )
     consumer = Consumer(user_schema(), out.users, out.dead_letters, CLOCK)
 
-    assert drill.stop_and_resume(consumer, topic.read_stream(), out.progress.location, stop_in_batch)
+    assert drill.stop_and_resume(
+        consumer, topic.read_stream(), out.progress.location, stop_in_batch
+    )
 
     assert out.users.read().count() == 6
     assert flow.letter_batches() == [0, 1, 2]
 
 
 def test_the_drill_cuts_its_input_into_three_batches_or_more(spark, small_data, tmp_path):
-    stream = drill.stream_in_batches(read_table(spark, small_data, "user_messages"), str(tmp_path / "in"))
+    stream = drill.stream_in_batches(
+        read_table(spark, small_data, "user_messages"), str(tmp_path / "in")
+    )
     query = stream.writeStream.format("noop").trigger(availableNow=True).start()
     query.awaitTermination()
     assert query.lastProgress["batchId"] >= 2
@@ -148,8 +154,11 @@ def test_a_repeated_batch_keeps_its_clock(flow):
 
 
 def test_the_chain_accounts_for_every_response(spark, small_data, tmp_path):
-    outputs, responses = Outputs(spark, str(tmp_path)), read_table(spark, small_data, "api_responses")
-    report = run_chain(responses, read_table(spark, small_data, "schema_versions"), outputs, at("2024-03-01"))
+    outputs = Outputs(spark, str(tmp_path))
+    responses = read_table(spark, small_data, "api_responses")
+    report = run_chain(
+        responses, read_table(spark, small_data, "schema_versions"), outputs, at("2024-03-01")
+    )
     summed = sum(values(outputs.summary.read(), "user_count"))
     assert summed + outputs.dead_letters.read().count() + report.skipped == responses.count()
     assert (report.recent_count, report.healthy) == (0, False)

@@ -16,7 +16,9 @@ def database(spark):
 
 
 def test_appends_keep_every_row_and_value(spark, database):
-    first = [user(), user(), user(phone=None, gender="", country="Ébre  ", picture_url="😀" * 40_000)]
+    first = [
+        user(), user(), user(phone=None, gender="", country="Ébre  ", picture_url="😀" * 40_000)
+    ]
     second = [user(created_at=None), user(created_at=at("1967-01-01 00:00:00.000001")), user()]
     table = DatabaseUserTable(database, "appended")
     assert [table.append(frame(spark, schemas.USER, rows)) for rows in (first, second)] == [3, 3]

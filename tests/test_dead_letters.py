@@ -37,7 +37,9 @@ def test_the_key_of_an_empty_id_and_of_a_record_without_one(spark):
 
 
 def test_restoring_undoes_wrapping(spark):
-    times = ["0001-01-01", "1582-10-10 01:02:03.000004", "2024-03-10 02:30", "9999-12-31 23:59:59.999"]
+    times = [
+        "0001-01-01", "1582-10-10 01:02:03.000004", "2024-03-10 02:30", "9999-12-31 23:59:59.999"
+    ]
     rows = [user(id="", first_name='\0"\\\n😀', phone=None, created_at=at(text)) for text in times]
     restored = restore_letters(envelopes(invalid(spark, *rows), 1))
     assert records(restored.select(*USER_FIELDS)) == rows
@@ -45,12 +47,16 @@ def test_restoring_undoes_wrapping(spark):
 
 def test_the_last_of_a_repeated_key_counts(spark):
     text = '{"original_record": 1, "original_record": {"id": "a", "ID": "c", "id": "b"}}'
-    assert values(restore_letters(frame(spark, schemas.DEAD_LETTER, log_entries([text]))), "id") == ["b"]
+    assert values(
+        restore_letters(frame(spark, schemas.DEAD_LETTER, log_entries([text]))), "id"
+    ) == ["b"]
 
 
 def test_nothing_is_written_when_all_events_are_valid(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "letters"), schemas.DEAD_LETTER)
-    assert dead_letter_events(frame(spark, schemas.EVENT, [event()]), signup_rules(CLOCK), topic) == 0
+    assert dead_letter_events(
+        frame(spark, schemas.EVENT, [event()]), signup_rules(CLOCK), topic
+    ) == 0
     assert not (tmp_path / "letters").exists()
 
 
@@ -58,7 +64,9 @@ def test_unreadable_letters_keep_their_raw_value(spark, tmp_path):
     letters = log_entries([envelope(user()), "{cut"])
     typed = LoadTable(spark, str(tmp_path / "typed"), recovery.RESTORED_LETTER)
     quarantine = LoadTable(spark, str(tmp_path / "quarantine"), schemas.DEAD_LETTER)
-    assert recovery.unpack_letters(frame(spark, schemas.DEAD_LETTER, letters), typed, quarantine) == (1, 1)
+    assert recovery.unpack_letters(
+        frame(spark, schemas.DEAD_LETTER, letters), typed, quarantine
+    ) == (1, 1)
     assert records(quarantine.read()) == letters[1:]
 
 

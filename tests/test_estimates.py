@@ -28,7 +28,9 @@ def test_distinct_people(spark, data_dir):
 
     result = estimates.approx_distinct_people(spark, data_dir).collect()
 
-    assert Counter(row[:4] for row in result) == Counter((*key, len(v)) for key, v in groups.items())
+    assert Counter(row[:4] for row in result) == Counter(
+        (*key, len(v)) for key, v in groups.items()
+    )
     for row in result:
         assert row.people == pytest.approx(len(set(groups[row[:3]])), rel=0.05)
 
@@ -45,7 +47,9 @@ def test_arrival_delays(spark, data_dir):
     assert sorted(row["arrival_day"] for row in result) == sorted(days)
     for row in result:
         delays = sorted(days[row["arrival_day"]])
-        assert (row["row_count"], row["min_ms"], row["max_ms"]) == (len(delays), delays[0], delays[-1])
+        assert (row["row_count"], row["min_ms"], row["max_ms"]) == (
+            len(delays), delays[0], delays[-1]
+        )
         for percent in (50, 95, 99):
             low, high = ((percent / 100 + error) * len(delays) for error in (-0.001, 0.001))
             assert row[f"p{percent}_ms"] in delays[max(floor(low) - 1, 0) : ceil(high)]
@@ -66,7 +70,9 @@ def test_frequent_values(spark, data_dir):
         assert total == counts[field].total()
         assert counts[field][value] >= 0.005 * total
         assert estimate == pytest.approx(counts[field][value], abs=0.005 * total)
-    due = {(f, v) for f, seen in counts.items() for v, n in seen.items() if n >= 0.01 * seen.total()}
+    due = {
+        (f, v) for f, seen in counts.items() for v, n in seen.items() if n >= 0.01 * seen.total()
+    }
     assert due <= {row[:2] for row in result}
 
 
@@ -89,7 +95,9 @@ def test_the_id_filter_is_small_and_sharp(spark, tmp_path):
     write_new_folder(sketches.id_filter(ids(0, 300_000)), str(tmp_path / "filter"))
     assert sum(path.stat().st_size for path in tmp_path.glob("filter/*.parquet")) < 4 * 300_000
 
-    screened = sketches.screen_ids(ids(200_000, 400_000), spark.read.parquet(str(tmp_path / "filter")))
+    screened = sketches.screen_ids(
+        ids(200_000, 400_000), spark.read.parquet(str(tmp_path / "filter"))
+    )
     marked = screened.where("maybe_landed").groupBy(F.col("id").cast("int") < 300_000).count()
     by_truth = dict(marked.collect())
     assert by_truth[True] == 100_000

@@ -68,7 +68,9 @@ def test_the_rules_run_in_generated_code(explain):
     assert re.search(r"^\* Project", explain("tag_validation_errors"), re.MULTILINE)
 
 
-@pytest.mark.parametrize("name", ["batch_metrics", "daily_rule_scorecard", "reconcile_topic_with_sinks"])
+@pytest.mark.parametrize(
+    "name", ["batch_metrics", "daily_rule_scorecard", "reconcile_topic_with_sinks"]
+)
 def test_one_shuffle_of_partial_counts_is_enough(explain, name):
     plan = explain(name)
     assert steps(plan, "Exchange") == 1

@@ -44,8 +44,12 @@ def clusters_by_flood_fill(users) -> list[dict]:
     for row in users:
         if number := "".join(c for c in row["phone"] or "" if c in "0123456789"):
             edges.append((row["id"], ("phone", number)))
-    groups = ([node for node in group if isinstance(node, str)] for group in groups_by_flood_fill(edges))
-    return [{"id": i, "cluster_id": min(ids), "cluster_size": len(ids)} for ids in groups for i in ids]
+    groups = (
+        [node for node in group if isinstance(node, str)] for group in groups_by_flood_fill(edges)
+    )
+    return [
+        {"id": i, "cluster_id": min(ids), "cluster_size": len(ids)} for ids in groups for i in ids
+    ]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -62,13 +66,18 @@ def test_salting_spreads_a_crowded_key(spark, skewed, table, cramped):
 
 def test_salting_copes_with_keys_of_different_widths(skewed, table, cramped):
     narrow = table.withColumn("key", F.col("key").cast("int"))
-    assert_same_rows(records(joins.salted_join(skewed, narrow, ["key"])), records(skewed.join(table, "key", "left")))
+    assert_same_rows(
+        records(joins.salted_join(skewed, narrow, ["key"])),
+        records(skewed.join(table, "key", "left")),
+    )
 
 
 def test_group_aggregates_equal_those_of_a_plain_join(skewed, cramped):
     rows = skewed.dropna()
     expected = rows.join(rows.groupBy("key").agg(F.sum("id").alias("total")), "key")
-    assert_same_rows(records(joins.with_group_aggregates(rows, ["key"], total=F.sum("id"))), records(expected))
+    assert_same_rows(
+        records(joins.with_group_aggregates(rows, ["key"], total=F.sum("id"))), records(expected)
+    )
 
 
 def test_a_lookup_is_broadcast_by_its_bytes_and_can_be_narrowed(spark, table, monkeypatch):
@@ -89,23 +98,28 @@ def test_components_of_chains_stars_and_tangles_over_many_passes(spark, cramped)
     edges = list(zip(chain, chain[1:])) + [(300, leaf) for leaf in range(301, 380)]
     edges += [(chance.randrange(400, 520), chance.randrange(400, 520)) for _ in range(70)]
 
-    labels = connected_components(frame(spark, "a bigint, b bigint", [dict(zip("ab", e)) for e in edges]))
+    labels = connected_components(
+        frame(spark, "a bigint, b bigint", [dict(zip("ab", e)) for e in edges])
+    )
 
-    found = {frozenset(nodes) for _, nodes in labels.groupBy("component").agg(F.collect_list("node")).collect()}
+    found = {
+        frozenset(nodes)
+        for _, nodes in labels.groupBy("component").agg(F.collect_list("node")).collect()
+    }
     assert found == groups_by_flood_fill((a, b) for a, b in edges if a != b)
 
 
 def test_clusters_follow_addresses_phones_and_versions_of_an_id(spark, cramped):
     chance = Random(4)
-    users = [
-        user(
-            id=f"id{chance.randrange(400)}",
-            email=f"{chance.choice('pP')}{chance.choice([0, *chance.sample(range(300), 2)])}@post.example",
-            phone=chance.choice([None, "n/a", "٣", f"({number})", f"{number} ", f"0{number}"]),
-        )
-        for number in (chance.randrange(60) for _ in range(200))
-    ]
-    assert_same_rows(records(clusters(frame(spark, schemas.USER, users))), clusters_by_flood_fill(users))
+    users = []
+    for _ in range(200):
+        person, number = chance.choice([0, *chance.sample(range(300), 2)]), chance.randrange(60)
+        email = f"{chance.choice('pP')}{person}@post.example"
+        phone = chance.choice([None, "n/a", "٣", f"({number})", f"{number} ", f"0{number}"])
+        users.append(user(id=f"id{chance.randrange(400)}", email=email, phone=phone))
+    assert_same_rows(
+        records(clusters(frame(spark, schemas.USER, users))), clusters_by_flood_fill(users)
+    )
 
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])

@@ -31,7 +31,9 @@ class RecordingReader:
 
 def test_a_stream_starts_at_the_end_and_survives_lost_offsets(spark):
     columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    record = {"value": "é".encode(), "partition": 0, "offset": 0, "timestamp": at("2024-01-15 12:00")}
+    record = {
+        "value": "é".encode(), "partition": 0, "offset": 0, "timestamp": at("2024-01-15 12:00")
+    }
     reader = RecordingReader(frame(spark, columns, [record]))
 
     topic = open_topic(SimpleNamespace(readStream=reader), LOCATION, schemas.DEAD_LETTER, 500)
@@ -59,7 +61,9 @@ def test_publishing_sends_only_key_and_value(spark, monkeypatch):
     letters = frame(spark, schemas.DEAD_LETTER, log_entries(["a", "b"]))
 
     assert open_topic(spark, LOCATION).publish(letters) == 2
-    assert seen == SERVERS | {"format": "kafka", "columns": ["key", "value"], "topic": "users_created.dlq"}
+    assert seen == SERVERS | {
+        "format": "kafka", "columns": ["key", "value"], "topic": "users_created.dlq"
+    }
 
 
 def test_a_location_needs_a_topic_name(spark):

@@ -48,7 +48,10 @@ def test_models_cope_with_awkward_and_empty_tables(spark, plan, awkward_data, em
 
 def test_countries_are_guessed_at_least_as_well_as_by_formats_alone(spark, data_dir):
     def formats(row):
-        return tuple(re.sub("[A-Za-z]", "A", re.sub("[0-9]", "9", row[n] or "")) for n in ("post_code", "phone"))
+        return tuple(
+            re.sub("[A-Za-z]", "A", re.sub("[0-9]", "9", row[n] or ""))
+            for n in ("post_code", "phone")
+        )
 
     events = stored(data_dir, "user_events")
     held_out, votes = {row["id"] for row in events}, defaultdict(Counter)
@@ -62,19 +65,28 @@ def test_countries_are_guessed_at_least_as_well_as_by_formats_alone(spark, data_
     result = records(estimates.learn_missing_country(spark, data_dir))
 
     assert len(result) == len(events)
-    assert all(row["predicted_country"] in votes[None] and 0 < row["confidence"] < 1 for row in result)
+    assert all(
+        row["predicted_country"] in votes[None] and 0 < row["confidence"] < 1 for row in result
+    )
     assert sum(row["predicted_country"] == row["country"] for row in result) >= baseline
 
 
 def test_a_records_own_country_does_not_sway_the_guess(spark):
     training = [user()] * 3 + [user(country="Ébre", post_code="A1", phone="+9 99")] * 2
-    asked = [user(id="1", post_code="B7", phone=None), dict.fromkeys(user()) | {"id": "2", "country": "Ébre"}]
-    guesses = predict_countries(frame(spark, schemas.USER, asked), learn_countries(frame(spark, schemas.USER, training)))
+    asked = [
+        user(id="1", post_code="B7", phone=None),
+        dict.fromkeys(user()) | {"id": "2", "country": "Ébre"},
+    ]
+    guesses = predict_countries(
+        frame(spark, schemas.USER, asked), learn_countries(frame(spark, schemas.USER, training))
+    )
     assert values(guesses, "predicted_country", "id") == ["Ébre", "Norvale"]
 
 
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
-    _, _, forecast, actual, last_week = zip(*estimates.forecast_country_signups(spark, data_dir).collect())
+    _, _, forecast, actual, last_week = zip(
+        *estimates.forecast_country_signups(spark, data_dir).collect()
+    )
     assert min(forecast) >= 0
     assert dist(forecast, actual) < 0.85 * dist(last_week, actual)
 
@@ -107,7 +119,9 @@ def test_the_forecast_sees_through_outages_and_spikes_and_never_looks_ahead(spar
 def test_misread_records_score_above_ordinary_ones(spark, medium_data):
     landed = read_table(spark, medium_data, "created_users")
     normality = learn_normality(landed)
-    ordinary = min(records(score_oddness(landed, normality)), key=lambda row: (row["odd_score"], row["id"]))
+    ordinary = min(
+        records(score_oddness(landed, normality)), key=lambda row: (row["odd_score"], row["id"])
+    )
     damage = {
         "post_code,phone": {"post_code": ordinary["phone"], "phone": ordinary["post_code"]},
         "first_name": {"first_name": "Zoë".encode().decode("latin-1")},
@@ -120,7 +134,9 @@ def test_misread_records_score_above_ordinary_ones(spark, medium_data):
 
     scored = records(score_oddness(frame(spark, schemas.USER, rows), normality))
 
-    assert [(row["odd_fields"], row["is_odd"]) for row in scored] == [(names, True) for names in damage]
+    assert [(row["odd_fields"], row["is_odd"]) for row in scored] == [
+        (names, True) for names in damage
+    ]
     flags = values(estimates.score_odd_records(spark, medium_data), "is_odd")
     assert 0 < sum(flags) < 0.1 * len(flags)
 
@@ -138,7 +154,9 @@ def planted_people() -> list[dict]:
         original = user(
             first_name=chance.choice(first_names),
             last_name=chance.choice(last_names),
-            email=chance.choice(["bot@kiosk.example", f"{word()}@post.example", f"{word()}@post.example"]),
+            email=chance.choice(
+                ["bot@kiosk.example", f"{word()}@post.example", f"{word()}@post.example"]
+            ),
             username=chance.choice(["guest"] + [word()] * 9),
             phone=chance.choice([None, "555-0000"] + [str(chance.randrange(10**9))] * 18),
             registered_date=at("2020-01-01") + timedelta(seconds=chance.randrange(10**8)),
@@ -151,7 +169,9 @@ def planted_people() -> list[dict]:
                 "phone": str(chance.randrange(10**9)),
                 "country": "Ébre",
             }
-            changed = {name: value for name, value in changes.items() if visit and chance.random() < 0.2}
+            changed = {
+                name: value for name, value in changes.items() if visit and chance.random() < 0.2
+            }
             rows.append(original | changed | {"id": f"{person}-{visit}"})
     return rows
 
@@ -162,7 +182,9 @@ def test_linkage_finds_planted_people_and_every_pair_that_its_model_accepts(spar
 
     person = {row["id"]: row["person_id"] for row in result}
     found = {pair for pair in combinations(sorted(person), 2) if person[pair[0]] == person[pair[1]]}
-    true = {(a, b) for a, b in combinations(sorted(person), 2) if a.split("-")[0] == b.split("-")[0]}
+    true = {
+        (a, b) for a, b in combinations(sorted(person), 2) if a.split("-")[0] == b.split("-")[0]
+    }
     assert len(found & true) >= 0.97 * len(true)
     assert len(found & true) >= 0.98 * len(found)
     for row in result:
@@ -174,8 +196,12 @@ def test_linkage_finds_planted_people_and_every_pair_that_its_model_accepts(spar
 
     def bits(a, b):
         agreeing = (a[name] is not None and a[name] == b[name] for name in FIELDS)
-        return sum((model.agrees if same else model.differs)[n] for n, same in zip(FIELDS, agreeing))
+        return sum(
+            (model.agrees if same else model.differs)[n] for n, same in zip(FIELDS, agreeing)
+        )
 
     pairs = combinations(records(identities(users)), 2)
-    groups = groups_by_flood_fill((a["id"], b["id"]) for a, b in pairs if model.prior + bits(a, b) >= 0)
+    groups = groups_by_flood_fill(
+        (a["id"], b["id"]) for a, b in pairs if model.prior + bits(a, b) >= 0
+    )
     assert found == {pair for group in groups for pair in combinations(sorted(group), 2)}

@@ -89,7 +89,9 @@ def test_every_response_is_sent_or_skipped(spark, tmp_path, keep_rejects):
     assert delivery == (2, 1)
     sent = decoded_records(topic.read(), user_schema())
     assert values(sent, "created_at") == [at("2024-01-15 12:00:00.123")] * 2
-    assert [(r["body"], r["reason"]) for r in records(rejects.read())] == [("<html>", "bad_json")] * keep_rejects
+    assert [
+        (r["body"], r["reason"]) for r in records(rejects.read())
+    ] == [("<html>", "bad_json")] * keep_rejects
 
 
 def test_the_topic_holds_each_mapped_user_under_a_new_id(spark, awkward_data):
@@ -99,7 +101,9 @@ def test_the_topic_holds_each_mapped_user_under_a_new_id(spark, awkward_data):
     for message in messages:
         assert message["msg_key"] == message["id"] == str(UUID(message["id"], version=4))
         assert message["schema_id"] == 3
-    fetched_at = {row["response_id"]: row["fetched_at"] for row in stored(awkward_data, "api_responses")}
+    fetched_at = {
+        row["response_id"]: row["fetched_at"] for row in stored(awkward_data, "api_responses")
+    }
     expected = sql_records(producing.NORMALIZE_USERS_SQL, awkward_data)
     for row in expected:
         moment = fetched_at[row.pop("response_id")]
@@ -141,12 +145,16 @@ def test_migration_quarantines_the_rest_with_their_bytes(spark, awkward_data, tm
     originals, quarantined = stored(awkward_data, "user_messages"), records(rejects.read())
     assert sum(delivery) == len(originals)
     reasons = {row.pop("reason") for row in quarantined}
-    assert reasons == {"no_value", "bad_frame", "unknown_schema", "other_subject", "bad_body", "missing_time"}
+    assert reasons == {
+        "no_value", "bad_frame", "unknown_schema", "other_subject", "bad_body", "missing_time"
+    }
     assert all(row in originals for row in quarantined)
 
 
 def test_paths_follow_strict_json(spark):
-    bodies = ['{"a": 1, "a": [[], [true, false]], "\\u00e9.": {"": null}}', '{"b": NaN}', '{"b": 1,}']
+    bodies = [
+        '{"a": 1, "a": [[], [true, false]], "\\u00e9.": {"": null}}', '{"b": NaN}', '{"b": 1,}'
+    ]
     found = json_paths(frame(spark, schemas.RESPONSE, responses(bodies * 2)))
     assert {tuple(row)[:4] for row in found.collect()} == {
         ("a", "array", 2, 2),

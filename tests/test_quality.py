@@ -39,7 +39,10 @@ def test_each_row_gets_the_labels_of_all_its_failures_in_rule_order(spark):
 
 
 def test_the_default_clock_is_the_present(spark):
-    rows = [event(registered_date=at(day), batch_id=n) for n, day in enumerate(["2024-06-01", "2999-01-01"])]
+    rows = [
+        event(registered_date=at(day), batch_id=n)
+        for n, day in enumerate(["2024-06-01", "2999-01-01"])
+    ]
     tagged = tag_errors(frame(spark, schemas.EVENT, rows), signup_rules())
     assert values(tagged, ERRORS, "batch_id") == [[], ["registered_date_in_future"]]
 

@@ -29,11 +29,15 @@ def created(spark, *times):
 
 
 def test_a_day_is_counted_rerun_and_cleared_without_touching_others(spark, summary):
-    rows = [user(created_at=at(t)) for t in ("2024-01-15", "2024-01-15 23:59:59.999999", "2024-01-16")]
+    rows = [
+        user(created_at=at(t)) for t in ("2024-01-15", "2024-01-15 23:59:59.999999", "2024-01-16")
+    ]
     users = frame(spark, schemas.USER, [*rows, user(country="norvale"), user(created_at=None)])
     expected = [(MONDAY, "Norvale", 2), (MONDAY, "norvale", 1), (TUESDAY, "Norvale", 1)]
 
-    assert rollup.backfill(MONDAY, WEDNESDAY, users, summary) == {MONDAY: 2, TUESDAY: 1, WEDNESDAY: 0}
+    assert rollup.backfill(MONDAY, WEDNESDAY, users, summary) == {
+        MONDAY: 2, TUESDAY: 1, WEDNESDAY: 0
+    }
     assert rollup.roll_up_day(MONDAY, users, summary) == 2
     assert sorted(summary.read().collect()) == expected
 
@@ -47,7 +51,8 @@ def test_a_reversed_range_is_refused(spark, tmp_path):
 
 
 def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_path):
-    summary, users = SummaryTable(spark, str(tmp_path / "summary")), UserTable(spark, str(tmp_path / "users"))
+    summary = SummaryTable(spark, str(tmp_path / "summary"))
+    users = UserTable(spark, str(tmp_path / "users"))
     rejects = LoadTable(spark, str(tmp_path / "rejects"), REJECTED_EVENT)
     users.append(created(spark, at("2024-01-15"), at("2024-01-16")))
     rollup.backfill(MONDAY, TUESDAY, users.read_with_day(), summary)

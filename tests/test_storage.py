@@ -22,7 +22,9 @@ def failing(spark):
 def test_a_load_is_added_once(spark, tmp_path):
     table = LoadTable(spark, str(tmp_path / "table"), "id bigint")
     assert table.read().isEmpty()
-    assert [table.append(spark.range(2), load_id) for load_id in ("a", "a", "b", None)] == [2, 0, 2, 2]
+    assert [
+        table.append(spark.range(2), load_id) for load_id in ("a", "a", "b", None)
+    ] == [2, 0, 2, 2]
     assert table.read().count() == spark.read.parquet(table.path).count() == 6
 
 
@@ -68,7 +70,9 @@ def test_changes_update_and_withdraw_rows(spark, tmp_path):
 def test_days_are_replaced_and_emptied_whatever_the_session_default(spark, tmp_path, session_mode):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", session_mode)
-    schema, days = "id bigint, day date", [date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3), None]
+    schema, days = "id bigint, day date", [
+        date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3), None
+    ]
     table = DayTable(session, str(tmp_path / "table"), schema, "day")
     table.replace_days(frame(session, schema, [{"id": 0, "day": day} for day in days]))
 

@@ -81,7 +81,9 @@ def test_producer(spark, feed):
 
 
 def test_daily_counts(spark, feed):
-    users = valid_rows(decoded_records(feed.stream("user_messages"), user_schema()), signup_rules(CLOCK))
+    users = valid_rows(
+        decoded_records(feed.stream("user_messages"), user_schema()), signup_rules(CLOCK)
+    )
     summary = SummaryTable(spark, feed.path("summary"))
 
     def start():
@@ -112,7 +114,9 @@ def test_sliding_counts(spark, feed):
 def test_rule_alerts(spark, feed):
     events, rules = feed.stream("user_events"), signup_rules(CLOCK)
     incidents = SnapshotTable(spark, feed.path("incidents"), counts.INCIDENT)
-    feed.send_awkward_rows(lambda: counts.start_rule_alerts(events, rules, incidents, feed.progress))
+    feed.send_awkward_rows(
+        lambda: counts.start_rule_alerts(events, rules, incidents, feed.progress)
+    )
     feed.check(incidents.read(), monitors.STREAM_RULE_ALERTS_SQL)
 
 
@@ -129,7 +133,9 @@ def test_late_routing(spark, feed):
         UserTable(spark, feed.path("late"), schemas.EVENT),
         LoadTable(spark, feed.path("rejects"), REJECTED_EVENT),
     )
-    feed.send_awkward_rows(lambda: landing.start_late_routing(events, rules, *tables, feed.progress))
+    feed.send_awkward_rows(
+        lambda: landing.start_late_routing(events, rules, *tables, feed.progress)
+    )
     on_time, late, rejects = (table.read() for table in tables)
     feed.check(landing.days_to_rerun(on_time, late), monitors.STREAM_ROUTE_LATE_ROWS_SQL)
     assert on_time.count() + late.count() + rejects.count() == len(awkward_tables()["user_events"])
@@ -143,7 +149,8 @@ def test_marking(spark, feed):
 
 
 def test_stalls(spark, feed):
-    messages, table = feed.stream("user_messages"), SnapshotTable(spark, feed.path("stalls"), stalls.STALL)
+    messages = feed.stream("user_messages")
+    table = SnapshotTable(spark, feed.path("stalls"), stalls.STALL)
     feed.send_awkward_rows(lambda: stalls.start_stall_watch(messages, table, feed.progress, CLOCK))
     feed.check(table.read(), monitors.STREAM_PARTITION_STALLS_SQL)
 
@@ -189,7 +196,9 @@ def test_lost_letters_at_any_relative_pace(spark, feed, ahead):
 
     def start():
         rules = signup_rules(CLOCK)
-        return lost_letters.start_letter_watch(*streams, user_schema(), rules, matches, feed.progress)
+        return lost_letters.start_letter_watch(
+            *streams, user_schema(), rules, matches, feed.progress
+        )
 
     if ahead is None:
         feed.send_awkward_rows(start)
@@ -201,7 +210,8 @@ def test_lost_letters_at_any_relative_pace(spark, feed, ahead):
 
 def test_frequent_values_stay_within_their_bound_in_fixed_space(spark, feed):
     counters, chance = 20, Random(5)
-    events, summary = feed.stream("user_events"), SnapshotTable(spark, feed.path("summary"), frequent.COUNTER)
+    events = feed.stream("user_events")
+    summary = SnapshotTable(spark, feed.path("summary"), frequent.COUNTER)
     # "slow" leads no batch, "early" comes only in the first and "late" only in the last.
     batches = [
         [f"name{chance.randrange(150)}" for _ in range(200)] + ["slow"] * 20 + [extra] * 80

@@ -40,7 +40,9 @@ def test_a_correction_moves_its_row_and_spares_other_days(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("files_worth", "expected_files"), [(100, 1), (2.5, 3), (0.01, 6)])
-def test_compaction_keeps_the_rows_and_sizes_the_files(spark, tmp_path, files_worth, expected_files):
+def test_compaction_keeps_the_rows_and_sizes_the_files(
+    spark, tmp_path, files_worth, expected_files
+):
     rows = [user()] * 50 + [user(created_at=None)]
     for _ in range(6):
         deliver(tmp_path / "landed", schemas.USER, rows)
