@@ -32,8 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s: %(message)s")
     logging.getLogger("rollcall").setLevel(logging.INFO)
     if args.run is None:
-        for name, plan in sorted(all_plans().items()):
-            print(f"{name:30}{plan.summary}")
+        lines = (f"{name:30}{plan.summary}\n" for name, plan in sorted(all_plans().items()))
+        print("".join(lines), end="")
         return 0
     try:
         args.run(build_session(f"rollcall {args.command}"), args)

@@ -50,7 +50,7 @@ class LinkModel:
 
     def match_keys(self, min_probability: float) -> list[tuple[str, ...]]:
         """The smallest sets of fields whose agreement suffices even if all others differ."""
-        needed = log2(min_probability / (1 - min_probability))
+        needed = _odds_in_bits(min_probability)
         keys: list[tuple[str, ...]] = []
         for size in range(1, len(FIELDS) + 1):
             for key in combinations(FIELDS, size):
@@ -104,34 +104,15 @@ def learn_link_model(people: DataFrame) -> LinkModel:
     the same for one person is seen among records that agree on all the other fields. Identical
     records are counted once, so that a flood of copies cannot distort either.
     """
-    profiles = _hashed(people).groupBy(*FIELDS).agg((F.count("*") > 1).alias("repeated"))
-    probes = [
-        named(field=F.lit(name), alone=F.lit(alone), key=_key(fields))
-        for name in FIELDS
-        for alone, fields in ((True, [name]), (False, [other for other in FIELDS if other != name]))
-    ]
-    size = F.col("size").cast("double")
-    rows = (
-        profiles.select("repeated", F.inline(F.array(*probes)))
-        .where(F.col("key").isNotNull())
-        .groupBy("field", "alone", "key")
-        .agg(F.count("*").alias("size"), F.count_if("repeated").alias("repeated"))
-        .groupBy("field", "alone")
-        .agg(
-            F.sum(size).alias("profiles"),
-            F.sum(size * (size - 1) / 2).alias("equal_pairs"),
-            F.sum("repeated").alias("kept"),
-            F.count_if(size > 1).alias("changed"),
-        )
-        .collect()
-    )
+    rows = _group_statistics(people).collect()
     by_value = {row.field: row for row in rows if row.alone}
     by_others = {row.field: row for row in rows if not row.alone}
 
     agrees, differs = dict.fromkeys(FIELDS, 0.0), dict.fromkeys(FIELDS, 0.0)
     for name, spread in by_value.items():
         chance = (spread.equal_pairs + 1) / (_pairs(spread.profiles) + 2)
-        kept, changed = by_others[name][-2:] if name in by_others else (0, 0)
+        others = by_others.get(name)
+        kept, changed = (others.kept, others.changed) if others else (0, 0)
         stable = min(max((kept + 1) / (kept + changed + 2), _LEAST_STABLE), _MOST_STABLE)
         if stable > chance:
             agrees[name], differs[name] = log2(stable / chance), log2((1 - stable) / (1 - chance))
@@ -172,7 +153,31 @@ def scored_links(people: DataFrame, model: LinkModel, min_probability: float) ->
         F.concat_ws(",", *agreeing).alias("agreeing_fields"),
     )
     # Only a collision of two keys' hashes can bring a pair here that falls short.
-    return links.where(F.col("match_bits") >= log2(min_probability / (1 - min_probability)))
+    return links.where(F.col("match_bits") >= _odds_in_bits(min_probability))
+
+
+def _group_statistics(people: DataFrame) -> DataFrame:
+    """Two rows per field: on groups that agree on it `alone`, and on all the other fields."""
+    profiles = _hashed(people).groupBy(*FIELDS).agg((F.count("*") > 1).alias("repeated"))
+    probes = [
+        named(field=F.lit(name), alone=F.lit(alone), key=_key(fields))
+        for name in FIELDS
+        for alone, fields in ((True, [name]), (False, [other for other in FIELDS if other != name]))
+    ]
+    size = F.col("size").cast("double")
+    return (
+        profiles.select("repeated", F.inline(F.array(*probes)))
+        .where(F.col("key").isNotNull())
+        .groupBy("field", "alone", "key")
+        .agg(F.count("*").alias("size"), F.count_if("repeated").alias("repeated"))
+        .groupBy("field", "alone")
+        .agg(
+            F.sum(size).alias("profiles"),
+            F.sum(size * (size - 1) / 2).alias("equal_pairs"),
+            F.sum("repeated").alias("kept"),
+            F.count_if(size > 1).alias("changed"),
+        )
+    )
 
 
 def _hashed(people: DataFrame, *kept: str) -> DataFrame:
@@ -197,5 +202,9 @@ def _similarity(name: str) -> Column:
     return F.when(left == right, 1.0).when(left != right, 1 - edits / length)
 
 
+def _odds_in_bits(probability: float) -> float:
+    return log2(probability / (1 - probability))
+
+
 def _pairs(records: float) -> float:
     return records * (records - 1) / 2

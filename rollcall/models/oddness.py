@@ -5,7 +5,6 @@ counts the patterns of the landed table. A record's score is how surprising its
 bits, beyond what an ordinary minority value would cost.
 """
 
-from dataclasses import dataclass
 from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
@@ -17,52 +16,60 @@ from rollcall.functions.times import utc_day
 from rollcall.operators.joins import Lookup
 from rollcall.schemas import USER_FIELDS
 
+# Each check asks how rare a field's pattern is among the rows that share a context. A postcode or
+# phone can have a format that is common in the world and still wrong for its nation.
+_CHECKS = [(name, ()) for name in USER_FIELDS]
+_CHECKS += [("post_code", ("nation",)), ("phone", ("nation",))]
+
 # A pattern that at least one row in 2^7 has is ordinary.
 _ORDINARY_BITS = 7
 
 # What a missing value turns into when it passes through text.
 _PLACEHOLDERS = ("None", "null", "NULL", "NaN", "undefined")
 
-# These can have a format that is common in the world and still wrong for the country.
-_LOCAL_FIELDS = ("post_code", "phone")
-
 _DAYS_PER_DECADE = 3652.5
 
 
-@dataclass(frozen=True)
-class Normality:
-    """How many `rows` were learned from, and how many of them had each `pattern`."""
-
-    rows: int
-    patterns: DataFrame
-
-
-def learn_normality(users: DataFrame) -> Normality:
-    keys = F.explode(F.array(*_pattern_keys().values())).alias("pattern")
-    return Normality(users.count(), _with_patterns(users).select(keys).groupBy("pattern").count())
-
-
-def score_oddness(records: DataFrame, normality: Normality, alarm_bits: float = 2) -> DataFrame:
-    """Add `odd_score`, the `odd_fields` that add to it, and `is_odd` from `alarm_bits` on."""
-    counts = Lookup(normality.patterns, ["pattern"])
-    rows = _with_patterns(records)
-    for trait, key in _pattern_keys().items():
-        found = counts.join(rows.withColumn("pattern", key))
-        rows = found.withColumnRenamed("count", f"{trait}_count")
-
-    def surprise(trait: str, among: Column) -> Column:
-        return F.log2((among + 1) / (F.zeroifnull(f"{trait}_count") + 1))
-
-    bits = {name: surprise(name, F.lit(normality.rows)) for name in USER_FIELDS}
-    for name in _LOCAL_FIELDS:
-        local = surprise(f"local_{name}", F.zeroifnull("nation_count"))
-        bits[name] = F.greatest(bits[name], local)
-
-    excess = {name: F.greatest(value - _ORDINARY_BITS, F.lit(0.0)) for name, value in bits.items()}
-    score = sum(excess.values())
-    fields = F.concat_ws(",", *(F.when(value > 0, name) for name, value in excess.items()))
-    scored = rows.select(*records.columns, score.alias("odd_score"), fields.alias("odd_fields"))
-    return scored.withColumn("is_odd", F.col("odd_score") >= alarm_bits)
+def learn_normality(users: DataFrame) -> DataFrame:
+    """The model: how many `rows` have each `pattern`, and each context of one."""
+    traits = {parts for name, context in _CHECKS for parts in (context, (*context, name))}
+    keys = F.explode(F.array(*(_key(*parts) for parts in sorted(traits))))
+    patterns = _with_patterns(users).select(keys.alias("pattern"))
+    return patterns.groupBy("pattern").agg(F.count("*").alias("rows"))
+
+
+def score_oddness(records: DataFrame, model: DataFrame, alarm_bits: float = 2) -> DataFrame:
+    """Add `odd_score`, the `odd_fields` that add to it, and `is_odd` from `alarm_bits` on.
+
+    Most records have the same patterns as many others, so each combination is scored only once.
+    """
+    described = _with_patterns(records)
+    odd = _odd_combinations(described.select("patterns").distinct(), Lookup(model, ["pattern"]))
+    scored = Lookup(odd, ["patterns"]).join(described).fillna({"odd_score": 0.0, "odd_fields": ""})
+    is_odd = (F.col("odd_score") >= alarm_bits).alias("is_odd")
+    return scored.select(*records.columns, "odd_score", "odd_fields", is_odd)
+
+
+def _odd_combinations(combinations: DataFrame, counts: Lookup) -> DataFrame:
+    checks = [
+        named(field=F.lit(name), pattern=_key(*context), own=_key(*context, name))
+        for name, context in _CHECKS
+    ]
+    in_context = counts.join(combinations.select("patterns", F.inline(F.array(*checks))))
+    asked = in_context.select("patterns", "field", "rows", "own")
+    counted = counts.join(asked.withColumnsRenamed({"rows": "among", "own": "pattern"}))
+    surprise = F.log2((F.zeroifnull("among") + 1) / (F.zeroifnull("rows") + 1))
+    in_field_order = F.array_intersect(F.lit(list(USER_FIELDS)), F.collect_list("field"))
+    return (
+        counted.where(surprise > _ORDINARY_BITS)
+        .groupBy("patterns", "field")
+        .agg(F.max(surprise - _ORDINARY_BITS).alias("excess"))
+        .groupBy("patterns")
+        .agg(
+            F.sum("excess").alias("odd_score"),
+            F.array_join(in_field_order, ",").alias("odd_fields"),
+        )
+    )
 
 
 def _with_patterns(records: DataFrame) -> DataFrame:
@@ -85,14 +92,9 @@ def _with_patterns(records: DataFrame) -> DataFrame:
     return records.withColumn("patterns", once(patterns))
 
 
-def _pattern_keys() -> dict[str, Column]:
-    """A 64-bit key for each trait of a record, so that long values do not swell the model."""
-    traits = {name: [name] for name in (*USER_FIELDS, "nation")}
-    traits |= {f"local_{name}": ["nation", name] for name in _LOCAL_FIELDS}
-    return {
-        trait: F.xxhash64(F.lit(trait), *(f"patterns.{part}" for part in parts))
-        for trait, parts in traits.items()
-    }
+def _key(*parts: str) -> Column:
+    """A 64-bit key for some of a record's patterns, so that long values do not swell the model."""
+    return F.xxhash64(F.lit(",".join(parts)), *(f"patterns.{part}" for part in parts))
 
 
 def _outline(name: str, ordinary: str = ascii_letters + digits) -> Column:

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds much of the data.
+"""Joins and groupings that stay balanced when one key holds much of the data.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Here
 the "one" side is nearly always an aggregate, so these joins do the splitting themselves.
@@ -40,6 +40,14 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return (rows, None) if pieces is None else (rows.where(pieces == 1), rows.where(pieces > 1))
 
 
+def spread_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows to one task, or to several if the key is crowded."""
+    pieces = _pieces_per_key(rows, keys)
+    salt = [] if pieces is None else [_salt(pieces)]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys, *salt)
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, whatever the size of the group.
 
@@ -128,8 +136,7 @@ def _join_in_pieces(
 ) -> DataFrame:
     if pieces is None:
         return rows.join(table, list(keys), how)
-    # Unlike a random number, the partition id gives a retried task the same salt for each row.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    salted = rows.withColumn("_salt", _salt(pieces))
     # Equal keys hash alike only if their types are the same.
     aligned = table.withColumns(
         {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
@@ -138,6 +145,11 @@ def _join_in_pieces(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salt(pieces: Column) -> Column:
+    """Unlike a random number, the partition id gives a retried task the same salt for each row."""
+    return F.spark_partition_id() % pieces
+
+
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces to cut each key, or None if no key needs cutting.
 

@@ -59,7 +59,10 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str, as_of: datetime = C
     """Land each valid event once, however often it is delivered, and show the table."""
     users = UserTable(spark, scratch_folder(spark, "users"))
     events = _valid_events(spark, data_dir, as_of)
-    landing.start_deduplication(events, users, _new_progress(spark)).awaitTermination()
+    # The whole input is known here, so the state can be sized to it.
+    splits = read_table(spark, data_dir, "user_events").rdd.getNumPartitions()
+    partitions = max(splits, spark.sparkContext.defaultParallelism)
+    landing.start_deduplication(events, users, _new_progress(spark), partitions).awaitTermination()
     return users.read()
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,9 @@ _PREFERRED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Two threads that overlapped would each restore the other's temporary value.
+_CHANGING_SETTINGS = RLock()
+
 
 def build_session(
     name: str = "rollcall", settings: Mapping[str, str] | None = None
@@ -46,15 +50,16 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for a block. A stream keeps those it was started with."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Change SQL settings for a short block. A stream or cache keeps those it was made with."""
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -65,10 +65,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     # Compressing mostly distinct text for two or three reads costs more than it saves.
     with temporary_settings(rows.sparkSession, {_COMPRESS_CACHE: "false"}):
         rows.persist()
-        try:
-            yield rows
-        finally:
-            rows.unpersist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 @cache

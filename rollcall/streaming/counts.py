@@ -14,7 +14,7 @@ from rollcall.operators.quality import Rule
 from rollcall.operators.runs import with_run_start
 from rollcall.sources.days import Summary
 from rollcall.sources.loads import Batch, ChangeTable, SnapshotTable
-from rollcall.streaming.runner import Progress, for_each_batch
+from rollcall.streaming.runner import STATE_PARTITIONS, Progress, for_each_batch
 
 WINDOW_COUNT = (
     "window_start timestamp, window_end timestamp, recent_count bigint, newest_created_at timestamp"
@@ -43,7 +43,7 @@ def start_daily_counts(users: DataFrame, summary: Summary, progress: Progress) -
         day_changed = F.max("changed").over(Window.partitionBy("run_date"))
         summary.replace_days(all_counts.withColumn("changed", day_changed).where("changed"))
 
-    return for_each_batch(counts, store, progress, "complete")
+    return for_each_batch(counts, store, progress, "complete", _small_state(users))
 
 
 def start_sliding_counts(
@@ -62,7 +62,7 @@ def start_sliding_counts(
         .agg(F.count("*").alias("recent_count"), F.max("created_at").alias("newest_created_at"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return for_each_batch(counts, windows.publish, progress, "update")
+    return for_each_batch(counts, windows.publish, progress, "update", _small_state(users))
 
 
 def start_rule_alerts(
@@ -87,7 +87,13 @@ def start_rule_alerts(
         per_rule = all_hours.select("first_at", F.inline("tallies"))
         incidents.publish(_incidents(per_rule, max_failure_share), batch)
 
-    return for_each_batch(hours, store, progress, "complete")
+    return for_each_batch(hours, store, progress, "complete", _small_state(events))
+
+
+def _small_state(stream: DataFrame) -> dict[str, str]:
+    """Every state partition writes files in every batch, and counts need far fewer than rows."""
+    for_rows = int(stream.sparkSession.conf.get(STATE_PARTITIONS))
+    return {STATE_PARTITIONS: str(max(2, for_rows // 32))}
 
 
 def _incidents(hours: DataFrame, limit: Fraction) -> DataFrame:

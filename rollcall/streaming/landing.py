@@ -15,10 +15,9 @@ from rollcall.operators.joins import Lookup
 from rollcall.operators.quality import Rule, also_dated, split_tagged, tag_errors
 from rollcall.operators.versions import record_digest
 from rollcall.schemas import USER_FIELDS
-from rollcall.session import temporary_settings
 from rollcall.sources.loads import Batch, RowSink
 from rollcall.sources.scratch import cached
-from rollcall.streaming.runner import Progress, for_each_batch
+from rollcall.streaming.runner import STATE_PARTITIONS, Progress, for_each_batch
 
 MARKED_EVENT = (
     "id string, arrived_at timestamp, address string, known_signups bigint, "
@@ -34,7 +33,9 @@ _STATE_ON_DISK = {
 }
 
 
-def start_deduplication(events: DataFrame, users: RowSink, progress: Progress) -> StreamingQuery:
+def start_deduplication(
+    events: DataFrame, users: RowSink, progress: Progress, state_partitions: int | None = None
+) -> StreamingQuery:
     """Land each event the first time its 12 fields are seen, however far apart its copies come.
 
     The state is one 32-byte digest per event. Copies that travel together are dropped before the
@@ -42,10 +43,12 @@ def start_deduplication(events: DataFrame, users: RowSink, progress: Progress) -
     """
     digested = events.select(*USER_FIELDS, record_digest().alias("digest"))
     fresh = digested.mapInArrow(_drop_nearby_copies, digested.schema).dropDuplicates(["digest"])
-    with temporary_settings(events.sparkSession, _STATE_ON_DISK):
-        return for_each_batch(
-            fresh, lambda rows, batch: users.append(rows, batch.load_id), progress
-        )
+    sizing = {STATE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+
+    def land(rows: DataFrame, batch: Batch) -> None:
+        users.append(rows, batch.load_id)
+
+    return for_each_batch(fresh, land, progress, settings=_STATE_ON_DISK | sizing)
 
 
 def days_late() -> Column:

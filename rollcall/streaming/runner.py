@@ -1,17 +1,21 @@
 """Running a function on every micro-batch, with progress saved between batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rollcall.session import temporary_settings
 from rollcall.sources.loads import Batch
 from rollcall.sources.scratch import short_lived_scratch
 
 DEFAULT_INTERVAL = timedelta(seconds=5)
 
+# The number of pieces that a stream's state is cut into. Its first start fixes it for good.
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -40,8 +44,12 @@ def for_each_batch(
     handle: Callable[[DataFrame, Batch], object],
     progress: Progress,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start calling `handle`. After a failure it is called again with the same rows and batch."""
+    """Start calling `handle`. After a failure it is called again with the same rows and batch.
+
+    `settings` are SQL settings for this stream alone.
+    """
 
     def run(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
@@ -53,10 +61,6 @@ def for_each_batch(
         with short_lived_scratch(spark):
             handle(rows, Batch(stream_id, number))
 
-    return (
-        stream.writeStream.foreachBatch(run)
-        .outputMode(output_mode)
-        .option("checkpointLocation", progress.location)
-        .trigger(**progress.trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(run).outputMode(output_mode)
+    with temporary_settings(stream.sparkSession, settings or {}):
+        return writer.trigger(**progress.trigger).start(checkpointLocation=progress.location)
