@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
@@ -16,10 +16,11 @@ from rollcall.jobs import chain, health, producer, recovery, rollup, upkeep
 from rollcall.operators.quality import signup_rules
 from rollcall.plans.catalog import all_plans
 from rollcall.session import build_session
-from rollcall.sources.files import stream_folder, write_new_folder
-from rollcall.sources.loads import LoadTable
+from rollcall.sources.files import write_new_folder
+from rollcall.sources.loads import LoadTable, UserTable
 from rollcall.sources.locations import open_summary, open_topic, open_users, read_users
 from rollcall.sources.registry import USER_SUBJECT, latest_schema
+from rollcall.sources.responses import read_responses, stream_responses
 from rollcall.streaming.consumer import BATCH_METRICS, Consumer
 from rollcall.streaming.producer import TALLY, start_producer
 from rollcall.streaming.runner import DEFAULT_INTERVAL, Progress
@@ -46,10 +47,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish stored responses to the user topic."""
     producer.produce(
-        spark.read.schema(schemas.RESPONSE).parquet(args.responses),
+        read_responses(spark, args.responses, args.json_lines),
         open_topic(spark, args.topic),
         _schema(spark, args),
-        clock=F.current_timestamp() if args.clock == "now" else args.clock,
+        _creation_clock(args),
         rejects=args.rejects and LoadTable(spark, args.rejects, producer.REJECTED_RESPONSE),
     )
 
@@ -57,11 +58,12 @@ def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish responses continuously as their files arrive."""
     start_producer(
-        stream_folder(spark, args.responses, schemas.RESPONSE),
+        stream_responses(spark, args.responses, args.json_lines),
         open_topic(spark, args.topic),
         _schema(spark, args),
         LoadTable(spark, args.tallies, TALLY),
         _progress(args),
+        _creation_clock(args),
     ).awaitTermination()
 
 
@@ -94,7 +96,7 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> None:
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Produce, ingest, roll up and check in one go."""
     chain.run_chain(
-        spark.read.schema(schemas.RESPONSE).parquet(args.responses),
+        read_responses(spark, args.responses),
         spark.read.schema(schemas.SCHEMA_VERSION).parquet(args.registry),
         chain.Outputs(spark, args.output),
         args.as_of,
@@ -114,7 +116,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a user table of small files into a new one organized by day."""
     rows = upkeep.read_with_files(spark, args.users)
-    upkeep.compact_table(rows, args.output, args.file_megabytes * 1024 * 1024)
+    upkeep.compact_table(rows, UserTable(spark, args.output), args.file_megabytes * 1024 * 1024)
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,6 +135,10 @@ def _schema(spark: SparkSession, args: argparse.Namespace) -> RecordSchema:
     return latest_schema(registry, args.subject)
 
 
+def _creation_clock(args: argparse.Namespace) -> Column:
+    return F.current_timestamp() if args.clock == "now" else F.col(args.clock)
+
+
 def _progress(args: argparse.Namespace) -> Progress:
     return Progress(args.progress, None if args.catch_up else timedelta(seconds=args.interval))
 
@@ -148,6 +154,10 @@ def _parser() -> argparse.ArgumentParser:
     schema.add_argument("--subject", default=USER_SUBJECT, help="with --registry")
     schema.add_argument("--schema-id", type=int, help="with --schema-file, to frame messages")
 
+    fetched = argparse.ArgumentParser(add_help=False)
+    fetched.add_argument("--json-lines", action="store_true", help="responses are bodies as text")
+    fetched.add_argument("--clock", choices=["fetched_at", "now"], default="fetched_at")
+
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("--progress", required=True, help="a shared folder for saved progress")
     stream.add_argument("--interval", type=float, default=DEFAULT_INTERVAL.seconds, help="seconds")
@@ -164,11 +174,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    produce = command(_produce, ["responses", "topic"], schema)
-    produce.add_argument("--clock", choices=["fetched_at", "now"], default="fetched_at")
+    produce = command(_produce, ["responses", "topic"], schema, fetched)
     produce.add_argument("--rejects", help="a table for the responses that are skipped")
 
-    command(_follow, ["responses", "topic", "tallies"], schema, stream)
+    command(_follow, ["responses", "topic", "tallies"], schema, fetched, stream)
 
     ingest = command(_ingest, ["topic", "users", "dead-letters"], schema, stream, clock)
     ingest.add_argument("--metrics", help="a table for the counts of each batch")

@@ -12,7 +12,8 @@ from rollcall.operators.joins import Lookup
 from rollcall.operators.versions import latest_versions, merge_versions
 from rollcall.schemas import CREATED_DAY, USER_FIELDS
 from rollcall.sources.days import KeyedUserTable
-from rollcall.sources.files import exists, write_new_folder
+from rollcall.sources.files import exists
+from rollcall.sources.loads import UserTable
 from rollcall.sources.scratch import short_lived_scratch
 
 log = logging.getLogger(__name__)
@@ -54,12 +55,14 @@ def read_with_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def compact_table(rows: DataFrame, target: str, file_bytes: int = FILE_BYTES) -> int:
-    """Copy the rows of `read_with_files` into a new table organized by day, and count them.
+def compact_table(rows: DataFrame, target: UserTable, file_bytes: int = FILE_BYTES) -> int:
+    """Copy the rows of `read_with_files` into a new table as its first load, and count them.
 
     Each day gets as many files as bring them to about `file_bytes`, and never more than it had.
-    The source is only read and `target` appears all at once, so a stop loses nothing.
+    The source is only read and the load appears all at once, so a stop loses nothing.
     """
+    if exists(target.spark, target.path) and not target.read().isEmpty():
+        raise FileExistsError(f"{target.path} holds rows already; compact into a new table")
     # Rows without a day need a key that a join can match.
     rows = rows.withColumn("day_key", F.concat_ws("", F.col(CREATED_DAY).cast("string")))
     with short_lived_scratch(rows.sparkSession):
@@ -68,9 +71,8 @@ def compact_table(rows: DataFrame, target: str, file_bytes: int = FILE_BYTES) ->
         # A row's place in the source spreads even identical rows, and is the same on a retry.
         share = F.pmod(F.xxhash64("file_path", "row_index"), F.col("files"))
         file_no = (F.col("first_file") + share).cast("int").alias("file_no")
-        placed = layout.join(rows).select(*USER_FIELDS, CREATED_DAY, file_no)
-        arranged = placed.repartitionById(file_count, "file_no").drop("file_no")
-        count = write_new_folder(arranged, target, [CREATED_DAY])
+        placed = layout.join(rows).select(*USER_FIELDS, file_no)
+        count = target.append(placed.repartitionById(file_count, "file_no"), "compacted")
     log.info("Compacted %d rows into at most %d files", count, file_count)
     return count
 

@@ -6,7 +6,9 @@ These are ordinary partitioned Parquet tables to any other reader.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,9 @@ class LoadTable:
             # A stream with state saves that state only if its batch is computed.
             rows.write.format("noop").mode("append").save()
             return 0
+        if self._foreign_entries:
+            # Beside partition folders, Spark would pass over these without a word.
+            raise ValueError(f"{self.path} is not made of loads: it has {self._foreign_entries[0]}")
         return self._write(rows, self._folder(load_id or f"load-{uuid4().hex}"))
 
     def has_load(self, load_id: str) -> bool:
@@ -73,11 +78,16 @@ class LoadTable:
     def read_stream(self, options: Mapping[str, object] | None = None) -> DataFrame:
         return files.stream_folder(self.spark, self.path, self.schema, options)
 
+    @cached_property
+    def _foreign_entries(self) -> list[str]:
+        visible = files.names_matching(self.spark, self.path, "[!_.]*")
+        return [name for name in visible if not name.startswith("load_id=")]
+
     def _write(self, rows: DataFrame, folder: str) -> int:
         return files.write_new_folder(rows.select(*self.columns), folder)
 
     def _folder(self, load_id: str) -> str:
-        return f"{self.path}/load_id={load_id}"
+        return f"{self.path}/load_id={quote(load_id, safe='')}"
 
 
 class DatedLoadTable(LoadTable):
@@ -110,8 +120,8 @@ class DatedLoadTable(LoadTable):
 class UserTable(DatedLoadTable):
     """Landed sign-ups.
 
-    `history` names an existing table, such as the output of a compaction, whose rows count as
-    part of this one. It is only ever read, which makes this table a cheap working copy of it.
+    `history` names an existing table of any layout whose rows count as part of this one. It is
+    only ever read, which makes this table a cheap working copy of it.
     """
 
     def __init__(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.avro import RecordSchema
+from rollcall.functions.columns import ColumnOrName
 from rollcall.functions.times import HOUR, slot_start
 from rollcall.jobs.producer import to_messages
 from rollcall.operators.responses import map_responses
@@ -21,7 +22,12 @@ TALLY = "hour_start timestamp, fetched bigint, sent bigint"
 
 
 def start_producer(
-    responses: DataFrame, topic: Topic, schema: RecordSchema, tallies: RowSink, progress: Progress
+    responses: DataFrame,
+    topic: Topic,
+    schema: RecordSchema,
+    tallies: RowSink,
+    progress: Progress,
+    clock: ColumnOrName = "fetched_at",
 ) -> StreamingQuery:
     """Publish responses as they arrive. `tallies` gets each batch's counts per hour of fetching."""
 
@@ -29,7 +35,7 @@ def start_producer(
         hours = outcomes.groupBy(slot_start("fetched_at", HOUR).alias("hour_start"))
         counts = F.count("*").alias("fetched"), F.count_if(F.col("reason").isNull()).alias("sent")
         with cached(outcomes):
-            sent = topic.publish(to_messages(outcomes, schema), batch.load_id)
+            sent = topic.publish(to_messages(outcomes, schema, clock), batch.load_id)
             tallies.append(hours.agg(*counts), batch.load_id)
         log.info("Batch %d: published %d messages", batch.number, sent)
 

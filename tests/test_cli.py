@@ -1,11 +1,15 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from rollcall import cli, schemas
+from rollcall.functions.avro import user_schema
+from rollcall.operators.messages import decoded_records
 from rollcall.plans.ingesting import RESPONSES_TO_DAILY_COUNTS_SQL
 from rollcall.schemas import USER_FIELDS
 from rollcall.sources.database import Database
 from rollcall.sources.locations import open_summary, open_topic, read_users
-from tests.builders import schema_text
+from tests.builders import body, schema_text, source_result
 from tests.results import assert_same_rows, records, sql_records
 
 
@@ -52,6 +56,22 @@ def test_the_continuous_producer_feeds_a_topic(spark, run, tmp_path):
     assert not open_topic(spark, f"{tmp_path}/topic", schemas.MESSAGE).read().isEmpty()
 
 
+@pytest.mark.parametrize(
+    "command", ["produce", "follow --tallies {out}/tallies --progress {out}/progress --catch-up"]
+)
+def test_bodies_can_come_as_json_lines_and_be_stamped_now(spark, run, tmp_path, command):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "calls.jsonl").write_text(f"{body(source_result())}\n<html>\n")
+    started = datetime.now(UTC).replace(microsecond=0)
+    run(
+        command + " --responses {out}/lines --json-lines --clock now --topic {out}/topic "
+        "--registry {data}/schema_versions.parquet"
+    )
+    (sent,) = records(decoded_records(open_topic(spark, f"{tmp_path}/topic").read(), user_schema()))
+    assert sent["first_name"] == "Zoë"
+    assert started <= sent["created_at"] <= datetime.now(UTC)
+
+
 def test_a_compacted_table_reads_like_the_original(spark, run, tmp_path):
     run(
         "chain --responses {data}/api_responses.parquet --registry {data}/schema_versions.parquet "

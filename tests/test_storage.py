@@ -23,7 +23,7 @@ def test_a_load_is_added_once(spark, tmp_path):
     table = LoadTable(spark, str(tmp_path / "table"), "id bigint")
     assert table.read().isEmpty()
     assert [
-        table.append(spark.range(2), load_id) for load_id in ("a", "a", "b", None)
+        table.append(spark.range(2), load_id) for load_id in ("a", "a", "../b:", None)
     ] == [2, 0, 2, 2]
     assert table.read().count() == spark.read.parquet(table.path).count() == 6
 
@@ -43,6 +43,14 @@ def test_an_existing_folder_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "precious").read_text() == "mine"
 
 
+def test_a_load_is_not_put_beside_files_that_it_would_hide(spark, tmp_path):
+    table = LoadTable(spark, str(tmp_path / "plain"), "id bigint")
+    spark.range(3).write.parquet(table.path)
+    with pytest.raises(ValueError, match="not made of loads"):
+        table.append(spark.range(1))
+    assert table.read().count() == 3
+
+
 def test_a_user_table_may_hold_only_undated_rows(spark, tmp_path):
     table = UserTable(spark, str(tmp_path / "users"))
     table.append(frame(spark, schemas.USER, [user(created_at=None)]))

@@ -9,6 +9,7 @@ from rollcall.plans import quality, tables
 from rollcall.schemas import CREATED_DAY, USER_FIELDS
 from rollcall.sources.dataset import read_table
 from rollcall.sources.days import KeyedUserTable
+from rollcall.sources.loads import UserTable
 from tests.builders import at, deliver, frame, user
 from tests.results import assert_same_rows, records, sql_records
 
@@ -49,9 +50,12 @@ def test_compaction_keeps_the_rows_and_sizes_the_files(
     file_bytes = int(files_worth * (tmp_path / "landed" / "0.parquet").stat().st_size)
 
     source = upkeep.read_with_files(spark, str(tmp_path / "landed"))
-    assert upkeep.compact_table(source, str(tmp_path / "compact"), file_bytes) == 6 * len(rows)
+    target = UserTable(spark, str(tmp_path / "compact"))
+    assert upkeep.compact_table(source, target, file_bytes) == 6 * len(rows)
+    with pytest.raises(FileExistsError):
+        upkeep.compact_table(source, target, file_bytes)
 
-    assert len(list(tmp_path.glob("compact/created_day=2024-01-15/*.parquet"))) == expected_files
+    assert len(list(tmp_path.glob("compact/*/created_day=2024-01-15/*.parquet"))) == expected_files
     compacted = spark.read.parquet(str(tmp_path / "compact")).select(*USER_FIELDS)
     assert_same_rows(records(compacted), rows * 6)
     assert source.count() == 6 * len(rows)
