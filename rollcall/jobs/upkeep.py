@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.functions.times import utc_day
-from rollcall.operators.joins import Lookup
+from rollcall.operators.skew import Lookup
 from rollcall.operators.versions import latest_versions, merge_versions
 from rollcall.schemas import CREATED_DAY, USER_FIELDS
 from rollcall.sources.days import KeyedUserTable

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.operators.dead_letters import envelopes
-from rollcall.operators.joins import Lookup
 from rollcall.operators.quality import ERRORS, Rule, invalid_rows, passes, valid_rows
+from rollcall.operators.skew import Lookup
 from rollcall.sources.loads import RowSink
 from rollcall.sources.scratch import short_lived_scratch
 from rollcall.sources.topics import Topic

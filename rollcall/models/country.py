@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import named, once
 from rollcall.functions.text import email_domain, phone_number, shape
-from rollcall.operators.joins import Lookup
+from rollcall.operators.skew import Lookup
 from rollcall.sources.scratch import materialize
 
+CONTACT_FIELDS = ("first_name", "last_name", "email", "post_code", "phone")
+
 _CUES = (
     ("post_shape", "phone_shape", "long_dialling_code"),
     ("post_shape", "phone_shape", "dialling_code"),

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from rollcall.functions.columns import named, once
 from rollcall.functions.text import phone_number, trim_space, unless_empty
 from rollcall.operators.components import connected_components
-from rollcall.operators.joins import salted_join, with_group_aggregates
 from rollcall.operators.people import name_groups
+from rollcall.operators.skew import salted_join, with_group_aggregates
 from rollcall.operators.versions import latest_versions
 from rollcall.sources.scratch import materialize
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.columns import named, once
 from rollcall.functions.text import shape, trim_space
 from rollcall.functions.times import utc_day
-from rollcall.operators.joins import Lookup
+from rollcall.operators.skew import Lookup
 from rollcall.schemas import USER_FIELDS
 
 # Each check asks how rare a field's pattern is among the rows that share a context. A postcode or

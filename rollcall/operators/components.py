@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import salted_join
+from rollcall.operators.skew import salted_join
 from rollcall.sources.scratch import materialize, materialize_counted
 
 # How many edges one task holds in memory.

@@ -15,6 +15,7 @@ from rollcall.functions.times import (
     DAY,
     HOUR,
     MICROSECOND,
+    as_utc,
     day_end,
     instant,
     midnight,
@@ -31,6 +32,7 @@ def freshness(
     users: DataFrame, clocks: Sequence[datetime], look_back: timedelta = HOUR
 ) -> DataFrame:
     """One verdict per clock, from one scan: healthy if any row is newer than `look_back`."""
+    clocks = [as_utc(clock) for clock in clocks]
     counts = [
         named(
             as_of=instant(clock),
@@ -47,7 +49,7 @@ def freshness_per_country(
 ) -> DataFrame:
     """The same verdict for every country ever seen, with the rows that are dated ahead."""
     created, clock = F.col("created_at"), instant(as_of)
-    recent = F.count_if(created > instant(as_of - look_back))
+    recent = F.count_if(created > shift(clock, -look_back))
     return users.groupBy("country").agg(
         recent.alias("recent_count"),
         F.count_if(created > clock).alias("future_count"),

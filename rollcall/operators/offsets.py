@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import first_that_applies
-from rollcall.operators.joins import Lookup
+from rollcall.operators.skew import Lookup
 
 # How many consecutive offsets of a partition are examined by one task.
 OFFSETS_PER_BLOCK = 65_536

@@ -13,7 +13,7 @@ from rollcall.functions.columns import once
 from rollcall.functions.text import address, phone_number
 from rollcall.functions.times import HOUR, slot, utc_day
 from rollcall.operators.components import connected_components
-from rollcall.operators.joins import Lookup, split_crowded, with_group_aggregates
+from rollcall.operators.skew import Lookup, split_crowded, with_group_aggregates
 from rollcall.schemas import USER_FIELDS
 from rollcall.sources.scratch import materialize
 

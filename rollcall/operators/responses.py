@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.columns import ColumnOrName, column, first_that_applies, named, once
 from rollcall.functions.documents import Json, parse_json
 from rollcall.functions.times import cut_to_millis, parse_iso, slot, utc_day
-from rollcall.operators.runs import with_run_start
+from rollcall.operators.timelines import with_run_start
 
 # Where each field lies in one result of a response.
 SOURCE_PATHS = {

@@ -10,7 +10,6 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.times import HOUR, slot
 from rollcall.sources.scratch import materialize
 
 # A key is split once it has more rows than one task should handle alone.
@@ -29,7 +28,7 @@ def salted_join(
     """Join `rows` to a `table` with one row per key, spreading crowded keys over many tasks.
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`. The keys of `rows` are counted first,
-    in a pass of their own, so `rows` should be cheap to read twice.
+    in a pass of their own, so `rows` should be cheap to read twice and have no spare columns.
     """
     return _join_in_pieces(rows, table, keys, how, _pieces_per_key(rows, keys))
 
@@ -43,7 +42,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
 def spread_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows to one task, or to several if the key is crowded."""
     pieces = _pieces_per_key(rows, keys)
-    salt = [] if pieces is None else [_salt(pieces)]
+    salt = [] if pieces is None else [_salt(rows, pieces)]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *keys, *salt)
 
@@ -95,48 +94,12 @@ class Lookup:
         return Lookup(wanted.join(self.table, "left_semi"), self.keys) if wanted.fits else self
 
 
-def as_of_join(rows: DataFrame, history: DataFrame, key: str, at: str, value: str) -> DataFrame:
-    """Add to each row the `value` of its key's latest `history` row that is not after it.
-
-    Of several at that instant the greatest value wins. A row without one gets null. No row is
-    paired with its whole past: both sides are laid on one timeline per key, which is cut into
-    hours, and each hour is handed the last value of the hours before it.
-    """
-    questions = rows.select(key, at).dropna()
-    relevant = Lookup(questions.select(key).distinct(), [key]).join(history, "left_semi")
-    facts = relevant.dropna(subset=at).select(key, at, F.struct(at, value).alias("found"))
-    timeline = (
-        facts.unionByName(questions.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-        .groupBy(key, at)
-        .agg(F.max("found").alias("found"), F.max("asked").alias("asked"))
-        .withColumn("hour", slot(at, HOUR))
-    )
-
-    earlier = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (
-        timeline.groupBy(key, "hour")
-        .agg(F.max("found").alias("found"), F.max("asked").alias("asked"))
-        .withColumn("found", F.max("found").over(earlier))
-        .where("asked")
-        .drop("asked")
-    )
-
-    so_far = Window.partitionBy(key, "hour").orderBy(F.asc_nulls_first(at))
-    answers = (
-        timeline.unionByName(handed_on, allowMissingColumns=True)
-        .withColumn(value, F.max("found").over(so_far)[value])
-        .where("asked")
-        .select(key, at, value)
-    )
-    return salted_join(rows, answers, [key, at])
-
-
 def _join_in_pieces(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, pieces: Column | None
 ) -> DataFrame:
     if pieces is None:
         return rows.join(table, list(keys), how)
-    salted = rows.withColumn("_salt", _salt(pieces))
+    salted = rows.withColumn("_salt", _salt(rows, pieces))
     # Equal keys hash alike only if their types are the same.
     aligned = table.withColumns(
         {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
@@ -145,9 +108,12 @@ def _join_in_pieces(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salt(pieces: Column) -> Column:
-    """Unlike a random number, the partition id gives a retried task the same salt for each row."""
-    return F.spark_partition_id() % pieces
+def _salt(rows: DataFrame, pieces: Column) -> Column:
+    """Unlike a random number, this gives a retried task the same salt for each row.
+
+    The content spreads the rows within a partition, and the partition spreads identical rows.
+    """
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces).cast("int")
 
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:

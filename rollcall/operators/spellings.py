@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import named
 from rollcall.functions.text import compose_accents, email_domain, shape, trim_space
-from rollcall.operators.joins import Lookup
+from rollcall.operators.skew import Lookup
 from rollcall.sources.scratch import materialize
 
 

@@ -5,13 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.functions.times import DAY
-from rollcall.models.country import learn_countries, predict_countries
+from rollcall.models.country import CONTACT_FIELDS, learn_countries, predict_countries
 from rollcall.models.forecast import WEEK, forecast_signups
 from rollcall.models.linkage import link_people
 from rollcall.models.oddness import learn_normality, score_oddness
 from rollcall.operators import sketches
-from rollcall.operators.joins import Lookup
 from rollcall.operators.quality import signup_rules, valid_rows
+from rollcall.operators.skew import Lookup
 from rollcall.plans.common import CLOCK, FIRST_DAY, LAST_DAY
 from rollcall.sources.dataset import read_table, stream_table
 from rollcall.sources.days import DayTable
@@ -58,7 +58,8 @@ def learn_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested country for every event, learned from the landed rows of other ids."""
     events = read_table(spark, data_dir, "user_events")
     asked_about = Lookup(events.select("id").distinct(), ["id"])
-    training = asked_about.join(read_table(spark, data_dir, "created_users"), "left_anti")
+    landed = read_table(spark, data_dir, "created_users").select("id", "country", *CONTACT_FIELDS)
+    training = asked_about.join(landed, "left_anti")
     guesses = predict_countries(events, learn_countries(training))
     return guesses.select("id", "arrived_at", "country", "predicted_country", "confidence")
 

@@ -72,11 +72,14 @@ def write_new_folder(
         raise FileExistsError(f"{path} exists already")
 
     staged = posixpath.join(posixpath.dirname(path), f"_unfinished-{uuid4().hex}")
+    file_system, source = locate(spark, staged)
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.options(**(options or {})).partitionBy(*partition_by).parquet(staged)
-
-    file_system, target = locate(spark, path)
-    if file_system.exists(target) or not file_system.rename(locate(spark, staged)[1], target):
-        raise OSError(f"Could not publish {staged} as {path}")
+    try:
+        counted.write.options(**(options or {})).partitionBy(*partition_by).parquet(staged)
+        if exists(spark, path) or not file_system.rename(source, locate(spark, path)[1]):
+            raise OSError(f"Could not publish {path}; is another job writing it?")
+    except Exception:
+        file_system.delete(source, True)
+        raise
     return written.get["rows"]

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.text import address
 from rollcall.functions.times import DAY, on_days, shift, slot, utc_day
-from rollcall.operators.joins import Lookup
-from rollcall.operators.runs import with_run_start
+from rollcall.operators.skew import Lookup
+from rollcall.operators.timelines import with_run_start
 from rollcall.sources.loads import Batch, ChangeTable, DatedLoadTable
 from rollcall.streaming.runner import Progress, for_each_batch
 

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.functions.avro import RecordSchema
 from rollcall.functions.times import instant
 from rollcall.operators.dead_letters import envelopes
-from rollcall.operators.joins import Lookup
 from rollcall.operators.messages import outcome_counts, screen_messages
 from rollcall.operators.quality import ERRORS, signup_rules, split_tagged
+from rollcall.operators.skew import Lookup
 from rollcall.schemas import POSITION_FIELDS
 from rollcall.sources.loads import Batch, LoadTable, RowSink
 from rollcall.sources.registry import USER_SUBJECT, latest_schema

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.functions.columns import named
 from rollcall.functions.times import HOUR, shift, slot_start, utc_day
 from rollcall.operators.quality import Rule
-from rollcall.operators.runs import with_run_start
+from rollcall.operators.timelines import with_run_start
 from rollcall.sources.days import Summary
 from rollcall.sources.loads import Batch, ChangeTable, SnapshotTable
 from rollcall.streaming.runner import STATE_PARTITIONS, Progress, for_each_batch
@@ -28,7 +28,8 @@ def start_daily_counts(users: DataFrame, summary: Summary, progress: Progress) -
     """Keep the summary current from a stream of valid sign-ups, rewriting only changed days.
 
     A changed day is restated from the stream's own state. The stored summary is never read, so
-    neither a repeated batch nor a write that was cut off can leave it wrong.
+    neither a repeated batch nor a write that was cut off can leave it wrong. It also means that a
+    day's count covers only what this stream has seen, so give the stream a summary of its own.
     """
     counts = (
         users.withColumn("batch_started_at", F.current_timestamp())

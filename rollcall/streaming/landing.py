@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall.functions.columns import first_that_applies
 from rollcall.functions.text import address
 from rollcall.functions.times import utc_day
-from rollcall.operators.joins import Lookup
 from rollcall.operators.quality import Rule, also_dated, split_tagged, tag_errors
+from rollcall.operators.skew import Lookup
 from rollcall.operators.versions import record_digest
 from rollcall.schemas import USER_FIELDS
 from rollcall.sources.loads import Batch, RowSink

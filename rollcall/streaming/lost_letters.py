@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.avro import RecordSchema
 from rollcall.functions.times import HOUR, shift, slot, utc_day
-from rollcall.operators.joins import salted_join
 from rollcall.operators.messages import decoded_records
 from rollcall.operators.quality import Rule, passes
+from rollcall.operators.skew import salted_join
 from rollcall.schemas import POSITION_FIELDS
 from rollcall.sources.loads import Batch, ChangeTable, DatedLoadTable
 from rollcall.streaming.runner import Progress, for_each_batch

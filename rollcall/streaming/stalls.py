@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.times import HOUR, instant, millis_between, shift, slot
-from rollcall.operators.runs import with_run_start
+from rollcall.operators.timelines import with_run_start
 from rollcall.sources.loads import Batch, SnapshotTable
 from rollcall.streaming.runner import Progress, for_each_batch
 
@@ -27,7 +27,9 @@ def start_stall_watch(
 ) -> StreamingQuery:
     """Keep a table of every silence longer than `limit`, up to `as_of` or else up to now.
 
-    Any message is a sign of life. One that comes out of order shortens or splits its stall.
+    Any message is a sign of life. One that comes out of order shortens or splits its stall. The
+    table moves only when a batch arrives, so a silence of all partitions is for the freshness
+    check to catch.
     """
     activity = SnapshotTable(messages.sparkSession, f"{progress.location}/activity", _ACTIVITY)
     beats = messages.select("msg_partition", "appended_at")

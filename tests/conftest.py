@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from rollcall.operators import components, joins, offsets
+from rollcall.operators import components, offsets, skew
 from rollcall.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
@@ -51,7 +51,7 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def cramped(monkeypatch):
     """Shrink the size limits until a few rows take the paths that are meant for billions."""
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 40)
     monkeypatch.setattr(offsets, "OFFSETS_PER_BLOCK", 8)

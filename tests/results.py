@@ -48,6 +48,15 @@ def assert_same_rows(actual, expected, label: str = "") -> None:
     assert (len(surplus), len(lacking)) == (0, 0), report
 
 
+def groups_by_flood_fill(edges) -> set[frozenset]:
+    """Connected components, found the slow way."""
+    group_of = {}
+    for a, b in edges:
+        joined = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
+        group_of |= dict.fromkeys(joined, joined)
+    return set(group_of.values())
+
+
 def _plain(value):
     if isinstance(value, float):
         return float(f"{value:.9f}")

@@ -19,8 +19,7 @@ from rollcall.models.oddness import learn_normality, score_oddness
 from rollcall.plans import estimates
 from rollcall.sources.dataset import read_table
 from tests.builders import at, frame, user
-from tests.results import records, stored, values
-from tests.test_joins import groups_by_flood_fill
+from tests.results import groups_by_flood_fill, records, stored, values
 
 FIRST, LAST = date(2024, 1, 1), date(2024, 1, 23)
 

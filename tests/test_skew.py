@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.operators import joins
+from rollcall.operators import skew
 from rollcall.operators.components import connected_components
 from rollcall.operators.people import clusters
 from rollcall.plans.people import identity_clusters
 from rollcall.session import temporary_settings
 from tests.builders import frame, user
-from tests.results import assert_same_rows, records, stored
+from tests.results import assert_same_rows, groups_by_flood_fill, records, stored
 
 ONLY_SHUFFLE_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -31,14 +31,6 @@ def table(spark):
     return spark.range(0, 1600, 3).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
 
 
-def groups_by_flood_fill(edges) -> set[frozenset]:
-    group_of = {}
-    for a, b in edges:
-        joined = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
-        group_of |= dict.fromkeys(joined, joined)
-    return set(group_of.values())
-
-
 def clusters_by_flood_fill(users) -> list[dict]:
     edges = [(row["id"], ("address", row["email"].lower())) for row in users]
     for row in users:
@@ -54,20 +46,22 @@ def clusters_by_flood_fill(users) -> list[dict]:
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(skewed, table, how, cramped):
-    salted = joins.salted_join(skewed, table, ["key"], how)
+    salted = skew.salted_join(skewed, table, ["key"], how)
     assert_same_rows(records(salted), records(skewed.join(table, "key", how)))
 
 
-def test_salting_spreads_a_crowded_key(spark, skewed, table, cramped):
+@pytest.mark.parametrize("crowd", ["identical rows", "one partition"])
+def test_salting_spreads_a_crowded_key(spark, skewed, table, cramped, crowd):
+    rows = skewed.drop("id") if crowd == "identical rows" else skewed.coalesce(1)
     with temporary_settings(spark, ONLY_SHUFFLE_JOINS):
-        sizes = joins.salted_join(skewed, table, ["key"]).groupBy(F.spark_partition_id()).count()
+        sizes = skew.salted_join(rows, table, ["key"]).groupBy(F.spark_partition_id()).count()
         assert max(size for _, size in sizes.collect()) < 400
 
 
 def test_salting_copes_with_keys_of_different_widths(skewed, table, cramped):
     narrow = table.withColumn("key", F.col("key").cast("int"))
     assert_same_rows(
-        records(joins.salted_join(skewed, narrow, ["key"])),
+        records(skew.salted_join(skewed, narrow, ["key"])),
         records(skewed.join(table, "key", "left")),
     )
 
@@ -76,14 +70,14 @@ def test_group_aggregates_equal_those_of_a_plain_join(skewed, cramped):
     rows = skewed.dropna()
     expected = rows.join(rows.groupBy("key").agg(F.sum("id").alias("total")), "key")
     assert_same_rows(
-        records(joins.with_group_aggregates(rows, ["key"], total=F.sum("id"))), records(expected)
+        records(skew.with_group_aggregates(rows, ["key"], total=F.sum("id"))), records(expected)
     )
 
 
 def test_a_lookup_is_broadcast_by_its_bytes_and_can_be_narrowed(spark, table, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
-    assert joins.Lookup(table, ["key"]).fits
-    wide = joins.Lookup(table.withColumn("value", F.repeat(F.lit("x"), 1000)), ["key"])
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 50_000)
+    assert skew.Lookup(table, ["key"]).fits
+    wide = skew.Lookup(table.withColumn("value", F.repeat(F.lit("x"), 1000)), ["key"])
     assert not wide.fits
 
     batch = spark.range(7).toDF("key")

@@ -32,6 +32,7 @@ def test_a_failed_load_leaves_no_rows_and_can_be_retried(spark, tmp_path):
     table = LoadTable(spark, str(tmp_path / "table"), "id bigint")
     with pytest.raises(Exception, match="boom"):
         table.append(failing(spark), "a")
+    assert not list((tmp_path / "table").glob("load_id=*"))
     assert table.read().isEmpty()
     assert table.append(spark.range(4), "a") == table.read().count() == 4
 
