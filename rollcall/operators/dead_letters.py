@@ -10,7 +10,8 @@ from rollcall.functions.documents import parse_json
 from rollcall.functions.text import address, is_missing, trim_space, unless_empty
 from rollcall.functions.times import format_plain, parse_plain, utc_day
 from rollcall.operators.quality import ERRORS, Rule, failed_labels
-from rollcall.operators.skew import Lookup, as_of_join
+from rollcall.operators.skew import Lookup
+from rollcall.operators.timelines import as_of_join
 from rollcall.schemas import POSITION_FIELDS, TIME_FIELDS, USER_FIELDS
 from rollcall.sources.scratch import materialize
 
