@@ -16,6 +16,7 @@ from rollcall.sources.scratch import materialize
 
 CONTACT_FIELDS = ("first_name", "last_name", "email", "post_code", "phone")
 
+# The last cue fits every record, and stands for the commonest country of all.
 _CUES = (
     ("post_shape", "phone_shape", "long_dialling_code"),
     ("post_shape", "phone_shape", "dialling_code"),
@@ -64,12 +65,19 @@ def predict_countries(records: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_country` and `confidence`. A record's own country is never looked at."""
     guess = F.struct("confidence", "predicted_country").alias("guess")
     guesses = Lookup(model.select("cue", guess), ["cue"])
-    names = [f"guess_{number}" for number in range(len(_CUES))]
+    *keys, no_cue = _cue_keys()
     rows = _with_traits(records)
-    for name, key in zip(names, _cue_keys()):
-        rows = guesses.join(rows.withColumn("cue", key)).withColumnRenamed("guess", name)
-    best = rows.withColumn("best", F.greatest(*names))
-    return best.select(*records.columns, "best.predicted_country", "best.confidence")
+    for number, key in enumerate(keys):
+        joined = guesses.join(rows.withColumn("cue", key))
+        rows = joined.withColumnRenamed("guess", f"guess_{number}")
+
+    overall = guesses.table.where(F.col("cue") == no_cue).first()
+    confidence, country = overall.guess if overall else (None, None)
+    fallback = named(confidence=F.lit(confidence), predicted_country=F.lit(country))
+    best = F.greatest(fallback, *(f"guess_{number}" for number in range(len(keys))))
+    return rows.withColumn("best", best).select(
+        *records.columns, "best.predicted_country", "best.confidence"
+    )
 
 
 def _with_traits(records: DataFrame) -> DataFrame:

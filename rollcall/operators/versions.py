@@ -4,11 +4,12 @@ Among the rows of an id the latest `created_at` wins, and then the greatest row
 That is a plain maximum, so it can be taken before the shuffle, in pieces, and more than once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import named
 from rollcall.functions.times import utc_day
+from rollcall.operators.skew import split_crowded
 from rollcall.schemas import TEXT_FIELDS, TIME_FIELDS, USER_FIELDS
 
 _DETAILS = [name for name in USER_FIELDS if name not in ("id", "created_at")]
@@ -21,18 +22,23 @@ def latest_versions(users: DataFrame) -> DataFrame:
 
 
 def deduplicate(users: DataFrame) -> DataFrame:
-    """The winning row of each id, with how many `copies` and distinct `versions` it had."""
-    return (
-        users.groupBy(*USER_FIELDS)
-        .count()
-        .groupBy("id")
-        .agg(
-            F.max(_precedence()).alias("winner"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-        )
-        .select(*_fields_of("winner"), "copies", "versions")
+    """The winning row of each id, with how many `copies` and distinct `versions` it had.
+
+    The rows of an ordinary id are shuffled and sorted once, which puts copies side by side. Those
+    of a crowded id take two groupings, each of which thins them out before its shuffle.
+    """
+    ordinary, crowded = split_crowded(users.select("id", _precedence().alias("version")), ["id"])
+    previous = F.lag("version").over(Window.partitionBy("id").orderBy("version"))
+    marked = ordinary.withColumn("is_new", ~F.col("version").eqNullSafe(previous))
+    winners = marked.groupBy("id").agg(
+        F.max("version").alias("winner"),
+        F.count("*").alias("copies"),
+        F.count_if("is_new").alias("versions"),
     )
+    if crowded is not None:
+        versions = crowded.groupBy("id", "version").count().groupBy("id")
+        winners = winners.union(versions.agg(F.max("version"), F.sum("count"), F.count("*")))
+    return winners.select(*_fields_of("winner"), "copies", "versions")
 
 
 def record_digest() -> Column:

@@ -6,7 +6,7 @@ from rollcall.operators import people
 from rollcall.plans.common import GREATEST_ROW_FIRST, USERS
 from rollcall.sources.dataset import read_table
 from rollcall.sources.loads import LoadTable
-from rollcall.sources.scratch import scratch_folder
+from rollcall.sources.scratch import scratch_folder, short_lived_scratch
 
 
 def username_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ SELECT *, (sum(new_people) OVER (ORDER BY run_date))::BIGINT AS people_so_far FR
 def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each person's versions of country, postcode and phone to a table, and show it."""
     history = LoadTable(spark, scratch_folder(spark, "profile-history"), people.PROFILE_VERSION)
-    history.append(people.profile_history(read_table(spark, data_dir, "created_users")))
+    with short_lived_scratch(spark):
+        history.append(people.profile_history(read_table(spark, data_dir, "created_users")))
     return history.read()
 
 
