@@ -1,20 +1,18 @@
 """Jobs that write the user topic."""
 
 import logging
-from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.avro import RecordSchema
+from rollcall.functions.avro import RecordSchema, encode_frame
 from rollcall.functions.columns import ColumnOrName
 from rollcall.operators import messages as wire
 from rollcall.operators.responses import map_responses, mapped, rejected, stamp
 from rollcall.sources.loads import RowSink
 from rollcall.sources.registry import USER_SUBJECT
-from rollcall.sources.scratch import cached
 from rollcall.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -52,11 +50,10 @@ def produce(
     """
     outcomes = map_responses(responses)
     seen = Observation()
-    with cached(outcomes) if rejects else nullcontext():
-        counted = outcomes.observe(seen, F.count("reason").alias("skipped"))
-        sent = topic.publish(to_messages(counted, schema, clock))
-        if rejects:
-            rejects.append(rejected(outcomes))
+    counted = outcomes.observe(seen, F.count("reason").alias("skipped"))
+    sent = topic.publish(to_messages(counted, schema, clock))
+    if rejects and seen.get["skipped"]:
+        rejects.append(rejected(outcomes))
     return _report("responses", Delivery(sent, seen.get["skipped"]))
 
 
@@ -86,13 +83,11 @@ def migrate(
 
     The others go to `rejects` with their original bytes and a reason.
     """
-    rewritten = wire.reencode(wire.decode_by_writer(messages, registry, subject), target)
-    value = F.coalesce("new_value", "msg_value")
-    outcomes = rewritten.withColumn("msg_value", value).drop("new_value")
-    ok = F.col("status") == "ok"
-    with cached(outcomes):
-        sent = topic.publish(outcomes.where(ok).withColumnRenamed("version_no", "from_version"))
-        skipped = rejects.append(outcomes.where(~ok).withColumnRenamed("status", "reason"))
+    resolved = wire.fit_to(wire.decode_by_writer(messages, registry, subject), target)
+    outcomes = resolved.withColumnsRenamed({"version_no": "from_version", "status": "reason"})
+    ok = F.col("reason") == "ok"
+    sent = topic.publish(outcomes.where(ok).withColumn("msg_value", encode_frame(target)))
+    skipped = rejects.append(outcomes.where(~ok))
     return _report("old messages", Delivery(sent, skipped))
 
 

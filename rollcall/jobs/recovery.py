@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.operators.dead_letters import not_yet_landed, restore_letters
+from rollcall.operators.dead_letters import not_yet_landed, open_envelopes, restore_letters
 from rollcall.operators.quality import ERRORS, Rule, also_dated, passes
 from rollcall.schemas import POSITION_FIELDS
 from rollcall.sources.loads import RowSink, RowStore
-from rollcall.sources.scratch import cached, materialize, short_lived_scratch
+from rollcall.sources.scratch import materialize, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +35,10 @@ class Replay(NamedTuple):
 def unpack_letters(letters: DataFrame, typed: RowSink, quarantine: RowSink) -> Unpacking:
     """Store readable letters as typed rows, and the others with their raw value."""
     readable = F.col("readable")
-    restored = restore_letters(letters).withColumn(
-        "msg_value", F.when(~readable, F.col("msg_value"))
+    report = Unpacking(
+        readable=typed.append(restore_letters(letters).where(readable)),
+        unreadable=quarantine.append(open_envelopes(letters, fields=()).where(~readable)),
     )
-    with cached(restored):
-        report = Unpacking(
-            typed.append(restored.where(readable)), quarantine.append(restored.where(~readable))
-        )
     log.info("Unpacked %d letters; %d were unreadable", *report)
     return report
 

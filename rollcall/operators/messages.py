@@ -91,25 +91,16 @@ def decode_by_writer(
     )
 
 
-def reencode(resolved: DataFrame, target: RecordSchema) -> DataFrame:
-    """Add `new_value`, each message of `decode_by_writer` in the layout of `target`.
+def fit_to(resolved: DataFrame, target: RecordSchema) -> DataFrame:
+    """Prepare the rows of `decode_by_writer` for encoding in the layout of `target`.
 
     Text that the writer lacked becomes empty. A time cannot be made up, so such a message gets
-    the status `missing_time`. Only messages whose status is `ok` have a new value.
+    the status `missing_time`.
     """
-    readable = F.col("status") == "ok"
-    defaults = {
-        name: F.coalesce(name, F.when(readable, ""))
-        for name in target.names
-        if name not in target.times
-    }
-    status = F.when(readable & F.col("new_value").isNull(), "missing_time")
-    return (
-        resolved.withColumns(defaults)
-        .withColumn("new_value", once(avro.encode_frame(target)))
-        .withColumn("status", F.coalesce(status, "status"))
-        .drop(*target.names)
-    )
+    texts = [name for name in target.names if name not in target.times]
+    incomplete = (F.col("status") == "ok") & ~has_all_fields(target)
+    status = F.when(incomplete, "missing_time").otherwise(F.col("status"))
+    return resolved.fillna("", texts).withColumn("status", status)
 
 
 def header_audit(

@@ -10,6 +10,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from rollcall.session import shuffle_partitions
 from rollcall.sources.scratch import materialize
 
 # A key is split once it has more rows than one task should handle alone.
@@ -43,8 +44,7 @@ def spread_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows to one task, or to several if the key is crowded."""
     pieces = _pieces_per_key(rows, keys)
     salt = [] if pieces is None else [_salt(rows, pieces)]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys, *salt)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys, *salt)
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -8,7 +8,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.session import configure
+from rollcall.session import configure, shuffle_partitions
+
+_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def locate(spark: SparkSession, path: str):
@@ -43,7 +45,10 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def stream_folder(
     spark: SparkSession, path: str, schema: str, options: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Follow the Parquet files at or below `path` as a stream, from the oldest one on."""
+    """Follow the Parquet files at or below `path` as a stream, from the oldest one on.
+
+    Unless `options` size the batches, a backlog is taken in portions that the cluster can cache.
+    """
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         file_system.mkdirs(location)
@@ -51,7 +56,18 @@ def stream_folder(
         # The file source takes a folder or a pattern, but not the plain name of one file.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.options(**(options or {})).parquet(path)
+    return reader.options(**bounded_batches(spark, options)).parquet(path)
+
+
+def bounded_batches(
+    spark: SparkSession, options: Mapping[str, object] | None = None
+) -> dict[str, object]:
+    """The `options` of a file stream, with a limit on a batch's bytes if they set none."""
+    options = dict(options or {})
+    if "maxFilesPerTrigger" not in options:
+        tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        options.setdefault("maxBytesPerTrigger", tasks * _BATCH_BYTES_PER_TASK)
+    return options
 
 
 def write_new_folder(

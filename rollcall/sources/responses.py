@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.sources.files import stream_folder
+from rollcall.sources.files import bounded_batches, stream_folder
 
 _OK = 200
 
@@ -17,7 +17,7 @@ def read_responses(spark: SparkSession, path: str, json_lines: bool = False) ->
 
 def stream_responses(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
     if json_lines:
-        return _from_lines(spark.readStream.text(path))
+        return _from_lines(spark.readStream.options(**bounded_batches(spark)).text(path))
     return stream_folder(spark, path, schemas.RESPONSE)
 
 

@@ -12,6 +12,7 @@ from rollcall.functions.columns import named
 from rollcall.functions.times import HOUR, shift, slot_start, utc_day
 from rollcall.operators.quality import Rule
 from rollcall.operators.timelines import with_run_start
+from rollcall.session import shuffle_partitions
 from rollcall.sources.days import Summary
 from rollcall.sources.loads import Batch, ChangeTable, SnapshotTable
 from rollcall.streaming.runner import STATE_PARTITIONS, Progress, for_each_batch
@@ -93,8 +94,7 @@ def start_rule_alerts(
 
 def _small_state(stream: DataFrame) -> dict[str, str]:
     """Every state partition writes files in every batch, and counts need far fewer than rows."""
-    for_rows = int(stream.sparkSession.conf.get(STATE_PARTITIONS))
-    return {STATE_PARTITIONS: str(max(2, for_rows // 32))}
+    return {STATE_PARTITIONS: str(max(2, shuffle_partitions(stream.sparkSession) // 32))}
 
 
 def _incidents(hours: DataFrame, limit: Fraction) -> DataFrame:

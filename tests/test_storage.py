@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall import schemas
+from rollcall.sources import files
 from rollcall.sources.days import DayTable
-from rollcall.sources.files import write_new_folder
 from rollcall.sources.loads import Batch, ChangeTable, LoadTable, SnapshotTable, UserTable
 from rollcall.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tests.builders import frame, user
@@ -40,7 +40,7 @@ def test_a_failed_load_leaves_no_rows_and_can_be_retried(spark, tmp_path):
 def test_an_existing_folder_is_never_replaced(spark, tmp_path):
     (tmp_path / "precious").write_text("mine")
     with pytest.raises(FileExistsError):
-        write_new_folder(spark.range(1), str(tmp_path))
+        files.write_new_folder(spark.range(1), str(tmp_path))
     assert (tmp_path / "precious").read_text() == "mine"
 
 
@@ -52,6 +52,18 @@ def test_a_load_is_not_put_beside_files_that_it_would_hide(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_a_stream_takes_a_backlog_in_portions_and_skips_unfinished_loads(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(files, "_BATCH_BYTES_PER_TASK", 1)
+    table = LoadTable(spark, str(tmp_path / "table"), "id bigint")
+    table.append(spark.range(0, 6, numPartitions=3))
+    spark.range(1).write.parquet(f"{table.path}/_unfinished-load")
+    query = table.read_stream().writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [2, 2, 2]
+
+
 def test_a_user_table_may_hold_only_undated_rows(spark, tmp_path):
     table = UserTable(spark, str(tmp_path / "users"))
     table.append(frame(spark, schemas.USER, [user(created_at=None)]))
