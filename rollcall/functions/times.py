@@ -50,6 +50,11 @@ def instant(moment: datetime | None) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp")
 
 
+def day_literal(day: date | str) -> Column:
+    """A fixed day. It travels as text, since the JVM's old calendar garbles very early dates."""
+    return F.lit(str(day)).cast("date")
+
+
 def shift(moment: ColumnOrName, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(moment) + by // MICROSECOND)
 
@@ -67,10 +72,9 @@ def utc_day(moment: ColumnOrName) -> Column:
     return F.date_from_unix_date(slot(moment, DAY).cast("int"))
 
 
-def on_days(day: ColumnOrName, days: Collection[date | None]) -> Column:
+def on_days(day: ColumnOrName, days: Collection[date | str | None]) -> Column:
     """Whether `day` is one of `days`, among which None stands for a missing day."""
-    # Dates would pass through the JVM's old Julian calendar on their way; text does not.
-    listed = column(day).isin([each.isoformat() for each in days if each is not None])
+    listed = column(day).isin([day_literal(each) for each in days if each is not None])
     return listed | column(day).isNull() if None in days else listed
 
 

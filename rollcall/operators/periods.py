@@ -16,15 +16,16 @@ from rollcall.schemas import CREATED_DAY
 
 def created_between(users: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """The rows created from `first` to `last`, both included."""
+    bounds = instant(first), instant(last)
     if CREATED_DAY in users.columns:
-        users = users.where(F.col(CREATED_DAY).between(as_utc(first).date(), as_utc(last).date()))
-    return users.where(F.col("created_at").between(instant(first), instant(last)))
+        users = users.where(F.col(CREATED_DAY).between(*map(utc_day, bounds)))
+    return users.where(F.col("created_at").between(*bounds))
 
 
 def created_after(users: DataFrame, moment: datetime) -> DataFrame:
     """The rows created strictly after `moment`, however far after."""
     if CREATED_DAY in users.columns:
-        users = users.where(F.col(CREATED_DAY) >= as_utc(moment).date())
+        users = users.where(F.col(CREATED_DAY) >= utc_day(instant(moment)))
     return users.where(F.col("created_at") > instant(moment))
 
 

@@ -55,17 +55,17 @@ class DayTable:
         """
         configure(rows.sparkSession)
         written = Observation()
-        # The struct keeps a null day, which `collect_set` would otherwise skip.
-        days_written = F.collect_set(F.struct(self.day_column)).alias("days")
+        name = F.coalesce(F.col(self.day_column).cast("string"), F.lit(_NO_DAY))
         (
             self._arrange(rows.select(*self.columns))
-            .observe(written, days_written)
+            .observe(written, F.collect_set(name).alias("days"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.day_column)
             .parquet(self.path)
         )
-        self._empty(self._stored(set(days) - {day for (day,) in written.get["days"]}))
+        filled = set(written.get["days"])
+        self._empty(self._stored([day for day in days if str(day or _NO_DAY) not in filled]))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather small days into one file each and split large ones across tasks."""

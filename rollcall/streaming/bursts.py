@@ -65,8 +65,9 @@ def start_burst_watch(
 def _affected(sightings: DatedLoadTable, batch: Batch, gap: timedelta) -> tuple[DataFrame, Lookup]:
     """The runs that `batch` added to, by cell, and a part of the sightings that covers them."""
     new, history = sightings.read_load(batch.load_id), sightings.read_with_day()
-    nearby = new.select(F.explode(F.array(*_days_in_reach("created_at", gap)))).distinct()
-    days = [day for (day,) in nearby.collect()]
+    # As text, since the day before a placeholder like 0001-01-01 is no Python date.
+    nearby = F.array(*_days_in_reach("created_at", gap)).cast("array<string>")
+    days = [day for (day,) in new.select(F.explode(nearby)).distinct().collect()]
     recent = history.where(on_days("day", days))
     runs = Lookup(_changed_runs(recent, new, batch, gap), _CELL)
 

@@ -63,12 +63,12 @@ def start_letter_watch(
 
 def _around(entries: DataFrame, new: DataFrame, wait: timedelta) -> DataFrame:
     """The entries within `wait` of the new ones: every affected message, and all its letters."""
-    start, end = shift(F.min("appended_at"), -wait), shift(F.max("appended_at"), wait)
-    *days, first, last = new.agg(
-        utc_day(start), utc_day(end), F.unix_micros(start), F.unix_micros(end)
-    ).first()
-    times = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last))
-    return entries.where(F.col("day").between(*days) & F.col("appended_at").between(*times))
+    micros = F.unix_micros("appended_at")
+    first, last = new.agg(F.min(micros), F.max(micros)).first()
+    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last))
+    start, end = shift(start, -wait), shift(end, wait)
+    on_those_days = entries.where(F.col("day").between(utc_day(start), utc_day(end)))
+    return on_those_days.where(F.col("appended_at").between(start, end))
 
 
 def _settle(entries: DataFrame, batch: Batch, wait: timedelta) -> DataFrame:

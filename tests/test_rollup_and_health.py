@@ -68,6 +68,21 @@ def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_pat
     assert values(rejects.read(), ERRORS) == [["missing_created_at"], ["missing_id"]]
 
 
+def test_a_refresh_reaches_days_however_old_or_far_ahead(spark, tmp_path):
+    summary = SummaryTable(spark, str(tmp_path / "summary"))
+    times = "0001-01-01", "1582-10-10", "9999-12-31 23:59:59"
+    rows = [event(created_at=at(text)) for text in times]
+    days = rollup.land_and_refresh(
+        frame(spark, schemas.EVENT, rows),
+        "extremes",
+        signup_rules(CLOCK),
+        UserTable(spark, str(tmp_path / "users")),
+        summary,
+        LoadTable(spark, str(tmp_path / "rejects"), REJECTED_EVENT),
+    )
+    assert days == values(summary.read(), "run_date") == [date.min, date(1582, 10, 10), date.max]
+
+
 def test_recent_and_future_rows_are_fresh(spark):
     barely = CLOCK - timedelta(hours=1, microseconds=-1)
     assert check_freshness(created(spark, barely, barely, at("2999-01-01")), CLOCK) == 3

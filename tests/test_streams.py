@@ -189,6 +189,13 @@ def test_a_burst_is_counted_beyond_the_days_of_the_batch(feed, burst_watch):
     assert list(burst.values()) == [first, first + step * 599, 3, 602]
 
 
+def test_placeholder_times_do_not_stop_the_burst_watch(feed, burst_watch):
+    table, start = burst_watch
+    times = [at("0001-01-01"), at("9999-12-31 23:59:59")]
+    feed.send(start, user_events=[event(id=name, created_at=t) for name in "abc" for t in times])
+    assert values(table.read(), "first_at") == times
+
+
 @pytest.mark.parametrize("ahead", [None, "user_messages", "dead_letters"])
 def test_lost_letters_at_any_relative_pace(spark, feed, ahead):
     streams = feed.stream("user_messages"), feed.stream("dead_letters")
