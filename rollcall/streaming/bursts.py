@@ -43,10 +43,9 @@ def start_burst_watch(
 
     def update(rows: DataFrame, batch: Batch) -> None:
         sightings.append(batch.label(rows), batch.load_id)
-        seen, run_of_cell = _affected(sightings, batch, gap)
+        seen, run_of_cell = _affected(sightings, batch, gap, min_signups)
         grown = (
             run_of_cell.join(seen, "inner")
-            .where(F.col("row_count") >= min_signups)
             .groupBy("address", F.col("run_start").alias("first_at"), "last_at", "row_count")
             .agg(F.count_distinct("id").alias("signups"))
             .where(F.col("signups") >= min_signups)
@@ -62,21 +61,26 @@ def start_burst_watch(
     return for_each_batch(signups, update, progress)
 
 
-def _affected(sightings: DatedLoadTable, batch: Batch, gap: timedelta) -> tuple[DataFrame, Lookup]:
-    """The runs that `batch` added to, by cell, and a part of the sightings that covers them."""
+def _affected(
+    sightings: DatedLoadTable, batch: Batch, gap: timedelta, min_rows: int
+) -> tuple[DataFrame, Lookup]:
+    """The sightings to count, and by cell the runs of `min_rows` or more that `batch` added to."""
     new, history = sightings.read_load(batch.load_id), sightings.read_with_day()
     # As text, since the day before a placeholder like 0001-01-01 is no Python date.
     nearby = F.array(*_days_in_reach("created_at", gap)).cast("array<string>")
     days = [day for (day,) in new.select(F.explode(nearby)).distinct().collect()]
     recent = history.where(on_days("day", days))
-    runs = Lookup(_changed_runs(recent, new, batch, gap), _CELL)
 
     earliest, latest = _days_in_reach("run_start", gap)[0], _days_in_reach("last_at", gap)[-1]
-    cut_off = runs.table.where(~on_days(earliest, days) | ~on_days(latest, days)).select("address")
+    may_go_on = ~on_days(earliest, days) | ~on_days(latest, days)
+    large = F.col("row_count") >= min_rows
+    runs = Lookup(_changed_runs(recent, new, batch, gap).where(large | may_go_on), _CELL)
+    cut_off = runs.table.where(may_go_on).select("address")
     if cut_off.isEmpty():
         return recent, runs
     complete = runs.table.join(cut_off.distinct(), "address", "left_anti")
-    return history, Lookup(complete.union(_changed_runs(history, cut_off, batch, gap)), _CELL)
+    followed_up = _changed_runs(history, cut_off, batch, gap).where(large)
+    return history, Lookup(complete.union(followed_up), _CELL)
 
 
 def _days_in_reach(moment: str, gap: timedelta) -> list[Column]:
