@@ -76,8 +76,8 @@ def _with_patterns(records: DataFrame) -> DataFrame:
     age_days = F.datediff(utc_day("created_at"), utc_day("registered_date"))
     patterns = named(
         id=_outline("id"),
-        first_name=_outline("first_name", ascii_letters),
-        last_name=_outline("last_name", ascii_letters),
+        first_name=_outline("first_name", mark_digits=True),
+        last_name=_outline("last_name", mark_digits=True),
         gender="gender",
         email=_outline("email"),
         username=_outline("username"),
@@ -97,9 +97,11 @@ def _key(*parts: str) -> Column:
     return F.xxhash64(F.lit(",".join(parts)), *(f"patterns.{part}" for part in parts))
 
 
-def _outline(name: str, ordinary: str = ascii_letters + digits) -> Column:
-    """A text's rough length, and what remains without `ordinary` characters and other letters."""
-    rest = F.regexp_replace(shape(F.translate(name, ordinary, "")), r"[\p{L}\p{M}]+", "")
+def _outline(name: str, mark_digits: bool = False) -> Column:
+    """A text's rough length, and what remains of it without the letters of any script."""
+    rest = F.translate(name, digits + ascii_letters, "9" * len(digits) if mark_digits else "")
+    is_ascii = F.octet_length(name) == F.length(name)
+    rest = F.when(is_ascii, rest).otherwise(F.regexp_replace(rest, r"[\p{L}\p{M}]+", ""))
     size_class = F.floor(F.log2(F.length(name) + 1)).cast("string")
     outline = F.concat(size_class, F.lit(":"), rest)
     return F.when(F.col(name).isin(*_PLACEHOLDERS), F.col(name)).otherwise(outline)

@@ -35,7 +35,11 @@ class Rule(NamedTuple):
 
 
 def signup_rules(as_of: datetime | None = None) -> list[Rule]:
-    """The five rules that a sign-up must pass to land, by the clock `as_of` or by Spark's."""
+    """The five rules that a sign-up must pass to land, by the clock `as_of` or by Spark's.
+
+    Spark's clock suits a stream, where it holds for a whole micro-batch. In a batch job it moves
+    between writes, so a job with several outputs should be given `as_of`.
+    """
     return [
         Rule("missing_id", is_missing("id")),
         Rule("invalid_email", ~F.coalesce("email", F.lit("")).rlike(EMAIL_PATTERN)),

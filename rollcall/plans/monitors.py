@@ -19,7 +19,8 @@ from rollcall.plans.common import (
     SCREENED,
     USERS,
 )
-from rollcall.sources.dataset import read_table, stream_table
+from rollcall.sources.dataset import read_table, stream_table, table_path
+from rollcall.sources.files import BYTES_PER_TASK, size_in_bytes
 from rollcall.sources.loads import ChangeTable, LoadTable, SnapshotTable, UserTable
 from rollcall.sources.scratch import scratch_folder
 from rollcall.streaming import bursts, counts, landing, lost_letters, stalls
@@ -39,7 +40,7 @@ def stream_sliding_freshness(
 ) -> DataFrame:
     """The last hour's valid sign-ups, every five minutes instead of once an hour."""
     folder = scratch_folder(spark, "windows")
-    windows = ChangeTable(spark, folder, counts.WINDOW_COUNT, ["window_start"])
+    windows = ChangeTable(spark, folder, counts.WINDOW_COUNT, counts.WINDOW_KEY)
     events = _valid_events(spark, data_dir, as_of)
     counts.start_sliding_counts(events, windows, _new_progress(spark)).awaitTermination()
     return windows.read()
@@ -60,8 +61,8 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str, as_of: datetime = C
     users = UserTable(spark, scratch_folder(spark, "users"))
     events = _valid_events(spark, data_dir, as_of)
     # The whole input is known here, so the state can be sized to it.
-    splits = read_table(spark, data_dir, "user_events").rdd.getNumPartitions()
-    partitions = max(splits, spark.sparkContext.defaultParallelism)
+    input_bytes = size_in_bytes(spark, table_path(data_dir, "user_events"))
+    partitions = max(input_bytes // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     landing.start_deduplication(events, users, _new_progress(spark), partitions).awaitTermination()
     return users.read()
 
@@ -148,7 +149,7 @@ def stream_match_dead_letters(
 ) -> DataFrame:
     """Each invalid message with the dead letters that followed it within an hour, if any."""
     folder = scratch_folder(spark, "matches")
-    matches = ChangeTable(spark, folder, lost_letters.MATCH, schemas.POSITION_FIELDS)
+    matches = ChangeTable(spark, folder, lost_letters.MATCH, lost_letters.MATCH_KEY)
     lost_letters.start_letter_watch(
         stream_table(spark, data_dir, "user_messages"),
         stream_table(spark, data_dir, "dead_letters"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rollcall.session import configure, shuffle_partitions
 
-_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
+# About as much Parquet as one task should be given at a time.
+BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def locate(spark: SparkSession, path: str):
@@ -24,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names of the entries of `folder` that match a glob pattern."""
     file_system, location = locate(spark, f"{folder}/{pattern}")
@@ -66,7 +72,7 @@ def bounded_batches(
     options = dict(options or {})
     if "maxFilesPerTrigger" not in options:
         tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-        options.setdefault("maxBytesPerTrigger", tasks * _BATCH_BYTES_PER_TASK)
+        options.setdefault("maxBytesPerTrigger", tasks * BYTES_PER_TASK)
     return options
 
 

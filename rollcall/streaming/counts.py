@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.columns import named
 from rollcall.functions.times import HOUR, shift, slot_start, utc_day
-from rollcall.operators.quality import Rule
+from rollcall.operators.quality import ERRORS, Rule, tag_errors
 from rollcall.operators.timelines import with_run_start
 from rollcall.session import shuffle_partitions
 from rollcall.sources.days import Summary
@@ -20,6 +20,7 @@ from rollcall.streaming.runner import STATE_PARTITIONS, Progress, for_each_batch
 WINDOW_COUNT = (
     "window_start timestamp, window_end timestamp, recent_count bigint, newest_created_at timestamp"
 )
+WINDOW_KEY = ("window_start",)
 INCIDENT = (
     "rule_label string, started_at timestamp, ended_at timestamp, checked bigint, failed bigint"
 )
@@ -79,11 +80,15 @@ def start_rule_alerts(
     Late rows can lengthen, join, split or cancel incidents, so the table is restated each time.
     """
     tallies = [
-        named(rule_label=F.lit(rule.label), checked=F.count("*"), failed=F.count_if(rule.failed))
+        named(
+            rule_label=F.lit(rule.label),
+            checked=F.count("*"),
+            failed=F.count_if(F.array_contains(ERRORS, rule.label)),
+        )
         for rule in rules
     ]
     hour = slot_start("arrived_at", HOUR).alias("first_at")
-    hours = events.groupBy(hour).agg(F.array(*tallies).alias("tallies"))
+    hours = tag_errors(events, rules).groupBy(hour).agg(F.array(*tallies).alias("tallies"))
 
     def store(all_hours: DataFrame, batch: Batch) -> None:
         per_rule = all_hours.select("first_at", F.inline("tallies"))

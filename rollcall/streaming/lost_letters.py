@@ -25,6 +25,8 @@ MATCH = (
     "msg_partition bigint, msg_offset bigint, id string, letters bigint, "
     "first_letter_at timestamp, lost boolean"
 )
+# The id tells apart the messages of a topic that has no positions.
+MATCH_KEY = (*POSITION_FIELDS, "id")
 _ENTRY = (
     "id string, msg_partition bigint, msg_offset bigint, appended_at timestamp, "
     "is_letter boolean, batch_no bigint"

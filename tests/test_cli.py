@@ -5,13 +5,16 @@ import pytest
 from rollcall import cli, schemas
 from rollcall.functions.avro import user_schema
 from rollcall.operators.messages import decoded_records
+from rollcall.plans.catalog import all_plans
 from rollcall.plans.ingesting import RESPONSES_TO_DAILY_COUNTS_SQL
 from rollcall.schemas import USER_FIELDS
 from rollcall.sources.database import Database
 from rollcall.sources.locations import open_summary, open_topic, read_users
-from tests.builders import body, schema_text, source_result
+from tests.builders import body, deliver, framed, log_entries, schema_text, source_result, user
 from tests.results import assert_same_rows, records, sql_records
 
+WATCHED = "--topic {data}/user_messages.parquet --output {out}/result --progress {out}/p --catch-up"
+
 
 @pytest.fixture
 def run(spark, small_data, tmp_path, monkeypatch):
@@ -85,6 +88,83 @@ def test_a_compacted_table_reads_like_the_original(spark, run, tmp_path):
     assert_same_rows(after, before)
 
 
+@pytest.mark.parametrize(
+    ("line", "plan", "condition"),
+    [
+        (
+            "merge --events {data}/user_events.parquet --keyed-users {out}/result "
+            "--rejects {out}/rejects --as-of 2024-01-31",
+            "valid_users",
+            "GROUP BY id",
+        ),
+        (
+            "gate --events {data}/user_events.parquet --users {out}/result --holding {out}/held "
+            "--dead-letters {out}/letters --as-of 2024-01-31",
+            "batch_quality_gate",
+            ", unnest(range(landed_rows))",
+        ),
+        (
+            "refresh --events {data}/user_events.parquet --users {out}/users --load-id first "
+            "--summary {out}/result --rejects {out}/rejects --as-of 2024-01-31",
+            "valid_users",
+            "WHERE created_at IS NOT NULL GROUP BY created_at::DATE, country",
+        ),
+        (
+            "revalidate --users {data}/created_users.parquet --output {out}/cleaned "
+            "--quarantine {out}/result",
+            "revalidate_landed_users",
+            "",
+        ),
+        (
+            "republish --users {data}/created_users.parquet --topic {out}/result "
+            "--rejects {out}/rejects --schema-id 3",
+            "encode_user_messages",
+            "",
+        ),
+        (
+            "migrate --topic {data}/user_messages.parquet --output {out}/result "
+            "--registry {data}/schema_versions.parquet --rejects {out}/rejects",
+            "migrate_topic_schema",
+            "",
+        ),
+        (f"watch-counts {WATCHED} --as-of 2024-01-31", "stream_daily_country_counts", ""),
+        (f"watch-stalls {WATCHED} --as-of 2024-01-31", "stream_partition_stalls", ""),
+        (
+            f"watch-letters {WATCHED} --as-of 2024-01-31 "
+            "--dead-letters {data}/dead_letters.parquet",
+            "stream_match_dead_letters",
+            "",
+        ),
+    ],
+    ids=lambda text: text.partition(" ")[0],
+)
+def test_a_command_writes_as_many_rows_as_its_plan_implies(
+    spark, run, small_data, tmp_path, line, plan, condition
+):
+    assert run(line) == 0
+    expected = sql_records(f"SELECT 1 FROM ({all_plans()[plan].sql}) {condition}", small_data)
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(expected) > 0
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("counts", 1),
+        ("freshness", 12),
+        ("rules", 1),
+        ("bursts", 1),
+        ("values", 6),
+        ("stalls", 1),
+        ("letters --dead-letters {out}/letters", 1),
+    ],
+)
+def test_monitors_run_by_the_live_clock(spark, run, tmp_path, name, rows):
+    signups = [user(id="a"), user(id="b"), user(id="c", country="")]
+    deliver(tmp_path / "user_messages.parquet", schemas.MESSAGE, log_entries(map(framed, signups)))
+    run(f"watch-{name} {WATCHED.replace('{data}', '{out}')}")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == rows
+
+
 def test_a_mistyped_user_table_is_not_taken_for_an_empty_one(run):
     with pytest.raises(FileNotFoundError):
         run("rollup --users {out}/usres --summary {out}/summary")
@@ -93,5 +173,7 @@ def test_a_mistyped_user_table_is_not_taken_for_an_empty_one(run):
 def test_plans_are_listed_and_run(spark, run, tmp_path, capsys):
     run("plans")
     assert "top_countries_per_day" in capsys.readouterr().out
-    run("plan freshness_history --data {data} --output {out}/history")
-    assert spark.read.parquet(f"{tmp_path}/history").count() == 720
+    run("plan freshness_history --data {data} --output {out}/history --set first=2024-01-29")
+    assert spark.read.parquet(f"{tmp_path}/history").count() == 48
+    with pytest.raises(ValueError, match="no setting 'frist'"):
+        run("plan freshness_history --data {data} --set frist=2024-01-29")

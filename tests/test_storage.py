@@ -55,7 +55,7 @@ def test_a_load_is_not_put_beside_files_that_it_would_hide(spark, tmp_path):
 def test_a_stream_takes_a_backlog_in_portions_and_skips_unfinished_loads(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(files, "_BATCH_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(files, "BYTES_PER_TASK", 1)
     table = LoadTable(spark, str(tmp_path / "table"), "id bigint")
     table.append(spark.range(0, 6, numPartitions=3))
     spark.range(1).write.parquet(f"{table.path}/_unfinished-load")
