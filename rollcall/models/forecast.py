@@ -27,6 +27,9 @@ _COUNTRY_SPREAD = (0.002, 0.02)
 # A day that is this many deviations away from a median-based fit is not learned from.
 _OUTLIER_DEVIATIONS = 3.5
 
+# A launch looks like a steep trend. It is followed up to this multiple of the busiest day.
+_MOST_GROWTH = 3
+
 
 def forecast_signups(users: DataFrame, first: date, last: date, horizon: int = WEEK) -> DataFrame:
     """Learn from the days `first` to `last` and forecast the `horizon` days after them.
@@ -110,4 +113,4 @@ def _fit(
     # Counts that scatter around a nearly free fit more than chance explains are trusted less.
     free = solve(stiffness / 1000)[known]
     scatter = ((y - free) ** 2 / free).sum() / max(1, len(y) - WEEK - 1)
-    return solve(stiffness * max(1, scatter))
+    return np.minimum(solve(stiffness * max(1, scatter)), _MOST_GROWTH * y.max())

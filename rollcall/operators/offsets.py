@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import first_that_applies
+from rollcall.operators.periods import created_on, creation_days
 from rollcall.operators.skew import Lookup
+from rollcall.sources.scratch import materialize
 
 # How many consecutive offsets of a partition are examined by one task.
 OFFSETS_PER_BLOCK = 65_536
@@ -41,13 +43,17 @@ def offset_gaps(messages: DataFrame, log: Sequence[str] = ("msg_partition",)) ->
 def resume_positions(messages: DataFrame, records: DataFrame, users: DataFrame) -> DataFrame:
     """Per partition, the offset after its last landed message, and what waits from there on.
 
-    `records` are the `messages` that decode. One has landed if a user has its id and time.
+    `records` are the `messages` that decode. One has landed if a user has its id and time. A
+    topic covers far fewer days than the table, and only those days of the table are read.
     """
     identity = ["id", "created_at"]
+    sent = records.groupBy(*identity, "msg_partition").agg(
+        F.count("*").alias("copies"), F.max("msg_offset").alias("last_copy")
+    )
+    sent = materialize(sent, "sent")
+    stored = created_on(users, creation_days(sent)).select(*identity).distinct()
     landed = (
-        records.groupBy(*identity, "msg_partition")
-        .agg(F.count("*").alias("copies"), F.max("msg_offset").alias("last_copy"))
-        .join(users.select(*identity).distinct(), identity, "left_semi")
+        sent.join(stored, identity, "left_semi")
         .groupBy("msg_partition")
         .agg(F.sum("copies").alias("landed"), (F.max("last_copy") + 1).alias("next_offset"))
     )

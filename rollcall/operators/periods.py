@@ -42,6 +42,12 @@ def created_on(users: DataFrame, days: Collection[date]) -> DataFrame:
     return created_during(users, min(days), max(days)).where(on_days(day, days))
 
 
+def creation_days(users: DataFrame) -> list[date]:
+    """The UTC days on which rows were created, in order: a short list for any number of rows."""
+    days = users.select(utc_day("created_at")).dropna().distinct()
+    return sorted(day for (day,) in days.collect())
+
+
 def day_calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     steps = spark.range(0, (last - first).days + 1, numPartitions=1)
     return steps.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))

@@ -197,6 +197,7 @@ def _outline(body: str | None) -> tuple[tuple[str, type], ...]:
     except (ValueError, RecursionError):
         return ()
     values = list(root.items()) if type(root) is dict else []
+    # The list grows while it is walked, which reaches every depth without recursion.
     for path, value in values:
         if type(value) is dict:
             values += [(f"{path}.{key}", inner) for key, inner in value.items()]

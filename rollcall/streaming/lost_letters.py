@@ -5,14 +5,15 @@ pairs every resent message with every letter of its id. Both sides are filed by
 each batch settles the messages in the stretch of time that it touched.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.avro import RecordSchema
+from rollcall.functions.columns import named
 from rollcall.functions.times import HOUR, shift, slot, utc_day
 from rollcall.operators.messages import decoded_records
 from rollcall.operators.quality import Rule, passes
@@ -76,42 +77,50 @@ def _around(entries: DataFrame, new: DataFrame, wait: timedelta) -> DataFrame:
 def _settle(entries: DataFrame, batch: Batch, wait: timedelta) -> DataFrame:
     """The verdicts that `batch` changed.
 
-    A message's wait covers the rest of its own slot and the start of the next. Each letter is
-    therefore also entered one slot early, and two running sums inside a slot give the count.
+    Time is cut into slots as long as the wait. A message's letters then lie in the rest of its
+    own slot, or in the next slot up to the same point, and both are running sums within a slot.
     """
-    is_letter, is_echo = F.col("is_letter"), F.col("is_echo")
-    is_new = F.col("batch_no") == batch.number
-    sides = {"ahead": is_letter & ~is_echo, "next": is_echo}
-    tallies = [F.max(is_new & ~is_letter).alias("new_message")]
-    for side, belongs in sides.items():
-        tallies += [
-            F.count_if(belongs).alias(f"{side}_count"),
-            F.min(F.when(belongs, F.col("appended_at"))).alias(f"{side}_first"),
-            F.max(belongs & is_new).alias(f"{side}_new"),
-        ]
-    at = F.when(is_echo, shift("appended_at", -wait)).otherwise(F.col("appended_at"))
-    instants = (
-        entries.withColumn("is_echo", F.explode(F.array_distinct(F.array(F.lit(False), is_letter))))
-        .groupBy("id", at.alias("at"))
-        .agg(*tallies)
-        .withColumn("slot", slot("at", wait))
-    )
-
-    from_here_on = Window.partitionBy("id", "slot").orderBy(F.desc("at"))
-    up_to_here = Window.partitionBy("id", "slot").orderBy("at")
+    within_slot = Window.partitionBy("id", "slot")
+    from_here_on, up_to_here = within_slot.orderBy(F.desc("at")), within_slot.orderBy("at")
 
-    def both_sides(aggregate, measure):
-        ahead, following = aggregate(f"ahead_{measure}"), aggregate(f"next_{measure}")
-        return ahead.over(from_here_on), following.over(up_to_here)
+    def over_wait(aggregate: Callable[[str], Column], measure: str) -> tuple[Column, Column]:
+        own, following = aggregate(f"own.{measure}"), aggregate(f"next.{measure}")
+        return own.over(from_here_on), following.over(up_to_here)
 
-    answers = instants.select(
+    answers = _tally_instants(entries, batch, wait).select(
         "id",
         F.col("at").alias("appended_at"),
-        sum(both_sides(F.sum, "count")).alias("letters"),
-        F.least(*both_sides(F.min, "first")).alias("first_letter_at"),
-        F.greatest("new_message", *both_sides(F.max, "new")).alias("changed"),
-    )
-    settled = salted_join(
-        entries.where(~is_letter), answers.where("changed"), ["id", "appended_at"], "inner"
+        sum(over_wait(F.sum, "letters")).alias("letters"),
+        F.least(*over_wait(F.min, "appended_at")).alias("first_letter_at"),
+        F.greatest("new_message", *over_wait(F.max, "is_new")).alias("changed"),
     )
+    messages = entries.where(~F.col("is_letter"))
+    settled = salted_join(messages, answers.where("changed"), ["id", "appended_at"], "inner")
     return settled.withColumn("lost", F.col("letters") == 0)
+
+
+def _tally_instants(entries: DataFrame, batch: Batch, wait: timedelta) -> DataFrame:
+    """Per id and instant `at`: its `own` letters, and the `next` ones exactly a wait later."""
+    is_letter, is_echo = F.col("is_letter"), F.col("is_echo")
+    is_new = F.col("batch_no") == batch.number
+
+    def tally(letters: Column) -> Column:
+        return named(
+            letters=F.count_if(letters),
+            appended_at=F.min(F.when(letters, F.col("appended_at"))),
+            is_new=F.max(letters & is_new),
+        )
+
+    # A letter is entered twice: at its own time, and as an echo one wait earlier.
+    copies = F.when(is_letter, F.lit([False, True])).otherwise(F.lit([False]))
+    at = F.when(is_echo, shift("appended_at", -wait)).otherwise(F.col("appended_at"))
+    return (
+        entries.withColumn("is_echo", F.explode(copies))
+        .groupBy("id", at.alias("at"))
+        .agg(
+            F.max(is_new & ~is_letter).alias("new_message"),
+            tally(is_letter & ~is_echo).alias("own"),
+            tally(is_echo).alias("next"),
+        )
+        .withColumn("slot", slot("at", wait))
+    )

@@ -115,6 +115,13 @@ def test_the_forecast_sees_through_outages_and_spikes_and_never_looks_ahead(spar
     assert [row[:3] for row in forecast_from(23)] == [row[:3] for row in result]
 
 
+def test_a_launch_is_not_extrapolated_without_end(spark):
+    days = [at(f"2024-01-{day}") for day in range(10, 24) for _ in range(int(1.7 ** (day - 10)))]
+    launch = frame(spark, schemas.USER, [user(created_at=day) for day in days])
+    forecasts = values(forecast_signups(launch, FIRST, LAST), "forecast_count")
+    assert 0 < max(forecasts) <= 3 * days.count(days[-1])
+
+
 def test_misread_records_score_above_ordinary_ones(spark, medium_data):
     landed = read_table(spark, medium_data, "created_users")
     normality = learn_normality(landed)

@@ -1,6 +1,11 @@
 """Mapping responses and publishing them. The broken bodies are made up for the tests."""
 
 import json
+import re
+from datetime import datetime
+from functools import reduce
+from operator import getitem
+from random import Random
 from uuid import UUID
 
 import pytest
@@ -53,6 +58,47 @@ def test_the_first_obstacle_is_the_reason(spark):
     assert outcomes(spark, list(expected), "reason") == expected
 
 
+def reason_by_plain_python(text: str) -> str | None:
+    try:
+        document = json.loads(text, parse_constant=int)
+    except ValueError:
+        return "bad_json"
+    results = document.get("results") if isinstance(document, dict) else None
+    if not isinstance(results, list) or not results:
+        return "no_result"
+    for name, path in SOURCE_PATHS.items():
+        try:
+            value = reduce(getitem, path.split("."), results[0])
+        except (KeyError, TypeError):
+            return "bad_field"
+        if type(value) not in ((str, int, type(None)) if name == "post_code" else (str,)):
+            return "bad_field"
+    try:
+        datetime.fromisoformat(value)
+    except ValueError:
+        return "bad_date"
+    strict = r"\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?)?"
+    return None if re.fullmatch(strict, value, re.ASCII) else "bad_date"
+
+
+def test_damaged_bodies_get_the_reason_that_plain_python_gives(spark):
+    chance = Random(2)
+    source = body(source_result(post_code=150, registered_date="2007-07-19T05:51:59.39+01:30"))
+    pieces = [*'{}[]",:\\ \n\0-+.019eEé/*', "", "", "null", "1e999", '"a":', '"name":{},', "\\u00"]
+    bodies = set()
+    for _ in range(20_000):
+        text = source
+        for _ in range(chance.choice([1, 1, 2])):
+            start = chance.randrange(len(text) + 1)
+            text = text[:start] + chance.choice(pieces) + text[start + chance.choice([0, 1, 9]) :]
+        bodies.add(text)
+
+    found = outcomes(spark, list(bodies), "reason")
+
+    assert len(set(found.values())) == 5
+    assert {text: why for text, why in found.items() if why != reason_by_plain_python(text)} == {}
+
+
 def test_postcodes_become_text(spark):
     expected = {"0150": "0150", 150: "150", -1: "-1", 10**30: str(10**30), None: "None", "": ""}
     bodies = [body(source_result(post_code=code)) for code in expected]
