@@ -14,6 +14,7 @@ COMMANDS = (*flow.COMMANDS, *upkeep.COMMANDS, *watch.COMMANDS, plans.plan)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and give its exit status."""
     parser = ArgumentParser(prog="rollcall", description="Sign-up data jobs on Spark.")
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command in COMMANDS:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollcall import schemas
 from rollcall.cli.options import (
     CLOCK,
+    LOAD_ID,
     SCHEMA,
     STREAM,
     command,
@@ -43,7 +44,7 @@ _DAYS = {
 }
 
 
-@command(_RESPONSES | locations("topic") | SCHEMA | _STAMP | _REJECTS)
+@command(_RESPONSES | locations("topic") | SCHEMA | _STAMP | _REJECTS | LOAD_ID)
 def produce(spark: SparkSession, args: Namespace) -> None:
     """Publish stored responses to the user topic."""
     producer.produce(
@@ -52,6 +53,7 @@ def produce(spark: SparkSession, args: Namespace) -> None:
         schema_of(spark, args),
         _creation_clock(args),
         rejects=args.rejects and LoadTable(spark, args.rejects, producer.REJECTED_RESPONSE),
+        load_id=args.load_id,
     )
 
 

@@ -19,6 +19,10 @@ Action = Callable[[SparkSession, Namespace], None]
 
 CLOCK: Options = {"--as-of": {"type": datetime.fromisoformat, "help": "the clock; default: now"}}
 
+LOAD_ID: Options = {
+    "--load-id": {"help": "a name for this run, under which a retry adds no row twice"}
+}
+
 SUBJECT: Options = {"--subject": {"default": USER_SUBJECT, "help": "its name in the registry"}}
 
 SCHEMA: Options = SUBJECT | {
@@ -36,6 +40,8 @@ STREAM: Options = {
 
 @dataclass(frozen=True)
 class Command:
+    """A function of the session and the parsed arguments, with the options it takes."""
+
     run: Action
     options: Options
 
@@ -61,6 +67,7 @@ def registry_of(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def schema_of(spark: SparkSession, args: Namespace) -> RecordSchema:
+    """The schema that the `SCHEMA` options name."""
     if args.registry:
         return latest_schema(registry_of(spark, args), args.subject)
     if args.schema_file:

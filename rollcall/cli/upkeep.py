@@ -6,15 +6,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import schemas
-from rollcall.cli.options import CLOCK, SCHEMA, SUBJECT, command, locations, registry_of, schema_of
+from rollcall.cli.options import (
+    CLOCK,
+    LOAD_ID,
+    SCHEMA,
+    SUBJECT,
+    command,
+    locations,
+    registry_of,
+    schema_of,
+)
 from rollcall.jobs import producer, recovery, rollup, upkeep, validation
 from rollcall.operators.quality import Rule, invalid_rows, signup_rules, strict_rules, valid_rows
 from rollcall.sources.days import KeyedUserTable
-from rollcall.sources.loads import LoadTable, UserTable
+from rollcall.sources.loads import LoadTable, UserTable, new_load_id
 from rollcall.sources.locations import open_summary, open_topic, open_users, read_users
 
-_LOAD_ID = {"--load-id": {"required": True, "help": "a name under which a rerun adds nothing"}}
-
 
 @command(locations("dead-letters", "users", "leftovers") | CLOCK)
 def replay(spark: SparkSession, args: Namespace) -> None:
@@ -27,7 +34,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command(locations("events", "users", "dead-letters", "holding") | CLOCK)
+@command(locations("events", "users", "dead-letters", "holding") | LOAD_ID | CLOCK)
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Route stored events, holding back batches that are over a quarter invalid."""
     validation.gate_batches(
@@ -36,15 +43,16 @@ def gate(spark: SparkSession, args: Namespace) -> None:
         open_users(spark, args.users),
         open_topic(spark, args.dead_letters, schemas.DEAD_LETTER),
         LoadTable(spark, args.holding, schemas.EVENT),
+        load_id=args.load_id,
     )
 
 
-@command(locations("events", "users", "summary", "rejects") | _LOAD_ID | CLOCK)
+@command(locations("events", "users", "summary", "rejects") | LOAD_ID | CLOCK)
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Land stored events in a Parquet user table and recount the days they touch."""
     rollup.land_and_refresh(
         _events(spark, args),
-        args.load_id,
+        args.load_id or new_load_id(),
         _rules(args),
         UserTable(spark, args.users),
         open_summary(spark, args.summary),
@@ -60,7 +68,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     upkeep.merge_users(valid_rows(events, rules), KeyedUserTable(spark, args.keyed_users))
 
 
-@command(locations("users", "output", "quarantine"))
+@command(locations("users", "output", "quarantine") | LOAD_ID)
 def revalidate(spark: SparkSession, args: Namespace) -> None:
     """Sort a user table by the strict rules into a cleaned table and a quarantine."""
     validation.revalidate(
@@ -68,6 +76,7 @@ def revalidate(spark: SparkSession, args: Namespace) -> None:
         strict_rules(),
         open_users(spark, args.output),
         LoadTable(spark, args.quarantine, validation.REJECTED_USER),
+        args.load_id,
     )
 
 
@@ -78,7 +87,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     upkeep.compact_table(rows, UserTable(spark, args.output), args.file_megabytes * 1024 * 1024)
 
 
-@command(locations("users", "topic", "rejects") | SCHEMA)
+@command(locations("users", "topic", "rejects") | LOAD_ID | SCHEMA)
 def republish(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a topic from a user table."""
     producer.republish(
@@ -86,10 +95,11 @@ def republish(spark: SparkSession, args: Namespace) -> None:
         open_topic(spark, args.topic),
         schema_of(spark, args),
         LoadTable(spark, args.rejects, schemas.USER),
+        args.load_id,
     )
 
 
-@command(locations("topic", "registry", "output", "rejects") | SUBJECT)
+@command(locations("topic", "registry", "output", "rejects") | LOAD_ID | SUBJECT)
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a topic of mixed schema versions as a new one in the newest version."""
     producer.migrate(
@@ -99,6 +109,7 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
         open_topic(spark, args.output),
         LoadTable(spark, args.rejects, producer.REJECTED_MESSAGE),
         args.subject,
+        args.load_id,
     )
 
 

@@ -42,6 +42,7 @@ class Json:
         return self._as("binary").cast("string")
 
     def integer(self) -> Column:
+        """An integer that fits 64 bits. A number written with a fraction or exponent is none."""
         return F.when(self._type() == "BIGINT", self._as("bigint"))
 
     def digits(self) -> Column:

@@ -56,6 +56,7 @@ def day_literal(day: date | str) -> Column:
 
 
 def shift(moment: ColumnOrName, by: timedelta) -> Column:
+    """Add elapsed time. An interval of days would follow the summer time of the session."""
     return F.timestamp_micros(F.unix_micros(moment) + by // MICROSECOND)
 
 

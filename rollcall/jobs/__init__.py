@@ -1,5 +1,6 @@
 """Batch jobs: operators between a source and a sink, with a short report of what was done.
 
 A job with several outputs reads its input once for each. Its input can be a whole table, which
-the executors have no room to cache.
+the executors have no room to cache. Give such a job a `load_id`, and running it again after a
+failure writes only the outputs that are still missing.
 """

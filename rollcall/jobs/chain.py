@@ -32,6 +32,8 @@ class Outputs:
 
 
 class ChainReport(NamedTuple):
+    """What the producer sent and skipped, and the freshness verdict."""
+
     sent: int
     skipped: int
     recent_count: int

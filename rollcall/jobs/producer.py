@@ -42,6 +42,7 @@ def produce(
     schema: RecordSchema,
     clock: ColumnOrName = "fetched_at",
     rejects: RowSink | None = None,
+    load_id: str | None = None,
 ) -> Delivery:
     """Publish the first user of every usable response under a new id, created at `clock`.
 
@@ -51,9 +52,9 @@ def produce(
     outcomes = map_responses(responses)
     seen = Observation()
     counted = outcomes.observe(seen, F.count("reason").alias("skipped"))
-    sent = topic.publish(to_messages(counted, schema, clock))
+    sent = topic.publish(to_messages(counted, schema, clock), load_id)
     if rejects and seen.get["skipped"]:
-        rejects.append(rejected(outcomes))
+        rejects.append(rejected(outcomes), load_id)
     return _report("responses", Delivery(sent, seen.get["skipped"]))
 
 
@@ -64,11 +65,18 @@ def quarantine_responses(responses: DataFrame, rejects: RowSink) -> int:
     return count
 
 
-def republish(users: DataFrame, topic: Topic, schema: RecordSchema, rejects: RowSink) -> Delivery:
+def republish(
+    users: DataFrame,
+    topic: Topic,
+    schema: RecordSchema,
+    rejects: RowSink,
+    load_id: str | None = None,
+) -> Delivery:
     """Rebuild a topic from landed rows. Those with a null field go to `rejects` instead."""
     complete = wire.has_all_fields(schema)
-    sent = topic.publish(wire.encode_messages(users.where(complete), schema))
-    return _report("landed rows", Delivery(sent, rejects.append(users.where(~complete))))
+    sent = topic.publish(wire.encode_messages(users.where(complete), schema), load_id)
+    skipped = rejects.append(users.where(~complete), load_id)
+    return _report("landed rows", Delivery(sent, skipped))
 
 
 def migrate(
@@ -78,6 +86,7 @@ def migrate(
     topic: Topic,
     rejects: RowSink,
     subject: str = USER_SUBJECT,
+    load_id: str | None = None,
 ) -> Delivery:
     """Rewrite messages of any version of `subject` in the `target` layout, keeping their keys.
 
@@ -86,8 +95,8 @@ def migrate(
     resolved = wire.fit_to(wire.decode_by_writer(messages, registry, subject), target)
     outcomes = resolved.withColumnsRenamed({"version_no": "from_version", "status": "reason"})
     ok = F.col("reason") == "ok"
-    sent = topic.publish(outcomes.where(ok).withColumn("msg_value", encode_frame(target)))
-    skipped = rejects.append(outcomes.where(~ok))
+    sent = topic.publish(outcomes.where(ok).withColumn("msg_value", encode_frame(target)), load_id)
+    skipped = rejects.append(outcomes.where(~ok), load_id)
     return _report("old messages", Delivery(sent, skipped))
 
 

@@ -23,11 +23,15 @@ RESTORED_LETTER = (
 
 
 class Unpacking(NamedTuple):
+    """How many letters went to each table."""
+
     readable: int
     unreadable: int
 
 
 class Replay(NamedTuple):
+    """How many rows this run added to the user table and to the leftovers."""
+
     recovered: int
     kept_for_later: int
 

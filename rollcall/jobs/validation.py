@@ -21,33 +21,47 @@ log = logging.getLogger(__name__)
 REJECTED_USER = f"{schemas.USER}, {ERRORS} array<string>"
 REJECTED_EVENT = f"{schemas.EVENT}, {ERRORS} array<string>"
 
+# A batch with a larger share of invalid rows points to a broken producer.
+MAX_INVALID_SHARE = Fraction(1, 4)
+
 
 class Revalidation(NamedTuple):
+    """How many rows went to each table."""
+
     kept: int
     quarantined: int
 
 
 class GateReport(NamedTuple):
+    """How many rows went to each of the three outputs."""
+
     landed: int
     dead_lettered: int
     held: int
 
 
-def dead_letter_events(events: DataFrame, rules: Sequence[Rule], dead_letters: Topic) -> int:
+def dead_letter_events(
+    events: DataFrame, rules: Sequence[Rule], dead_letters: Topic, load_id: str | None = None
+) -> int:
     """Publish an envelope for each invalid event under its own batch id, and count them."""
     invalid = invalid_rows(events, rules)
-    sent = 0 if invalid.isEmpty() else dead_letters.publish(envelopes(invalid, F.col("batch_id")))
+    letters = envelopes(invalid, F.col("batch_id"))
+    sent = 0 if invalid.isEmpty() else dead_letters.publish(letters, load_id)
     log.info("Published %d dead letters", sent)
     return sent
 
 
 def revalidate(
-    users: DataFrame, rules: Sequence[Rule], cleaned: RowSink, quarantine: RowSink
+    users: DataFrame,
+    rules: Sequence[Rule],
+    cleaned: RowSink,
+    quarantine: RowSink,
+    load_id: str | None = None,
 ) -> Revalidation:
     """Copy the rows that pass `rules` to `cleaned`, and the rest with labels to `quarantine`."""
     report = Revalidation(
-        kept=cleaned.append(valid_rows(users, rules)),
-        quarantined=quarantine.append(invalid_rows(users, rules)),
+        kept=cleaned.append(valid_rows(users, rules), load_id),
+        quarantined=quarantine.append(invalid_rows(users, rules), load_id),
     )
     log.info("Kept %d rows and quarantined %d", *report)
     return report
@@ -59,7 +73,8 @@ def gate_batches(
     users: RowSink,
     dead_letters: Topic,
     holding: RowSink,
-    max_invalid_share: Fraction = Fraction(1, 4),
+    max_invalid_share: Fraction = MAX_INVALID_SHARE,
+    load_id: str | None = None,
 ) -> GateReport:
     """Route events as usual, but hold back whole batches that point to a broken producer.
 
@@ -70,16 +85,16 @@ def gate_batches(
         suspect = Lookup(verdicts.where("held").select("batch_id"), ["batch_id"])
         admitted = suspect.join(events, "left_anti")
         report = GateReport(
-            landed=users.append(valid_rows(admitted, rules)),
-            dead_lettered=dead_letter_events(admitted, rules, dead_letters),
-            held=holding.append(suspect.join(events, "left_semi")),
+            landed=users.append(valid_rows(admitted, rules), load_id),
+            dead_lettered=dead_letter_events(admitted, rules, dead_letters, load_id),
+            held=holding.append(suspect.join(events, "left_semi"), load_id),
         )
     log.info("Landed %d rows, dead-lettered %d and held back %d", *report)
     return report
 
 
 def batch_verdicts(
-    events: DataFrame, rules: Sequence[Rule], max_invalid_share: Fraction = Fraction(1, 4)
+    events: DataFrame, rules: Sequence[Rule], max_invalid_share: Fraction = MAX_INVALID_SHARE
 ) -> DataFrame:
     """Each batch's size and invalid rows. It is `held` if their share is above the limit."""
     total, invalid = F.count("*"), F.count_if(~passes(rules))

@@ -49,6 +49,7 @@ def creation_days(users: DataFrame) -> list[date]:
 
 
 def day_calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
+    """Every day from `first` to `last`."""
     steps = spark.range(0, (last - first).days + 1, numPartitions=1)
     return steps.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
 

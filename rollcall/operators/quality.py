@@ -87,6 +87,7 @@ def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that fail no rule."""
     return rows.where(passes(rules))
 
 

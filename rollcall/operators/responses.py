@@ -103,10 +103,12 @@ def map_responses(responses: DataFrame) -> DataFrame:
 
 
 def mapped(rows: DataFrame) -> DataFrame:
+    """The rows to which no `reason` was given."""
     return rows.where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected(rows: DataFrame) -> DataFrame:
+    """The rows with a `reason`, without the fields that could be salvaged from them."""
     return rows.where(F.col("reason").isNotNull()).drop(*SOURCE_PATHS)
 
 

@@ -79,6 +79,7 @@ class Lookup:
         self.fits = (measured.get["bytes"] or 0) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join `rows`, on the left, to this table. `how` is as for `salted_join`."""
         if self.fits:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:

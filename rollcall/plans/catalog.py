@@ -12,6 +12,8 @@ from rollcall import plans
 
 
 class Plan(NamedTuple):
+    """A plan, the first line of its description, and its statement in SQL if it has one."""
+
     run: Callable[..., DataFrame]
     summary: str
     sql: str | None

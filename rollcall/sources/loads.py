@@ -20,6 +20,10 @@ from rollcall.functions.times import utc_day
 from rollcall.sources import files
 
 
+def new_load_id() -> str:
+    return f"load-{uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch of one stream. Both parts stay the same when a restart repeats it."""
@@ -32,15 +36,20 @@ class Batch:
         return f"batch-{self.number:010d}-{self.stream_id}"
 
     def label(self, rows: DataFrame) -> DataFrame:
+        """Add the column `batch_no`."""
         return rows.withColumn("batch_no", F.lit(self.number).cast("bigint"))
 
 
 class RowSink(Protocol):
+    """A table that a job adds to."""
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add `rows`, creating the table if it is absent, and count those added."""
 
 
 class RowStore(RowSink, Protocol):
+    """A table that a job adds to and reads."""
+
     def read(self) -> DataFrame:
         """Every row added so far."""
 
@@ -63,7 +72,7 @@ class LoadTable:
         if self._foreign_entries:
             # Beside partition folders, Spark would pass over these without a word.
             raise ValueError(f"{self.path} is not made of loads: it has {self._foreign_entries[0]}")
-        return self._write(rows, self._folder(load_id or f"load-{uuid4().hex}"))
+        return self._write(rows, self._folder(load_id or new_load_id()))
 
     def has_load(self, load_id: str) -> bool:
         return files.exists(self.spark, self._folder(load_id))
@@ -142,6 +151,7 @@ class _StreamOutput(LoadTable):
     """A table in which later batches of one stream supersede earlier ones."""
 
     def publish(self, rows: DataFrame, batch: Batch) -> None:
+        """Store the output of `batch`. Repeating a batch changes nothing."""
         if batch.number == 0 and set(self._load_ids()) - {batch.load_id}:
             raise ValueError(
                 f"{self.path} holds the output of another stream. "

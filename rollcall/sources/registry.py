@@ -21,4 +21,5 @@ def subject_versions(registry: DataFrame, subject: str = USER_SUBJECT) -> list[R
 
 
 def latest_schema(registry: DataFrame, subject: str = USER_SUBJECT) -> RecordSchema:
+    """The highest version of a subject. Fails if the subject has none."""
     return subject_versions(registry, subject)[-1]

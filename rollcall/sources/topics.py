@@ -16,6 +16,8 @@ from rollcall.sources.loads import LoadTable
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     def publish(self, messages: DataFrame, load_id: str | None = None) -> int:
         """Append `msg_key` and `msg_value` from the executors, and count the messages sent."""
 

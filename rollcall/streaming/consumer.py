@@ -49,6 +49,7 @@ class Consumer:
     metrics: RowSink | None = None
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
+        """Ingest a stream of messages, going on from saved progress if there is any."""
         # Validating in the stream's own plan gives a batch one clock, on a repeat as well, so
         # that no row can be valid for one sink and invalid for the other.
         screened = screen_messages(messages, self.schema, signup_rules(self.as_of))
@@ -56,6 +57,7 @@ class Consumer:
         return for_each_batch(needed, self.process, progress)
 
     def process(self, screened: DataFrame, batch: Batch) -> None:
+        """Count one batch, then write it: the user table first, the dead letters second."""
         with cached(screened):
             counts = screened.agg(*outcome_counts()).first()
             valid, invalid = split_tagged(screened.where("decoded"))
@@ -122,6 +124,7 @@ def fix_backlog(topic: Topic, started_at: datetime, progress: Progress) -> Looku
 
 
 def in_backlog() -> Column:
+    """Whether a message that was joined to `fix_backlog` is part of the backlog."""
     return F.coalesce(F.col("msg_offset") <= F.col("backlog_end"), F.lit(False))
 
 

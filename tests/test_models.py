@@ -135,6 +135,7 @@ def test_misread_records_score_above_ordinary_ones(spark, medium_data):
         "gender": {"gender": ordinary["email"]},
         "picture_url": {"picture_url": "<html>"},
         "registered_date": {"registered_date": at("1900-01-01")},
+        "registered_date,created_at": {"created_at": None},
     }
     rows = [ordinary | changes for changes in damage.values()]
 

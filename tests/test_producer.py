@@ -140,6 +140,14 @@ def test_every_response_is_sent_or_skipped(spark, tmp_path, keep_rejects):
     ] == [("<html>", "bad_json")] * keep_rejects
 
 
+def test_a_retried_run_sends_nothing_again(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    fetched = frame(spark, schemas.RESPONSE, responses([GOOD, "<html>"]))
+    runs = [producer.produce(fetched, topic, user_schema(3), load_id="noon") for _ in range(2)]
+    assert runs == [(1, 1), (0, 1)]
+    assert topic.read().count() == 1
+
+
 def test_the_topic_holds_each_mapped_user_under_a_new_id(spark, awkward_data):
     messages = records(producing.produce_user_topic(spark, awkward_data))
 

@@ -62,6 +62,23 @@ def test_revalidation_takes_any_rules_and_loses_no_row(spark, tmp_path, limit, e
     assert (cleaned.read().count(), quarantine.read().count()) == expected
 
 
+def test_a_retry_under_one_load_id_writes_only_what_is_missing(spark, tmp_path):
+    events = frame(spark, schemas.EVENT, [event()] * 3 + [event(id=""), event(batch_id=2, id="")])
+    users = UserTable(spark, str(tmp_path / "users"))
+    letters = FolderTopic(spark, str(tmp_path / "letters"), schemas.DEAD_LETTER)
+    (tmp_path / "a file").touch()
+
+    def gate(holding_path):
+        holding = LoadTable(spark, str(tmp_path / holding_path), schemas.EVENT)
+        rules = signup_rules(CLOCK)
+        return validation.gate_batches(events, rules, users, letters, holding, load_id="monday")
+
+    with pytest.raises(Exception, match="a file"):
+        gate("a file/holding")
+    assert gate("holding") == (0, 0, 1)
+    assert (users.read().count(), letters.read().count()) == (3, 1)
+
+
 def test_the_gate_passes_exactly_a_quarter_and_holds_more_unchanged(spark, tmp_path):
     quarter = [event(batch_id=1)] * 3 + [event(batch_id=1, id="")]
     third = [event(batch_id=2)] * 2 + [event(batch_id=2, id=None)]
