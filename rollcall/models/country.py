@@ -66,9 +66,11 @@ def predict_countries(records: DataFrame, model: DataFrame) -> DataFrame:
     guess = F.struct("confidence", "predicted_country").alias("guess")
     guesses = Lookup(model.select("cue", guess), ["cue"])
     *keys, no_cue = _cue_keys()
-    rows = _with_traits(records)
+    rows = described = _with_traits(records)
     for number, key in enumerate(keys):
-        joined = guesses.join(rows.withColumn("cue", key))
+        joined = guesses.join(
+            rows.withColumn("cue", key), count_in=described.withColumn("cue", key)
+        )
         rows = joined.withColumnRenamed("guess", f"guess_{number}")
 
     overall = guesses.table.where(F.col("cue") == no_cue).first()

@@ -7,7 +7,7 @@ and Todor, "In-database connected component analysis", ICDE 2020). Edges rather
 shared out, so a node with very many neighbours is spread over many tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from math import ceil
 
 import numpy as np
@@ -35,12 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renamings.append(renaming)
         if tasks == 1:
             break
-        edges = _rename(_rename(edges, "a", renaming), "b", renaming)
+        edges = _rename(edges, ["a", "b"], renaming)
 
     # Compose from the last and smallest renaming back to the first.
     labels = renamings.pop()
     while renamings:
-        labels = materialize(_rename(renamings.pop(), "component", labels), "components")
+        labels = materialize(_rename(renamings.pop(), ["component"], labels), "components")
     return labels
 
 
@@ -49,9 +49,13 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _rename(rows: DataFrame, name: str, renaming: DataFrame) -> DataFrame:
-    joined = salted_join(rows, renaming.select("node", "component").toDF(name, "_new"), [name])
-    return joined.withColumn(name, F.coalesce("_new", name)).select(*rows.columns)
+def _rename(rows: DataFrame, columns: Sequence[str], renaming: DataFrame) -> DataFrame:
+    renamed = rows
+    for name in columns:
+        new_names = renaming.select("node", "component").toDF(name, "_new")
+        joined = salted_join(renamed, new_names, [name], count_in=rows)
+        renamed = joined.withColumn(name, F.coalesce("_new", name)).select(*rows.columns)
+    return renamed
 
 
 def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:

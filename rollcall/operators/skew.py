@@ -24,14 +24,20 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key, spreading crowded keys over many tasks.
 
-    `how` is `left`, `inner`, `left_semi` or `left_anti`. The keys of `rows` are counted first,
-    in a pass of their own, so `rows` should be cheap to read twice and have no spare columns.
+    `how` is `left`, `inner`, `left_semi` or `left_anti`. The keys are counted first, in a pass of
+    their own. If `rows` are costly to compute twice, `count_in` names a cheaper frame with the
+    same keys. The counts decide only the balance, never the result.
     """
-    return _join_in_pieces(rows, table, keys, how, _pieces_per_key(rows, keys))
+    pieces = _pieces_per_key(rows if count_in is None else count_in, keys)
+    return _join_in_pieces(rows, table, keys, how, pieces)
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -78,14 +84,16 @@ class Lookup:
         self.table = materialize(table.observe(measured, F.sum(row_bytes).alias("bytes")), "lookup")
         self.fits = (measured.get["bytes"] or 0) <= BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join `rows`, on the left, to this table. `how` is as for `salted_join`."""
+    def join(
+        self, rows: DataFrame, how: str = "left", count_in: DataFrame | None = None
+    ) -> DataFrame:
+        """Join `rows`, on the left, to this table. The other arguments are as for `salted_join`."""
         if self.fits:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:
             # The keys of a stream cannot be counted in advance.
             return rows.join(self.table, self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        return salted_join(rows, self.table, self.keys, how, count_in)
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """Cut a large table down to the keys of a small batch, by a scan without a shuffle."""
@@ -102,9 +110,8 @@ def _join_in_pieces(
         return rows.join(table, list(keys), how)
     salted = rows.withColumn("_salt", _salt(rows, pieces))
     # Equal keys hash alike only if their types are the same.
-    aligned = table.withColumns(
-        {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
-    )
+    types = dict(rows.dtypes)
+    aligned = table.withColumns({key: F.col(key).try_cast(types[key]) for key in keys})
     copied = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

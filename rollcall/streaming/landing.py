@@ -108,7 +108,7 @@ def start_marking(
         with cached(rows):
             joined = rows
             for table in (ids, people):
-                joined = table.narrowed_to(rows).join(joined)
+                joined = table.narrowed_to(rows).join(joined, count_in=rows)
             joined = joined.fillna(0, "known_signups")
             marked.append(
                 joined.withColumn("kind", first_that_applies(known, "new")), batch.load_id

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from rollcall import schemas
@@ -29,6 +29,9 @@ from tests.results import records, values
 
 PAIR = pa.struct({"text": pa.string(), "time": TIME})
 FIRST_MILLI, LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+REPEATABLE = settings(
+    max_examples=300, derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
 
 
 def read_pairs(bodies) -> list:
@@ -56,7 +59,7 @@ def read_pair_slowly(body: bytes | None):
         return None
 
 
-@settings(deadline=None)
+@REPEATABLE
 @given(st.lists(st.tuples(st.text(), st.integers(FIRST_MILLI, LAST_MILLI))))
 def test_reading_undoes_writing(pairs):
     texts = pa.array([text for text, _ in pairs], pa.string())
@@ -65,7 +68,7 @@ def test_reading_undoes_writing(pairs):
     assert read_pairs(write_records(b"", [texts, times])) == expected
 
 
-@settings(deadline=None, max_examples=300)
+@REPEATABLE
 @given(
     st.lists(
         st.none() | st.lists(st.sampled_from(b"\0\1\2\4\6\x7f\x80\xa0\xc3\xed\xff")).map(bytes)

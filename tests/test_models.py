@@ -19,7 +19,7 @@ from rollcall.models.oddness import learn_normality, score_oddness
 from rollcall.plans import estimates
 from rollcall.sources.dataset import read_table
 from tests.builders import at, frame, user
-from tests.results import groups_by_flood_fill, records, stored, values
+from tests.results import assert_same_rows, groups_by_flood_fill, records, stored, values
 
 FIRST, LAST = date(2024, 1, 1), date(2024, 1, 23)
 
@@ -70,6 +70,20 @@ def test_countries_are_guessed_at_least_as_well_as_by_formats_alone(spark, data_
     assert sum(row["predicted_country"] == row["country"] for row in result) >= baseline
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        estimates.learn_missing_country,
+        estimates.score_odd_records,
+        estimates.link_people_by_similarity,
+    ],
+)
+def test_the_paths_for_large_data_give_the_same_answers(spark, request, small_data, plan):
+    expected = records(plan(spark, small_data))
+    request.getfixturevalue("cramped")
+    assert_same_rows(records(plan(spark, small_data)), expected)
+
+
 def test_a_records_own_country_does_not_sway_the_guess(spark):
     training = [user()] * 3 + [user(country="Ébre", post_code="A1", phone="+9 99")] * 2
     asked = [
