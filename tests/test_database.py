@@ -1,10 +1,13 @@
 """The JDBC tables, on a database embedded in the test's own JVM."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from rollcall import schemas
+from rollcall.plans.tables import JDBC_URL_SETTING, land_users_in_database
+from rollcall.session import temporary_settings
 from rollcall.sources.database import Database, DatabaseSummaryTable, DatabaseUserTable
 from tests.builders import at, frame, user
 from tests.results import assert_same_rows, records
@@ -58,6 +61,25 @@ def test_a_replacement_that_breaks_the_key_is_undone(spark, database, second_row
     assert records(summary.read()) == [row]
 
 
+def test_tables_without_dated_rows_can_be_read(spark, database):
+    table = DatabaseUserTable(database, "undated")
+    table.append(frame(spark, schemas.USER, [user(created_at=None)]))
+    assert records(table.read()) == [user(created_at=None)]
+    assert DatabaseSummaryTable(database, "absent").read().isEmpty()
+
+
+def test_the_plan_uses_the_database_that_the_session_names(spark, database, small_data):
+    with temporary_settings(spark, {JDBC_URL_SETTING: database.url}):
+        landed = land_users_in_database(spark, small_data, table_name="named")
+    assert database.count("named") == landed.count() > 0
+
+
+def test_an_embedded_database_is_refused_where_executors_could_not_see_it():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="local-cluster[2,1,1024]"))
+    with pytest.raises(RuntimeError, match="JDBC URL"):
+        Database.embedded(cluster)
+
+
 def test_the_login_is_not_shown(spark):
     # The password is made up for the test.
     database = Database(spark, "jdbc:any://host/db?password=hunter2", {"password": "hunter2"})

@@ -11,6 +11,7 @@ from tests.builders import at, frame, log_entries
 from tests.results import records
 
 LOCATION = "kafka://one.example:9092,two.example:9092/users_created.dlq"
+KAFKA_RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 SERVERS = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092"}
 
 
@@ -30,11 +31,10 @@ class RecordingReader:
 
 
 def test_a_stream_starts_at_the_end_and_survives_lost_offsets(spark):
-    columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     record = {
         "value": "é".encode(), "partition": 0, "offset": 0, "timestamp": at("2024-01-15 12:00")
     }
-    reader = RecordingReader(frame(spark, columns, [record]))
+    reader = RecordingReader(frame(spark, KAFKA_RECORD, [record]))
 
     topic = open_topic(SimpleNamespace(readStream=reader), LOCATION, schemas.DEAD_LETTER, 500)
 
@@ -48,6 +48,12 @@ def test_a_stream_starts_at_the_end_and_survives_lost_offsets(spark):
     }
 
 
+def test_a_batch_read_covers_the_whole_topic(spark):
+    reader = RecordingReader(frame(spark, KAFKA_RECORD, []))
+    assert open_topic(SimpleNamespace(read=reader), LOCATION).read().isEmpty()
+    assert reader.settings == SERVERS | {"format": "kafka", "subscribe": "users_created.dlq"}
+
+
 def test_publishing_sends_only_key_and_value(spark, monkeypatch):
     seen = {}
     choose_format = DataFrameWriter.format

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.sources import files
+from rollcall.sources import files, scratch
+from rollcall.sources.dataset import stream_table
 from rollcall.sources.days import DayTable
 from rollcall.sources.loads import Batch, ChangeTable, LoadTable, SnapshotTable, UserTable
 from rollcall.sources.scratch import materialize, scratch_folder, short_lived_scratch
@@ -72,6 +73,7 @@ def test_a_user_table_may_hold_only_undated_rows(spark, tmp_path):
 
 def test_snapshots_are_ordered_by_batch_and_belong_to_one_stream(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "table"), "id bigint")
+    assert table.read().isEmpty()
     for number in (9, 10):
         table.publish(spark.range(number, number + 1), Batch("first", number))
     assert values(table.read(), "id") == [10]
@@ -121,6 +123,20 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_removed(spar
     assert lasting.count() == 2
 
 
+def test_one_machine_needs_no_shared_folder(spark, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.rollcall.never.set")
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    assert Path(scratch_folder(session, "work")).parent.name.startswith("rollcall-")
+    assert materialize(session.range(2), "work").count() == 2
+
+
+def test_a_missing_extract_is_an_error_and_is_not_created(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), "user_events")
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
