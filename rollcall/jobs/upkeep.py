@@ -34,6 +34,7 @@ def merge_users(incoming: DataFrame, table: KeyedUserTable) -> list[date | None]
     Of other days only the ids are read. Fresh events thus rewrite a small, recent part of the
     table. Merging in any order, in pieces or twice gives the same table.
     """
+    table.finish_interrupted_change()
     rivals = table.read().join(incoming.select("id").distinct(), "id", "left_semi")
     involved = rivals.select(CREATED_DAY).union(_dated(incoming).select(CREATED_DAY)).distinct()
     days = [day for (day,) in involved.collect()]

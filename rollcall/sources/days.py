@@ -1,15 +1,18 @@
-"""Parquet tables partitioned by day, whose days are replaced as a whole."""
+"""Parquet tables partitioned by day, whose days are replaced as a whole.
+
+Nothing is deleted. A replaced day is kept under `_changes/<time>/old`, where readers of the table
+do not look, so that a mistaken rerun can be undone.
+"""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import Protocol
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollcall import schemas
-from rollcall.session import configure
 from rollcall.sources import files
 
 # The folder name that Spark gives to the partition of a null value.
@@ -41,7 +44,8 @@ class DayTable:
 
     def read_days(self, days: Collection[date | None]) -> DataFrame:
         """Read some days without listing the files of all the others."""
-        folders = [self._folder(day) for day in self._stored(days)]
+        wanted = (f"{self.path}/{self._folder_name(day)}" for day in days)
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
         if not folders:
             return files.empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -50,44 +54,29 @@ class DayTable:
     def replace_days(self, rows: DataFrame, days: Collection[date | None] = ()) -> None:
         """Make `rows` the whole content of the days they lie on, and empty the rest of `days`.
 
-        Spark swaps the partitions in only after every task has succeeded, so `rows` may be
-        computed from this table. Repeating the call gives the same table.
+        The days are swapped only after all of `rows` is written, so `rows` may be computed from
+        this table. Repeating the call gives the same table.
         """
-        configure(rows.sparkSession)
-        written = Observation()
-        name = F.coalesce(F.col(self.day_column).cast("string"), F.lit(_NO_DAY))
-        (
-            self._arrange(rows.select(*self.columns))
-            .observe(written, F.collect_set(name).alias("days"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.day_column)
-            .parquet(self.path)
-        )
-        filled = set(written.get["days"])
-        self._empty(self._stored([day for day in days if str(day or _NO_DAY) not in filled]))
+        change = f"{self.path}/_changes/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+        arranged = self._arrange(rows.select(*self.columns))
+        files.write_new_folder(arranged, f"{change}/new", [self.day_column])
+        self._swap_in(change, cleared={self._folder_name(day) for day in days})
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather small days into one file each and split large ones across tasks."""
         return rows.hint("rebalance", self.day_column)
 
-    def _empty(self, days: Collection[date | None]) -> None:
-        """Only a static overwrite clears a partition for which there are no new rows."""
-        if not days:
-            return
-        reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
-        table = reader.parquet(self.path)
-        nothing = files.empty_frame(self.spark, self.schema).drop(self.day_column)
-        for day in days:
-            value = f"DATE '{day}'" if day else "NULL"
-            target = f"{{table}} PARTITION ({self.day_column} = {value})"
-            self.spark.sql(f"INSERT OVERWRITE {target} TABLE {{rows}}", table=table, rows=nothing)
+    def _swap_in(self, change: str, cleared: Collection[str] = ()) -> None:
+        incoming = self._folder_names(f"{change}/new")
+        outgoing = self._folder_names(self.path) & {*incoming, *cleared}
+        files.move_entries(self.spark, outgoing, self.path, f"{change}/old")
+        files.move_entries(self.spark, incoming, f"{change}/new", self.path)
 
-    def _stored(self, days: Collection[date | None]) -> list[date | None]:
-        return [day for day in days if files.exists(self.spark, self._folder(day))]
+    def _folder_names(self, parent: str) -> set[str]:
+        return set(files.names_matching(self.spark, parent, f"{self.day_column}=*"))
 
-    def _folder(self, day: date | None) -> str:
-        return f"{self.path}/{self.day_column}={day or _NO_DAY}"
+    def _folder_name(self, day: date | None) -> str:
+        return f"{self.day_column}={day or _NO_DAY}"
 
 
 class SummaryTable(DayTable):
@@ -107,3 +96,12 @@ class KeyedUserTable(DayTable):
     def __init__(self, spark: SparkSession, path: str):
         day = schemas.CREATED_DAY
         super().__init__(spark, path, f"{schemas.USER}, outcome string, {day} date", day)
+
+    def finish_interrupted_change(self) -> None:
+        """Complete the last swap if it was cut off. Unlike counts, these rows cannot be recomputed.
+
+        Only the table's one writer may call this.
+        """
+        changes = files.names_matching(self.spark, f"{self.path}/_changes", "*")
+        if changes:
+            self._swap_in(f"{self.path}/_changes/{changes[-1]}")

@@ -2,7 +2,7 @@
 
 import posixpath
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +36,19 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.globStatus(location) or [])
 
 
+def move_entries(spark: SparkSession, names: Collection[str], source: str, target: str) -> None:
+    """Move some entries of the folder `source` to the folder `target`, which must not have them."""
+    if not names:
+        return
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    file_system, folder = locate(spark, target)
+    file_system.mkdirs(folder)
+    for name in sorted(names):
+        old, new = path_of(f"{source}/{name}"), path_of(f"{target}/{name}")
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise OSError(f"Could not move {name} to {target}; is another job writing there?")
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).where(F.lit(False))

@@ -89,19 +89,18 @@ def test_changes_update_and_withdraw_rows(spark, tmp_path):
     assert dict(table.read().collect()) == {0: "new", 2: "old"}
 
 
-@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
-def test_days_are_replaced_and_emptied_whatever_the_session_default(spark, tmp_path, session_mode):
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.partitionOverwriteMode", session_mode)
-    schema, days = "id bigint, day date", [
-        date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3), None
-    ]
-    table = DayTable(session, str(tmp_path / "table"), schema, "day")
-    table.replace_days(frame(session, schema, [{"id": 0, "day": day} for day in days]))
+def test_days_are_replaced_and_emptied_and_their_old_files_are_kept(spark, tmp_path):
+    schema = "id bigint, day date"
+    days = [date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3), None]
+    table = DayTable(spark, str(tmp_path / "table"), schema, "day")
+    table.replace_days(frame(spark, schema, [{"id": 0, "day": day} for day in days]))
+    earlier_files = {path.parts[-2:] for path in tmp_path.rglob("*.parquet")}
 
-    table.replace_days(frame(session, schema, [{"id": 1, "day": days[1]}]), days[1:])
+    table.replace_days(frame(spark, schema, [{"id": 1, "day": days[1]}]), days[1:])
 
     assert sorted(table.read().collect()) == [(0, days[0]), (1, days[1])]
+    assert spark.read.parquet(table.path).count() == 2
+    assert earlier_files < {path.parts[-2:] for path in tmp_path.rglob("*.parquet")}
 
 
 def test_a_failed_replacement_leaves_the_old_day(spark, tmp_path):

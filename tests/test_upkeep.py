@@ -7,11 +7,12 @@ from rollcall import schemas
 from rollcall.jobs import upkeep
 from rollcall.plans import quality, tables
 from rollcall.schemas import CREATED_DAY, USER_FIELDS
+from rollcall.sources import files
 from rollcall.sources.dataset import read_table
 from rollcall.sources.days import KeyedUserTable
 from rollcall.sources.loads import UserTable
 from tests.builders import at, deliver, frame, user
-from tests.results import assert_same_rows, records, sql_records
+from tests.results import assert_same_rows, records, sql_records, values
 
 
 def test_merging_in_pieces_and_twice_gives_the_same_table(spark, awkward_data, tmp_path):
@@ -40,6 +41,24 @@ def test_a_correction_moves_its_row_and_spares_other_days(spark, tmp_path):
         upkeep.load_keyed_table(frame(spark, schemas.USER, []), table)
 
 
+def test_a_merge_that_is_cut_off_between_its_moves_loses_no_row(spark, tmp_path, monkeypatch):
+    table = KeyedUserTable(spark, str(tmp_path / "users"))
+    upkeep.load_keyed_table(frame(spark, schemas.USER, [user(id="stored")]), table)
+    incoming, move = frame(spark, schemas.USER, [user(id="new")]), files.move_entries
+
+    def move_out_only(session, names, source, target):
+        if target == table.path:
+            raise OSError("cut off")
+        move(session, names, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="cut off"):
+        patch.setattr(files, "move_entries", move_out_only)
+        upkeep.merge_users(incoming, table)
+    upkeep.merge_users(incoming, table)
+
+    assert values(table.read(), "outcome", "id") == ["inserted", "unchanged"]
+
+
 @pytest.mark.parametrize(("files_worth", "expected_files"), [(100, 1), (2.5, 3), (0.01, 6)])
 def test_compaction_keeps_the_rows_and_sizes_the_files(
     spark, tmp_path, files_worth, expected_files
