@@ -144,9 +144,10 @@ def _measure(docs: DataFrame) -> DataFrame:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = (
         docs.select("doc_id", whole_text().alias("text"))
-        .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
+        .withColumn("words", F.array_remove(F.split(text, f"[{SPACE}]"), ""))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("windows", _sorted_windows(words))
+        .withColumn("keys", _sorted_window_keys(words))
+        .withColumn("windows", _windows_with_a_shared_hash(words, F.col("keys")))
     )
 
     def lines_like(pattern: str) -> Column:
@@ -169,14 +170,28 @@ def _measure(docs: DataFrame) -> DataFrame:
     return parts.select("doc_id", once(measured).alias("measured")).select("doc_id", "measured.*")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every run of three words with its position, sorted so that equal runs are neighbours."""
+def _sorted_window_keys(words: Column) -> Column:
+    """For each run of three words a number, with its hash in the upper half and its start below."""
 
-    def window(first: Column, start: Column) -> Column:
-        return named(phrase=F.concat_ws(" ", first, words[start + 1], words[start + 2]), start=start)
+    def key(first: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, words[start + 1], words[start + 2]), 32) + start
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(firsts, window))
+    return F.sort_array(F.transform(firsts, key))
+
+
+def _windows_with_a_shared_hash(words: Column, keys: Column) -> Column:
+    """The few runs that may be repeats, spelled out and sorted so that equal ones are neighbours."""
+
+    def shares_hash(key: Column, place: Column) -> Column:
+        before, after = (F.get(keys, place + step).bitwiseXOR(key) for step in (-1, 1))
+        return (F.shiftright(before, 32) == 0) | (F.shiftright(after, 32) == 0)
+
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        return named(phrase=F.concat_ws(" ", *(words[start + at] for at in range(3))), start=start)
+
+    return F.sort_array(F.transform(F.filter(keys, shares_hash), window))
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
