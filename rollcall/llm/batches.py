@@ -14,6 +14,8 @@ from rollcall.functions.columns import once
 # A kernel sees this much text at a time, or one document if that is longer.
 PORTION_BYTES = 2 * 1024 * 1024
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Source = TypeVar("Source")
 Built = TypeVar("Built")
 
@@ -23,6 +25,12 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, send Python only a few portions at a time."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "7900k")
+
+
 def with_kernel(
     rows: DataFrame,
     name: str,
@@ -32,7 +40,7 @@ def with_kernel(
 ) -> DataFrame:
     """Add or replace the column `name` with the result of `kernel` for each text.
 
-    `values` may name other strings or bytes to work on. No other column leaves the JVM.
+    `values` may give the kernel something else to work on. No other column leaves the JVM.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -40,6 +48,7 @@ def with_kernel(
             for part in portions(byte_lengths(batch)):
                 yield kernel(batch[part])
 
+    limit_arrow_batches(rows.sparkSession)
     result = F.arrow_udf(run, result_type)(whole_text() if values is None else values)
     return rows.withColumn(name, once(result))
 
@@ -64,6 +73,7 @@ def map_documents(
             for part in portions(byte_lengths(batch["text"])):
                 yield pa.record_batch(dict(kernel(batch[part])))
 
+    limit_arrow_batches(rows.sparkSession)
     return rows.withColumn("text", whole_text()).mapInArrow(run, schema)
 
 
@@ -107,6 +117,14 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
+    """The size of each value, with all that is nested in it."""
+    if pa.types.is_struct(values.type):
+        return sum(map(byte_lengths, values.flatten()))
+    if pa.types.is_list(values.type):
+        bounds = offsets_of(values.value_lengths().fill_null(0).to_numpy())
+        return np.diff(offsets_of(byte_lengths(values.flatten()))[bounds])
+    if pa.types.is_primitive(values.type):
+        return np.full(len(values), values.type.bit_width // 8)
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
