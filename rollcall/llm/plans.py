@@ -7,10 +7,18 @@ versions of a corpus can be compared row by row.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import bpe, credentials, personal_data, quality
+from rollcall.llm import bpe, credentials, personal_data, quality, toxicity
 from rollcall.llm.chunks import TOKEN_ID, tokenizer_file
+from rollcall.llm.near_duplicates import Similarity, find_near_duplicates
+from rollcall.llm.packing import plan_batches
+from rollcall.llm.passages import find_repeated_passages
+from rollcall.llm.stages import is_held_out, training_encoder, training_labels
 from rollcall.llm.tables import read_corpus_table
-from rollcall.sources.scratch import materialize
+from rollcall.llm.token_store import TokenStore
+from rollcall.llm.tokenizing import with_token_counts
+from rollcall.llm.vector_search import PivotIndex, quantise
+from rollcall.llm.words import SPACE
+from rollcall.sources.scratch import materialize, scratch_folder
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -53,6 +61,131 @@ def bpe_round_trip(
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products, among all quantised embeddings, for every hundredth id."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantise(F.col("embedding")).alias("vector"))
+    queries = vectors.where(F.col("vec_id") % 100 == 0).withColumnRenamed("vec_id", "query_id")
+    return PivotIndex(vectors).search(queries, k=10)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+        list_dot_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score FROM scored
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank <= 10
+"""
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, linked by 80% of their four-word shingles."""
+    return find_near_duplicates(_documents(spark, data_dir), Similarity(shingle_words=4))
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^{SPACE}]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))
+    ]) AS shingle
+    FROM lowered WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    odd_spacing = rf"[{SPACE}]{{2,}}|[\x09-\x0D]"
+    kept_words = F.trim(F.regexp_replace("cleaned.text", odd_spacing, " "))
+    return find_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id",
+        "cleaned.n_words",
+        "cleaned.n_removed",
+        F.sha2(kept_words, 256).alias("kept_sha256"),
+    )
+
+
+REPEATED_PASSAGES_SQL = f"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^{SPACE}]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, unnest([
+        array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)
+    ]) AS run
+    FROM split
+), judged AS (
+    SELECT *, run IS NOT NULL AND min(doc_id) OVER (PARTITION BY run) < doc_id AS repeats
+    FROM placed
+), covered AS (
+    SELECT doc_id, word, place,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train without the held-out labels, and score every document."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.train_toxicity(docs, training_labels(spark, data_dir))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents to a new token store, and describe each as it is read back."""
+    store = TokenStore(spark, scratch_folder(spark, "token-store"))
+    store.write(_documents(spark, data_dir), training_encoder(spark, tokenizer_dir))
+    return store.read().select(
+        "doc_id",
+        "start",
+        _id_count("token_ids").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Tokenize all documents, and give each of their sequences a bucket, a batch and a slot."""
+    encoder = training_encoder(spark, tokenizer_dir)
+    return plan_batches(with_token_counts(_documents(spark, data_dir), encoder))
+
+
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document: counts and a digest of the plain spans, and all spans."""
     plain = F.filter("personal_data", lambda span: span["plain"])
