@@ -9,7 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.columns import once
+from rollcall.functions.columns import first_that_applies, once
+from rollcall.functions.oversized import (
+    NUMBER_KEY,
+    with_long_numbers_restored,
+    within_parser_limits,
+)
 from rollcall.session import configure
 
 
@@ -35,7 +40,22 @@ class Json:
         return F.is_variant_null(self.value())
 
     def is_object(self) -> Column:
-        return self._as("struct<>").isNotNull()
+        return self._as("struct<>").isNotNull() & self._long_number().isNull()
+
+    def type_name(self) -> Column:
+        """`object`, `array`, `string`, `number`, `boolean` or `null`."""
+        cases = {
+            "string": self.text().isNotNull(),
+            "object": self.is_object(),
+            "array": self.elements().isNotNull(),
+            "null": self.is_null(),
+            "boolean": self._type() == "BOOLEAN",
+        }
+        return first_that_applies(cases, "number")
+
+    def printed(self) -> Column:
+        """The value as JSON text."""
+        return with_long_numbers_restored(F.to_json(self.value()))
 
     def text(self) -> Column:
         """Any JSON value can be cast to a string, but only a string can be cast to binary."""
@@ -43,12 +63,16 @@ class Json:
 
     def integer(self) -> Column:
         """An integer that fits 64 bits. A number written with a fraction or exponent is none."""
-        return F.when(self._type() == "BIGINT", self._as("bigint"))
+        return self.digits().try_cast("bigint")
 
     def digits(self) -> Column:
-        """An integer as text. One of 19 to 38 digits is parsed as a decimal without a scale."""
-        is_whole = self._type().rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
-        return F.when(is_whole, self._as("string"))
+        """An integer of any length, as text."""
+        long_integer = F.regexp_substr(self._long_number(), F.lit(r"^-?\d++$"))
+        return F.when(self._type() == "BIGINT", self._as("string")).otherwise(long_integer)
+
+    def entries(self) -> Column:
+        """The `key` and `value` of each member of an object."""
+        return F.when(self.is_object(), F.map_entries(self._as("map<string, variant>")))
 
     def elements(self) -> Column:
         """The elements of an array, each of which can be wrapped in a `Json` of its own."""
@@ -63,6 +87,9 @@ class Json:
     def _as(self, data_type: str) -> Column:
         return F.try_variant_get(self.document, self.path, data_type)
 
+    def _long_number(self) -> Column:
+        return self.member(NUMBER_KEY).text()
+
     def _type(self) -> Column:
         return F.schema_of_variant(self.value())
 
@@ -71,12 +98,12 @@ def parse_json(rows: DataFrame, text: Column, into: str = "document") -> tuple[D
     """Add the column `into`, null unless `text` is exactly one JSON value, and give its root.
 
     Spark's parser stops after the first value. To catch anything behind it, the text is parsed
-    as the first element of an array whose second element must turn out to be the text's hash.
+    as an element of an array whose next element must turn out to be the text's hash.
     """
     configure(rows.sparkSession)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.col(into)
-    intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+    rows = within_parser_limits(rows.withColumn(into, text), into)
+    seal, value = F.xxhash64(text), F.col(into)
+    sealed = F.concat(F.lit("["), value, F.lit(","), seal.cast("string"), F.lit("]"))
+    intact = F.try_variant_get(value, "$[2]", "bigint") == seal
     rows = rows.withColumn(into, once(F.try_parse_json(sealed)))
-    return rows.withColumn(into, once(F.when(intact, parsed))), Json(parsed).element(0)
+    return rows.withColumn(into, once(F.when(intact, value))), Json(value).element(1)

@@ -1,22 +1,18 @@
 """From the user source's nested JSON responses to flat, stamped sign-ups.
 
-Mapping is a projection and works on batches and streams alike. Two reports watch the source.
+Mapping is a projection and works on batches and streams alike. A report watches the source.
 """
 
-import json
-from collections import Counter
-from collections.abc import Iterator
 from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import ColumnOrName, column, first_that_applies, named, once
 from rollcall.functions.documents import Json, parse_json
-from rollcall.functions.times import cut_to_millis, parse_iso, slot, utc_day
+from rollcall.functions.times import cut_to_millis, parse_iso, slot
 from rollcall.operators.timelines import with_run_start
 
 # Where each field lies in one result of a response.
@@ -36,15 +32,6 @@ SOURCE_PATHS = {
 # The text that stands for a postcode which the source sent as null.
 NULL_POSTCODE = "None"
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-
 
 def fetch_failed() -> Column:
     """Nothing came back, or the source answered with an error."""
@@ -124,24 +111,6 @@ def stamp(
     return records.withColumns({"id": identity, "created_at": cut_to_millis(column(clock))})
 
 
-def json_paths(responses: DataFrame) -> DataFrame:
-    """Every path and type in the bodies that are JSON objects, with how often and when it came.
-
-    Paths are not known in advance and may lie at any depth, which no column expression can
-    follow. Each task tallies its own batches, so only the tallies are shuffled.
-    """
-    tallies = responses.select(utc_day("fetched_at").alias("day"), "body").mapInArrow(
-        _tally_paths,
-        "json_path string, json_type string, day date, responses bigint, occurrences bigint",
-    )
-    return tallies.groupBy("json_path", "json_type").agg(
-        F.sum("responses").alias("responses"),
-        F.sum("occurrences").alias("occurrences"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-    )
-
-
 def failure_spells(
     responses: DataFrame, gap: timedelta = timedelta(minutes=30), min_failures: int = 2
 ) -> DataFrame:
@@ -171,38 +140,3 @@ def failure_spells(
 
 def _parse_bodies(responses: DataFrame) -> tuple[DataFrame, Json]:
     return parse_json(responses, F.when(~fetch_failed(), F.col("body")))
-
-
-def _tally_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        outlines = Counter(zip(batch["day"].to_pylist(), map(_outline, batch["body"].to_pylist())))
-        tallies = [
-            {
-                "json_path": path.encode(errors="replace").decode(),
-                "json_type": _JSON_TYPES[kind],
-                "day": day,
-                "responses": responses,
-                "occurrences": responses * times,
-            }
-            for (day, outline), responses in outlines.items()
-            for (path, kind), times in Counter(outline).items()
-        ]
-        if tallies:
-            yield pa.RecordBatch.from_pylist(tallies)
-
-
-def _outline(body: str | None) -> tuple[tuple[str, type], ...]:
-    """The path and type of every value in a JSON object; nothing for any other text."""
-    try:
-        # `int` refuses NaN and Infinity, which Python accepts but JSON does not have.
-        root = json.loads(body or "", parse_int=float, parse_constant=int)
-    except (ValueError, RecursionError):
-        return ()
-    values = list(root.items()) if type(root) is dict else []
-    # The list grows while it is walked, which reaches every depth without recursion.
-    for path, value in values:
-        if type(value) is dict:
-            values += [(f"{path}.{key}", inner) for key, inner in value.items()]
-        elif type(value) is list:
-            values += [(f"{path}[]", inner) for inner in value]
-    return tuple([(path, type(value)) for path, value in values])

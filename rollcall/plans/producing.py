@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.avro import frame_schema_id, user_schema
+from rollcall.functions.documents import Json
 from rollcall.jobs import producer
 from rollcall.operators import responses
+from rollcall.operators.json_paths import json_paths
 from rollcall.operators.messages import decode_messages
 from rollcall.operators.responses import SOURCE_PATHS
 from rollcall.plans.common import RESPONSES, SCHEMA_ID
@@ -66,8 +68,8 @@ OUTCOMES = rf"""{RESPONSES}, documents AS (
 def scan_raw_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first result of every usable response, as JSON."""
     firsts = responses.first_results(read_table(spark, data_dir, "api_responses"))
-    usable = responses.mapped(firsts)
-    return usable.select("response_id", "fetched_at", F.to_json("result").alias("raw_user"))
+    raw_user = Json(F.col("result")).printed().alias("raw_user")
+    return responses.mapped(firsts).select("response_id", "fetched_at", raw_user)
 
 
 def normalize_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +199,7 @@ GROUP BY spell HAVING failures >= 2
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path and type that the source has sent, and when, to catch format changes."""
-    return responses.json_paths(read_table(spark, data_dir, "api_responses"))
+    return json_paths(read_table(spark, data_dir, "api_responses"))
 
 
 RESPONSE_SCHEMA_DRIFT_SQL = f"""

@@ -11,10 +11,12 @@ from uuid import UUID
 import pytest
 
 from rollcall import schemas
+from rollcall.functions import oversized
 from rollcall.functions.avro import user_schema
 from rollcall.jobs import producer
+from rollcall.operators.json_paths import json_paths
 from rollcall.operators.messages import decoded_records
-from rollcall.operators.responses import SOURCE_PATHS, json_paths, map_responses
+from rollcall.operators.responses import SOURCE_PATHS, map_responses
 from rollcall.plans import producing
 from rollcall.sources.dataset import read_table
 from rollcall.sources.loads import LoadTable
@@ -81,9 +83,14 @@ def reason_by_plain_python(text: str) -> str | None:
     return None if re.fullmatch(strict, value, re.ASCII) else "bad_date"
 
 
-def test_damaged_bodies_get_the_reason_that_plain_python_gives(spark):
+@pytest.mark.parametrize("rewritten", [False, True])
+def test_damaged_bodies_get_the_reason_that_plain_python_gives(spark, monkeypatch, rewritten):
     chance = Random(2)
     source = body(source_result(post_code=150, registered_date="2007-07-19T05:51:59.39+01:30"))
+    if rewritten:
+        monkeypatch.setattr(oversized, "READABLE_DEPTH", 5)
+        nested = '[1,{"]":' * 8 + '"[\\""' + "},[]]" * 8
+        source = source.replace("150", "15" * 10).replace('"page": 1', f'"page": {nested}')
     pieces = [*'{}[]",:\\ \n\0-+.019eEé/*', "", "", "null", "1e999", '"a":', '"name":{},', "\\u00"]
     bodies = set()
     for _ in range(20_000):
@@ -105,6 +112,23 @@ def test_postcodes_become_text(spark):
     assert list(outcomes(spark, bodies, "post_code").values()) == list(expected.values())
 
 
+def test_the_parsers_limits_reject_nothing(spark):
+    extras = ["[" * 30_000 + "]" * 30_000, "7" * 1100, f"0.{'7' * 1100}"]
+    extras += [json.dumps({"k" * 60_000: 1})]
+    expected = {GOOD.replace('"Dr"', extra): None for extra in extras}
+    broken = ["[" * 1100 + "1 2" + "]" * 1100, "[" * 1100 + "]" * 1099, "0" + "7" * 1100]
+    expected |= {GOOD.replace('"Dr"', extra): "bad_json" for extra in broken}
+    expected[GOOD.replace('"0150"', "10000000000000000000.0")] = "bad_field"
+    expected[body(source_result(phone=10**60))] = "bad_field"
+    assert list(outcomes(spark, list(expected), "reason").values()) == list(expected.values())
+
+
+def test_an_integer_postcode_may_have_any_length(spark):
+    codes = [str(2**63), "-" + "12" * 30, "9" * 5000]
+    bodies = [GOOD.replace('"0150"', code) for code in codes]
+    assert list(outcomes(spark, bodies, "post_code").values()) == codes
+
+
 def test_dates_are_strict_iso_and_cut_to_milliseconds(spark):
     expected = {
         "2024-02-29": at("2024-02-29"),
@@ -217,3 +241,18 @@ def test_paths_follow_strict_json(spark):
         ("é.", "object", 2, 2),
         ("é..", "null", 2, 2),
     }
+
+
+def test_paths_are_followed_to_any_depth_and_length(spark):
+    key = "k" * 60_000
+    bodies = ['{"a":' * 1500 + '[true], "b": 1, "b": ""' + "}" * 1500, json.dumps({key: 10**50})]
+    found = json_paths(frame(spark, schemas.RESPONSE, responses([*bodies, f'{{"n": {10**50}}}'])))
+    deepest = "a." * 1499
+    assert {tuple(row)[:2] for row in found.collect()} == {
+        *((deepest[: 2 * depth + 1], "object") for depth in range(1499)),
+        (f"{deepest}a", "array"),
+        (f"{deepest}a[]", "boolean"),
+        (f"{deepest}b", "string"),
+        (key, "number"),
+        ("n", "number"),
+    }
