@@ -27,8 +27,9 @@ _COUNTRY_SPREAD = (0.002, 0.02)
 # A day that is this many deviations away from a median-based fit is not learned from.
 _OUTLIER_DEVIATIONS = 3.5
 
-# A launch looks like a steep trend. It is followed up to this multiple of the busiest day.
-_MOST_GROWTH = 3
+# Ahead of the known days a trend is damped, the more the steeper it is: a steady 2% a day goes on
+# almost unchanged for a week, while a launch levels off.
+_DAMPING = 3
 
 
 def forecast_signups(users: DataFrame, first: date, last: date, horizon: int = WEEK) -> DataFrame:
@@ -108,9 +109,11 @@ def _fit(
             target = np.log(expected / base[known]) + y / expected - 1
             weights = np.linalg.solve(x.T * expected @ x + penalty, x.T * expected @ target)
             expected = base[known] * np.exp(x @ weights)
-        return base * np.exp(terms @ weights)
+        ahead = weights[1] * np.maximum(day - len(counts) + 1, 0)
+        damped = np.sign(ahead) * np.log1p(_DAMPING * np.abs(ahead)) / _DAMPING
+        return base * np.exp(terms @ weights - ahead + damped)
 
     # Counts that scatter around a nearly free fit more than chance explains are trusted less.
     free = solve(stiffness / 1000)[known]
     scatter = ((y - free) ** 2 / free).sum() / max(1, len(y) - WEEK - 1)
-    return np.minimum(solve(stiffness * max(1, scatter)), _MOST_GROWTH * y.max())
+    return solve(stiffness * max(1, scatter))
