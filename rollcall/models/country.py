@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import named, once
 from rollcall.functions.text import email_domain, phone_number, shape
-from rollcall.operators.skew import Lookup
+from rollcall.operators.skew import Lookup, salted_join
 from rollcall.sources.scratch import materialize
 
 CONTACT_FIELDS = ("first_name", "last_name", "email", "post_code", "phone")
@@ -62,24 +62,17 @@ def learn_countries(users: DataFrame) -> DataFrame:
 
 
 def predict_countries(records: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predicted_country` and `confidence`. A record's own country is never looked at."""
-    guess = F.struct("confidence", "predicted_country").alias("guess")
-    guesses = Lookup(model.select("cue", guess), ["cue"])
-    *keys, no_cue = _cue_keys()
-    rows = described = _with_traits(records)
-    for number, key in enumerate(keys):
-        joined = guesses.join(
-            rows.withColumn("cue", key), count_in=described.withColumn("cue", key)
-        )
-        rows = joined.withColumnRenamed("guess", f"guess_{number}")
-
-    overall = guesses.table.where(F.col("cue") == no_cue).first()
-    confidence, country = overall.guess if overall else (None, None)
-    fallback = named(confidence=F.lit(confidence), predicted_country=F.lit(country))
-    best = F.greatest(fallback, *(f"guess_{number}" for number in range(len(keys))))
-    return rows.withColumn("best", best).select(
-        *records.columns, "best.predicted_country", "best.confidence"
-    )
+    """Add `predicted_country` and `confidence`. A record's own country is never looked at.
+
+    Each distinct set of traits is scored once, so the records themselves take a single join.
+    """
+    described = _with_traits(records).withColumn("cues", F.array(*_cue_keys()))
+    described = described.withColumn("look", F.xxhash64("cues"))
+    asked = described.select("look", "cues").distinct().select("look", F.explode("cues").alias("cue"))
+    answers = salted_join(materialize(asked, "asked-cues"), model, ["cue"], "inner")
+    best = answers.groupBy("look").agg(F.max(F.struct("confidence", "predicted_country")).alias("best"))
+    guessed = Lookup(best, ["look"]).join(described)
+    return guessed.select(*records.columns, "best.predicted_country", "best.confidence")
 
 
 def _with_traits(records: DataFrame) -> DataFrame:

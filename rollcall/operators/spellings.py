@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import named
 from rollcall.functions.text import compose_accents, email_domain, shape, trim_space
-from rollcall.operators.skew import Lookup
+from rollcall.operators.skew import Lookup, salted_join
 from rollcall.sources.scratch import materialize
 
+# Prefixes are hashed in steps of this many characters, so that a long text is not read once each.
+_STRIDE = 128
+
 
 def contact_formats(users: DataFrame, fields: Sequence[str] = ("post_code", "phone")) -> DataFrame:
     """The shapes that `fields` take in each country, their shares, and which one is usual."""
@@ -46,36 +49,43 @@ def domain_typos(users: DataFrame, ratio: int = 20) -> DataFrame:
 
     Domains are never compared in pairs. Each is filed under its templates, in which one
     character, or the place between two, is left open. Different domains share a template exactly
-    if they are one edit apart, so each template needs only its most popular domain.
+    if they are one edit apart, so each template needs only its most popular domain. Only hashes of
+    templates are shuffled, and each suggestion is confirmed on the spellings.
     """
     if ratio <= 1:
         raise ValueError("The ratio must exceed 1, or every domain would correct itself")
     counts = users.groupBy(email_domain().alias("email_domain")).agg(
         F.count("*").alias("row_count")
     )
-    domains = materialize(counts.dropna().withColumn("length", F.length("email_domain")), "domains")
+    # A domain's number gives its order by code point.
+    described = {"length": F.length("email_domain"), "number": F.monotonically_increasing_id()}
+    spellings = materialize(counts.dropna().orderBy("email_domain").withColumns(described), "domains")
 
     # Most domains can be ruled out by the counts that occur at about their length.
     nearby = Window.orderBy("length").rangeBetween(-1, 1)
-    extremes = domains.groupBy("length").agg(
+    extremes = spellings.groupBy("length").agg(
         F.min(F.min("row_count")).over(nearby).alias("fewest"),
         F.max(F.max("row_count")).over(nearby).alias("most"),
     )
-    domains = Lookup(extremes, ["length"]).join(domains)
+    domains = Lookup(extremes, ["length"]).join(spellings)
     rare = _templates(domains.where(F.col("most") >= ratio * F.col("row_count")))
     common = _templates(domains.where(F.col("row_count") >= ratio * F.col("fewest")))
 
-    leaders = common.groupBy("before", "after").agg(
-        F.min(_by_popularity("email_domain")).alias("best")
+    leaders = common.groupBy("template").agg(F.min(_by_popularity("number")).alias("best"))
+    candidates = (
+        rare.join(leaders, "template")
+        .where(-F.col("best.rank") >= ratio * F.col("row_count"))
+        .select("number", F.col("best.value").alias("leader"))
     )
-    suggested_rows = -F.col("best.rank")
+    candidates = materialize(candidates.distinct(), "suggestions")
+    suggestions = spellings.select("number", _by_popularity("email_domain")).toDF("leader", "best")
+    best = F.min("best")
     return (
-        rare.join(leaders, ["before", "after"])
-        .where(suggested_rows >= ratio * F.col("row_count"))
+        salted_join(candidates, suggestions, ["leader"], "inner")
+        .join(spellings, "number")
+        .where(F.levenshtein("email_domain", "best.value", 1) == 1)
         .groupBy("email_domain", "row_count")
-        .agg(F.min("best").alias("best"))
-        .withColumns({"suggested_domain": F.col("best.value"), "suggested_rows": suggested_rows})
-        .drop("best")
+        .agg(best["value"].alias("suggested_domain"), (-best["rank"]).alias("suggested_rows"))
     )
 
 
@@ -87,9 +97,26 @@ def _by_popularity(name: str) -> Column:
 def _templates(domains: DataFrame) -> DataFrame:
     """Even steps leave the place between two characters open, odd steps a character."""
     step, domain = F.col("step"), F.col("email_domain")
-    return domains.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.col("length")))).select(
-        "email_domain",
-        "row_count",
-        F.left(domain, F.shiftright(step, 1)).alias("before"),
-        F.substr(domain, F.shiftright(step + 1, 1) + 1).alias("after"),
+    hashed = domains.withColumns(
+        {"before": _prefix_hashes(domain), "after": F.reverse(_prefix_hashes(F.reverse(domain)))}
     )
+    template = F.xxhash64(
+        F.col("before")[F.shiftright(step, 1)], F.col("after")[F.shiftright(step + 1, 1)]
+    )
+    steps = hashed.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.col("length"))))
+    return steps.select("number", "row_count", template.alias("template"))
+
+
+def _prefix_hashes(text: Column) -> Column:
+    """A hash of the first 0, 1, 2 and so on characters, up to the whole text."""
+
+    def stride(start: Column) -> Column:
+        piece = F.substr(text, start + 1, F.lit(_STRIDE - 1))
+        return named(so_far=F.xxhash64(F.left(text, start)), piece=piece)
+
+    def within(part: Column) -> Column:
+        sizes = F.sequence(F.lit(0), F.length(part["piece"]))
+        return F.transform(sizes, lambda size: F.xxhash64(part["so_far"], F.left(part["piece"], size)))
+
+    strides = F.transform(F.sequence(F.lit(0), F.length(text), F.lit(_STRIDE)), stride)
+    return F.flatten(F.transform(strides, within))

@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide whether a job holds up at scale."""
 
 import re
+import time
 from datetime import date
 
 import pytest
 
 from rollcall import schemas
 from rollcall.operators.periods import created_after, created_during
+from rollcall.operators.spellings import domain_typos
 from rollcall.plans.catalog import all_plans
 from rollcall.sources.loads import UserTable
 from tests.builders import at, frame, user
@@ -75,3 +77,20 @@ def test_one_shuffle_of_partial_counts_is_enough(explain, name):
     plan = explain(name)
     assert steps(plan, "Exchange") == 1
     assert "partial_count" in plan
+
+
+def test_ordinary_bodies_are_outlined_without_python(explain):
+    assert steps(explain("response_schema_drift"), r"(\w+Python|MapInArrow)") == 0
+
+
+def test_guessing_countries_takes_one_join_over_the_events(explain):
+    assert steps(explain("learn_missing_country"), r"\w+Join") == 1
+
+
+def test_a_huge_domain_is_corrected_in_seconds(spark):
+    domain = "".join(f"é{number}" for number in range(7000))[:32_000]
+    typo = domain[:20_000] + domain[20_001:]
+    rows = [user(email=f"a@{domain}")] * 20 + [user(email=f"a@{typo}")]
+    started = time.monotonic()
+    assert domain_typos(frame(spark, schemas.USER, rows)).collect() == [(typo, 1, domain, 20)]
+    assert time.monotonic() - started < 20
