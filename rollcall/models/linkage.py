@@ -1,15 +1,17 @@
 """Find the sign-ups of one person despite mistyped names and changed contact details.
 
 This is the model of Fellegi and Sunter ("A Theory for Record Linkage", 1969): each field adds
-evidence when it agrees and takes some away when it does not. It is learned and applied without
-comparing all pairs, not even within blocks:
+evidence when it agrees and takes some away when it does not. A near miss in a typed field earns
+part of the credit. The model is learned and applied without comparing all pairs:
 
 - The weights follow from the sizes of groups of equal values.
 - The weights say which sets of agreeing fields prove a match whatever the other fields hold.
 - All records that agree on such a set match each other, so linking each to one of them connects
   the same people as linking every pair would.
+- Records that agree only nearly are paired by `blocking`, and their score decides.
 
-An email that thousands share, a guest username or a family phone is too little on its own.
+Every version of an id is a record of its own, so earlier emails and phones count too. An email that
+thousands share, a guest username or a family phone is too little on its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,10 +26,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import named, once
 from rollcall.functions.text import phone_number, trim_space, unless_empty
+from rollcall.models.blocking import blocked_pairs, halves, whole
 from rollcall.operators.components import connected_components
 from rollcall.operators.people import name_groups
 from rollcall.operators.skew import salted_join, with_group_aggregates
-from rollcall.operators.versions import latest_versions
 from rollcall.sources.scratch import materialize
 
 _TYPED_FIELDS = ("first_name", "last_name", "username", "email")
@@ -36,9 +38,6 @@ FIELDS = (*_TYPED_FIELDS, "phone", "registered_date")
 # However the counts fall, a field is neither assumed to change at every sign-up nor never to.
 _LEAST_STABLE, _MOST_STABLE = 0.5, 0.95
 
-# Texts that are further apart than this many edits count as unrelated.
-_MOST_TYPOS = 8
-
 
 @dataclass(frozen=True)
 class LinkModel:
@@ -62,18 +61,20 @@ class LinkModel:
 
 def link_people(users: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """One row per id: its `person_id` and `person_size`, and its best scored link if it has one."""
-    people = materialize(
-        identities(users).withColumn("node", F.monotonically_increasing_id()), "ids"
-    )
+    # In a fixed order, so that the choice of hubs does not depend on the partitioning.
+    ordered = materialize(identities(users), "versions").orderBy("id", *FIELDS)
+    people = materialize(ordered.withColumn("node", F.monotonically_increasing_id()), "ids")
     links = materialize(scored_links(people, learn_link_model(people), min_probability), "links")
 
-    ends = F.array(named(node="a", matched_id="b_id"), named(node="b", matched_id="a_id"))
+    ends = F.array(named(node="a", matched_id="b"), named(node="b", matched_id="a"))
     link = F.struct("match_bits", "matched_id", "name_similarity", "agreeing_fields")
     best = links.select("*", F.inline(ends)).groupBy("node").agg(F.max(link).alias("link"))
     members = (
-        people.join(connected_components(links), "node", "left")
+        people.select(F.col("id").alias("node"))
+        .distinct()
+        .join(connected_components(links), "node", "left")
         .join(best, "node", "left")
-        .select("id", F.coalesce("component", "node").alias("group"), "link.*")
+        .select(F.col("node").alias("id"), F.coalesce("component", "node").alias("group"), "link.*")
     )
     return name_groups(materialize(members, "members")).select(
         "id",
@@ -88,13 +89,14 @@ def link_people(users: DataFrame, min_probability: float = 0.5) -> DataFrame:
 
 
 def identities(users: DataFrame) -> DataFrame:
-    """The compared fields of each id, without case, padding or fractions of seconds."""
-    return latest_versions(users).select(
+    """The compared fields of each version of an id, without case, padding or split seconds."""
+    versions = users.select(
         "id",
         *(unless_empty(F.lower(trim_space(name))).alias(name) for name in _TYPED_FIELDS),
         phone_number().alias("phone"),
         F.unix_seconds("registered_date").alias("registered_date"),
     )
+    return versions.distinct()
 
 
 def learn_link_model(people: DataFrame) -> LinkModel:
@@ -124,15 +126,14 @@ def learn_link_model(people: DataFrame) -> LinkModel:
 
 
 def scored_links(people: DataFrame, model: LinkModel, min_probability: float) -> DataFrame:
-    """Links between the numbered `node`s of `people`. A near miss in a name earns part credit."""
-    keys = F.array(*(_key(key) for key in model.match_keys(min_probability))).cast("array<bigint>")
-    filed = _hashed(people, "node").select("node", F.explode(keys)).toDF("a", "key").dropna()
-    pairs = with_group_aggregates(filed, ["key"], b=F.min("a"))
-    pairs = materialize(pairs.where(F.col("a") != F.col("b")).select("a", "b").distinct(), "pairs")
+    """Links between ids `a` and `b`, from the records of `people`, each of which has a `node`."""
+    pairs = _proven_pairs(people, model, min_probability).union(_similar_pairs(people))
+    pairs = materialize(pairs.distinct(), "pairs")
 
     record = F.struct("id", *FIELDS)
     pairs = salted_join(pairs, people.select("node", record).toDF("b", "right"), ["b"], "inner")
     pairs = pairs.join(people.select("node", record).toDF("a", "left"), "a")
+    pairs = pairs.where(F.col("left.id") != F.col("right.id"))
 
     pairs = pairs.withColumn("alike", once(named(**{name: _similarity(name) for name in FIELDS})))
     alike = F.col("alike")
@@ -144,18 +145,34 @@ def scored_links(people: DataFrame, model: LinkModel, min_probability: float) ->
     )
     agreeing = (F.when(alike[name] == 1, name) for name in FIELDS)
     links = pairs.select(
-        "a",
-        "b",
-        F.col("left.id").alias("a_id"),
-        F.col("right.id").alias("b_id"),
+        F.col("left.id").alias("a"),
+        F.col("right.id").alias("b"),
         (model.prior + sum(evidence)).alias("match_bits"),
         ((alike["first_name"] + alike["last_name"]) / 2).alias("name_similarity"),
         F.concat_ws(",", *agreeing).alias("agreeing_fields"),
     )
-    # Only a collision of two keys' hashes can bring a pair here that falls short.
     return links.where(F.col("match_bits") >= _odds_in_bits(min_probability))
 
 
+def _proven_pairs(people: DataFrame, model: LinkModel, min_probability: float) -> DataFrame:
+    keys = F.array(*(_key(key) for key in model.match_keys(min_probability))).cast("array<bigint>")
+    filed = _hashed(people, "node").select("node", F.explode(keys)).toDF("a", "key").dropna()
+    return with_group_aggregates(filed, ["key"], b=F.min("a")).where("a > b").select("a", "b")
+
+
+def _similar_pairs(people: DataFrame) -> DataFrame:
+    """Names are too common to start a block, and an email's domain says next to nothing."""
+    profiles = people.groupBy(*FIELDS).agg(F.min("node").alias("node"))
+    telling = [
+        whole(F.col("phone")),
+        whole(F.col("registered_date")),
+        halves(F.col("username")),
+        halves(F.substring_index("email", "@", 1)),
+    ]
+    names = [halves(F.col("last_name")), halves(F.col("first_name"))]
+    return blocked_pairs(profiles, telling + names, seeds=len(telling))
+
+
 def _group_statistics(people: DataFrame) -> DataFrame:
     """Two rows per field: on groups that agree on it `alone`, and on all the other fields."""
     profiles = _hashed(people).groupBy(*FIELDS).agg((F.count("*") > 1).alias("repeated"))
@@ -198,8 +215,7 @@ def _similarity(name: str) -> Column:
     if name not in _TYPED_FIELDS:
         return (left == right).cast("double")
     length = F.greatest(F.length(left), F.length(right))
-    edits = F.coalesce(F.nullif(F.levenshtein(left, right, _MOST_TYPOS), F.lit(-1)), length)
-    return F.when(left == right, 1.0).when(left != right, 1 - edits / length)
+    return F.when(left == right, 1.0).when(left != right, 1 - F.levenshtein(left, right) / length)
 
 
 def _odds_in_bits(probability: float) -> float:

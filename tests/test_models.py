@@ -3,8 +3,10 @@
 import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import cache
 from itertools import combinations
 from math import dist, isfinite
+from os.path import commonprefix
 from random import Random
 from string import ascii_lowercase
 
@@ -134,6 +136,7 @@ def test_a_launch_is_not_extrapolated_without_end(spark):
     launch = frame(spark, schemas.USER, [user(created_at=day) for day in days])
     forecasts = values(forecast_signups(launch, FIRST, LAST), "forecast_count")
     assert 0 < max(forecasts) <= 3 * days.count(days[-1])
+    assert len(set(forecasts)) == len(forecasts)
 
 
 def test_misread_records_score_above_ordinary_ones(spark, medium_data):
@@ -213,16 +216,59 @@ def test_linkage_finds_planted_people_and_every_pair_that_its_model_accepts(spar
         assert row["matched_id"] is None or 0.5 <= row["match_probability"] <= 1
     assert any(0.8 < (row["name_similarity"] or 0) < 1 for row in result)
 
+    assert found == accepted_by_brute_force(users)
+
+
+@cache
+def edit_distance(a: str, b: str) -> int:
+    row = range(len(b) + 1)
+    for done, letter in enumerate(a, 1):
+        above, row = row, [done]
+        for at_b, other in enumerate(b):
+            row.append(min(row[-1] + 1, above[at_b + 1] + 1, above[at_b] + (letter != other)))
+    return row[-1]
+
+
+def accepted_by_brute_force(users) -> set[tuple[str, str]]:
+    """The pairs of ids that are connected when every two records get the full score."""
     model = learn_link_model(identities(users))
 
-    def bits(a, b):
-        agreeing = (a[name] is not None and a[name] == b[name] for name in FIELDS)
-        return sum(
-            (model.agrees if same else model.differs)[n] for n, same in zip(FIELDS, agreeing)
-        )
+    def bits(name, a, b):
+        credit = float(a is not None and a == b)
+        if a and b and a != b and name not in ("phone", "registered_date"):
+            tail = len(commonprefix([a[::-1], b[::-1]]))
+            edits = edit_distance(a[: len(a) - tail], b[: len(b) - tail])
+            credit = max(0, 1 - 2 * edits / max(len(a), len(b)))
+        return model.differs[name] + credit * (model.agrees[name] - model.differs[name])
 
-    pairs = combinations(records(identities(users)), 2)
     groups = groups_by_flood_fill(
-        (a["id"], b["id"]) for a, b in pairs if model.prior + bits(a, b) >= 0
+        (a["id"], b["id"])
+        for a, b in combinations(records(identities(users)), 2)
+        if model.prior + sum(bits(name, a[name], b[name]) for name in FIELDS) >= 0
     )
-    assert found == {pair for group in groups for pair in combinations(sorted(group), 2)}
+    return {pair for group in groups for pair in combinations(sorted(group), 2)}
+
+
+def test_linkage_sees_through_a_typo_in_every_typed_field_and_reads_old_versions(spark):
+    chance, rows = Random(4), planted_people()[:400]
+
+    def mistyped(text):
+        place = chance.randrange(len(text))
+        return text[:place] + chance.choice(["", "7", "7" + text[place]]) + text[place + 1 :]
+
+    telling = [row for row in rows if len(row["phone"] or "") > 8 and row["username"] != "guest"]
+    sloppy = [
+        row
+        | {name: mistyped(row[name]) for name in ("first_name", "last_name", "username", "email")}
+        | {"id": f"{row['id']}-sloppy", "registered_date": at("2019-01-01") + timedelta(number)}
+        for number, row in enumerate(telling[:120:2])
+    ]
+    moved_on = [telling[-1] | {"id": "moved"}, user(id="moved", created_at=at("2024-01-20"))]
+    users = frame(spark, schemas.USER, rows + sloppy + moved_on)
+
+    person = {row["id"]: row["person_id"] for row in records(link_people(users))}
+
+    assert all(person[row["id"]] == person[row["id"].removesuffix("-sloppy")] for row in sloppy)
+    assert person["moved"] == person[telling[-1]["id"]]
+    found = {pair for pair in combinations(sorted(person), 2) if person[pair[0]] == person[pair[1]]}
+    assert found == accepted_by_brute_force(users)
