@@ -1,33 +1,74 @@
 """Framed Avro as columns: byte 0, a four-byte big-endian schema id, then the record.
 
 Spark's own Avro functions need a jar that PySpark does not ship, and they let text through
-that is not UTF-8. These work on any session, for flat records of strings and millisecond times.
+that is not UTF-8. These work on any session, for flat records of strings, integers and millisecond
+times, each of which may be optional.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from rollcall.functions.avro_batches import TIME, read_records, write_records
+from rollcall.functions.avro_batches import NULL_BRANCH, TIME, read_records, write_records
 from rollcall.functions.columns import ColumnOrName
 from rollcall.schemas import TIME_FIELDS, USER_FIELDS
 
 MAGIC = 0
 HEADER_BYTES = 5
 
+# Each Spark type that a field can have, with its Avro type and its Arrow type.
+_TYPES = {
+    "string": ("string", pa.string()),
+    "timestamp": ({"type": "long", "logicalType": "timestamp-millis"}, TIME),
+    "bigint": ("long", pa.int64()),
+    "int": ("int", pa.int32()),
+}
+
+
+class Field(NamedTuple):
+    """A field and its Spark type. An optional one is a union that has null as branch 0 or 1."""
+
+    name: str
+    kind: str
+    null_branch: int | None = None
+
+    @classmethod
+    def parse(cls, declared: dict) -> "Field":
+        avro_type, null_branch = declared["type"], None
+        if isinstance(avro_type, list) and len(avro_type) == 2 and "null" in avro_type:
+            null_branch = avro_type.index("null")
+            avro_type = avro_type[1 - null_branch]
+        for kind, (known, _) in _TYPES.items():
+            if _essence(avro_type) == _essence(known):
+                return cls(declared["name"], kind, null_branch)
+        raise ValueError(
+            f"Field {declared['name']!r} has the Avro type {declared['type']!r}; only strings, "
+            "integers, millisecond timestamps and their unions with null are supported"
+        )
+
+    def declaration(self) -> dict:
+        branches = [_TYPES[self.kind][0]]
+        if self.null_branch is None:
+            return {"name": self.name, "type": branches[0]}
+        branches.insert(self.null_branch, "null")
+        return {"name": self.name, "type": branches}
+
+    def arrow_field(self) -> pa.Field:
+        union = None if self.null_branch is None else {NULL_BRANCH: str(self.null_branch)}
+        return pa.field(self.name, _TYPES[self.kind][1], metadata=union)
+
 
 @dataclass(frozen=True)
 class RecordSchema:
     """The fields of an Avro record in wire order, and its place in the registry if it has one."""
 
-    names: tuple[str, ...]
-    times: frozenset[str]
+    fields: tuple[Field, ...]
     schema_id: int | None = None
     version_no: int | None = None
 
@@ -39,9 +80,26 @@ class RecordSchema:
         record = json.loads(text)
         if not isinstance(record, dict) or record.get("type") != "record":
             raise ValueError("The Avro schema does not describe a record")
-        names = tuple(field["name"] for field in record["fields"])
-        times = frozenset(field["name"] for field in record["fields"] if _is_time(field))
-        return cls(names, times, schema_id, version_no)
+        return cls(tuple(map(Field.parse, record["fields"])), schema_id, version_no)
+
+    def to_json(self, record_name: str) -> str:
+        fields = [field.declaration() for field in self.fields]
+        return json.dumps({"type": "record", "name": record_name, "fields": fields})
+
+    def only(self, names: Collection[str]) -> "RecordSchema":
+        return replace(self, fields=tuple(field for field in self.fields if field.name in names))
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return tuple(field.name for field in self.fields)
+
+    @property
+    def required(self) -> tuple[str, ...]:
+        return tuple(field.name for field in self.fields if field.null_branch is None)
+
+    @property
+    def times(self) -> frozenset[str]:
+        return frozenset(field.name for field in self.fields if field.kind == "timestamp")
 
     @property
     def header(self) -> bytes:
@@ -50,18 +108,18 @@ class RecordSchema:
         return bytes([MAGIC]) + self.schema_id.to_bytes(4, "big")
 
     @property
-    def spark_type(self) -> StructType:
-        kinds = (TimestampType() if name in self.times else StringType() for name in self.names)
-        return StructType([StructField(name, kind) for name, kind in zip(self.names, kinds)])
+    def spark_type(self) -> str:
+        return ", ".join(f"`{field.name}` {field.kind}" for field in self.fields)
 
     @property
     def arrow_type(self) -> pa.StructType:
-        return pa.struct({name: TIME if name in self.times else pa.string() for name in self.names})
+        return pa.struct(field.arrow_field() for field in self.fields)
 
 
 def user_schema(schema_id: int | None = None) -> RecordSchema:
     """The current layout of a sign-up, for jobs that are given no registry."""
-    return RecordSchema(USER_FIELDS, frozenset(TIME_FIELDS), schema_id)
+    fields = (Field(name, "timestamp" if name in TIME_FIELDS else "string") for name in USER_FIELDS)
+    return RecordSchema(tuple(fields), schema_id)
 
 
 def frame_magic(value: ColumnOrName) -> Column:
@@ -80,24 +138,39 @@ def frame_body(value: ColumnOrName) -> Column:
 
 
 def encode_frame(schema: RecordSchema) -> Column:
-    """The framed message for the columns that `schema` names; null if any of them is null."""
-    header = schema.header
+    """The framed message for the columns that `schema` names; null if a required one is null."""
+    header, null_branches = schema.header, [field.null_branch for field in schema.fields]
 
     def encode(*columns: pa.Array) -> pa.Array:
-        return write_records(header, columns)
+        return write_records(header, columns, null_branches)
 
     columns = [F.unix_millis(name) if name in schema.times else name for name in schema.names]
     return F.arrow_udf(encode, "binary")(*columns)
 
 
-def decode_body(body: ColumnOrName, schema: RecordSchema) -> Column:
-    """The record in a body, or null if the body does not hold every field of `schema`."""
-    layout = schema.arrow_type
+def decode_body(
+    body: ColumnOrName, schema: RecordSchema, fields: Collection[str] | None = None
+) -> Column:
+    """The record in a body, or null if the body does not hold every field of `schema`.
+
+    All fields are checked, but only the named `fields` come back from Python.
+    """
+    narrowed = schema if fields is None else schema.only(fields)
+    layout, wanted = schema.arrow_type, narrowed.arrow_type
 
     def decode(bodies: pa.Array) -> pa.Array:
-        return read_records(bodies, layout, layout)
+        return read_records(bodies, layout, wanted)
+
+    return F.arrow_udf(decode, narrowed.spark_type)(body)
+
+
+def is_decodable(body: ColumnOrName, schema: RecordSchema) -> Column:
+    layout = schema.arrow_type
+
+    def check(bodies: pa.Array) -> pa.Array:
+        return read_records(bodies, layout, layout).is_valid()
 
-    return F.arrow_udf(decode, schema.spark_type)(body)
+    return F.arrow_udf(check, "boolean")(body)
 
 
 def resolve_body(
@@ -131,13 +204,7 @@ def _header_number(value: ColumnOrName, start: int, length: int) -> Column:
     return F.when(F.length(value) >= HEADER_BYTES, number)
 
 
-def _is_time(field: dict) -> bool:
-    declared = field["type"] if isinstance(field["type"], dict) else {"type": field["type"]}
-    if declared["type"] == "string":
-        return False
-    if declared["type"] == "long" and declared.get("logicalType") == "timestamp-millis":
-        return True
-    raise ValueError(
-        f"Field {field['name']!r} has the Avro type {field['type']!r}; "
-        "only strings and millisecond timestamps are supported"
-    )
+def _essence(avro_type: object) -> tuple:
+    """The base type and, unless it is text anyway, the logical type."""
+    declared = avro_type if isinstance(avro_type, dict) else {"type": avro_type}
+    return declared["type"], declared["type"] != "string" and declared.get("logicalType")

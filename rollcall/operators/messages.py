@@ -1,6 +1,6 @@
 """Between sign-ups and the keyed, framed Avro messages of the user topic."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 
@@ -13,15 +13,16 @@ from rollcall.functions.columns import first_that_applies, named, once
 from rollcall.functions.times import format_plain
 from rollcall.operators.quality import ERRORS, Rule, failed_labels
 from rollcall.schemas import POSITION_FIELDS
-from rollcall.sources.registry import USER_SUBJECT, subject_versions
+from rollcall.sources.registry import USER_SUBJECT, latest_schema, subject_versions
 
 
 def has_all_fields(schema: RecordSchema) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in schema.names))
+    """Whether a row has every field that `schema` requires."""
+    return reduce(and_, (F.col(name).isNotNull() for name in schema.required), F.lit(True))
 
 
 def encode_messages(records: DataFrame, schema: RecordSchema) -> DataFrame:
-    """One message per record, keyed by its id. The schema requires every field: null fails."""
+    """One message per record, keyed by its id. A null in a required field fails."""
     refusal = F.raise_error("A record with a null field cannot be encoded")
     return records.select(
         F.col("id").cast("binary").alias("msg_key"),
@@ -29,23 +30,35 @@ def encode_messages(records: DataFrame, schema: RecordSchema) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Add `decoded` and the fields of `schema`, all null for a message that does not decode.
+def decode_messages(
+    messages: DataFrame, schema: RecordSchema, fields: Collection[str] | None = None
+) -> DataFrame:
+    """Add `decoded` and the `fields`, by default all. They are null if a message does not decode.
 
     The header is skipped unread, so a body that another schema wrote is read as it falls.
     """
-    return _lift(messages, avro.decode_body(avro.frame_body("msg_value"), schema))
+    body = avro.frame_body("msg_value")
+    if fields is not None and not fields:
+        return messages.withColumn("decoded", once(avro.is_decodable(body, schema)))
+    return _lift(messages, avro.decode_body(body, schema, fields))
 
 
-def decoded_records(messages: DataFrame, schema: RecordSchema) -> DataFrame:
+def decoded_records(
+    messages: DataFrame, schema: RecordSchema, fields: Collection[str] | None = None
+) -> DataFrame:
     """Only the messages that decode, with their fields."""
-    return decode_messages(messages, schema).where("decoded").drop("decoded")
+    return decode_messages(messages, schema, fields).where("decoded").drop("decoded")
 
 
-def screen_messages(messages: DataFrame, schema: RecordSchema, rules: Sequence[Rule]) -> DataFrame:
+def screen_messages(
+    messages: DataFrame,
+    schema: RecordSchema,
+    rules: Sequence[Rule],
+    fields: Collection[str] | None = None,
+) -> DataFrame:
     """Decode and validate. `validation_errors` is null for a message that does not decode."""
     labels = F.when(F.col("decoded"), failed_labels(rules))
-    return decode_messages(messages, schema).withColumn(ERRORS, labels)
+    return decode_messages(messages, schema, fields).withColumn(ERRORS, labels)
 
 
 def outcome_counts() -> list[Column]:
@@ -97,7 +110,7 @@ def fit_to(resolved: DataFrame, target: RecordSchema) -> DataFrame:
     Text that the writer lacked becomes empty. A time cannot be made up, so such a message gets
     the status `missing_time`.
     """
-    texts = [name for name in target.names if name not in target.times]
+    texts = [name for name in target.required if name not in target.times]
     incomplete = (F.col("status") == "ok") & ~has_all_fields(target)
     status = F.when(incomplete, "missing_time").otherwise(F.col("status"))
     return resolved.fillna("", texts).withColumn("status", status)
@@ -110,9 +123,9 @@ def header_audit(
 
     Messages that decode under a header that is not current are the ones that may be misread.
     """
-    current = subject_versions(registry, subject)[-1]
+    current = latest_schema(registry, subject)
     headers = (
-        decode_messages(_with_header(messages), current)
+        decode_messages(_with_header(messages), current, fields=())
         .groupBy("magic", "schema_id")
         .agg(
             F.count("*").alias("messages"),
@@ -137,7 +150,7 @@ def header_audit(
 
 def misreadings(messages: DataFrame, registry: DataFrame, subject: str = USER_SUBJECT) -> DataFrame:
     """One row per field that the newest schema reads without fault, but not as it was written."""
-    current = subject_versions(registry, subject)[-1]
+    current = latest_schema(registry, subject)
     older = messages.where(avro.frame_schema_id("msg_value") != current.schema_id)
     as_read = older.withColumn(
         "as_read", once(avro.decode_body(avro.frame_body("msg_value"), current))
@@ -145,7 +158,7 @@ def misreadings(messages: DataFrame, registry: DataFrame, subject: str = USER_SU
     both = decode_by_writer(as_read.dropna(subset="as_read"), registry, subject)
 
     def text(value: Column, name: str) -> Column:
-        return format_plain(value) if name in current.times else value
+        return format_plain(value) if name in current.times else value.cast("string")
 
     fields = [
         named(

@@ -20,6 +20,9 @@ ERRORS = "validation_errors"
 # An acceptable email: one @, no white space, and a dot inside the domain.
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
+# The fields that `signup_rules` look at.
+RULED_FIELDS = ("id", "email", "username", "country", "registered_date")
+
 UUID_PATTERN = r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
 

@@ -82,7 +82,8 @@ def recover_consumer_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each partition should resume after saved progress is lost, and how far it lags."""
     messages = read_table(spark, data_dir, "user_messages")
     users = read_table(spark, data_dir, "created_users")
-    return offsets.resume_positions(messages, decoded_records(messages, user_schema()), users)
+    records = decoded_records(messages, user_schema(), ["id", "created_at"])
+    return offsets.resume_positions(messages, records, users)
 
 
 RECOVER_CONSUMER_POSITION_SQL = f"""
@@ -124,7 +125,7 @@ QUALIFY msg_key IS NULL OR (
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each partition are not keyed by their id; check it before compacting."""
     messages = read_table(spark, data_dir, "user_messages")
-    return offsets.key_audit(decoded_records(messages, user_schema()))
+    return offsets.key_audit(decoded_records(messages, user_schema(), ["id"]))
 
 
 MESSAGE_KEY_AUDIT_SQL = f"""
@@ -141,7 +142,7 @@ FROM screened WHERE decoded GROUP BY 1, 2
 def reconcile_topic_with_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each id on the topic landed, was dead-lettered, both or neither, and how often."""
     return offsets.reconcile(
-        decoded_records(read_table(spark, data_dir, "user_messages"), user_schema()),
+        decoded_records(read_table(spark, data_dir, "user_messages"), user_schema(), ["id"]),
         read_table(spark, data_dir, "created_users"),
         read_table(spark, data_dir, "dead_letters"),
     )

@@ -1,6 +1,7 @@
 """Encoding, decoding and migrating the messages of the user topic."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +70,9 @@ def in_hex() -> list[Column]:
     return [F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex")]
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def _decoded(spark: SparkSession, data_dir: str, fields: Sequence[str] | None = None) -> DataFrame:
     schema = latest_schema(read_table(spark, data_dir, "schema_versions"))
-    return wire.decode_messages(read_table(spark, data_dir, "user_messages"), schema)
+    return wire.decode_messages(read_table(spark, data_dir, "user_messages"), schema, fields)
 
 
 def encode_users(spark: SparkSession, data_dir: str, schema_id: int = SCHEMA_ID) -> DataFrame:
@@ -153,7 +154,7 @@ FLATTEN_DECODED_SQL = f"WITH RECURSIVE {SCREENED} SELECT {FIELDS} FROM screened
 
 def decode_failure_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the topic's messages do not decode."""
-    return _decoded(spark, data_dir).agg(
+    return _decoded(spark, data_dir, fields=()).agg(
         F.count("*").alias("total_rows"), F.count_if(~F.col("decoded")).alias("undecodable_rows")
     )
 

@@ -1,25 +1,52 @@
 """The schema registry, read from a table with one row per version of a subject."""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rollcall.functions.avro import RecordSchema
+from rollcall.functions.avro import Field, RecordSchema
+from rollcall.sources.loads import LoadTable
 
 # Registries file the schemas of a topic's values under `<topic>-value`.
 USER_SUBJECT = "users_created-value"
 
 
 def subject_versions(registry: DataFrame, subject: str = USER_SUBJECT) -> list[RecordSchema]:
-    """The versions of one subject, oldest first. They are metadata and do not grow with traffic."""
+    """The versions of one subject, oldest first."""
+    return list(map(_parsed, _rows_of(registry, subject)))
+
+
+def latest_schema(registry: DataFrame, subject: str = USER_SUBJECT) -> RecordSchema:
+    """The highest version of a subject, whatever older ones hold. Fails if the subject has none."""
+    return _parsed(_rows_of(registry, subject)[-1])
+
+
+def register_version(
+    registry: LoadTable, fields: Sequence[Field], subject: str = USER_SUBJECT
+) -> RecordSchema:
+    """Store `fields` as the next version of a subject, under a new id, unless they are its latest."""
+    latest = _rows_of(registry.read(), subject)[-1]
+    text = RecordSchema(tuple(fields)).to_json(json.loads(latest.schema_text)["name"])
+    if text != latest.schema_text:
+        version = registry.read().agg(
+            (F.max("schema_id") + 1).alias("schema_id"),
+            F.lit(subject).alias("subject"),
+            F.lit(latest.version_no + 1).alias("version_no"),
+            F.lit(text).alias("schema_text"),
+        )
+        registry.append(version)
+    return latest_schema(registry.read(), subject)
+
+
+def _rows_of(registry: DataFrame, subject: str) -> list[Row]:
+    """They are metadata and do not grow with traffic."""
     rows = registry.where(F.col("subject") == subject).collect()
     if not rows:
         raise LookupError(f"The registry has no schema for the subject {subject!r}")
-    return [
-        RecordSchema.parse(row.schema_text, row.schema_id, row.version_no)
-        for row in sorted(rows, key=lambda row: (row.version_no, row.schema_id))
-    ]
+    return sorted(rows, key=lambda row: (row.version_no, row.schema_id))
 
 
-def latest_schema(registry: DataFrame, subject: str = USER_SUBJECT) -> RecordSchema:
-    """The highest version of a subject. Fails if the subject has none."""
-    return subject_versions(registry, subject)[-1]
+def _parsed(row: Row) -> RecordSchema:
+    return RecordSchema.parse(row.schema_text, row.schema_id, row.version_no)

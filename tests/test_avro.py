@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from rollcall import schemas
-from rollcall.functions.avro import RecordSchema, user_schema
+from rollcall.functions.avro import Field, RecordSchema, user_schema
 from rollcall.functions.avro_batches import TIME, read_records, write_records
 from rollcall.operators.messages import decode_messages, encode_messages
 from rollcall.schemas import USER_FIELDS
@@ -124,6 +124,37 @@ def test_bytes_equal_those_of_the_java_avro_library(spark):
     assert message["msg_key"] == record["id"].encode()
 
 
+def test_optional_and_integer_fields_equal_those_of_the_java_avro_library(spark):
+    fields = Field("id", "string", 0), Field("size", "bigint", 1), Field("hour", "int")
+    layout = RecordSchema(fields, schema_id=1)
+    assert RecordSchema.parse(layout.to_json("Sample"), 1) == layout
+    rows = [{"id": None, "size": -(2**63), "hour": 2**31 - 1}, {"id": "", "size": None, "hour": -1}]
+
+    avro, expected = spark._jvm.org.apache.avro, []
+    schema = avro.Schema.Parser().parse(layout.to_json("Sample"))
+    for row in rows:
+        datum, output = avro.generic.GenericData.Record(schema), spark._jvm.java.io.ByteArrayOutputStream()
+        for name, value in row.items():
+            datum.put(name, value)
+        encoder = avro.io.EncoderFactory.get().directBinaryEncoder(output, None)
+        avro.generic.GenericDatumWriter(schema).write(datum, encoder)
+        expected.append(layout.header + bytes(output.toByteArray()))
+    encoded = encode_messages(frame(spark, "id string, size bigint, hour int", rows), layout)
+    assert [message["msg_value"] for message in records(encoded)] == expected
+
+    damaged = [layout.header + body for body in (b"\4\2\0", b"\0\2" + varint(2**31))]
+    messages = frame(spark, schemas.MESSAGE, log_entries(expected + damaged))
+    assert records(decode_messages(messages, layout).where("decoded").select(*layout.names)) == rows
+
+
+@pytest.mark.parametrize("fields", [[], ["id"]])
+def test_fields_that_are_not_wanted_are_checked_but_not_returned(spark, fields):
+    messages = frame(spark, schemas.MESSAGE, log_entries([framed(user()), framed(user())[:-1]]))
+    decoded = decode_messages(messages, user_schema(), fields)
+    assert decoded.columns == [*messages.columns, "decoded", *fields]
+    assert values(decoded, "decoded", "msg_offset") == [True, False]
+
+
 def test_the_header_and_trailing_bytes_do_not_matter(spark):
     body = framed(user())[5:]
     messages = log_entries([b"\0\0\0\0\3" + body, b"junk!" + body + b"junk", body[:4], None])
@@ -141,7 +172,14 @@ def test_a_null_field_cannot_be_encoded(spark, field):
 
 
 @pytest.mark.parametrize(
-    "avro_type", ["long", ["null", "string"], {"type": "array", "items": "int"}]
+    "avro_type",
+    [
+        "double",
+        ["int", "string"],
+        ["null", "string", "long"],
+        {"type": "array", "items": "int"},
+        {"type": "long", "logicalType": "timestamp-micros"},
+    ],
 )
 def test_other_field_types_are_refused(avro_type):
     text = json.dumps({"type": "record", "fields": [{"name": "age", "type": avro_type}]})
@@ -150,7 +188,8 @@ def test_other_field_types_are_refused(avro_type):
 
 
 def test_the_latest_schema_goes_by_version_within_the_subject(spark):
-    versions = frame(spark, schemas.SCHEMA_VERSION, registry())
+    oldest, *others = registry()
+    versions = frame(spark, schemas.SCHEMA_VERSION, [oldest | {"schema_text": '"bytes"'}, *others])
     assert latest_schema(versions).schema_id == 3
     with pytest.raises(LookupError, match="orders-value"):
         latest_schema(versions, "orders-value")
