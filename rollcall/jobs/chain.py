@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import schemas
+from rollcall.functions.times import HOUR, as_utc
 from rollcall.jobs.producer import produce
 from rollcall.operators.daily import summary_rows
 from rollcall.operators.freshness import freshness
@@ -40,23 +41,34 @@ class ChainReport(NamedTuple):
     healthy: bool
 
 
+class _SummarizedUsers(NamedTuple):
+    """Lands a batch and recounts its days. A batch that is repeated after a stop does both."""
+
+    users: UserTable
+    summary: SummaryTable
+
+    def append(self, rows: DataFrame, load_id: str) -> int:
+        count = self.users.append(rows, load_id)
+        self.summary.replace_days(summary_rows(self.users.read_days(self.users.days_of(load_id))))
+        return count
+
+
 def run_chain(
     responses: DataFrame, registry: DataFrame, outputs: Outputs, as_of: datetime | None = None
 ) -> ChainReport:
-    """Publish `responses`, ingest the topic, summarize every landed day and check freshness.
+    """Publish `responses`, ingest the topic, recount the days it adds to and check freshness.
 
     A stale table is reported rather than raised, since the rest of the work is complete by then.
     """
     schema = latest_schema(registry)
     delivery = produce(responses, outputs.topic, schema)
 
-    consumer = Consumer(schema, outputs.users, outputs.dead_letters, as_of)
+    landing = _SummarizedUsers(outputs.users, outputs.summary)
+    consumer = Consumer(schema, landing, outputs.dead_letters, as_of)
     consumer.start(outputs.topic.read_stream(), outputs.progress).awaitTermination()
 
-    users = outputs.users.read_with_day()
-    outputs.summary.replace_days(summary_rows(users))
-
-    verdict = freshness(users, [as_of or datetime.now(UTC)]).first()
+    clock = as_utc(as_of or datetime.now(UTC))
+    verdict = freshness(outputs.users.read_since((clock - HOUR).date()), [clock]).first()
     level = logging.INFO if verdict.healthy else logging.WARNING
     log.log(level, "The user table holds %d recent sign-ups", verdict.recent_count)
     return ChainReport(*delivery, verdict.recent_count, verdict.healthy)

@@ -3,6 +3,7 @@
 import posixpath
 import re
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,10 +14,13 @@ from rollcall.session import configure, shuffle_partitions
 # About as much Parquet as one task should be given at a time.
 BYTES_PER_TASK = 128 * 1024 * 1024
 
+# By default a stream passes over files that are a week older than the newest one it has seen.
+_ANY_AGE = "365000d"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop `FileSystem` and `Path` for a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,9 +35,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names of the entries of `folder` that match a glob pattern."""
+    """The sorted paths, relative to `folder`, of the entries that match a glob pattern."""
     file_system, location = locate(spark, f"{folder}/{pattern}")
-    return sorted(entry.getPath().getName() for entry in file_system.globStatus(location) or [])
+    found = (entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that must not exist."""
+    file_system, new = locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(locate(spark, source)[1], new):
+        raise OSError(f"Could not move {source} to {target}; is another job writing there?")
 
 
 def move_entries(spark: SparkSession, names: Collection[str], source: str, target: str) -> None:
@@ -49,6 +67,19 @@ def move_entries(spark: SparkSession, names: Collection[str], source: str, targe
             raise OSError(f"Could not move {name} to {target}; is another job writing there?")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).where(F.lit(False))
@@ -81,8 +112,8 @@ def stream_folder(
 def bounded_batches(
     spark: SparkSession, options: Mapping[str, object] | None = None
 ) -> dict[str, object]:
-    """The `options` of a file stream, with a limit on a batch's bytes if they set none."""
-    options = dict(options or {})
+    """The `options` of a file stream, with a limit on a batch's bytes and none on a file's age."""
+    options = {"maxFileAge": _ANY_AGE, **(options or {})}
     if "maxFilesPerTrigger" not in options:
         tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
         options.setdefault("maxBytesPerTrigger", tasks * BYTES_PER_TASK)

@@ -1,14 +1,16 @@
 """Tables that grow by whole loads, so that a repeated write cannot double any row.
 
-A load is one folder, `load_id=<name>`, that appears all at once and never changes afterwards.
+A load is one folder, `load_id=<name>`, that appears all at once. Only `rewrites` changes it later.
 These are ordinary partitioned Parquet tables to any other reader.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from typing import Protocol
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall import schemas
-from rollcall.functions.times import utc_day
+from rollcall.functions.times import day_literal, on_days, utc_day
 from rollcall.sources import files
 
+# A stream keeps this many of the snapshots that it has written, for readers that are still busy.
+KEPT_SNAPSHOTS = 20
+
+_BATCH_PREFIX = "batch-"
+
 
 def new_load_id() -> str:
     return f"load-{uuid4().hex}"
@@ -33,7 +40,7 @@ class Batch:
 
     @property
     def load_id(self) -> str:
-        return f"batch-{self.number:010d}-{self.stream_id}"
+        return f"{_BATCH_PREFIX}{self.number:010d}-{self.stream_id}"
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the column `batch_no`."""
@@ -55,52 +62,103 @@ class RowStore(RowSink, Protocol):
 
 
 class LoadTable:
-    """An append-only table. It is created by its first load and is empty before that."""
+    """A table that grows by loads. It is created by its first load and is empty before that.
+
+    A *part* is a folder that holds files, named relative to the table. Here that is a whole load.
+    """
+
+    _PART_PATTERN = "load_id=[^/]+"
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self._own_loads: set[str] = set()
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
-        """Add `rows` and count them. A load id that the table has already adds nothing."""
+    def append(self, rows: DataFrame, load_id: str | None = None, arranged: bool = False) -> int:
+        """Add `rows` and count them. A load id that the table has already adds nothing.
+
+        Rows that are `arranged` are written by the tasks that hold them, without a shuffle. So are
+        a stream's batches, in which each task has a short stretch of time.
+        """
         if load_id and self.has_load(load_id):
             # A stream with state saves that state only if its batch is computed.
             rows.write.format("noop").mode("append").save()
             return 0
-        if self._foreign_entries:
-            # Beside partition folders, Spark would pass over these without a word.
-            raise ValueError(f"{self.path} is not made of loads: it has {self._foreign_entries[0]}")
-        return self._write(rows, self._folder(load_id or new_load_id()))
+        self._require_loads()
+        load_id = load_id or new_load_id()
+        arranged = arranged or load_id.startswith(_BATCH_PREFIX)
+        return self.write_load(rows, load_id, self.folder_of(load_id), arranged)
 
     def has_load(self, load_id: str) -> bool:
-        return files.exists(self.spark, self._folder(load_id))
+        return files.exists(self.spark, self.folder_of(load_id))
+
+    def load_ids(self) -> list[str]:
+        names = files.names_matching(self.spark, self.path, "load_id=*")
+        return [unquote(name.removeprefix("load_id=")) for name in names]
 
     def read(self) -> DataFrame:
         return files.read_folder(self.spark, self.path, self.schema).select(*self.columns)
 
     def read_load(self, load_id: str) -> DataFrame:
-        rows = files.read_folder(self.spark, self._folder(load_id), self.schema)
+        rows = files.read_folder(self.spark, self.folder_of(load_id), self.schema)
         return rows.select(*self.columns)
 
     def read_stream(self, options: Mapping[str, object] | None = None) -> DataFrame:
         return files.stream_folder(self.spark, self.path, self.schema, options)
 
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """Read some parts without listing the files of the others."""
+        if not parts:
+            return files.empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
+
+    def read_with_part(self) -> DataFrame:
+        """The rows, each with the percent-encoded name of its `part`."""
+        self._require_loads()
+        rows = files.read_folder(self.spark, self.path, self.schema)
+        file = F.col("_metadata.file_path") if files.exists(self.spark, self.path) else F.lit("")
+        part = F.regexp_extract(file, f"({self._PART_PATTERN})/[^/]+$", 1)
+        return rows.select(*self.columns, part.alias("part"))
+
+    def folder_of(self, load_id: str) -> str:
+        return f"{self.path}/load_id={quote(load_id, safe='')}"
+
+    def write_load(self, rows: DataFrame, load_id: str, folder: str, arranged: bool = False) -> int:
+        """Write a load in this table's layout to `folder`, which is its own or is moved there."""
+        count = self._write(rows.select(*self.columns), folder, arranged)
+        self._own_loads.add(self.folder_of(load_id))
+        return count
+
+    def discard_if_own(self, part: str) -> bool:
+        """Delete a part if this very object wrote it, and tell whether it did."""
+        if f"{self.path}/{part.partition('/')[0]}" not in self._own_loads:
+            return False
+        file_system, location = files.locate(self.spark, f"{self.path}/{part}")
+        file_system.delete(location, True)
+        self._own_loads.discard(f"{self.path}/{part}")
+        return True
+
+    def _require_loads(self) -> None:
+        if self._foreign_entries:
+            # Beside partition folders, Spark would pass over these without a word.
+            raise ValueError(f"{self.path} is not made of loads: it has {self._foreign_entries[0]}")
+
     @cached_property
     def _foreign_entries(self) -> list[str]:
         visible = files.names_matching(self.spark, self.path, "[!_.]*")
         return [name for name in visible if not name.startswith("load_id=")]
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
-        return files.write_new_folder(rows.select(*self.columns), folder)
-
-    def _folder(self, load_id: str) -> str:
-        return f"{self.path}/load_id={quote(load_id, safe='')}"
+    def _write(self, rows: DataFrame, folder: str, arranged: bool) -> int:
+        return files.write_new_folder(rows, folder)
 
 
 class DatedLoadTable(LoadTable):
-    """A table whose loads are split by the UTC day of `time_column`, kept as `day_column`."""
+    """A table whose loads have a part for each UTC day of `time_column`, kept as `day_column`."""
+
+    _PART_PATTERN = "load_id=[^/]+/[^/]+"
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, time_column: str, day_column: str
@@ -116,14 +174,51 @@ class DatedLoadTable(LoadTable):
         """The rows and their day. A filter on the day skips the files of other days."""
         return self._with_day(files.read_folder(self.spark, self.path, self.schema))
 
+    def read_days(self, days: Collection[date | str]) -> DataFrame:
+        """The rows of some days, with their day. The files of other days are not even listed."""
+        wanted = set(map(str, days))
+        return self._read_listed(wanted.__contains__).where(on_days(self.day_column, days))
+
+    def read_since(self, first: date) -> DataFrame:
+        """Like `read_days`, for `first` and all days after it."""
+        rows = self._read_listed(lambda day: day >= str(first) or day.startswith("+"))
+        return rows.where(F.col(self.day_column) >= day_literal(first))
+
+    def days_of(self, load_id: str) -> list[str]:
+        """The days on which one load has rows, found without reading them."""
+        names = files.names_matching(self.spark, self.folder_of(load_id), "*=[!_]*")
+        return [name.partition("=")[2] for name in names]
+
+    def parts_by_day(self) -> dict[str, list[str]]:
+        """The parts of each day, which is written as in their names."""
+        self._require_loads()
+        parts = defaultdict(list)
+        for part in files.names_matching(self.spark, self.path, f"load_id=*/{self.day_column}=*"):
+            parts[part.rpartition("=")[2]].append(part)
+        return dict(parts)
+
+    def parts_before(self, day: date) -> dict[str, list[str]]:
+        """Like `parts_by_day`, for the days before `day`. A year above 9999 starts with a plus."""
+        listed = self.parts_by_day().items()
+        return {name: parts for name, parts in listed if name < str(day) and name[0] != "+"}
+
+    def _read_listed(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        parts = {} if self._foreign_entries else self.parts_by_day()
+        if not parts:
+            return self.read_with_day()
+        wanted = [part for day in filter(is_wanted, parts) for part in parts[day]]
+        return self._with_day(self.read_parts(wanted))
+
     def _with_day(self, rows: DataFrame) -> DataFrame:
         stored = self.day_column in rows.columns
         day = F.col(self.day_column).cast("date") if stored else utc_day(self.time_column)
         return rows.select(*self.columns, day.alias(self.day_column))
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
-        dated = self._with_day(rows.select(*self.columns))
-        return files.write_new_folder(dated, folder, [self.day_column])
+    def _write(self, rows: DataFrame, folder: str, arranged: bool) -> int:
+        """Without the shuffle, every task would write a file for every day."""
+        dated = self._with_day(rows)
+        gathered = dated if arranged else dated.hint("rebalance", self.day_column)
+        return files.write_new_folder(gathered, folder, [self.day_column])
 
 
 class UserTable(DatedLoadTable):
@@ -146,30 +241,46 @@ class UserTable(DatedLoadTable):
         earlier = self.spark.read.schema(self.schema).parquet(self.history)
         return self._with_day(earlier).unionByName(rows)
 
+    def read_with_part(self) -> DataFrame:
+        self._require_no_history()
+        return super().read_with_part()
+
+    def parts_by_day(self) -> dict[str, list[str]]:
+        self._require_no_history()
+        return super().parts_by_day()
+
+    def _require_no_history(self) -> None:
+        if self.history is not None:
+            raise ValueError(f"The rows in {self.history} are only read, and cannot be rewritten")
+
+    def _read_listed(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        return super()._read_listed(is_wanted) if self.history is None else self.read_with_day()
+
 
 class _StreamOutput(LoadTable):
     """A table in which later batches of one stream supersede earlier ones."""
 
     def publish(self, rows: DataFrame, batch: Batch) -> None:
         """Store the output of `batch`. Repeating a batch changes nothing."""
-        if batch.number == 0 and set(self._load_ids()) - {batch.load_id}:
+        if batch.number == 0 and set(self.load_ids()) - {batch.load_id}:
             raise ValueError(
                 f"{self.path} holds the output of another stream. "
                 "Resume from that stream's saved progress, or choose a new table."
             )
         self.append(rows, batch.load_id)
 
-    def _load_ids(self) -> list[str]:
-        names = files.names_matching(self.spark, self.path, "load_id=*")
-        return [name.removeprefix("load_id=") for name in names]
-
 
 class SnapshotTable(_StreamOutput):
     """A small table that a stream restates in full after every batch."""
 
+    def publish(self, rows: DataFrame, batch: Batch) -> None:
+        super().publish(rows, batch)
+        for folder in sorted(self._own_loads)[:-KEPT_SNAPSHOTS]:
+            self.discard_if_own(folder.rpartition("/")[2])
+
     def read(self) -> DataFrame:
         """The newest snapshot."""
-        if load_ids := self._load_ids():
+        if load_ids := self.load_ids():
             return self.read_load(load_ids[-1])
         return files.empty_frame(self.spark, self.schema)
 
@@ -178,7 +289,7 @@ class SnapshotTable(_StreamOutput):
         if batch.number == 0:
             return files.empty_frame(self.spark, self.schema)
         earlier = Batch(batch.stream_id, batch.number - 1)
-        return self.spark.read.schema(self.schema).parquet(self._folder(earlier.load_id))
+        return self.spark.read.schema(self.schema).parquet(self.folder_of(earlier.load_id))
 
 
 class ChangeTable(_StreamOutput):
@@ -196,6 +307,14 @@ class ChangeTable(_StreamOutput):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         super().publish(batch.label(changes), batch)
 
+    def publish_after_last_batch(self, rows: DataFrame) -> None:
+        """Add to the newest batch, once, some keys that it did not publish."""
+        if load_ids := self.load_ids():
+            last = load_ids[-1].removesuffix("-end")
+            number = F.lit(int(last.split("-")[1])).cast("bigint")
+            changes = rows.withColumns({"withdrawn": F.lit(False), "batch_no": number})
+            self.append(changes, f"{last}-end")
+
     def read_changes(self) -> DataFrame:
         """Everything ever published, with `withdrawn` and `batch_no`."""
         return super().read()

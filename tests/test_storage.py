@@ -1,3 +1,5 @@
+import os
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.sources import files, scratch
+from rollcall.sources import files, loads, scratch
 from rollcall.sources.dataset import stream_table
 from rollcall.sources.days import DayTable
 from rollcall.sources.loads import Batch, ChangeTable, LoadTable, SnapshotTable, UserTable
 from rollcall.sources.scratch import materialize, scratch_folder, short_lived_scratch
-from tests.builders import frame, user
+from tests.builders import at, deliver, frame, user
 from tests.results import records, values
 
 
@@ -65,6 +67,39 @@ def test_a_stream_takes_a_backlog_in_portions_and_skips_unfinished_loads(
     assert [batch.numInputRows for batch in query.recentProgress] == [2, 2, 2]
 
 
+def test_a_resumed_stream_takes_a_file_of_any_age(spark, tmp_path):
+    def catch_up():
+        stream = files.stream_folder(spark, str(tmp_path / "in"), "id bigint")
+        writer = stream.writeStream.trigger(availableNow=True)
+        writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/p").awaitTermination()
+
+    for number, days_old in enumerate([0, 30]):
+        deliver(tmp_path / "in", "id bigint", [{"id": number}])
+        os.utime(tmp_path / "in" / f"{number}.parquet", (time.time() - days_old * 86_400,) * 2)
+        catch_up()
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "id") == [0, 1]
+
+
+def test_a_bulk_load_has_a_file_per_day_and_a_dated_read_lists_only_its_days(spark, tmp_path):
+    table = UserTable(spark, str(tmp_path / "users"))
+    rows = [user(id=str(n), created_at=at(f"2024-01-0{n % 5 + 1}")) for n in range(200)]
+    table.append(frame(spark, schemas.USER, rows).repartition(8))
+    assert len(table.read().inputFiles()) == 5
+    one_day, last_two = table.read_days([date(2024, 1, 2)]), table.read_since(date(2024, 1, 4))
+    assert (len(one_day.inputFiles()), one_day.count()) == (1, 40)
+    assert (len(last_two.inputFiles()), last_two.count()) == (2, 80)
+
+
+def test_a_stream_keeps_few_of_its_own_snapshots_and_all_of_earlier_runs(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(loads, "KEPT_SNAPSHOTS", 2)
+    earlier, table = (SnapshotTable(spark, str(tmp_path / "table"), "id bigint") for _ in range(2))
+    for number in range(5):
+        (table if number else earlier).publish(spark.range(number, number + 1), Batch("s", number))
+    assert values(spark.read.parquet(table.path), "id") == [0, 3, 4]
+
+
 def test_a_user_table_may_hold_only_undated_rows(spark, tmp_path):
     table = UserTable(spark, str(tmp_path / "users"))
     table.append(frame(spark, schemas.USER, [user(created_at=None)]))
