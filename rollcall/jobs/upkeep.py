@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from rollcall import schemas
 from rollcall.functions.times import utc_day
 from rollcall.operators.skew import Lookup
-from rollcall.operators.versions import latest_versions, merge_versions
+from rollcall.operators.versions import latest_versions, merge_versions, superseding
 from rollcall.schemas import CREATED_DAY, USER_FIELDS
 from rollcall.sources.days import KeyedUserTable
 from rollcall.sources.files import exists
 from rollcall.sources.loads import UserTable
-from rollcall.sources.scratch import short_lived_scratch
+from rollcall.sources.rewrites import Rewrite
+from rollcall.sources.scratch import materialize, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +32,21 @@ def load_keyed_table(users: DataFrame, table: KeyedUserTable) -> None:
 def merge_users(incoming: DataFrame, table: KeyedUserTable) -> list[date | None]:
     """Insert new ids and update superseded rows, and list the days that were rewritten.
 
-    Of other days only the ids are read. Fresh events thus rewrite a small, recent part of the
-    table. Merging in any order, in pieces or twice gives the same table.
+    Only the days on which a row changes are rewritten, and of days without an incoming id only the
+    ids are read. Merging in any order, in pieces or twice gives the same table.
     """
     table.finish_interrupted_change()
-    rivals = table.read().join(incoming.select("id").distinct(), "id", "left_semi")
-    involved = rivals.select(CREATED_DAY).union(_dated(incoming).select(CREATED_DAY)).distinct()
-    days = [day for (day,) in involved.collect()]
-    if days:
-        table.replace_days(_dated(merge_versions(table.read_days(days), incoming)), days)
+    with short_lived_scratch(table.spark):
+        winners = materialize(latest_versions(incoming), "incoming")
+        rivals = table.read().join(winners, "id", "left_semi").select(CREATED_DAY)
+        stored = table.read_days([day for (day,) in rivals.distinct().collect()])
+        changes = materialize(superseding(stored, winners), "changes")
+
+        left = changes.where("replaced IS NOT NULL").select("replaced.created_at")
+        involved = left.union(changes.select("created_at")).select(utc_day("created_at"))
+        days = [day for (day,) in involved.distinct().collect()]
+        if days:
+            table.replace_days(_dated(merge_versions(table.read_days(days), changes)), days)
     log.info("The merge rewrote %d days", len(days))
     return days
 
@@ -73,11 +80,24 @@ def compact_table(rows: DataFrame, target: UserTable, file_bytes: int = FILE_BYT
         share = F.pmod(F.xxhash64("file_path", "row_index"), F.col("files"))
         file_no = (F.col("first_file") + share).cast("int").alias("file_no")
         placed = layout.join(rows).select(*USER_FIELDS, file_no)
-        count = target.append(placed.repartitionById(file_count, "file_no"), "compacted")
+        by_file = placed.repartitionById(file_count, "file_no")
+        count = target.append(by_file, "compacted", arranged=True)
     log.info("Compacted %d rows into at most %d files", count, file_count)
     return count
 
 
+def compact_closed_days(users: UserTable, first_open_day: date) -> list[str]:
+    """Merge the loads of each earlier day in place, and list those days. Ingest may keep running."""
+    Rewrite.resume(users)
+    parts = users.parts_before(first_open_day)
+    days = sorted(day for day in parts if len(parts[day]) > 1)
+    if days:
+        rewrite = Rewrite.begin(users, [part for day in days for part in parts[day]])
+        rewrite.commit(rewrite.rows())
+    log.info("Compacted %d days", len(days))
+    return days
+
+
 def _dated(users: DataFrame) -> DataFrame:
     return users.withColumn(CREATED_DAY, utc_day("created_at"))
 

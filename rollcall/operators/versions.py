@@ -98,6 +98,16 @@ def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def superseding(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The `incoming` rows that are new or beat the stored row, which they get as `replaced`.
+
+    Both sides have one row for each id.
+    """
+    rivals = stored.select("id", _precedence().alias("replaced"))
+    wins = F.col("replaced").isNull() | (_precedence() > F.col("replaced"))
+    return incoming.join(rivals, "id", "left").where(wins)
+
+
 def _precedence(*last_resort: str) -> Column:
     return F.struct("created_at", *_DETAILS, *last_resort)
 

@@ -59,16 +59,20 @@ class DayTable:
         """
         change = f"{self.path}/_changes/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
         arranged = self._arrange(rows.select(*self.columns))
-        files.write_new_folder(arranged, f"{change}/new", [self.day_column])
-        self._swap_in(change, cleared={self._folder_name(day) for day in days})
+        files.write_new_folder(arranged, f"{change}/staged", [self.day_column])
+        # Once `new` exists, the change says all that a later attempt needs to complete it.
+        for name in set(map(self._folder_name, days)) - self._folder_names(f"{change}/staged"):
+            files.make_folder(self.spark, f"{change}/emptied/{name}")
+        files.move(self.spark, f"{change}/staged", f"{change}/new")
+        self._swap_in(change)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather small days into one file each and split large ones across tasks."""
         return rows.hint("rebalance", self.day_column)
 
-    def _swap_in(self, change: str, cleared: Collection[str] = ()) -> None:
-        incoming = self._folder_names(f"{change}/new")
-        outgoing = self._folder_names(self.path) & {*incoming, *cleared}
+    def _swap_in(self, change: str) -> None:
+        incoming, emptied = (self._folder_names(f"{change}/{name}") for name in ("new", "emptied"))
+        outgoing = self._folder_names(self.path) & (incoming | emptied)
         files.move_entries(self.spark, outgoing, self.path, f"{change}/old")
         files.move_entries(self.spark, incoming, f"{change}/new", self.path)
 

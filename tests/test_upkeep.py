@@ -59,6 +59,49 @@ def test_a_merge_that_is_cut_off_between_its_moves_loses_no_row(spark, tmp_path,
     assert values(table.read(), "outcome", "id") == ["inserted", "unchanged"]
 
 
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_a_row_that_leaves_its_day_is_stored_once_after_a_stop_and_another_merge(
+    spark, tmp_path, monkeypatch, moves_before_the_stop
+):
+    table = KeyedUserTable(spark, str(tmp_path / "users"))
+    upkeep.load_keyed_table(frame(spark, schemas.USER, [user(id="a")]), table)
+    allowed = iter([files.move_entries] * moves_before_the_stop)
+    moved, other = (user(id=name, created_at=at("2024-01-20")) for name in "ab")
+
+    def move_while_allowed(session, names, source, target):
+        if names:
+            next(allowed)(session, names, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "move_entries", move_while_allowed)
+        upkeep.merge_users(frame(spark, schemas.USER, [moved]), table)
+    upkeep.merge_users(frame(spark, schemas.USER, [other]), table)
+
+    assert_same_rows(records(table.read().select(*USER_FIELDS)), [moved, other])
+
+
+def test_a_merge_that_changes_nothing_rewrites_no_file(spark, tmp_path):
+    table = KeyedUserTable(spark, str(tmp_path / "users"))
+    rows = frame(spark, schemas.USER, [user(), user(created_at=at("2024-01-01")), user(id="b")])
+    upkeep.merge_users(rows, table)
+    before = set(tmp_path.rglob("*"))
+    assert upkeep.merge_users(rows, table) == []
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_closed_days_are_compacted_in_place_and_their_loads_stay_known(spark, tmp_path):
+    users = UserTable(spark, str(tmp_path / "users"))
+    rows = [user(), user(created_at=at("2024-01-16"))]
+    for load_id in ("first", "second load"):
+        users.append(frame(spark, schemas.USER, rows), load_id)
+
+    assert upkeep.compact_closed_days(users, date(2024, 1, 16)) == ["2024-01-15"]
+
+    assert [len(parts) for _, parts in sorted(users.parts_by_day().items())] == [1, 2]
+    assert users.append(frame(spark, schemas.USER, rows), "first") == 0
+    assert_same_rows(records(users.read()), rows * 2)
+
+
 @pytest.mark.parametrize(("files_worth", "expected_files"), [(100, 1), (2.5, 3), (0.01, 6)])
 def test_compaction_keeps_the_rows_and_sizes_the_files(
     spark, tmp_path, files_worth, expected_files
