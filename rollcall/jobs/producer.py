@@ -1,6 +1,7 @@
 """Jobs that write the user topic."""
 
 import logging
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -13,6 +14,7 @@ from rollcall.operators import messages as wire
 from rollcall.operators.responses import map_responses, mapped, rejected, stamp
 from rollcall.sources.loads import RowSink
 from rollcall.sources.registry import USER_SUBJECT
+from rollcall.sources.scratch import cached
 from rollcall.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -49,12 +51,14 @@ def produce(
     A response that yields no user never stops the job. It is counted, and kept in `rejects` with
     its body and reason if that table is given.
     """
-    outcomes = map_responses(responses)
+    body_if_needed = F.when(F.col("reason").isNotNull(), F.col("body"))
+    outcomes = map_responses(responses).withColumn("body", body_if_needed)
     seen = Observation()
-    counted = outcomes.observe(seen, F.count("reason").alias("skipped"))
-    sent = topic.publish(to_messages(counted, schema, clock), load_id)
-    if rejects and seen.get["skipped"]:
-        rejects.append(rejected(outcomes), load_id)
+    with cached(outcomes) if rejects else nullcontext():
+        counted = outcomes.observe(seen, F.count("reason").alias("skipped"))
+        sent = topic.publish(to_messages(counted, schema, clock), load_id)
+        if rejects and seen.get["skipped"]:
+            rejects.append(rejected(outcomes), load_id)
     return _report("responses", Delivery(sent, seen.get["skipped"]))
 
 
@@ -95,8 +99,10 @@ def migrate(
     resolved = wire.fit_to(wire.decode_by_writer(messages, registry, subject), target)
     outcomes = resolved.withColumnsRenamed({"version_no": "from_version", "status": "reason"})
     ok = F.col("reason") == "ok"
-    sent = topic.publish(outcomes.where(ok).withColumn("msg_value", encode_frame(target)), load_id)
-    skipped = rejects.append(outcomes.where(~ok), load_id)
+    with cached(outcomes):
+        migrated = outcomes.where(ok).withColumn("msg_value", encode_frame(target))
+        sent = topic.publish(migrated, load_id)
+        skipped = rejects.append(outcomes.where(~ok), load_id)
     return _report("old messages", Delivery(sent, skipped))
 
 

@@ -1,4 +1,4 @@
-"""Jobs that work off the dead-letter topic."""
+"""Jobs that work off the dead-letter topic, and deliver what reached neither sink."""
 
 import logging
 from collections.abc import Sequence
@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.operators.dead_letters import not_yet_landed, open_envelopes, restore_letters
-from rollcall.operators.quality import ERRORS, Rule, also_dated, passes
+from rollcall.functions.avro import RecordSchema
+from rollcall.operators.dead_letters import envelopes, not_yet_landed, restore_letters
+from rollcall.operators.messages import decode_messages
+from rollcall.operators.offsets import positioned
+from rollcall.operators.periods import created_on, creation_days
+from rollcall.operators.quality import ERRORS, Rule, also_dated, passes, split_tagged, tag_errors
 from rollcall.schemas import POSITION_FIELDS
-from rollcall.sources.loads import RowSink, RowStore
-from rollcall.sources.scratch import materialize, short_lived_scratch
+from rollcall.sources.loads import LoadTable, RowSink, RowStore, new_load_id
+from rollcall.sources.scratch import cached, materialize, materialize_counted, short_lived_scratch
+from rollcall.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +26,10 @@ RESTORED_LETTER = (
     f"{ERRORS} array<string>, batch_id bigint"
 )
 
+# The batch id in the letters of recovered records, which no batch of the consumer carried.
+NO_BATCH = -1
+_DELIVERED = "-delivered"
+
 
 class Unpacking(NamedTuple):
     """How many letters went to each table."""
@@ -36,13 +45,23 @@ class Replay(NamedTuple):
     kept_for_later: int
 
 
+class Recovery(NamedTuple):
+    """Messages that do not decode, and distinct records that had, and had not, been delivered."""
+
+    undecodable: int
+    already_delivered: int
+    recovered: int
+
+
 def unpack_letters(letters: DataFrame, typed: RowSink, quarantine: RowSink) -> Unpacking:
     """Store readable letters as typed rows, and the others with their raw value."""
     readable = F.col("readable")
-    report = Unpacking(
-        readable=typed.append(restore_letters(letters).where(readable)),
-        unreadable=quarantine.append(open_envelopes(letters, fields=()).where(~readable)),
-    )
+    raw_if_needed = F.when(~readable, F.col("msg_value"))
+    with cached(restore_letters(letters).withColumn("msg_value", raw_if_needed)) as restored:
+        report = Unpacking(
+            readable=typed.append(restored.where(readable)),
+            unreadable=quarantine.append(restored.where(~readable)),
+        )
     log.info("Unpacked %d letters; %d were unreadable", *report)
     return report
 
@@ -60,7 +79,7 @@ def replay_letters(
     `leftovers`. Running the job again adds nothing to either table.
     """
     fit = F.col("readable") & passes(also_dated(rules))
-    restored = restore_letters(letters).withColumn("fit", fit).drop(ERRORS, "batch_id")
+    restored = restore_letters(positioned(letters)).withColumn("fit", fit).drop(ERRORS, "batch_id")
     with short_lived_scratch(letters.sparkSession):
         raw_if_needed = F.when(~F.col("fit"), F.col("msg_value"))
         restored = materialize(restored.withColumn("msg_value", raw_if_needed), "letters")
@@ -73,3 +92,51 @@ def replay_letters(
         )
     log.info("Recovered %d sign-ups and kept %d letters for later", *report)
     return report
+
+
+def recover_missed(
+    messages: DataFrame,
+    schema: RecordSchema,
+    rules: Sequence[Rule],
+    users: RowStore,
+    dead_letters: Topic,
+    journal: LoadTable,
+) -> Recovery:
+    """Deliver each distinct record of `messages` whose id and time are in neither sink.
+
+    The missed records and their labels are noted in `journal` before either sink gets them. Two
+    versions may share id and time, so after a stop between the two writes the sinks alone could not
+    tell what is missing. Only the days that the topic covers are read from the user table.
+    """
+    _deliver(journal, users, dead_letters)
+    with short_lived_scratch(messages.sparkSession):
+        tallies = decode_messages(messages, schema).groupBy("decoded", *schema.names).count()
+        tallies = materialize(tallies, "records")
+        failures = F.zeroifnull(F.sum(F.when(~F.col("decoded"), F.col("count"))))
+        undecodable, count = tallies.agg(failures, F.count_if("decoded")).first()
+        records = tallies.where("decoded")
+
+        landed = created_on(users.read(), creation_days(records)).select("id", "created_at")
+        lettered = restore_letters(dead_letters.read(), ["created_at"]).where("readable")
+        delivered = landed.union(lettered.select("msg_key", "created_at")).distinct()
+        missed, missing = materialize_counted(
+            records.join(delivered, ["id", "created_at"], "left_anti"), "missed"
+        )
+        if missing:
+            journal.append(tag_errors(missed, rules), new_load_id())
+    _deliver(journal, users, dead_letters)
+
+    report = Recovery(undecodable, count - missing, missing)
+    log.info("%d messages do not decode; %d records were delivered and %d recovered", *report)
+    return report
+
+
+def _deliver(journal: LoadTable, users: RowSink, dead_letters: Topic) -> None:
+    """Send the journal's open loads to the sinks, and close each by an empty load beside it."""
+    noted = set(journal.load_ids())
+    for load_id in sorted(noted):
+        if not load_id.endswith(_DELIVERED) and f"{load_id}{_DELIVERED}" not in noted:
+            valid, invalid = split_tagged(journal.read_load(load_id))
+            users.append(valid, load_id)
+            dead_letters.publish(envelopes(invalid, NO_BATCH, valid.columns), load_id)
+            journal.append(invalid.limit(0), f"{load_id}{_DELIVERED}")

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from rollcall.functions.columns import first_that_applies
 from rollcall.operators.periods import created_on, creation_days
 from rollcall.operators.skew import Lookup
+from rollcall.schemas import POSITION_FIELDS
 from rollcall.sources.scratch import materialize
 
 # How many consecutive offsets of a partition are examined by one task.
 OFFSETS_PER_BLOCK = 65_536
 
 
+def positioned(messages: DataFrame) -> DataFrame:
+    """The same messages, for a job that tells them apart by position. A missing one fails it."""
+    refusal = F.raise_error("A message has no partition or offset")
+    return messages.withColumns({name: F.coalesce(name, refusal) for name in POSITION_FIELDS})
+
+
 def offset_gaps(messages: DataFrame, log: Sequence[str] = ("msg_partition",)) -> DataFrame:
     """The absent ranges between neighbouring offsets of each `log`, and the times around them.
 
@@ -80,7 +87,8 @@ def newest_per_key(messages: DataFrame) -> DataFrame:
     """
     last = F.max_by(F.struct("msg_offset", "appended_at", "msg_value"), "msg_offset")
     survivors = (
-        messages.where(F.col("msg_key").isNotNull())
+        positioned(messages)
+        .where(F.col("msg_key").isNotNull())
         .groupBy("msg_key", "msg_partition")
         .agg(last.alias("last"))
         .select("msg_partition", "msg_key", "last.*")

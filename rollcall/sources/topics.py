@@ -5,6 +5,7 @@ runs on either.
 """
 
 from collections.abc import Mapping
+from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,7 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall import schemas
+from rollcall.sources import files
 from rollcall.sources.loads import LoadTable
+from rollcall.sources.scratch import cached
+
+_NEXT_OFFSET = "_next-offset-"
 
 
 class Topic(Protocol):
@@ -32,8 +37,11 @@ class FolderTopic:
     """A topic kept as files, such as an archive of a broker's topic or a stand-in for one.
 
     Publishing the same load id twice sends once. A stream reads the folder from its beginning,
-    with `read_options` such as `maxFilesPerTrigger` setting the size of a batch. Positions are
-    the broker's business: messages keep those they come with, and others get none.
+    with `read_options` such as `maxFilesPerTrigger` setting the size of a batch.
+
+    Messages that come with positions keep them. Others get consecutive offsets in partition 0,
+    above all earlier ones. The next free offset is the name of an empty file, which a writer
+    renames before it writes, so a failed write leaves a gap and never a position used twice.
     """
 
     def __init__(
@@ -43,23 +51,54 @@ class FolderTopic:
         schema: str = schemas.MESSAGE,
         read_options: Mapping[str, object] | None = None,
     ):
-        self._table = LoadTable(spark, path, schema)
+        self.table = LoadTable(spark, path, schema)
         self._read_options = read_options
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> int:
-        defaults = {
-            "msg_partition": F.lit(None).cast("bigint"),
-            "msg_offset": F.lit(None).cast("bigint"),
-            "appended_at": F.current_timestamp(),
-        }
-        absent = {name: value for name, value in defaults.items() if name not in messages.columns}
-        return self._table.append(messages.withColumns(absent), load_id)
+        if "appended_at" not in messages.columns:
+            messages = messages.withColumn("appended_at", F.current_timestamp())
+        if load_id and self.table.has_load(load_id):
+            return self.table.append(messages, load_id)
+        if "msg_offset" in messages.columns:
+            if (free := self._saved_next_offset()) is not None:
+                self._reserve(_end_offset(messages) - free)
+            return self.table.append(messages, load_id)
+        with cached(messages.withColumn("msg_offset", F.monotonically_increasing_id())) as held:
+            return self.table.append(self._positioned(held), load_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     def read_stream(self) -> DataFrame:
-        return self._table.read_stream(self._read_options)
+        return self.table.read_stream(self._read_options)
+
+    def _positioned(self, numbered: DataFrame) -> DataFrame:
+        """Close the gaps between Spark's increasing ids, which start anew every 2**33 per task."""
+        task = F.shiftright("msg_offset", 33).cast("int")
+        sizes = dict(numbered.groupBy(task).count().collect())
+        in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+        firsts = accumulate(in_order, initial=self._reserve(sum(sizes.values())))
+        first = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")[task]
+        offset = first + F.col("msg_offset").bitwiseAND(2**33 - 1)
+        return numbered.withColumns({"msg_partition": F.lit(0).cast("bigint"), "msg_offset": offset})
+
+    def _saved_next_offset(self) -> int | None:
+        names = files.names_matching(self.table.spark, self.table.path, f"{_NEXT_OFFSET}*")
+        return max((int(name.removeprefix(_NEXT_OFFSET)) for name in names), default=None)
+
+    def _reserve(self, count: int) -> int:
+        """Take `count` offsets, and give the first."""
+        spark, marker = self.table.spark, f"{self.table.path}/{_NEXT_OFFSET}"
+        if (first := self._saved_next_offset()) is None:
+            first = _end_offset(self.read()) if files.exists(spark, self.table.path) else 0
+            files.write_text(spark, f"{marker}{first}", "")
+        if count > 0:
+            files.move(spark, f"{marker}{first}", f"{marker}{first + count}")
+        return first
+
+
+def _end_offset(messages: DataFrame) -> int:
+    return messages.agg(F.max("msg_offset") + 1).first()[0] or 0
 
 
 class KafkaTopic:

@@ -15,6 +15,7 @@ from rollcall.functions.avro import RecordSchema
 from rollcall.functions.times import instant
 from rollcall.operators.dead_letters import envelopes
 from rollcall.operators.messages import outcome_counts, screen_messages
+from rollcall.operators.offsets import positioned
 from rollcall.operators.quality import ERRORS, signup_rules, split_tagged
 from rollcall.operators.skew import Lookup
 from rollcall.schemas import POSITION_FIELDS
@@ -102,10 +103,14 @@ def start_consumer(
     is for stored topics with offsets; a Kafka topic skips its backlog by itself.
     """
     consumer = Consumer(latest_schema(registry, subject), users, dead_letters, as_of, metrics)
-    messages = topic.read_stream()
-    if skip_before is not None:
-        messages = fix_backlog(topic, skip_before, progress).join(messages).where(~in_backlog())
-    return consumer.start(messages, progress)
+    return consumer.start(stream_of(topic, progress, skip_before), progress)
+
+
+def stream_of(topic: Topic, progress: Progress, skip_before: datetime | None = None) -> DataFrame:
+    """The topic as a stream, if asked without the backlog that `fix_backlog` settles."""
+    if skip_before is None:
+        return topic.read_stream()
+    return fix_backlog(topic, skip_before, progress).join(topic.read_stream()).where(~in_backlog())
 
 
 def fix_backlog(topic: Topic, started_at: datetime, progress: Progress) -> Lookup:
@@ -114,7 +119,7 @@ def fix_backlog(topic: Topic, started_at: datetime, progress: Progress) -> Looku
     The answer is saved with the progress on the first call. Later calls give that answer again,
     so a restart cannot skip what arrived while the consumer was down.
     """
-    messages = topic.read()
+    messages = positioned(topic.read())
     saved = LoadTable(messages.sparkSession, f"{progress.location}/backlog", _BACKLOG)
     if not saved.has_load("first-start"):
         earlier = messages.where(F.col("appended_at") < instant(started_at))

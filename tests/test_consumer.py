@@ -10,6 +10,9 @@ from pyspark.errors import StreamingQueryException
 from rollcall import schemas
 from rollcall.functions.avro import user_schema
 from rollcall.jobs.chain import Outputs, run_chain
+from rollcall.jobs.recovery import replay_letters
+from rollcall.operators.offsets import newest_per_key
+from rollcall.operators.quality import signup_rules
 from rollcall.sources.database import Database, DatabaseUserTable
 from rollcall.sources.dataset import read_table
 from rollcall.sources.loads import LoadTable
@@ -162,3 +165,36 @@ def test_the_chain_accounts_for_every_response(spark, small_data, tmp_path):
     summed = sum(values(outputs.summary.read(), "user_count"))
     assert summed + outputs.dead_letters.read().count() + report.skipped == responses.count()
     assert (report.recent_count, report.healthy) == (0, False)
+
+
+def test_the_flows_own_topics_can_be_replayed_compacted_and_skipped(spark, small_data, flow):
+    out = flow.outputs
+    inputs = [read_table(spark, small_data, name) for name in ("api_responses", "schema_versions")]
+    sent = sum(run_chain(*inputs, out, CLOCK).sent for _ in range(2))
+    assert values(out.topic.read(), "msg_offset") == list(range(sent))
+    assert newest_per_key(out.topic.read()).count() == sent
+    assert sum(values(out.summary.read(), "user_count")) == out.users.read().count()
+
+    leftovers = LoadTable(spark, str(flow.folder / "leftovers"), schemas.DEAD_LETTER)
+    first, second = (
+        replay_letters(out.dead_letters.read(), signup_rules(CLOCK), out.users, leftovers)
+        for _ in range(2)
+    )
+    assert first.kept_for_later > 0 and second == (0, 0)
+
+    afresh = Progress.until_caught_up(str(flow.folder / "afresh"))
+    assert sum(flow.run(progress=afresh, skip_before=datetime.now(UTC))) == sent
+
+
+def test_new_offsets_lie_above_those_that_messages_came_with(spark, flow):
+    topic, own = flow.outputs.topic, frame(spark, schemas.MESSAGE, log_entries([VALID] * 3))
+    bare = own.select("msg_key", "msg_value").repartition(5)
+    for messages in (own, bare, own.withColumn("msg_offset", own.msg_offset + 10), bare):
+        topic.publish(messages)
+    assert values(topic.read(), "msg_offset") == [*range(6), *range(10, 16)]
+
+
+def test_a_message_without_a_position_is_not_compacted_away(spark):
+    unplaced = frame(spark, schemas.MESSAGE, [{"msg_key": b"a", "msg_value": VALID}])
+    with pytest.raises(Exception, match="no partition or offset"):
+        newest_per_key(unplaced).collect()
