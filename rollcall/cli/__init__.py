@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from rollcall.cli import flow, plans, upkeep, watch
 from rollcall.jobs.health import StaleTableError
 from rollcall.session import build_session
+from rollcall.sources.database import JDBC_DRIVER_SETTING
 
 log = logging.getLogger(__name__)
 
@@ -16,6 +17,7 @@ COMMANDS = (*flow.COMMANDS, *upkeep.COMMANDS, *watch.COMMANDS, plans.plan)
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and give its exit status."""
     parser = ArgumentParser(prog="rollcall", description="Sign-up data jobs on Spark.")
+    parser.add_argument("--jdbc-driver", metavar="CLASS", help="such as org.postgresql.Driver")
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command in COMMANDS:
         command.add_to(choices)
@@ -27,8 +29,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s: %(message)s")
     logging.getLogger("rollcall").setLevel(logging.INFO)
+    spark = build_session(f"rollcall {args.command}")
+    if args.jdbc_driver:
+        spark.conf.set(JDBC_DRIVER_SETTING, args.jdbc_driver)
     try:
-        args.run(build_session(f"rollcall {args.command}"), args)
+        args.run(spark, args)
     except StaleTableError as stale:
         log.error("%s", stale)
         return 1

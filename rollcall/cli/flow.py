@@ -18,7 +18,7 @@ from rollcall.cli.options import (
     registry_of,
     schema_of,
 )
-from rollcall.functions.times import DAY
+from rollcall.functions.times import DAY, as_utc
 from rollcall.jobs import producer
 from rollcall.jobs.chain import Outputs, run_chain
 from rollcall.jobs.health import check_freshness
@@ -26,7 +26,7 @@ from rollcall.jobs.rollup import backfill
 from rollcall.sources.loads import LoadTable
 from rollcall.sources.locations import open_summary, open_topic, open_users, read_users
 from rollcall.sources.responses import read_responses, stream_responses
-from rollcall.streaming.consumer import BATCH_METRICS, Consumer
+from rollcall.streaming.consumer import BATCH_METRICS, Consumer, stream_of
 from rollcall.streaming.producer import TALLY, start_producer
 
 _RESPONSES = locations("responses") | {
@@ -37,6 +37,7 @@ _REJECTS = {"--rejects": {"help": "a table for the responses that are skipped"}}
 _BATCHES = {
     "--metrics": {"help": "a table for the counts of each batch"},
     "--batch-size": {"type": int, "help": "the most messages (Kafka) or files in a batch"},
+    "--from-latest": {"action": "store_true", "help": "a first start skips a folder's backlog"},
 }
 _DAYS = {
     "--date": {"type": date.fromisoformat, "help": "default: yesterday, in UTC"},
@@ -73,29 +74,33 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 @command(locations("topic", "users", "dead-letters") | STREAM | SCHEMA | CLOCK | _BATCHES)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the topic's valid sign-ups and dead-letter the rest."""
+    schema, progress = schema_of(spark, args), progress_of(args)
     consumer = Consumer(
-        schema_of(spark, args),
-        open_users(spark, args.users),
+        schema,
+        open_users(spark, args.users, schema.spark_type),
         open_topic(spark, args.dead_letters, schemas.DEAD_LETTER),
         args.as_of,
         metrics=args.metrics and LoadTable(spark, args.metrics, BATCH_METRICS),
     )
-    messages = open_topic(spark, args.topic, batch_size=args.batch_size).read_stream()
-    consumer.start(messages, progress_of(args)).awaitTermination()
+    topic = open_topic(spark, args.topic, batch_size=args.batch_size)
+    messages = stream_of(topic, progress, datetime.now(UTC) if args.from_latest else None)
+    consumer.start(messages, progress).awaitTermination()
 
 
 @command(locations("users", "summary") | _DAYS)
 def rollup(spark: SparkSession, args: Namespace) -> None:
     """Recount one day, or a range of days, in the summary."""
     first = args.date or datetime.now(UTC).date() - DAY
-    users, summary = read_users(spark, args.users), open_summary(spark, args.summary)
-    backfill(first, args.through or first, users, summary)
+    last = args.through or first
+    users, summary = read_users(spark, args.users, first, last), open_summary(spark, args.summary)
+    backfill(first, last, users, summary)
 
 
 @command(locations("users") | CLOCK | {"--minutes": {"type": int, "default": 60}})
 def freshness(spark: SparkSession, args: Namespace) -> None:
     """Exit with status 1 unless a sign-up was created recently."""
-    check_freshness(read_users(spark, args.users), args.as_of, timedelta(minutes=args.minutes))
+    clock, look_back = as_utc(args.as_of or datetime.now(UTC)), timedelta(minutes=args.minutes)
+    check_freshness(read_users(spark, args.users, (clock - look_back).date()), clock, look_back)
 
 
 @command(_RESPONSES | locations("registry", "output") | CLOCK)

@@ -1,35 +1,63 @@
 """The user table and the daily summary in a relational database, over JDBC."""
 
+import logging
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from itertools import accumulate
+from math import ceil
 from urllib.parse import quote, urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall import schemas
-from rollcall.functions.times import as_utc, day_end, midnight, on_days
+from rollcall.functions.times import as_utc, day_end, day_literal, midnight, on_days, utc_day
 from rollcall.session import runs_in_one_process
 from rollcall.sources.files import empty_frame
-from rollcall.sources.scratch import scratch_folder
+from rollcall.sources.scratch import cached, scratch_folder
+
+log = logging.getLogger(__name__)
+
+# The session settings that name the database of the plans, and the class of any JDBC driver.
+JDBC_URL_SETTING = "spark.rollcall.jdbc.url"
+JDBC_DRIVER_SETTING = "spark.rollcall.jdbc.driver"
+
+# A load is staged and moved in pieces of about this many rows, each in a transaction of its own.
+ROWS_PER_TRANSACTION = 1_000_000
 
 _COUNTRY_TYPE = "VARCHAR(32000)"
+_SUMMARY_COLUMNS = ("run_date", "country", "user_count")
 _LOADS = "rollcall_loads"
 _STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. `options` are Spark's JDBC options, such as `user`."""
+    """How to reach a database. `options` are Spark's JDBC options, such as `user` and `driver`."""
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @classmethod
+    def at(cls, spark: SparkSession, url: str, login: Mapping[str, str] | None = None) -> "Database":
+        """The database at `url`, through the driver class that the session names, if any."""
+        driver = spark.conf.get(JDBC_DRIVER_SETTING, None)
+        return cls(spark, url, {**(login or {}), **({"driver": driver} if driver else {})})
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that the session names, or else an embedded one."""
+        if url := spark.conf.get(JDBC_URL_SETTING, None):
+            return cls.at(spark, url)
+        log.warning("%s is not set; using a database private to this process", JDBC_URL_SETTING)
+        return cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside this JVM, for trying the jobs out without a server.
@@ -88,6 +116,10 @@ class Database:
     @contextmanager
     def transaction(self) -> Iterator:
         """A JDBC `Statement` whose work is committed if the block succeeds, and else undone."""
+        if driver := self.options.get("driver"):
+            # `DriverManager` does not see a jar from `--packages` until Spark has registered it.
+            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(driver)
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
@@ -106,26 +138,31 @@ class Database:
 class DatabaseUserTable:
     """Landed sign-ups in a table without a key.
 
-    The executors fill a staging table, and one transaction then moves its rows over and notes
-    the load's id in the table `rollcall_loads`. A load thus arrives whole, and at most once.
+    For each piece of a load the executors fill a staging table, and one transaction then moves its
+    rows over and notes the piece in the table `rollcall_loads`. A row's piece follows from its
+    content, so a load that is repeated after a stop adds exactly the pieces that are missing.
     """
 
-    def __init__(self, database: Database, name: str = "created_users"):
+    def __init__(self, database: Database, name: str = "created_users", schema: str = schemas.USER):
         self.database = database
         self.name = name
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Insert `rows` and count them. Without any, the database is not contacted."""
-        rows = rows.select(*schemas.USER_FIELDS)
-        count = rows.count()
-        if not count or (load_id and self.has_load(load_id)):
-            return 0
-        for _ in range(_STAGING_ATTEMPTS):
-            with self.database.staged(rows) as staging:
-                if self.database.count(staging) == count:
-                    self._move_in(staging, load_id)
-                    return count
-        raise RuntimeError(f"Could not stage exactly {count} rows; are tasks being run twice?")
+        with cached(rows.select(*self.columns)) as rows:
+            count, unsafe = rows.agg(F.count("*"), F.count_if(_in_calendar_gap(rows))).first()
+            if unsafe:
+                raise ValueError("JDBC would shift times from 1582-10-05 to 1582-10-14 to other days")
+            pieces = ceil(count / ROWS_PER_TRANSACTION)
+            if pieces == 1:
+                return self._append_piece(rows, count, load_id)
+            added = 0
+            for number in range(pieces):
+                piece = rows.where(F.pmod(F.xxhash64(*self.columns), F.lit(pieces)) == number)
+                added += self._append_piece(piece, piece.count(), load_id and f"{load_id}#{number}")
+            return added
 
     def has_load(self, load_id: str) -> bool:
         noted = f'{_LOADS} WHERE "load" = {self._load_key(load_id)}'
@@ -138,7 +175,7 @@ class DatabaseUserTable:
         lies beyond it. By default it is the days that hold the bulk of the rows.
         """
         if not self.database.has_table(self.name):
-            return empty_frame(self.database.spark, schemas.USER)
+            return empty_frame(self.database.spark, self.schema)
         start, end = period or self._busy_period()
         reader = self.database.reader().options(
             dbtable=self.name,
@@ -147,12 +184,22 @@ class DatabaseUserTable:
             upperBound=as_utc(end).isoformat(),
             numPartitions=self.database.max_connections,
         )
-        return reader.load().select(*schemas.USER_FIELDS)
+        return reader.load().select(*self.columns)
+
+    def _append_piece(self, rows: DataFrame, count: int, load_id: str | None) -> int:
+        if load_id and self.has_load(load_id):
+            return 0
+        for _ in range(_STAGING_ATTEMPTS):
+            with self.database.staged(rows) as staging:
+                if self.database.count(staging) == count:
+                    self._move_in(staging, load_id)
+                    return count
+        raise RuntimeError(f"Could not stage exactly {count} rows; are tasks being run twice?")
 
     def _move_in(self, staging: str, load_id: str | None) -> None:
-        self.database.insert(empty_frame(self.database.spark, schemas.USER), self.name)
+        self.database.insert(empty_frame(self.database.spark, self.schema), self.name)
         first_note = load_id and not self.database.has_table(_LOADS)
-        columns = ", ".join(f'"{name}"' for name in schemas.USER_FIELDS)
+        columns = ", ".join(f'"{name}"' for name in self.columns)
         with self.database.transaction() as statement:
             if first_note:
                 statement.execute(f'CREATE TABLE {_LOADS} ("load" VARCHAR(500) PRIMARY KEY)')
@@ -191,7 +238,7 @@ class DatabaseSummaryTable:
     def read(self) -> DataFrame:
         if not self.database.has_table(self.name):
             return empty_frame(self.database.spark, schemas.DAILY_COUNT)
-        return self.database.reader().option("dbtable", self.name).load()
+        return self.database.reader().option("dbtable", self.name).load().select(*_SUMMARY_COLUMNS)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         return self.read().where(on_days("run_date", days))
@@ -201,23 +248,46 @@ class DatabaseSummaryTable:
 
         The executors fill a staging table, and one transaction then moves its rows over.
         """
-        with self.database.staged(rows.select("run_date", "country", "user_count")) as staging:
+        with self.database.staged(rows.select(*_SUMMARY_COLUMNS)) as staging:
             self._swap_in(staging, days)
 
     def _swap_in(self, staging: str, days: Collection[date]) -> None:
         absent = not self.database.has_table(self.name)
         with self.database.transaction() as statement:
             if absent:
-                statement.execute(
-                    f'CREATE TABLE {self.name} ("run_date" DATE NOT NULL, '
-                    f'"country" {_COUNTRY_TYPE} NOT NULL, "user_count" INTEGER NOT NULL, '
-                    'PRIMARY KEY ("run_date", "country"))'
-                )
+                statement.execute(self._definition())
             clear = f'DELETE FROM {self.name} WHERE "run_date"'
             statement.execute(f'{clear} IN (SELECT "run_date" FROM {staging})')
             for day in days:
                 statement.execute(f"{clear} = CAST('{day.isoformat()}' AS DATE)")
-            statement.execute(
-                f'INSERT INTO {self.name} ("run_date", "country", "user_count") SELECT DISTINCT '
-                f'"run_date", CAST("country" AS {_COUNTRY_TYPE}), "user_count" FROM {staging}'
+            self.write_rows(statement, staging)
+
+    def write_rows(self, statement, staging: str) -> None:
+        """The second half of the transaction. A task that ran twice has staged its rows twice."""
+        country = f'CAST("country" AS {_COUNTRY_TYPE})'
+        statement.execute(
+            f'INSERT INTO {self.name} ("run_date", "country", "user_count") '
+            f'SELECT "run_date", "name", "user_count" FROM (SELECT DISTINCT "run_date", '
+            f'{country} AS "name", LENGTH({country}) AS "size", "user_count" FROM {staging}) staged'
+        )
+
+    def _definition(self) -> str:
+        key = 'PRIMARY KEY ("run_date", "country")'
+        if self.database.url.startswith("jdbc:derby:"):
+            # Derby ignores trailing spaces when it compares, so the length is part of its key.
+            key = (
+                '"size" INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("country")), '
+                'PRIMARY KEY ("run_date", "country", "size")'
             )
+        return (
+            f'CREATE TABLE {self.name} ("run_date" DATE NOT NULL, '
+            f'"country" {_COUNTRY_TYPE} NOT NULL, "user_count" INTEGER NOT NULL, {key})'
+        )
+
+
+def _in_calendar_gap(rows: DataFrame) -> Column:
+    """Whether a row has a time on the ten days that the calendar of `java.sql.Timestamp` lacks."""
+    zone = rows.sparkSession._jvm.java.util.TimeZone.getDefault().getID()
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    days = F.array(*(utc_day(F.from_utc_timestamp(name, zone)) for name in times))
+    return F.exists(days, lambda day: day.between(*map(day_literal, ["1582-10-05", "1582-10-14"])))

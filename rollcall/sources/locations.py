@@ -2,15 +2,18 @@
 
 - `kafka://host:port[,host:port]/name` is a Kafka topic.
 - `jdbc:...[#table]` is a database table. The login is read from the environment variables
-  `ROLLCALL_DB_USER` and `ROLLCALL_DB_PASSWORD`, so that it stays out of process lists.
+  `ROLLCALL_DB_USER` and `ROLLCALL_DB_PASSWORD`, so that it stays out of process lists. The class
+  of the driver may be named by the session setting `spark.rollcall.jdbc.driver`.
 - Anything else is a folder of Parquet files.
 """
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import schemas
+from rollcall.functions.times import days_between
 from rollcall.sources.database import Database, DatabaseSummaryTable, DatabaseUserTable
 from rollcall.sources.days import SummaryTable
 from rollcall.sources.files import exists
@@ -36,14 +39,21 @@ def open_topic(
     return KafkaTopic(spark, servers, name, schema, options)
 
 
-def open_users(spark: SparkSession, location: str) -> UserTable | DatabaseUserTable:
+def open_users(
+    spark: SparkSession, location: str, schema: str = schemas.USER
+) -> UserTable | DatabaseUserTable:
     if location.startswith(_JDBC):
-        return DatabaseUserTable(*_database_table(spark, location))
-    return UserTable(spark, location)
+        return DatabaseUserTable(*_database_table(spark, location), schema=schema)
+    return UserTable(spark, location, schema)
 
 
-def read_users(spark: SparkSession, location: str) -> DataFrame:
-    """Read a user table that must exist. Taking a typo for an empty table would clear counts."""
+def read_users(
+    spark: SparkSession, location: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """Read a user table that must exist. Taking a typo for an empty table would clear counts.
+
+    A caller that needs only the days from `first` on, or up to `last` too, spares listing the rest.
+    """
     table = open_users(spark, location)
     if isinstance(table, DatabaseUserTable):
         if not table.database.has_table(table.name):
@@ -51,7 +61,9 @@ def read_users(spark: SparkSession, location: str) -> DataFrame:
         return table.read()
     if not exists(spark, location):
         raise FileNotFoundError(f"There is no user table at {location}")
-    return table.read_with_day()
+    if first and last:
+        return table.read_days(days_between(first, last))
+    return table.read_since(first) if first else table.read_with_day()
 
 
 def open_summary(spark: SparkSession, location: str) -> SummaryTable | DatabaseSummaryTable:
@@ -64,4 +76,4 @@ def _database_table(spark: SparkSession, location: str) -> tuple:
     """The database, followed by the table's name if the location gives one."""
     url, *name = location.rsplit("#", 1)
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    return Database(spark, url, login), *name
+    return Database.at(spark, url, login), *name

@@ -6,9 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from rollcall import schemas
-from rollcall.plans.tables import JDBC_URL_SETTING, land_users_in_database
+from rollcall.plans.tables import land_users_in_database
 from rollcall.session import temporary_settings
-from rollcall.sources.database import Database, DatabaseSummaryTable, DatabaseUserTable
+from rollcall.sources.database import (
+    JDBC_DRIVER_SETTING,
+    JDBC_URL_SETTING,
+    Database,
+    DatabaseSummaryTable,
+    DatabaseUserTable,
+)
 from tests.builders import at, frame, user
 from tests.results import assert_same_rows, records
 
@@ -44,6 +50,41 @@ def test_a_load_arrives_once_although_it_is_repeated_and_a_task_runs_twice(
     assert table.read().count() == 4
 
 
+def test_a_large_load_goes_in_pieces_and_a_retry_adds_only_the_missing_ones(
+    spark, database, monkeypatch
+):
+    monkeypatch.setattr("rollcall.sources.database.ROWS_PER_TRANSACTION", 10)
+    table, rows = DatabaseUserTable(database, "pieces"), [user(id=str(n // 2)) for n in range(30)]
+    allowed = iter([DatabaseUserTable._move_in])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(DatabaseUserTable, "_move_in", lambda *arguments: next(allowed)(*arguments))
+        table.append(frame(spark, schemas.USER, rows), "big")
+    assert 0 < table.append(frame(spark, schemas.USER, rows[::-1]), "big") < len(rows)
+    assert_same_rows(records(table.read()), rows)
+
+
+def test_days_that_jdbc_would_shift_are_refused(spark, database):
+    rows = frame(spark, schemas.USER, [user(registered_date=at("1582-10-10"))])
+    with pytest.raises(ValueError, match="1582"):
+        DatabaseUserTable(database, "reformed").append(rows)
+
+
+def test_a_named_driver_is_loaded_before_the_first_connection(spark, database):
+    with temporary_settings(spark, {JDBC_DRIVER_SETTING: "org.apache.derby.jdbc.EmbeddedDriver"}):
+        assert not Database.at(spark, database.url).has_table("absent")
+    with temporary_settings(spark, {JDBC_DRIVER_SETTING: "no.such.Driver"}):
+        unreachable = Database.at(spark, database.url)
+    with pytest.raises(Exception, match="no.such.Driver"):
+        unreachable.has_table("absent")
+
+
+def test_countries_that_differ_in_trailing_spaces_stay_apart(spark, database):
+    rows = [{"run_date": date(2024, 1, 15), "country": name, "user_count": 1} for name in ("A", "A ")]
+    summary = DatabaseSummaryTable(database, "padded")
+    summary.replace_days(frame(spark, schemas.DAILY_COUNT, rows))
+    assert_same_rows(records(summary.read()), rows)
+
+
 def test_an_empty_append_creates_no_table(spark, database):
     table = DatabaseUserTable(database, "untouched")
     assert table.append(frame(spark, schemas.USER, [])) == 0
