@@ -6,12 +6,14 @@ the "one" side is nearly always an aggregate, so these joins do the splitting th
 
 from collections.abc import Sequence
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rollcall.session import shuffle_partitions
-from rollcall.sources.scratch import materialize
+from rollcall.sources.files import BYTES_PER_TASK
+from rollcall.sources.scratch import materialize, scratch_folder
 
 # A key is split once it has more rows than one task should handle alone.
 ROWS_PER_TASK = 100_000
@@ -19,6 +21,9 @@ ROWS_PER_TASK = 100_000
 # The most that is ever sent to every executor.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Up to this many keys of a batch are pushed into a scan as a list.
+NAMED_KEYS = 1000
+
 _BUCKETS = 16_384
 _ROW_OVERHEAD_BYTES = 32
 
@@ -82,7 +87,8 @@ class Lookup:
         row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
         self.keys = list(keys)
         self.table = materialize(table.observe(measured, F.sum(row_bytes).alias("bytes")), "lookup")
-        self.fits = (measured.get["bytes"] or 0) <= BROADCAST_BYTES
+        self.bytes = measured.get["bytes"] or 0
+        self.fits = self.bytes <= BROADCAST_BYTES
 
     def join(
         self, rows: DataFrame, how: str = "left", count_in: DataFrame | None = None
@@ -95,12 +101,33 @@ class Lookup:
             return rows.join(self.table, self.keys, how)
         return salted_join(rows, self.table, self.keys, how, count_in)
 
-    def narrowed_to(self, rows: DataFrame) -> "Lookup":
-        """Cut a large table down to the keys of a small batch, by a scan without a shuffle."""
-        if self.fits or rows.count() * _ROW_OVERHEAD_BYTES > BROADCAST_BYTES:
-            return self
-        wanted = Lookup(rows.select(*self.keys).distinct(), self.keys)
-        return Lookup(wanted.join(self.table, "left_semi"), self.keys) if wanted.fits else self
+
+class BucketedLookup:
+    """A table with one row per `key`, for batch after batch to be joined to.
+
+    If it is too large to broadcast, it is stored in sorted buckets. A large batch then shuffles
+    only itself, and a small one reads only the buckets of its own keys.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self.key, self.whole = key, Lookup(table, [key])
+        if not self.whole.fits:
+            spark, name = table.sparkSession, f"rollcall_lookup_{uuid4().hex}"
+            count = max(shuffle_partitions(spark), ceil(self.whole.bytes / BYTES_PER_TASK))
+            writer = self.whole.table.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+            writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "buckets"))
+            # Only a catalog can declare buckets. The frame keeps them, and the files stay.
+            self.buckets = spark.table(name)
+            spark.sql(f"DROP TABLE {name}")
+
+    def narrowed_to(self, rows: DataFrame) -> Lookup:
+        """The part of the table that `rows` can match."""
+        if self.whole.fits:
+            return self.whole
+        keys = rows.select(self.key).distinct()
+        if len(few := keys.take(NAMED_KEYS + 1)) > NAMED_KEYS:
+            return Lookup(self.buckets.join(keys, self.key, "left_semi"), [self.key])
+        return Lookup(self.buckets.where(F.col(self.key).isin([key for (key,) in few])), [self.key])
 
 
 def _join_in_pieces(

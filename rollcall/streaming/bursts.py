@@ -1,27 +1,34 @@
 """Bursts of sign-ups under one email address, a sign of bots or retry loops.
 
 A session window would keep all the ids of a burst in one state row, and a bot's burst may never
-end. The ids are filed by day in a table instead, where counting them is an ordinary parallel
-job. A batch reads the days it touches, and looks further only for runs that reach beyond them.
+end. Here Spark's state is keyed by address and id, and holds the cells of time in which that id was
+seen. A run itself is one row of counts, to which a batch adds only the ids that are new to it. So a
+batch looks up its own ids and the runs of its own days, however long the history is.
 """
 
+from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.text import address
-from rollcall.functions.times import DAY, on_days, shift, slot, utc_day
+from rollcall.functions.times import DAY, shift, slot, utc_day
 from rollcall.operators.skew import Lookup
 from rollcall.operators.timelines import with_run_start
-from rollcall.sources.loads import Batch, ChangeTable, DatedLoadTable
-from rollcall.streaming.runner import Progress, for_each_batch
+from rollcall.sources.loads import Batch, ChangeTable, DatedLoadTable, SnapshotTable
+from rollcall.sources.scratch import materialize
+from rollcall.streaming.runner import STATE_ON_DISK, Progress, for_each_batch
 
 BURST = "address string, first_at timestamp, last_at timestamp, signups bigint, row_count bigint"
 BURST_KEY = ("address", "first_at")
-_SIGHTING = "address string, id string, created_at timestamp, cell bigint, batch_no bigint"
-_CELL = ("address", "cell")
+_VERSION = f"{BURST}, batch_no bigint"
+_RETURN = "address string, id string, seen_at timestamp, batch_no bigint"
+_RUN = ("address", "run_start")
+
+# Up to this many addresses of a batch are pushed into the scan, which then skips all others.
+_NAMED_ADDRESSES = 100
 
 
 def start_burst_watch(
@@ -38,70 +45,138 @@ def start_burst_watch(
     """
     if gap > DAY:
         raise ValueError("The longest pause within a burst can be a day at most")
-    folder = f"{progress.location}/sightings"
-    sightings = DatedLoadTable(events.sparkSession, folder, _SIGHTING, "created_at", "day")
+    summaries = _Summaries(events.sparkSession, progress.location, gap)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        sightings.append(batch.label(rows), batch.load_id)
-        seen, run_of_cell = _affected(sightings, batch, gap, min_signups)
-        grown = (
-            run_of_cell.join(seen, "inner")
-            .groupBy("address", F.col("run_start").alias("first_at"), "last_at", "row_count")
-            .agg(F.count_distinct("id").alias("signups"))
-            .where(F.col("signups") >= min_signups)
-        )
-        published = bursts.read().select(*BURST_KEY, slot("first_at", gap).alias("cell"))
-        moved = F.col("first_at") != F.col("run_start")
-        bursts.publish(grown, batch, withdrawn=run_of_cell.join(published, "inner").where(moved))
+        grown, replaced = summaries.add(materialize(rows, "sightings"), batch)
+        is_burst = F.col("signups") >= min_signups
+        moved = replaced.where(is_burst & (F.col("first_at") != F.col("run_start")))
+        bursts.publish(grown.where(is_burst), batch, withdrawn=moved)
 
     usable = (F.col("id") != "") & (F.col("email") != "") & F.col("created_at").isNotNull()
     signups = events.where(usable).select(
         address().alias("address"), "id", "created_at", slot("created_at", gap).alias("cell")
     )
-    return for_each_batch(signups, update, progress)
-
-
-def _affected(
-    sightings: DatedLoadTable, batch: Batch, gap: timedelta, min_rows: int
-) -> tuple[DataFrame, Lookup]:
-    """The sightings to count, and by cell the runs of `min_rows` or more that `batch` added to."""
-    new, history = sightings.read_load(batch.load_id), sightings.read_with_day()
-    # As text, since the day before a placeholder like 0001-01-01 is no Python date.
-    nearby = F.array(*_days_in_reach("created_at", gap)).cast("array<string>")
-    days = [day for (day,) in new.select(F.explode(nearby)).distinct().collect()]
-    recent = history.where(on_days("day", days))
-
-    earliest, latest = _days_in_reach("run_start", gap)[0], _days_in_reach("last_at", gap)[-1]
-    may_go_on = ~on_days(earliest, days) | ~on_days(latest, days)
-    large = F.col("row_count") >= min_rows
-    runs = Lookup(_changed_runs(recent, new, batch, gap).where(large | may_go_on), _CELL)
-    cut_off = runs.table.where(may_go_on).select("address")
-    if cut_off.isEmpty():
-        return recent, runs
-    complete = runs.table.join(cut_off.distinct(), "address", "left_anti")
-    followed_up = _changed_runs(history, cut_off, batch, gap).where(large)
-    return history, Lookup(complete.union(followed_up), _CELL)
-
-
-def _days_in_reach(moment: str, gap: timedelta) -> list[Column]:
-    return [utc_day(shift(moment, gap * step)) for step in (-1, 0, 1)]
-
-
-def _changed_runs(seen: DataFrame, people: DataFrame, batch: Batch, gap: timedelta) -> DataFrame:
-    """For each cell of a run of `people` that `batch` added to: the run's start, end and rows."""
-    cells = seen.groupBy(*_CELL).agg(
-        F.min("created_at").alias("first_at"),
-        F.max("created_at").alias("last_at"),
-        F.count("*").alias("row_count"),
-        F.max("batch_no").alias("batch_no"),
+    # The state counts an id's rows in each cell, and lists all its cells under the null cell.
+    state = (
+        signups.withColumn("key", F.explode(F.array("cell", F.lit(None))))
+        .groupBy("address", "id", "key")
+        .agg(F.count("*").alias("rows_ever"), F.collect_set("cell").alias("cells_ever"))
+        .withColumnRenamed("key", "cell")
+    )
+    both = signups.unionByName(state, allowMissingColumns=True)
+    return for_each_batch(both, update, progress, "update", STATE_ON_DISK)
+
+
+class _Summaries:
+    """The counts of all runs, bursts or not.
+
+    A run of up to a day is filed under its first day, anew whenever it grows. The few longer ones
+    are restated after each batch. `returns` has the cells of ids that were seen in several, and is
+    read only when a late row joins two runs, which may have such ids in common.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta):
+        self.gap = gap
+        self.short = DatedLoadTable(spark, f"{folder}/short-runs", _VERSION, "first_at", "day")
+        self.long = SnapshotTable(spark, f"{folder}/long-runs", BURST)
+        self.returns = DatedLoadTable(spark, f"{folder}/returns", _RETURN, "seen_at", "day")
+
+    def add(self, rows: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        """Take a batch's sign-ups and state. Give the runs it changed, and those they replace."""
+        cells = (
+            rows.dropna(subset="created_at")
+            .groupBy("address", "cell")
+            .agg(
+                F.min("created_at").alias("first_at"),
+                F.max("created_at").alias("last_at"),
+                F.count("*").alias("row_count"),
+            )
+        )
+        spans = self._runs_near(cells, batch).unionByName(cells, allowMissingColumns=True)
+        grows = F.count("cell").over(Window.partitionBy(*_RUN)) > 0
+        spans = with_run_start(spans, ["address"], self.gap).withColumn("grows", grows)
+        spans = materialize(spans.where("grows"), "spans")
+        replaced = spans.dropna(subset="signups")
+
+        ids = materialize(_cells_by_id(rows), "ids")
+        changes = self._signup_changes(spans, ids, batch)
+        totals = spans.unionByName(changes, allowMissingColumns=True).groupBy(*_RUN)
+        grown = totals.agg(F.max("last_at"), F.sum("signups"), F.sum("row_count"))
+        grown = materialize(grown.toDF(*self.long.columns), "runs")
+        self._save(grown, replaced, ids, batch)
+        return grown, replaced
+
+    def _runs_near(self, cells: DataFrame, batch: Batch) -> DataFrame:
+        """The runs, as they were before `batch`, that its `cells` may reach."""
+        days = _days(cells, shift("first_at", -DAY - self.gap), shift("last_at", self.gap))
+        short = _earlier(self.short, days, batch).select(*self.long.columns)
+        versions = short.union(self.long.read_before(batch))
+        people = cells.select("address").distinct()
+        if len(few := people.take(_NAMED_ADDRESSES + 1)) <= _NAMED_ADDRESSES:
+            versions = versions.where(F.col("address").isin([row.address for row in few]))
+
+        # A run only grows, so its newest version covers all the others and sorts before them.
+        in_order = Window.partitionBy("address").orderBy("first_at", F.desc("row_count"))
+        reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = versions.join(people, "address", "left_semi").withColumn("reached", reached)
+        return marked.where("reached IS NULL OR reached < first_at").drop("reached")
+
+    def _signup_changes(self, spans: DataFrame, ids: DataFrame, batch: Batch) -> DataFrame:
+        """For each run and id, what to add to the sum of the old runs so that it counts once."""
+        each_cell = F.explode(F.sequence(slot("first_at", self.gap), slot("last_at", self.gap)))
+        old_run = F.when(F.col("signups").isNotNull(), F.col("first_at"))
+        runs_by_cell = (
+            spans.withColumn("cell", each_cell)
+            .groupBy("address", "cell", "run_start")
+            .agg(F.max(old_run).alias("old_run"))
+        )
+
+        joined = spans.dropna(subset="signups").groupBy(*_RUN)
+        joined = joined.agg(F.max("last_at").alias("last_at"), F.count("*").alias("parts"))
+        days = _days(joined.where("parts > 1"), F.col("run_start"), F.col("last_at"))
+        returns = _earlier(self.returns, days, batch)
+        seen = (
+            ids.withColumn("cell", F.explode(F.concat("earlier", "fresh")))
+            .select("address", "id", "cell", F.array_contains("fresh", F.col("cell")).alias("fresh"))
+            .union(returns.select("address", "id", slot("seen_at", self.gap), F.lit(False)))
+        )
+        counted_before = F.count_distinct(F.when(~F.col("fresh"), F.col("old_run")))
+        placed = Lookup(runs_by_cell, ["address", "cell"]).join(seen, "inner")
+        return placed.groupBy(*_RUN, "id").agg((1 - counted_before).alias("signups"))
+
+    def _save(self, grown: DataFrame, replaced: DataFrame, ids: DataFrame, batch: Batch) -> None:
+        is_long = F.col("last_at") > shift("first_at", DAY)
+        short = grown.where(~is_long).sortWithinPartitions("address")
+        self.short.append(batch.label(short), batch.load_id)
+        untouched = self.long.read_before(batch).join(replaced, list(BURST_KEY), "left_anti")
+        self.long.publish(untouched.unionByName(grown.where(is_long)), batch)
+
+        # An id's first cell is noted together with its second.
+        first_cell = F.when(F.size("earlier") == 1, F.col("earlier")).otherwise(F.array())
+        returning = ids.where(F.size("earlier") + F.size("fresh") > 1)
+        returns = returning.withColumn("cell", F.explode(F.concat(first_cell, "fresh")))
+        seen_at = F.timestamp_seconds(F.col("cell") * int(self.gap.total_seconds()))
+        self.returns.append(batch.label(returns.withColumn("seen_at", seen_at)), batch.load_id)
+
+
+def _cells_by_id(rows: DataFrame) -> DataFrame:
+    """For each id of a batch, the cells it had `earlier` and those that are `fresh`."""
+    cells = rows.groupBy("address", "id", "cell").agg(
+        (F.count("created_at") == F.max("rows_ever")).alias("is_fresh")
     )
-    theirs = cells.join(people.select("address").distinct(), "address", "left_semi")
-    run = Window.partitionBy("address", "run_start")
-    runs = with_run_start(theirs, ["address"], gap).select(
-        *_CELL,
-        "run_start",
-        F.max("last_at").over(run).alias("last_at"),
-        F.sum("row_count").over(run).alias("row_count"),
-        (F.max("batch_no").over(run) == batch.number).alias("changed"),
+    fresh = cells.where("is_fresh").groupBy("address", "id").agg(F.collect_list("cell").alias("fresh"))
+    ids = rows.where("cell IS NULL").join(fresh, ["address", "id"], "left")
+    return ids.withColumn("fresh", F.coalesce("fresh", F.array())).select(
+        "address", "id", "fresh", F.array_except("cells_ever", "fresh").alias("earlier")
     )
-    return runs.where("changed").drop("changed")
+
+
+def _days(rows: DataFrame, start: Column, end: Column) -> list[str]:
+    """As text, since the day before a placeholder like 0001-01-01 is no Python date."""
+    days = F.sequence(utc_day(start), utc_day(end)).cast("array<string>")
+    return [day for (day,) in rows.select(F.explode(days)).distinct().collect()]
+
+
+def _earlier(table: DatedLoadTable, days: Collection[str], batch: Batch) -> DataFrame:
+    return table.read_days(days).where(F.col("batch_no") < batch.number)

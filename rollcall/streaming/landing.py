@@ -1,9 +1,7 @@
 """Ways to land a stream of delivered events: once each, by lateness, or marked as known."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,43 +10,41 @@ from rollcall.functions.columns import first_that_applies
 from rollcall.functions.text import address
 from rollcall.functions.times import utc_day
 from rollcall.operators.quality import Rule, also_dated, split_tagged, tag_errors
-from rollcall.operators.skew import Lookup
+from rollcall.operators.skew import BucketedLookup
 from rollcall.operators.versions import record_digest
 from rollcall.schemas import USER_FIELDS
 from rollcall.sources.loads import Batch, RowSink
 from rollcall.sources.scratch import cached
-from rollcall.streaming.runner import STATE_PARTITIONS, Progress, for_each_batch
+from rollcall.streaming.runner import STATE_ON_DISK, STATE_PARTITIONS, Progress, for_each_batch
 
 MARKED_EVENT = (
     "id string, arrived_at timestamp, address string, known_signups bigint, "
     "first_seen_at timestamp, kind string"
 )
 
-# State that has an entry per event belongs on the executors' disks rather than in their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_deduplication(
     events: DataFrame, users: RowSink, progress: Progress, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Land each event the first time its 12 fields are seen, however far apart its copies come.
 
-    The state is one 32-byte digest per event. Copies that travel together are dropped before the
-    shuffle, so that a retry storm of one event does not pile up on the task that owns its digest.
+    The state is a 32-byte digest and a count per event, and an event is new if all its copies are
+    in the batch at hand. Copies are counted before each shuffle, so that a retry storm of one event
+    does not pile up on the task that owns its digest.
     """
-    digested = events.select(*USER_FIELDS, record_digest().alias("digest"))
-    fresh = digested.mapInArrow(_drop_nearby_copies, digested.schema).dropDuplicates(["digest"])
+    digested = events.select(record_digest().alias("digest"), F.struct(*USER_FIELDS).alias("event"))
+    copies_ever = digested.groupBy("digest").count()
     sizing = {STATE_PARTITIONS: str(state_partitions)} if state_partitions else {}
 
     def land(rows: DataFrame, batch: Batch) -> None:
-        users.append(rows, batch.load_id)
+        distinct = rows.groupBy("digest").agg(
+            F.first("event", ignorenulls=True).alias("event"),
+            (F.count("event") == F.max("count")).alias("is_new"),
+        )
+        users.append(distinct.where("is_new").select("event.*"), batch.load_id)
 
-    return for_each_batch(fresh, land, progress, settings=_STATE_ON_DISK | sizing)
+    both = digested.unionByName(copies_ever, allowMissingColumns=True)
+    return for_each_batch(both, land, progress, "update", STATE_ON_DISK | sizing)
 
 
 def days_late() -> Column:
@@ -97,11 +93,11 @@ def start_marking(
 
     That table is summed up once, at the start, to one row per id and one per address.
     """
-    ids = Lookup(landed.select("id").distinct().withColumn("id_landed", F.lit(True)), ["id"])
+    ids = BucketedLookup(landed.select("id").distinct().withColumn("id_landed", F.lit(True)), "id")
     history = landed.groupBy(address().alias("address")).agg(
         F.count_distinct("id").alias("known_signups"), F.min("created_at").alias("first_seen_at")
     )
-    people = Lookup(history, ["address"])
+    people = BucketedLookup(history, "address")
 
     def mark(rows: DataFrame, batch: Batch) -> None:
         known = {"redelivered": F.col("id_landed"), "returning": F.col("known_signups") > 0}
@@ -116,9 +112,3 @@ def start_marking(
 
     arrivals = events.select("id", "arrived_at", address().alias("address"))
     return for_each_batch(arrivals, mark, progress)
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes = batch["digest"].dictionary_encode().indices.to_numpy()
-        yield batch.take(np.unique(codes, return_index=True)[1])

@@ -1,37 +1,34 @@
 """Invalid messages whose dead letter does not appear in time.
 
 A stream-stream outer join needs watermarks, which would lose matches when one topic lags, and it
-pairs every resent message with every letter of its id. Both sides are filed by day instead, and
-each batch settles the messages in the stretch of time that it touched.
+pairs every resent message with every letter of its id. Here both sides meet in Spark's state, keyed
+by id and by a slot of time as long as the wait. A batch settles just the slots that it touched.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.avro import RecordSchema
-from rollcall.functions.columns import named
-from rollcall.functions.times import HOUR, shift, slot, utc_day
+from rollcall.functions.times import HOUR, MICROSECOND, shift, slot
 from rollcall.operators.messages import decoded_records
 from rollcall.operators.quality import Rule, passes
-from rollcall.operators.skew import salted_join
 from rollcall.schemas import POSITION_FIELDS
-from rollcall.sources.loads import Batch, ChangeTable, DatedLoadTable
-from rollcall.streaming.runner import Progress, for_each_batch
+from rollcall.sources.loads import Batch, ChangeTable, SnapshotTable
+from rollcall.sources.scratch import materialize
+from rollcall.streaming.runner import STATE_ON_DISK, Progress, followed_by, for_each_batch
 
 MATCH = (
     "msg_partition bigint, msg_offset bigint, id string, letters bigint, "
     "first_letter_at timestamp, lost boolean"
 )
-# The id tells apart the messages of a topic that has no positions.
-MATCH_KEY = (*POSITION_FIELDS, "id")
-_ENTRY = (
-    "id string, msg_partition bigint, msg_offset bigint, appended_at timestamp, "
-    "is_letter boolean, batch_no bigint"
-)
+MATCH_KEY = POSITION_FIELDS
+
+# Messages without a letter whose time is not up. A row without an id holds the newest letter's time.
+_WAITING = "msg_partition bigint, msg_offset bigint, id string, appended_at timestamp"
 
 
 def start_letter_watch(
@@ -45,82 +42,80 @@ def start_letter_watch(
 ) -> StreamingQuery:
     """Count, for each invalid message with an id, the letters of that key up to `wait` later.
 
-    A message is published as `lost` until a letter for it turns up, however late that is read.
+    A message without a letter waits unpublished. It is `lost` once the letter stream has passed its
+    deadline, or when a run that only catches up has been awaited to its end. A letter that is read
+    even later still clears it.
     """
-    invalid = decoded_records(messages, schema).where(~passes(rules))
-    place = (*POSITION_FIELDS, "appended_at")
-    entries = invalid.select("id", *place, F.lit(False).alias("is_letter")).union(
-        letters.select("msg_key", *place, F.lit(True))
-    )
-    waiting = DatedLoadTable(
-        messages.sparkSession, f"{progress.location}/waiting", _ENTRY, "appended_at", "day"
-    )
+    waiting = SnapshotTable(messages.sparkSession, f"{progress.location}/waiting", _WAITING)
+
+    def update(slots: DataFrame, batch: Batch) -> None:
+        slots = materialize(slots, "slots")
+        settled = materialize(_settle(slots, wait), "settled")
+        before = waiting.read_before(batch)
+        letter_times = before.where("id IS NULL").select("appended_at")
+        clock = letter_times.union(slots.select(F.array_max("letters"))).agg(
+            F.max("appended_at").alias("appended_at")
+        )
+        (micros,) = clock.select(F.unix_micros("appended_at")).first()
+        overdue = (F.unix_micros("appended_at") + wait // MICROSECOND < micros).eqNullSafe(True)
 
-    def update(rows: DataFrame, batch: Batch) -> None:
-        waiting.append(batch.label(rows), batch.load_id)
-        nearby = _around(waiting.read_with_day(), waiting.read_load(batch.load_id), wait)
-        matches.publish(_settle(nearby, batch, wait), batch)
+        untouched = before.where("id IS NOT NULL").join(settled, list(MATCH_KEY), "left_anti")
+        unanswered = untouched.unionByName(settled.where("letters = 0").select(*waiting.columns))
+        verdicts = settled.where("letters > 0").unionByName(unanswered.where(overdue), True)
+        matches.publish(_with_verdict(verdicts), batch)
+        waiting.publish(unanswered.where(~overdue).unionByName(clock, True), batch)
 
-    return for_each_batch(entries.where(F.col("id") != ""), update, progress)
+    def give_up_waiting() -> None:
+        matches.publish_after_last_batch(_with_verdict(waiting.read().where("id IS NOT NULL")))
 
+    invalid = decoded_records(messages, schema).where(~passes(rules))
+    query = for_each_batch(_slots(invalid, letters, wait), update, progress, "update", STATE_ON_DISK)
+    return query if progress.interval else followed_by(query, give_up_waiting)
 
-def _around(entries: DataFrame, new: DataFrame, wait: timedelta) -> DataFrame:
-    """The entries within `wait` of the new ones: every affected message, and all its letters."""
-    micros = F.unix_micros("appended_at")
-    first, last = new.agg(F.min(micros), F.max(micros)).first()
-    start, end = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last))
-    start, end = shift(start, -wait), shift(end, wait)
-    on_those_days = entries.where(F.col("day").between(utc_day(start), utc_day(end)))
-    return on_those_days.where(F.col("appended_at").between(start, end))
 
+def _slots(invalid: DataFrame, letters: DataFrame, wait: timedelta) -> DataFrame:
+    """Per id and slot, its `messages` and the times of the `letters` in it and in the next one."""
+    own = slot("appended_at", wait)
+    asked = invalid.select(
+        "id", own.alias("slot"), F.struct(*POSITION_FIELDS, "appended_at").alias("message")
+    )
+    answered = letters.select(
+        F.col("msg_key").alias("id"),
+        F.explode(F.array(own, own - 1)).alias("slot"),
+        F.col("appended_at").alias("letter"),
+    )
+    return (
+        asked.unionByName(answered, allowMissingColumns=True)
+        .where(F.col("id") != "")
+        .groupBy("id", "slot")
+        .agg(F.collect_list("message").alias("messages"), F.collect_list("letter").alias("letters"))
+    )
 
-def _settle(entries: DataFrame, batch: Batch, wait: timedelta) -> DataFrame:
-    """The verdicts that `batch` changed.
 
-    Time is cut into slots as long as the wait. A message's letters then lie in the rest of its
-    own slot, or in the next slot up to the same point, and both are running sums within a slot.
+def _settle(slots: DataFrame, wait: timedelta) -> DataFrame:
+    """Each message of the slots, with the number of its `letters` and the time of the first.
+
+    Going back in time, a letter starts to count at its own instant and stops just over a wait
+    before it. So a running sum gives every count, without pairing messages with letters.
     """
-    within_slot = Window.partitionBy("id", "slot")
-    from_here_on, up_to_here = within_slot.orderBy(F.desc("at")), within_slot.orderBy("at")
-
-    def over_wait(aggregate: Callable[[str], Column], measure: str) -> tuple[Column, Column]:
-        own, following = aggregate(f"own.{measure}"), aggregate(f"next.{measure}")
-        return own.over(from_here_on), following.over(up_to_here)
-
-    answers = _tally_instants(entries, batch, wait).select(
-        "id",
-        F.col("at").alias("appended_at"),
-        sum(over_wait(F.sum, "letters")).alias("letters"),
-        F.least(*over_wait(F.min, "appended_at")).alias("first_letter_at"),
-        F.greatest("new_message", *over_wait(F.max, "is_new")).alias("changed"),
+    asked = slots.where(F.size("messages") > 0)
+    letters = asked.select("id", "slot", F.explode("letters").alias("letter"))
+    starts = letters.withColumns({"appended_at": F.col("letter"), "step": F.lit(1)})
+    stops = letters.select(
+        "id", "slot", shift("letter", -wait - MICROSECOND).alias("appended_at"), F.lit(-1).alias("step")
     )
-    messages = entries.where(~F.col("is_letter"))
-    settled = salted_join(messages, answers.where("changed"), ["id", "appended_at"], "inner")
-    return settled.withColumn("lost", F.col("letters") == 0)
-
+    timeline = asked.select("id", "slot", F.inline("messages"))
+    timeline = timeline.unionByName(starts, True).unionByName(stops, True)
 
-def _tally_instants(entries: DataFrame, batch: Batch, wait: timedelta) -> DataFrame:
-    """Per id and instant `at`: its `own` letters, and the `next` ones exactly a wait later."""
-    is_letter, is_echo = F.col("is_letter"), F.col("is_echo")
-    is_new = F.col("batch_no") == batch.number
+    from_here_on = Window.partitionBy("id", "slot").orderBy(F.desc("appended_at"))
+    count = F.zeroifnull(F.sum("step").over(from_here_on))
+    first = F.when(count > 0, F.min("letter").over(from_here_on))
+    counted = timeline.withColumns({"letters": count, "first_letter_at": first})
+    return counted.where("step IS NULL").drop("slot", "letter", "step")
 
-    def tally(letters: Column) -> Column:
-        return named(
-            letters=F.count_if(letters),
-            appended_at=F.min(F.when(letters, F.col("appended_at"))),
-            is_new=F.max(letters & is_new),
-        )
 
-    # A letter is entered twice: at its own time, and as an echo one wait earlier.
-    copies = F.when(is_letter, F.lit([False, True])).otherwise(F.lit([False]))
-    at = F.when(is_echo, shift("appended_at", -wait)).otherwise(F.col("appended_at"))
-    return (
-        entries.withColumn("is_echo", F.explode(copies))
-        .groupBy("id", at.alias("at"))
-        .agg(
-            F.max(is_new & ~is_letter).alias("new_message"),
-            tally(is_letter & ~is_echo).alias("own"),
-            tally(is_echo).alias("next"),
-        )
-        .withColumn("slot", slot("at", wait))
-    )
+def _with_verdict(messages: DataFrame) -> DataFrame:
+    if "letters" not in messages.columns:
+        nothing = {"letters": F.lit(0).cast("bigint"), "first_letter_at": F.lit(None).cast("timestamp")}
+        messages = messages.withColumns(nothing)
+    return messages.fillna(0, "letters").withColumn("lost", F.col("letters") == 0)

@@ -16,6 +16,14 @@ DEFAULT_INTERVAL = timedelta(seconds=5)
 # The number of pieces that a stream's state is cut into. Its first start fixes it for good.
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# State that has an entry per event belongs on the executors' disks rather than in their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -64,3 +72,16 @@ def for_each_batch(
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode)
     with temporary_settings(stream.sparkSession, settings or {}):
         return writer.trigger(**progress.trigger).start(checkpointLocation=progress.location)
+
+
+def followed_by(query: StreamingQuery, last_step: Callable[[], object]) -> StreamingQuery:
+    """The same query, except that whoever awaits its end then takes `last_step`."""
+
+    class Followed(StreamingQuery):
+        def awaitTermination(self, timeout: int | None = None) -> bool | None:
+            ended = super().awaitTermination(timeout)
+            if not self.isActive:
+                last_step()
+            return ended
+
+    return Followed(query._jsq)

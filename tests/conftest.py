@@ -53,5 +53,6 @@ def cramped(monkeypatch):
     """Shrink the size limits until a few rows take the paths that are meant for billions."""
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "NAMED_KEYS", 40)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 40)
     monkeypatch.setattr(offsets, "OFFSETS_PER_BLOCK", 8)

@@ -74,16 +74,24 @@ def test_group_aggregates_equal_those_of_a_plain_join(skewed, cramped):
     )
 
 
-def test_a_lookup_is_broadcast_by_its_bytes_and_can_be_narrowed(spark, table, monkeypatch):
+@pytest.mark.parametrize("named_keys", [3, 1000])
+def test_a_lookup_is_broadcast_by_its_bytes_and_can_be_narrowed(
+    spark, table, monkeypatch, named_keys
+):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 50_000)
+    monkeypatch.setattr(skew, "NAMED_KEYS", named_keys)
     assert skew.Lookup(table, ["key"]).fits
-    wide = skew.Lookup(table.withColumn("value", F.repeat(F.lit("x"), 1000)), ["key"])
-    assert not wide.fits
+    wide = skew.BucketedLookup(table.withColumn("value", F.repeat(F.lit("x"), 1000)), "key")
+    assert not wide.whole.fits
 
     batch = spark.range(7).toDF("key")
     narrowed = wide.narrowed_to(batch)
     assert narrowed.fits
-    assert_same_rows(records(narrowed.join(batch)), records(wide.join(batch)))
+    assert_same_rows(records(narrowed.join(batch)), records(wide.whole.join(batch)))
+
+    joined = wide.buckets.join(batch.hint("merge"), "key", "left_semi")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert not spark.catalog.listTables()
 
 
 def test_components_of_chains_stars_and_tangles_over_many_passes(spark, cramped):
