@@ -1,7 +1,7 @@
 """Commands that repair and maintain topics and tables."""
 
 from argparse import Namespace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +10,23 @@ from rollcall.cli.options import (
     CLOCK,
     LOAD_ID,
     SCHEMA,
+    STREAM,
     SUBJECT,
     command,
     locations,
+    progress_of,
     registry_of,
     schema_of,
 )
-from rollcall.jobs import producer, recovery, rollup, upkeep, validation
+from rollcall.jobs import producer, recovery, retention, rollup, upkeep, validation
 from rollcall.operators.quality import Rule, invalid_rows, signup_rules, strict_rules, valid_rows
 from rollcall.sources.days import KeyedUserTable
+from rollcall.sources.files import exists, stream_folder
 from rollcall.sources.loads import LoadTable, UserTable, new_load_id
 from rollcall.sources.locations import open_summary, open_topic, open_users, read_users
+from rollcall.streaming.erasures import ENFORCEMENT, start_enforced_landing
+
+_BEFORE = {"--before": {"type": date.fromisoformat, "required": True, "help": "a UTC day"}}
 
 
 @command(locations("dead-letters", "users", "leftovers") | CLOCK)
@@ -113,6 +119,76 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command(locations("holding", "users", "dead-letters") | CLOCK)
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Mend the emails of held batches, and route those batches that now pass the gate."""
+    validation.release_batches(
+        LoadTable(spark, args.holding, schemas.EVENT),
+        validation.mend_emails,
+        _rules(args),
+        open_users(spark, args.users),
+        open_topic(spark, args.dead_letters, schemas.DEAD_LETTER),
+    )
+
+
+@command(locations("topic", "users", "dead-letters", "journal") | SCHEMA | CLOCK)
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Deliver the topic's records that reached neither sink."""
+    recovery.recover_missed(
+        open_topic(spark, args.topic).read(),
+        schema_of(spark, args),
+        _rules(args),
+        open_users(spark, args.users),
+        open_topic(spark, args.dead_letters, schemas.DEAD_LETTER),
+        LoadTable(spark, args.journal, validation.REJECTED_USER),
+    )
+
+
+@command(locations("users") | _BEFORE)
+def compact_days(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of closed days in place, while ingest keeps running."""
+    upkeep.compact_closed_days(UserTable(spark, _existing(spark, args.users)), args.before)
+
+
+@command(locations("users", "summary", "archive") | _BEFORE)
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Settle the counts of old days, and move their rows to an archive."""
+    users, summary = UserTable(spark, _existing(spark, args.users)), open_summary(spark, args.summary)
+    retention.archive_expired(users, summary, UserTable(spark, args.archive), args.before)
+
+
+@command(locations("requests", "users", "dead-letters", "topic"))
+def forget(spark: SparkSession, args: Namespace) -> None:
+    """Erase people from both Parquet sinks, and print the replaced folders left to delete."""
+    report = retention.forget_people(
+        spark.read.schema(schemas.ERASURE_REQUEST).parquet(args.requests),
+        UserTable(spark, _existing(spark, args.users)),
+        LoadTable(spark, _existing(spark, args.dead_letters), schemas.DEAD_LETTER),
+        open_topic(spark, args.topic),
+    )
+    for folder in report.left_to_delete:
+        print(folder)
+
+
+@command(locations("events", "requests", "users", "reports") | STREAM | CLOCK)
+def enforce(spark: SparkSession, args: Namespace) -> None:
+    """Land events continuously, keeping out the people who asked to be forgotten."""
+    start_enforced_landing(
+        valid_rows(stream_folder(spark, args.events, schemas.EVENT), signup_rules(args.as_of)),
+        stream_folder(spark, args.requests, schemas.ERASURE_REQUEST),
+        UserTable(spark, args.users),
+        LoadTable(spark, args.reports, ENFORCEMENT),
+        progress_of(args),
+    ).awaitTermination()
+
+
+def _existing(spark: SparkSession, path: str) -> str:
+    """A mistyped table would look like one with nothing to do."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no table at {path}")
+    return path
+
+
 def _rules(args: Namespace) -> list[Rule]:
     """One clock for the whole run, so that its outputs agree on which rows are valid."""
     return signup_rules(args.as_of or datetime.now(UTC))
@@ -122,4 +198,19 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.EVENT).parquet(args.events)
 
 
-COMMANDS = (replay, gate, refresh, merge, revalidate, compact, republish, migrate)
+COMMANDS = (
+    replay,
+    recover,
+    gate,
+    release,
+    refresh,
+    merge,
+    revalidate,
+    compact,
+    compact_days,
+    archive,
+    forget,
+    enforce,
+    republish,
+    migrate,
+)

@@ -1,7 +1,7 @@
 """Jobs that sort stored rows by the quality rules."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import schemas
+from rollcall.functions.text import trim_space
 from rollcall.operators.dead_letters import envelopes
-from rollcall.operators.quality import ERRORS, Rule, invalid_rows, passes, valid_rows
+from rollcall.operators.quality import EMAIL_PATTERN, ERRORS, Rule, invalid_rows, passes, valid_rows
 from rollcall.operators.skew import Lookup
-from rollcall.sources.loads import RowSink
+from rollcall.sources.loads import LoadTable, RowSink
+from rollcall.sources.rewrites import Rewrite, parts_of
 from rollcall.sources.scratch import short_lived_scratch
 from rollcall.sources.topics import Topic
 
@@ -24,6 +26,8 @@ REJECTED_EVENT = f"{schemas.EVENT}, {ERRORS} array<string>"
 # A batch with a larger share of invalid rows points to a broken producer.
 MAX_INVALID_SHARE = Fraction(1, 4)
 
+_RELEASING = "release"
+
 
 class Revalidation(NamedTuple):
     """How many rows went to each table."""
@@ -40,6 +44,13 @@ class GateReport(NamedTuple):
     held: int
 
 
+class Release(NamedTuple):
+    """How many batches a run let through, and how many are still held."""
+
+    released: int
+    still_held: int
+
+
 def dead_letter_events(
     events: DataFrame, rules: Sequence[Rule], dead_letters: Topic, load_id: str | None = None
 ) -> int:
@@ -78,7 +89,7 @@ def gate_batches(
 ) -> GateReport:
     """Route events as usual, but hold back whole batches that point to a broken producer.
 
-    `holding` gets such batches unchanged, so it can be passed through this job again later.
+    `holding` gets such batches unchanged, until `release_batches` lets them through.
     """
     verdicts = batch_verdicts(events, rules, max_invalid_share)
     with short_lived_scratch(events.sparkSession):
@@ -93,6 +104,48 @@ def gate_batches(
     return report
 
 
+def mend_emails(events: DataFrame) -> DataFrame:
+    """A fix for a producer that percent-encodes or pads emails. Acceptable ones are left alone."""
+    email = F.col("email")
+    mended = trim_space(F.replace(email, F.lit("%40"), F.lit("@")))
+    return events.withColumn("email", F.when(email.rlike(EMAIL_PATTERN), email).otherwise(mended))
+
+
+def release_batches(
+    holding: LoadTable,
+    fix: Callable[[DataFrame], DataFrame],
+    rules: Sequence[Rule],
+    users: RowSink,
+    dead_letters: Topic,
+    max_invalid_share: Fraction = MAX_INVALID_SHARE,
+) -> Release:
+    """Route the held batches that pass the gate once `fix` is applied. The others stay unfixed.
+
+    After a stop, rerun it with the same fix and rules; no row is then lost or doubled.
+    """
+
+    def passing(events: DataFrame) -> Lookup:
+        verdicts = batch_verdicts(fix(events), rules, max_invalid_share)
+        return Lookup(verdicts.where("NOT held").select("batch_id"), ["batch_id"])
+
+    def next_release() -> Rewrite | None:
+        parts = parts_of(passing(holding.read()).join(holding.read_with_part(), "left_semi"))
+        return Rewrite.begin(holding, list(parts), _RELEASING) if parts else None
+
+    released = 0
+    with short_lived_scratch(holding.spark):
+        while rewrite := Rewrite.resume(holding, _RELEASING) or next_release():
+            batches = passing(holding.read())
+            admitted = fix(batches.join(rewrite.rows(), "left_semi"))
+            released += admitted.select("batch_id").distinct().count()
+            users.append(valid_rows(admitted, rules), rewrite.load_id)
+            dead_letter_events(admitted, rules, dead_letters, rewrite.load_id)
+            rewrite.commit(staying=batches.join(rewrite.rows(), "left_anti"))
+    report = Release(released, holding.read().select("batch_id").distinct().count())
+    log.info("Released %d batches; %d are still held", *report)
+    return report
+
+
 def batch_verdicts(
     events: DataFrame, rules: Sequence[Rule], max_invalid_share: Fraction = MAX_INVALID_SHARE
 ) -> DataFrame:

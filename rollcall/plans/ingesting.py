@@ -5,18 +5,22 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.avro import user_schema
-from rollcall.functions.times import slot_start
+from rollcall import schemas
+from rollcall.functions.avro import Field, user_schema
+from rollcall.functions.times import slot_start, utc_hour
 from rollcall.jobs.chain import Outputs, run_chain
+from rollcall.jobs.recovery import recover_missed
+from rollcall.jobs.validation import REJECTED_USER
 from rollcall.operators.dead_letters import restore_letters
-from rollcall.operators.messages import outcome_counts, screen_messages
-from rollcall.operators.quality import ERRORS, join_labels, signup_rules
-from rollcall.plans.common import CLOCK, FAILED_RULES, FIELDS, LABELS, SCREENED
+from rollcall.operators.messages import encode_messages, outcome_counts, screen_messages
+from rollcall.operators.quality import ERRORS, RULED_FIELDS, join_labels, signup_rules
+from rollcall.plans.common import CLOCK, EVENTS, FAILED_RULES, FIELDS, LABELS, SCREENED, USERS
+from rollcall.plans.letters import RESTORED
 from rollcall.plans.producing import OUTCOMES
-from rollcall.schemas import USER_FIELDS
-from rollcall.sources.dataset import read_table, stream_table, user_topic
-from rollcall.sources.loads import LoadTable
-from rollcall.sources.registry import latest_schema
+from rollcall.schemas import TEXT_FIELDS, USER_FIELDS
+from rollcall.sources.dataset import read_table, stream_table, table_path, user_topic
+from rollcall.sources.loads import LoadTable, UserTable
+from rollcall.sources.registry import latest_schema, register_version
 from rollcall.sources.scratch import scratch_folder
 from rollcall.streaming import drill
 from rollcall.streaming.consumer import (
@@ -30,6 +34,13 @@ from rollcall.streaming.runner import DEFAULT_INTERVAL
 
 FIRST_START = datetime(2024, 1, 28, tzinfo=UTC)
 
+# The next layout of a sign-up: every field is optional, and two say how the event was delivered.
+NEXT_LAYOUT = (
+    *(field._replace(null_branch=0) for field in user_schema().fields),
+    Field("source_batch", "bigint"),
+    Field("arrival_hour", "int"),
+)
+
 
 def _consumer(spark: SparkSession, data_dir: str, outputs: Outputs, as_of: datetime) -> Consumer:
     schema = latest_schema(read_table(spark, data_dir, "schema_versions"))
@@ -44,6 +55,14 @@ def _sink_counts(outputs: Outputs, *keys: str) -> DataFrame:
     )
 
 
+def _side_by_side(users: DataFrame, letters: DataFrame, nullable: bool = False) -> DataFrame:
+    """The records of both sinks in the user table's types, with their `sink` and their labels."""
+    landed = users.select(F.lit("table").alias("sink"), "*", F.lit("").alias(ERRORS))
+    restored = join_labels(restore_letters(letters, users.columns, nullable))
+    typed = (F.col(name).cast(kind) for name, kind in users.dtypes)
+    return landed.union(restored.select(F.lit("dead_letter"), *typed, ERRORS))
+
+
 def ingest_user_stream(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Run the consumer over the whole topic, and show the rows of both of its sinks."""
     outputs = Outputs(spark, scratch_folder(spark, "ingest"))
@@ -55,11 +74,7 @@ def ingest_user_stream(spark: SparkSession, data_dir: str, as_of: datetime = CLO
         outputs.progress,
         as_of=as_of,
     ).awaitTermination()
-    landed = outputs.users.read().select(
-        F.lit("table").alias("sink"), *USER_FIELDS, F.lit("").alias(ERRORS)
-    )
-    letters = join_labels(restore_letters(outputs.dead_letters.read(), nullable=False))
-    return landed.union(letters.select(F.lit("dead_letter"), *USER_FIELDS, ERRORS))
+    return _side_by_side(outputs.users.read(), outputs.dead_letters.read())
 
 
 INGEST_USER_STREAM_SQL = f"""
@@ -103,11 +118,12 @@ def ingest_resume_after_stop(
     """Stop the consumer between the two writes of a batch, resume it, and count each id's rows."""
     work = scratch_folder(spark, "drill")
     outputs = Outputs(spark, work)
-    messages = drill.stream_in_batches(
-        read_table(spark, data_dir, "user_messages"), f"{work}/input"
-    )
+    stored = read_table(spark, data_dir, "user_messages")
+    messages = drill.stream_in_batches(stored, f"{work}/input")
     consumer = _consumer(spark, data_dir, outputs, as_of)
-    drill.stop_and_resume(consumer, messages, outputs.progress.location)
+    stopped = drill.stop_and_resume(consumer, messages, outputs.progress.location)
+    if not stopped and stored.count() > 1:
+        raise RuntimeError("The drill never reached its stop, so it has shown nothing")
     return _sink_counts(outputs, "id")
 
 
@@ -178,7 +194,7 @@ def batch_metrics(
 ) -> DataFrame:
     """Total, undecodable, valid and invalid messages for each `interval` of the topic's clock."""
     messages = read_table(spark, data_dir, "user_messages")
-    screened = screen_messages(messages, user_schema(), signup_rules(as_of))
+    screened = screen_messages(messages, user_schema(), signup_rules(as_of), RULED_FIELDS)
     batches = screened.groupBy(slot_start("appended_at", interval).alias("batch_start"))
     return batches.agg(*outcome_counts())
 
@@ -208,3 +224,69 @@ SELECT fetched_at::DATE AS run_date, country, count(*)::INT AS user_count
 FROM (SELECT *, 'new' AS id FROM outcomes WHERE reason IS NULL AND result_no = 0)
 WHERE {FAILED_RULES} = [] GROUP BY ALL
 """
+
+
+def recover_missed_messages(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
+    """Deliver what reached neither sink to copies of both, and show the additions."""
+    work = scratch_folder(spark, "recovery")
+    users = UserTable(spark, f"{work}/users", history=table_path(data_dir, "created_users"))
+    dead_letters = Outputs(spark, work).dead_letters
+    dead_letters.publish(read_table(spark, data_dir, "dead_letters"), "earlier")
+    recover_missed(
+        read_table(spark, data_dir, "user_messages"),
+        latest_schema(read_table(spark, data_dir, "schema_versions")),
+        signup_rules(as_of),
+        users,
+        dead_letters,
+        journal=LoadTable(spark, f"{work}/journal", REJECTED_USER),
+    )
+    added_letters = dead_letters.table.read_with_part().where("part != 'load_id=earlier'")
+    return _side_by_side(UserTable(spark, users.path).read(), added_letters)
+
+
+RECOVER_MISSED_MESSAGES_SQL = f"""
+WITH RECURSIVE {SCREENED}, {USERS}, {RESTORED}, delivered AS (
+    SELECT id, created_at FROM users UNION
+    SELECT msg_key, created_at FROM letters JOIN restored USING (msg_partition, msg_offset)
+)
+SELECT DISTINCT if(errors = [], 'table', 'dead_letter') AS sink, {FIELDS},
+    {LABELS} AS validation_errors
+FROM screened ANTI JOIN delivered USING (id, created_at) WHERE decoded
+"""
+
+
+def roll_out_new_schema(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Register the next layout, publish the events in it, ingest them, and show both sinks."""
+    work = scratch_folder(spark, "rollout")
+    outputs = Outputs(spark, work)
+    registry = LoadTable(spark, f"{work}/registry", schemas.SCHEMA_VERSION)
+    registry.append(read_table(spark, data_dir, "schema_versions"))
+    schema = register_version(registry, NEXT_LAYOUT)
+
+    delivery = {"source_batch": F.col("batch_id"), "arrival_hour": utc_hour("arrived_at")}
+    events = read_table(spark, data_dir, "user_events").withColumns(delivery)
+    outputs.topic.publish(encode_messages(events, schema))
+
+    users = UserTable(spark, outputs.users.path, latest_schema(registry.read()).spark_type)
+    start_consumer(
+        outputs.topic, registry.read(), users, outputs.dead_letters, outputs.progress, as_of=as_of
+    ).awaitTermination()
+    return _side_by_side(users.read(), outputs.dead_letters.read(), nullable=True)
+
+
+ROLL_OUT_NEW_SCHEMA_SQL = f"""
+WITH {EVENTS}, published AS (
+    SELECT * EXCLUDE (errors) REPLACE (
+        date_trunc('millisecond', registered_date) AS registered_date,
+        date_trunc('millisecond', created_at) AS created_at
+    )
+    FROM events
+)
+SELECT if(errors = [], 'table', 'dead_letter') AS sink,
+    {", ".join(f"if(errors = [], {n}, nullif({n}, 'None')) AS {n}" for n in TEXT_FIELDS)},
+    registered_date, created_at, batch_id AS source_batch, hour(arrived_at)::INT AS arrival_hour,
+    {LABELS} AS validation_errors
+FROM (SELECT *, {FAILED_RULES} AS errors FROM published)
+"""

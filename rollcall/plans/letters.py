@@ -52,7 +52,7 @@ _STORED_TIMES = ", ".join(
         THEN try_cast({name} AS TIMESTAMP) END AS {name}"""
     for name in TIME_FIELDS
 )
-_RESTORED = f"""{LETTERS}, opened AS (
+RESTORED = f"""{LETTERS}, opened AS (
     SELECT *, if(json_valid(msg_value), msg_value, NULL) AS envelope,
         envelope -> 'original_record' AS record,
         coalesce(json_type(record) = 'OBJECT', false) AS readable,
@@ -120,7 +120,7 @@ def parse_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*POSITION_FIELDS, "readable", *USER_FIELDS, ERRORS, "batch_id")
 
 
-PARSE_DEAD_LETTERS_SQL = f"WITH {_RESTORED} SELECT * EXCLUDE (appended_at) FROM restored"
+PARSE_DEAD_LETTERS_SQL = f"WITH {RESTORED} SELECT * EXCLUDE (appended_at) FROM restored"
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
@@ -138,7 +138,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str, as_of: datetime = CL
 
 
 REPLAY_DEAD_LETTERS_SQL = f"""
-WITH {_RESTORED}
+WITH {RESTORED}
 SELECT {FIELDS} FROM restored
 WHERE {FAILED_RULES} = [] AND created_at IS NOT NULL AND id NOT IN (SELECT id FROM created_users)
 QUALIFY row_number() OVER (
@@ -159,7 +159,7 @@ def repair_dead_letters(spark: SparkSession, data_dir: str, as_of: datetime = CL
 
 
 REPAIR_DEAD_LETTERS_SQL = f"""
-WITH {_RESTORED}, {USERS}, donors AS (
+WITH {RESTORED}, {USERS}, donors AS (
     SELECT lower(email) AS address, created_at AS donated_at,
         username AS donor_username, country AS donor_country
     FROM users
@@ -185,7 +185,7 @@ def dead_letter_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEAD_LETTER_BACKLOG_SQL = f"""
-WITH {_RESTORED}, marked AS (
+WITH {RESTORED}, marked AS (
     SELECT *, coalesce(id, '') = '' OR id NOT IN (SELECT id FROM created_users) AS is_open
     FROM restored
 )

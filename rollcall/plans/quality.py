@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from rollcall import schemas
 from rollcall.jobs import validation
 from rollcall.operators import quality, quality_reports
-from rollcall.operators.dead_letters import open_envelopes
+from rollcall.operators.dead_letters import open_envelopes, restore_letters
 from rollcall.operators.quality import ERRORS, Rule, join_labels, signup_rules
-from rollcall.plans.common import CLOCK, EVENTS, FIELDS, LABELS, RULES, SPACES, USERS
+from rollcall.plans.common import CLOCK, EVENTS, FAILED_RULES, FIELDS, LABELS, RULES, SPACES, USERS
 from rollcall.schemas import TEXT_FIELDS, TIME_FIELDS, USER_FIELDS
 from rollcall.sources.dataset import read_table
 from rollcall.sources.loads import LoadTable, UserTable
@@ -204,15 +204,21 @@ FROM users WHERE {ERRORS} <> ''
 """
 
 
-def batch_quality_gate(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
-    """Route events, holding back batches that are over a quarter invalid; count each output."""
+def _gated(events: DataFrame, rules: Sequence[Rule]) -> tuple[UserTable, FolderTopic, LoadTable]:
+    """The user table, dead letters and holding area that the gate fills, as their load `gate`."""
+    spark = events.sparkSession
     work = scratch_folder(spark, "gate")
-    events, rules = read_table(spark, data_dir, "user_events"), signup_rules(as_of)
     users = UserTable(spark, f"{work}/users", schemas.EVENT)
     dead_letters = FolderTopic(spark, f"{work}/dead_letters", schemas.DEAD_LETTER)
     holding = LoadTable(spark, f"{work}/holding", schemas.EVENT)
-    validation.gate_batches(events, rules, users, dead_letters, holding)
+    validation.gate_batches(events, rules, users, dead_letters, holding, load_id="gate")
+    return users, dead_letters, holding
 
+
+def batch_quality_gate(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Route events, holding back batches that are over a quarter invalid; count each output."""
+    events, rules = read_table(spark, data_dir, "user_events"), signup_rules(as_of)
+    users, dead_letters, holding = _gated(events, rules)
     outputs = {
         "landed_rows": users.read(),
         "dead_rows": open_envelopes(dead_letters.read(), fields=()),
@@ -232,3 +238,50 @@ SELECT batch_id, count(*) AS total_rows, count(*) FILTER (errors <> []) AS inval
     if(held, 0, invalid_rows) AS dead_rows, if(held, total_rows, 0) AS held_rows
 FROM events GROUP BY batch_id
 """
+
+
+def release_held_batches(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Gate the events, release twice the batches that mended emails save, and show all outputs."""
+    rules = signup_rules(as_of)
+    users, dead_letters, holding = _gated(read_table(spark, data_dir, "user_events"), rules)
+    for _ in range(2):
+        validation.release_batches(holding, validation.mend_emails, rules, users, dead_letters)
+
+    def listed(sink: str, rows: DataFrame) -> DataFrame:
+        released = F.lit(sink != "held") & ~F.col("part").startswith("load_id=gate")
+        described = F.lit(sink).alias("sink"), "batch_id", released.alias("released")
+        return rows.select(*described, *USER_FIELDS)
+
+    return (
+        listed("table", users.read_with_part())
+        .union(listed("dead_letter", restore_letters(dead_letters.table.read_with_part())))
+        .union(listed("held", holding.read_with_part()))
+    )
+
+
+RELEASE_HELD_BATCHES_SQL = f"""
+WITH {EVENTS}, mended AS (
+    SELECT * REPLACE ({FAILED_RULES} AS errors) FROM (
+        SELECT * REPLACE (
+            if('invalid_email' IN errors, trim(replace(email, '%40', '@'), {SPACES}), email) AS email
+        )
+        FROM events
+    )
+), held AS (
+    SELECT batch_id FROM events GROUP BY 1 HAVING count(*) FILTER (errors <> []) * 4 > count(*)
+), let_through AS (
+    SELECT batch_id FROM mended SEMI JOIN held USING (batch_id)
+    GROUP BY 1 HAVING count(*) FILTER (errors <> []) * 4 <= count(*)
+), routed AS (
+    SELECT *, CASE WHEN NOT released AND batch_id IN (FROM held) THEN 'held'
+        WHEN errors = [] THEN 'table' ELSE 'dead_letter' END AS sink
+    FROM (
+        SELECT *, false AS released FROM events ANTI JOIN let_through USING (batch_id)
+        UNION ALL SELECT *, true FROM mended SEMI JOIN let_through USING (batch_id)
+    )
+)
+SELECT sink, batch_id, released,
+    {", ".join(f"if(sink = 'dead_letter', nullif({n}, 'None'), {n}) AS {n}" for n in TEXT_FIELDS)},
+    registered_date, created_at
+FROM routed
+"""

@@ -42,3 +42,6 @@ DEAD_LETTER = f"{_LOG_ENTRY}, msg_key string, msg_value string"
 SCHEMA_VERSION = "schema_id bigint, subject string, version_no int, schema_text string"
 
 DAILY_COUNT = "run_date date, country string, user_count int"
+
+# A person's request to be forgotten, with the email as they typed it.
+ERASURE_REQUEST = "request_id bigint, email string, requested_at timestamp"

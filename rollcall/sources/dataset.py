@@ -14,6 +14,7 @@ TABLES = {
     "created_users": schemas.USER,
     "dead_letters": schemas.DEAD_LETTER,
     "stored_country_counts": schemas.DAILY_COUNT,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 

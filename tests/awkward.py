@@ -45,6 +45,7 @@ _EMAILS = (
     + [f"p{n}@post.example" for n in range(24)]
     + ["P1@Post.Example", "ÉVA@post.example", "éva@post.example", "p2@post.example\n"]
 )
+_REQUESTERS = [None, "", " ", " P1@post.example\t", "p2@post.example", "éva@post.example", "a@b"]
 _TYPOS = ["pos.example", "posts.example", "pøst.example", "psot.example", "ost.example", ""]
 _COUNTRIES = ["Norvale"] * 4
 _COUNTRIES += ["norvale", " Norvale\t", "Ébre", "E\u0301bre", "Ebre", " ", "\x0b", "a/b=c"]
@@ -75,6 +76,10 @@ def awkward_tables() -> dict[str, list[dict]]:
             for day in [date(2023, 12, 31), *(date(2024, 1, n) for n in (1, 9, 15, 20, 21))]
             for country in ("Norvale", "Ébre", "Gone")
         ],
+        "erasure_requests": [
+            {"request_id": number, "email": email, "requested_at": _moment(chance)}
+            for number, email in enumerate(_REQUESTERS * 2)
+        ],
     }
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import timedelta
 from random import Random
+from uuid import uuid4
 
 import pytest
 
@@ -11,7 +12,7 @@ from rollcall.functions.avro import user_schema
 from rollcall.jobs.validation import REJECTED_EVENT
 from rollcall.operators.messages import decoded_records
 from rollcall.operators.quality import signup_rules, valid_rows
-from rollcall.plans import monitors, producing, summaries
+from rollcall.plans import monitors, producing, retention, summaries
 from rollcall.plans.common import CLOCK
 from rollcall.sources.dataset import TABLES, read_table
 from rollcall.sources.days import SummaryTable
@@ -19,6 +20,7 @@ from rollcall.sources.files import stream_folder
 from rollcall.sources.loads import ChangeTable, LoadTable, SnapshotTable, UserTable
 from rollcall.sources.topics import FolderTopic
 from rollcall.streaming import bursts, counts, frequent, landing, lost_letters, producer, stalls
+from rollcall.streaming.erasures import ENFORCEMENT, start_enforced_landing
 from rollcall.streaming.runner import Progress
 from tests.awkward import awkward_tables
 from tests.builders import at, deliver, event, framed, log_entries, user
@@ -126,6 +128,27 @@ def test_deduplication(spark, feed):
     feed.check(users.read(), monitors.STREAM_DEDUPE_EVENTS_SQL)
 
 
+def test_deduplication_needs_no_python(spark, feed):
+    events, users = feed.valid_events(), UserTable(spark, feed.path("users"))
+    deliver(feed.folder / "user_events", schemas.EVENT, [event()] * 3)
+    query = landing.start_deduplication(events, users, feed.progress)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "partial_count" in plan and "Arrow" not in plan and "Python" not in plan
+    assert records(users.read()) == [user()]
+
+
+def test_erasures(spark, feed):
+    streams = feed.valid_events(), feed.stream("erasure_requests")
+    users, reports = UserTable(spark, feed.path("users")), LoadTable(spark, feed.path("r"), ENFORCEMENT)
+    feed.send_awkward_rows(lambda: start_enforced_landing(*streams, users, reports, feed.progress))
+    feed.check(users.read(), retention.STREAM_ENFORCE_ERASURES_SQL)
+
+    kept_out, removed = (sum(values(reports.read(), name)) for name in reports.columns[1:])
+    valid = valid_rows(read_table(spark, feed.data_dir, "user_events"), signup_rules(CLOCK))
+    assert kept_out and removed and kept_out + removed + users.read().count() == valid.count()
+
+
 def test_late_routing(spark, feed):
     events, rules = feed.stream("user_events"), signup_rules(CLOCK)
     tables = (
@@ -189,6 +212,22 @@ def test_a_burst_is_counted_beyond_the_days_of_the_batch(feed, burst_watch):
     assert list(burst.values()) == [first, first + step * 599, 3, 602]
 
 
+def test_a_small_batch_does_not_reread_the_history_of_an_endless_burst(feed, burst_watch):
+    table, start = burst_watch
+    times = [at("2024-01-01") + timedelta(minutes=10) * n for n in range(1440)]
+    others = [event(email=f"{n}@post.example", created_at=time) for n, time in enumerate(times)]
+    feed.send(start, user_events=[*others, *(event(id=str(t), created_at=t) for t in times)])
+
+    # Reading any of the first five days from now on would fail.
+    unrelated = list(feed.folder.glob("progress/*/*/day=2024-01-0[1-5]/*.parquet"))
+    assert unrelated
+    for path in unrelated:
+        path.write_bytes(b"made unreadable for the test")
+    late, repeat = (event(id=name, created_at=at("2024-01-08 12:00")) for name in ("x", str(times[0])))
+    feed.send(start, user_events=[late, repeat, event(id="new", created_at=at("2024-01-11"))])
+    assert table.read().select("signups", "row_count").collect() == [(1442, 1443)]
+
+
 def test_placeholder_times_do_not_stop_the_burst_watch(feed, burst_watch):
     table, start = burst_watch
     times = [at("0001-01-01"), at("9999-12-31 23:59:59")]
@@ -215,6 +254,33 @@ def test_lost_letters_at_any_relative_pace(spark, feed, ahead):
     feed.check(matches.read(), monitors.STREAM_MATCH_DEAD_LETTERS_SQL)
 
 
+def test_a_running_watch_raises_no_alarm_before_the_deadline(spark, feed):
+    streams = feed.stream("user_messages"), feed.stream("dead_letters")
+    matches = ChangeTable(spark, feed.path("matches"), lost_letters.MATCH, lost_letters.MATCH_KEY)
+    live = Progress(feed.path("progress"), timedelta(milliseconds=100))
+    rules = signup_rules(CLOCK)
+    query = lost_letters.start_letter_watch(*streams, user_schema(), rules, matches, live)
+
+    def published_after(table, rows):
+        deliver(feed.folder / "arriving", TABLES[table], rows)
+        (file,) = (feed.folder / "arriving").iterdir()
+        file.rename(feed.folder / table / f"{uuid4().hex}.parquet")
+        for _ in range(2):
+            query.processAllAvailable()
+        return sorted(matches.read_changes().select("id", "lost").collect())
+
+    def letter(key, time):
+        return [log_entries([""])[0] | {"msg_key": key, "appended_at": at(f"2024-01-15 {time}")}]
+
+    try:
+        sent = log_entries([framed(user(id=name, country="")) for name in "ab"])
+        assert published_after("user_messages", sent) == []
+        assert published_after("dead_letters", letter("a", "13:00")) == [("a", False)]
+        assert published_after("dead_letters", letter("c", "13:01")) == [("a", False), ("b", True)]
+    finally:
+        query.stop()
+
+
 def test_frequent_values_stay_within_their_bound_in_fixed_space(spark, feed):
     counters, chance = 20, Random(5)
     events = feed.stream("user_events")
