@@ -153,7 +153,8 @@ def compact_days(spark: SparkSession, args: Namespace) -> None:
 @command(locations("users", "summary", "archive") | _BEFORE)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Settle the counts of old days, and move their rows to an archive."""
-    users, summary = UserTable(spark, _existing(spark, args.users)), open_summary(spark, args.summary)
+    users = UserTable(spark, _existing(spark, args.users))
+    summary = open_summary(spark, args.summary)
     retention.archive_expired(users, summary, UserTable(spark, args.archive), args.before)
 
 

@@ -12,6 +12,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def exactly(name: str) -> Column:
+    """The column of this very name, even if it has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def once(value: Column) -> Column:
     """Evaluate a costly expression once per row, however often the result is used later.
 

@@ -53,7 +53,9 @@ def archive_expired(
     return moved
 
 
-def forget_people(requests: DataFrame, users: UserTable, letters: LoadTable, topic: Topic) -> Erasure:
+def forget_people(
+    requests: DataFrame, users: UserTable, letters: LoadTable, topic: Topic
+) -> Erasure:
     """Erase the records that `requests` cover, and all that share an id with one of them.
 
     Each such id gets one tombstone on `topic`. The covered records are the only trace of those ids,

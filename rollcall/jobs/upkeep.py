@@ -87,7 +87,7 @@ def compact_table(rows: DataFrame, target: UserTable, file_bytes: int = FILE_BYT
 
 
 def compact_closed_days(users: UserTable, first_open_day: date) -> list[str]:
-    """Merge the loads of each earlier day in place, and list those days. Ingest may keep running."""
+    """Merge the loads of each earlier day in place, and list those days. Ingest may go on."""
     Rewrite.resume(users)
     parts = users.parts_before(first_open_day)
     days = sorted(day for day in parts if len(parts[day]) > 1)

@@ -55,7 +55,7 @@ def blocked_pairs(records: DataFrame, fields: Sequence[Column], seeds: int) -> D
         small, crowded = sized.where(f"size <= {SMALL_BLOCK}"), sized.where(f"size > {SMALL_BLOCK}")
 
         members = small.groupBy("block").agg(F.collect_list("node").alias("nodes"))
-        found = members.withColumn("a", F.explode("nodes")).select("a", F.explode("nodes").alias("b"))
+        found = members.select(F.explode("nodes").alias("a"), F.explode("nodes").alias("b"))
         star = crowded.where(F.col("field") == len(fields) - 1).select("node", "hub")
         found = found.union(star).where("a > b")
         pairs = found if pairs is None else pairs.union(found)

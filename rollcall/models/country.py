@@ -68,9 +68,11 @@ def predict_countries(records: DataFrame, model: DataFrame) -> DataFrame:
     """
     described = _with_traits(records).withColumn("cues", F.array(*_cue_keys()))
     described = described.withColumn("look", F.xxhash64("cues"))
-    asked = described.select("look", "cues").distinct().select("look", F.explode("cues").alias("cue"))
+    looks = described.select("look", "cues").distinct()
+    asked = looks.select("look", F.explode("cues").alias("cue"))
     answers = salted_join(materialize(asked, "asked-cues"), model, ["cue"], "inner")
-    best = answers.groupBy("look").agg(F.max(F.struct("confidence", "predicted_country")).alias("best"))
+    surest = F.max(F.struct("confidence", "predicted_country"))
+    best = answers.groupBy("look").agg(surest.alias("best"))
     guessed = Lookup(best, ["look"]).join(described)
     return guessed.select(*records.columns, "best.predicted_country", "best.confidence")
 

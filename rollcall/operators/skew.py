@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 the "one" side is nearly always an aggregate, so these joins do the splitting themselves.
 """
 
+import re
 from collections.abc import Sequence
 from math import ceil
 from uuid import uuid4
@@ -11,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.columns import exactly
 from rollcall.session import shuffle_partitions
 from rollcall.sources.files import BYTES_PER_TASK
 from rollcall.sources.scratch import materialize, scratch_folder
@@ -26,6 +28,7 @@ NAMED_KEYS = 1000
 
 _BUCKETS = 16_384
 _ROW_OVERHEAD_BYTES = 32
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def salted_join(
@@ -135,12 +138,13 @@ def _join_in_pieces(
 ) -> DataFrame:
     if pieces is None:
         return rows.join(table, list(keys), how)
-    salted = rows.withColumn("_salt", _salt(rows, pieces))
+    salt = f"salt_{uuid4().hex}"
+    salted = rows.withColumn(salt, _salt(rows, pieces))
     # Equal keys hash alike only if their types are the same.
     types = dict(rows.dtypes)
     aligned = table.withColumns({key: F.col(key).try_cast(types[key]) for key in keys})
-    copied = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = aligned.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _salt(rows: DataFrame, pieces: Column) -> Column:
@@ -148,7 +152,8 @@ def _salt(rows: DataFrame, pieces: Column) -> Column:
 
     The content spreads the rows within a partition, and the partition spreads identical rows.
     """
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces).cast("int")
+    content = [exactly(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+    return F.pmod(F.xxhash64(*content, F.spark_partition_id()), pieces).cast("int")
 
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -59,7 +59,8 @@ def domain_typos(users: DataFrame, ratio: int = 20) -> DataFrame:
     )
     # A domain's number gives its order by code point.
     described = {"length": F.length("email_domain"), "number": F.monotonically_increasing_id()}
-    spellings = materialize(counts.dropna().orderBy("email_domain").withColumns(described), "domains")
+    ordered = counts.dropna().orderBy("email_domain")
+    spellings = materialize(ordered.withColumns(described), "domains")
 
     # Most domains can be ruled out by the counts that occur at about their length.
     nearby = Window.orderBy("length").rangeBetween(-1, 1)
@@ -115,8 +116,9 @@ def _prefix_hashes(text: Column) -> Column:
         return named(so_far=F.xxhash64(F.left(text, start)), piece=piece)
 
     def within(part: Column) -> Column:
-        sizes = F.sequence(F.lit(0), F.length(part["piece"]))
-        return F.transform(sizes, lambda size: F.xxhash64(part["so_far"], F.left(part["piece"], size)))
+        so_far, piece = part["so_far"], part["piece"]
+        sizes = F.sequence(F.lit(0), F.length(piece))
+        return F.transform(sizes, lambda size: F.xxhash64(so_far, F.left(piece, size)))
 
     strides = F.transform(F.sequence(F.lit(0), F.length(text), F.lit(_STRIDE)), stride)
     return F.flatten(F.transform(strides, within))

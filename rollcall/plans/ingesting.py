@@ -17,7 +17,7 @@ from rollcall.operators.quality import ERRORS, RULED_FIELDS, join_labels, signup
 from rollcall.plans.common import CLOCK, EVENTS, FAILED_RULES, FIELDS, LABELS, SCREENED, USERS
 from rollcall.plans.letters import RESTORED
 from rollcall.plans.producing import OUTCOMES
-from rollcall.schemas import TEXT_FIELDS, USER_FIELDS
+from rollcall.schemas import TEXT_FIELDS
 from rollcall.sources.dataset import read_table, stream_table, table_path, user_topic
 from rollcall.sources.loads import LoadTable, UserTable
 from rollcall.sources.registry import latest_schema, register_version

@@ -263,7 +263,8 @@ RELEASE_HELD_BATCHES_SQL = f"""
 WITH {EVENTS}, mended AS (
     SELECT * REPLACE ({FAILED_RULES} AS errors) FROM (
         SELECT * REPLACE (
-            if('invalid_email' IN errors, trim(replace(email, '%40', '@'), {SPACES}), email) AS email
+            if('invalid_email' IN errors, trim(replace(email, '%40', '@'), {SPACES}), email)
+            AS email
         )
         FROM events
     )

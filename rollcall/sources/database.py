@@ -45,10 +45,10 @@ class Database:
     max_connections: int = 8
 
     @classmethod
-    def at(cls, spark: SparkSession, url: str, login: Mapping[str, str] | None = None) -> "Database":
+    def at(cls, spark: SparkSession, url: str, **login: str) -> "Database":
         """The database at `url`, through the driver class that the session names, if any."""
         driver = spark.conf.get(JDBC_DRIVER_SETTING, None)
-        return cls(spark, url, {**(login or {}), **({"driver": driver} if driver else {})})
+        return cls(spark, url, login | {"driver": driver} if driver else login)
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
@@ -154,7 +154,7 @@ class DatabaseUserTable:
         with cached(rows.select(*self.columns)) as rows:
             count, unsafe = rows.agg(F.count("*"), F.count_if(_in_calendar_gap(rows))).first()
             if unsafe:
-                raise ValueError("JDBC would shift times from 1582-10-05 to 1582-10-14 to other days")
+                raise ValueError("JDBC cannot carry times from 1582-10-05 to 1582-10-14")
             pieces = ceil(count / ROWS_PER_TRANSACTION)
             if pieces == 1:
                 return self._append_piece(rows, count, load_id)

@@ -76,4 +76,4 @@ def _database_table(spark: SparkSession, location: str) -> tuple:
     """The database, followed by the table's name if the location gives one."""
     url, *name = location.rsplit("#", 1)
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    return Database.at(spark, url, login), *name
+    return Database.at(spark, url, **login), *name

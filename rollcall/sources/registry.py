@@ -26,7 +26,7 @@ def latest_schema(registry: DataFrame, subject: str = USER_SUBJECT) -> RecordSch
 def register_version(
     registry: LoadTable, fields: Sequence[Field], subject: str = USER_SUBJECT
 ) -> RecordSchema:
-    """Store `fields` as the next version of a subject, under a new id, unless they are its latest."""
+    """Store `fields` as a subject's next version, under a new id, unless they are its latest."""
     latest = _rows_of(registry.read(), subject)[-1]
     text = RecordSchema(tuple(fields)).to_json(json.loads(latest.schema_text)["name"])
     if text != latest.schema_text:

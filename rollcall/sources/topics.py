@@ -80,7 +80,7 @@ class FolderTopic:
         firsts = accumulate(in_order, initial=self._reserve(sum(sizes.values())))
         first = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")[task]
         offset = first + F.col("msg_offset").bitwiseAND(2**33 - 1)
-        return numbered.withColumns({"msg_partition": F.lit(0).cast("bigint"), "msg_offset": offset})
+        return numbered.withColumns({"msg_partition": F.lit(0).cast("long"), "msg_offset": offset})
 
     def _saved_next_offset(self) -> int | None:
         names = files.names_matching(self.table.spark, self.table.path, f"{_NEXT_OFFSET}*")

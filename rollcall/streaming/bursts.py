@@ -138,7 +138,8 @@ class _Summaries:
         returns = _earlier(self.returns, days, batch)
         seen = (
             ids.withColumn("cell", F.explode(F.concat("earlier", "fresh")))
-            .select("address", "id", "cell", F.array_contains("fresh", F.col("cell")).alias("fresh"))
+            .withColumn("fresh", F.array_contains("fresh", F.col("cell")))
+            .select("address", "id", "cell", "fresh")
             .union(returns.select("address", "id", slot("seen_at", self.gap), F.lit(False)))
         )
         counted_before = F.count_distinct(F.when(~F.col("fresh"), F.col("old_run")))
@@ -165,7 +166,8 @@ def _cells_by_id(rows: DataFrame) -> DataFrame:
     cells = rows.groupBy("address", "id", "cell").agg(
         (F.count("created_at") == F.max("rows_ever")).alias("is_fresh")
     )
-    fresh = cells.where("is_fresh").groupBy("address", "id").agg(F.collect_list("cell").alias("fresh"))
+    by_id = cells.where("is_fresh").groupBy("address", "id")
+    fresh = by_id.agg(F.collect_list("cell").alias("fresh"))
     ids = rows.where("cell IS NULL").join(fresh, ["address", "id"], "left")
     return ids.withColumn("fresh", F.coalesce("fresh", F.array())).select(
         "address", "id", "fresh", F.array_except("cells_ever", "fresh").alias("earlier")

@@ -41,9 +41,8 @@ def start_enforced_landing(
     def enforce(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             removed = apply_requests(rows.where("is_request"), batch)
-            judged = with_coverage(
-                rows.where("NOT is_request").select(*USER_FIELDS), latest_requests(remembered.read())
-            )
+            arrivals = rows.where("NOT is_request").select(*USER_FIELDS)
+            judged = with_coverage(arrivals, latest_requests(remembered.read()))
             users.append(judged.where("NOT covered"), batch.load_id)
             counts = judged.agg(
                 F.count_if("covered").alias("rows_kept_out"),

@@ -27,7 +27,7 @@ MATCH = (
 )
 MATCH_KEY = POSITION_FIELDS
 
-# Messages without a letter whose time is not up. A row without an id holds the newest letter's time.
+# Unanswered messages whose time is not up. A row without an id holds the newest letter's time.
 _WAITING = "msg_partition bigint, msg_offset bigint, id string, appended_at timestamp"
 
 
@@ -61,15 +61,16 @@ def start_letter_watch(
 
         untouched = before.where("id IS NOT NULL").join(settled, list(MATCH_KEY), "left_anti")
         unanswered = untouched.unionByName(settled.where("letters = 0").select(*waiting.columns))
-        verdicts = settled.where("letters > 0").unionByName(unanswered.where(overdue), True)
-        matches.publish(_with_verdict(verdicts), batch)
+        answered = settled.where("letters > 0").withColumn("lost", F.lit(False))
+        matches.publish(answered.unionByName(_as_lost(unanswered.where(overdue))), batch)
         waiting.publish(unanswered.where(~overdue).unionByName(clock, True), batch)
 
     def give_up_waiting() -> None:
-        matches.publish_after_last_batch(_with_verdict(waiting.read().where("id IS NOT NULL")))
+        matches.publish_after_last_batch(_as_lost(waiting.read().where("id IS NOT NULL")))
 
     invalid = decoded_records(messages, schema).where(~passes(rules))
-    query = for_each_batch(_slots(invalid, letters, wait), update, progress, "update", STATE_ON_DISK)
+    state = _slots(invalid, letters, wait)
+    query = for_each_batch(state, update, progress, "update", STATE_ON_DISK)
     return query if progress.interval else followed_by(query, give_up_waiting)
 
 
@@ -101,9 +102,8 @@ def _settle(slots: DataFrame, wait: timedelta) -> DataFrame:
     asked = slots.where(F.size("messages") > 0)
     letters = asked.select("id", "slot", F.explode("letters").alias("letter"))
     starts = letters.withColumns({"appended_at": F.col("letter"), "step": F.lit(1)})
-    stops = letters.select(
-        "id", "slot", shift("letter", -wait - MICROSECOND).alias("appended_at"), F.lit(-1).alias("step")
-    )
+    out_of_reach = shift("letter", -wait - MICROSECOND)
+    stops = letters.withColumns({"appended_at": out_of_reach, "step": F.lit(-1)}).drop("letter")
     timeline = asked.select("id", "slot", F.inline("messages"))
     timeline = timeline.unionByName(starts, True).unionByName(stops, True)
 
@@ -114,8 +114,6 @@ def _settle(slots: DataFrame, wait: timedelta) -> DataFrame:
     return counted.where("step IS NULL").drop("slot", "letter", "step")
 
 
-def _with_verdict(messages: DataFrame) -> DataFrame:
-    if "letters" not in messages.columns:
-        nothing = {"letters": F.lit(0).cast("bigint"), "first_letter_at": F.lit(None).cast("timestamp")}
-        messages = messages.withColumns(nothing)
-    return messages.fillna(0, "letters").withColumn("lost", F.col("letters") == 0)
+def _as_lost(messages: DataFrame) -> DataFrame:
+    none, never = F.lit(0).cast("bigint"), F.lit(None).cast("timestamp")
+    return messages.withColumns({"letters": none, "first_letter_at": never, "lost": F.lit(True)})

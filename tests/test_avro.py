@@ -130,10 +130,10 @@ def test_optional_and_integer_fields_equal_those_of_the_java_avro_library(spark)
     assert RecordSchema.parse(layout.to_json("Sample"), 1) == layout
     rows = [{"id": None, "size": -(2**63), "hour": 2**31 - 1}, {"id": "", "size": None, "hour": -1}]
 
-    avro, expected = spark._jvm.org.apache.avro, []
+    avro, java, expected = spark._jvm.org.apache.avro, spark._jvm.java, []
     schema = avro.Schema.Parser().parse(layout.to_json("Sample"))
     for row in rows:
-        datum, output = avro.generic.GenericData.Record(schema), spark._jvm.java.io.ByteArrayOutputStream()
+        datum, output = avro.generic.GenericData.Record(schema), java.io.ByteArrayOutputStream()
         for name, value in row.items():
             datum.put(name, value)
         encoder = avro.io.EncoderFactory.get().directBinaryEncoder(output, None)

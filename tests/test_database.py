@@ -79,7 +79,8 @@ def test_a_named_driver_is_loaded_before_the_first_connection(spark, database):
 
 
 def test_countries_that_differ_in_trailing_spaces_stay_apart(spark, database):
-    rows = [{"run_date": date(2024, 1, 15), "country": name, "user_count": 1} for name in ("A", "A ")]
+    row = {"run_date": date(2024, 1, 15), "country": "Norvale", "user_count": 1}
+    rows = [row, row | {"country": "Norvale "}]
     summary = DatabaseSummaryTable(database, "padded")
     summary.replace_days(frame(spark, schemas.DAILY_COUNT, rows))
     assert_same_rows(records(summary.read()), rows)

@@ -99,7 +99,7 @@ def test_no_other_job_may_rewrite_rows_that_a_stopped_one_is_copying(spark, user
 def test_archiving_survives_stops_and_a_late_row_raises_its_count(
     spark, tmp_path, users, despite_stops
 ):
-    archive, summary = UserTable(spark, f"{tmp_path}/old"), SummaryTable(spark, f"{tmp_path}/counts")
+    archive, summary = UserTable(spark, f"{tmp_path}/old"), SummaryTable(spark, f"{tmp_path}/sums")
     old, kept = user(created_at=at("2024-01-16 23:59:59.999999")), user(created_at=at("2024-01-17"))
 
     def job():
@@ -151,7 +151,8 @@ def test_a_release_lands_no_row_twice(spark, tmp_path, rules, users, dead_letter
     holding.append(frame(spark, schemas.EVENT, [mendable, event(country="")]))
 
     def job():
-        return validation.release_batches(holding, validation.mend_emails, rules, users, dead_letters)
+        fix = validation.mend_emails
+        return validation.release_batches(holding, fix, rules, users, dead_letters)
 
     assert despite_stops(job) == 4
     assert job() == (0, 1)

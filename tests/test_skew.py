@@ -66,6 +66,12 @@ def test_salting_copes_with_keys_of_different_widths(skewed, table, cramped):
     )
 
 
+def test_salting_copes_with_maps_and_odd_column_names(skewed, table, cramped):
+    rows = skewed.withColumns({"a.b": F.lit(1), "_salt": F.create_map("id", "id")})
+    joined = skew.salted_join(rows, table, ["key"])
+    assert set(joined.columns) == {*rows.columns, "value"} and joined.count() == rows.count()
+
+
 def test_group_aggregates_equal_those_of_a_plain_join(skewed, cramped):
     rows = skewed.dropna()
     expected = rows.join(rows.groupBy("key").agg(F.sum("id").alias("total")), "key")

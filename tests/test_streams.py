@@ -140,7 +140,8 @@ def test_deduplication_needs_no_python(spark, feed):
 
 def test_erasures(spark, feed):
     streams = feed.valid_events(), feed.stream("erasure_requests")
-    users, reports = UserTable(spark, feed.path("users")), LoadTable(spark, feed.path("r"), ENFORCEMENT)
+    users = UserTable(spark, feed.path("users"))
+    reports = LoadTable(spark, feed.path("reports"), ENFORCEMENT)
     feed.send_awkward_rows(lambda: start_enforced_landing(*streams, users, reports, feed.progress))
     feed.check(users.read(), retention.STREAM_ENFORCE_ERASURES_SQL)
 
@@ -223,7 +224,8 @@ def test_a_small_batch_does_not_reread_the_history_of_an_endless_burst(feed, bur
     assert unrelated
     for path in unrelated:
         path.write_bytes(b"made unreadable for the test")
-    late, repeat = (event(id=name, created_at=at("2024-01-08 12:00")) for name in ("x", str(times[0])))
+    late = event(id="late", created_at=at("2024-01-08 12:00"))
+    repeat = late | {"id": str(times[0])}
     feed.send(start, user_events=[late, repeat, event(id="new", created_at=at("2024-01-11"))])
     assert table.read().select("signups", "row_count").collect() == [(1442, 1443)]
 
