@@ -13,7 +13,7 @@ from rollcall.llm.near_duplicates import Similarity, find_near_duplicates
 from rollcall.llm.packing import plan_batches
 from rollcall.llm.passages import find_repeated_passages
 from rollcall.llm.stages import is_held_out, training_encoder, training_labels
-from rollcall.llm.tables import read_corpus_table
+from rollcall.llm.tables import read_corpus_table, read_documents
 from rollcall.llm.token_store import TokenStore
 from rollcall.llm.tokenizing import with_token_counts
 from rollcall.llm.vector_search import PivotIndex, quantise
@@ -187,14 +187,14 @@ def packed_sequences(
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in every document: counts and a digest of the plain spans, and all spans."""
+    """The personal data in every document: counts and a digest of plain spans, and all spans."""
     plain = F.filter("personal_data", lambda span: span["plain"])
     found = personal_data.find_personal_data(_documents(spark, data_dir))
     return _span_report(found, list(personal_data.KINDS), plain, F.col("personal_data"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def _id_count(token_ids: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import near_duplicates, packing, passages, personal_data, toxicity
 from rollcall.llm.chunks import tokenizer_file
-from rollcall.llm.tables import read_corpus_table
+from rollcall.llm.tables import read_corpus_table, read_documents
 from rollcall.llm.tokenizing import Encoder, load_encoder, with_token_counts
 from rollcall.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def run_stages(
     spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
 ) -> DataFrame:
     """Apply named stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     for name, stage in stages:
         docs = materialize(stage(spark, docs, data_dir), name)
     return docs
@@ -33,7 +33,8 @@ def run_stages(
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Train the toxicity classifier on `docs`, and keep those that it does not reject."""
-    return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, training_labels(spark, data_dir)))
+    model = toxicity.train_toxicity(docs, training_labels(spark, data_dir))
+    return toxicity.drop_toxic(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,8 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.sources.dataset import table_path
+from rollcall.sources.files import BYTES_PER_TASK, locate
+
+_WORTH_A_TASK = 1024 * 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents` (doc_id, text, ...), `labels` (doc_id, toxic, ...) or `embeddings`."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A single file that is too small for Spark to split is dealt out to all cores."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    file_system, location = locate(spark, table_path(data_dir, "documents"))
+    status = file_system.getFileStatus(location)
+    if not status.isFile() or status.getLen() > BYTES_PER_TASK:
+        return docs
+    tasks = min(spark.sparkContext.defaultParallelism, status.getLen() // _WORTH_A_TASK)
+    return docs.repartition(tasks) if tasks > 1 else docs
