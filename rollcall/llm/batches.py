@@ -28,7 +28,7 @@ def whole_text() -> Column:
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Unless the session has a limit of its own, send Python only a few portions at a time."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "7900k")
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
 
 
 def with_kernel(

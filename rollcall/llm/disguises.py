@@ -55,7 +55,7 @@ _PLUS = re.compile(r"plus(?<!\wplus)\x20?(?=[0-9])")
 
 _BRACKETED = re.compile(rf"[\[({{<]\x20?(?:(?P<at>@|{_AT})|\.|{_DOT})\x20?[\])}}>]\x20?")
 _BARE_DOT = rf"\x20(?:{_DOT})\x20"
-_BARE_AT = re.compile(rf"(?:\x20(?:{_AT})\x20|\x20@\x20?|@\x20?)(?=[a-z0-9-]++(?:\.\w|{_BARE_DOT}))")
+_BARE_AT = re.compile(rf"(?: (?:{_AT}) | @ ?|@ ?)(?=[a-z0-9-]++(?:\.\w|{_BARE_DOT}))")
 _DOMAIN = re.compile(rf"(?:[a-z0-9-]++(?:\.|{_BARE_DOT})){{1,8}}[a-z]{{2,}}\b")
 _SPELLED_DOT = re.compile(_BARE_DOT)
 _SPELLED_DOT_IN_NUMBER = re.compile(rf"{_BARE_DOT}(?=[0-9])")

@@ -1,8 +1,8 @@
 """A generative model of how unreliable, correlated voters respond to a hidden label.
 
 Given the label, each voter depends on at most one other. That tree is the one which explains the
-most correlation (Chow and Liu, 1968), so voters that echo each other are not counted twice. Tree and
-probabilities are fitted by expectation maximisation on counts of voting patterns, which are few
+most correlation (Chow and Liu, 1968), so voters that echo each other are not counted twice. Tree
+and probabilities are fitted by expectation maximisation on counts of voting patterns, which are few
 however large the corpus is.
 """
 

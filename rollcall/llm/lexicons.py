@@ -20,8 +20,8 @@ from rollcall.sources.scratch import materialize
 # Common abuse in English, German, French and Spanish. Slurs are left to the learned lists.
 BUILT_IN = {
     "insults": """
-        idiot* moron* imbecil* loser losers clown clowns fool fools jerk dumb dumbass stupid* cretin*
-        dummkopf trottel vollidiot depp imbécile* crétin* abruti* imbécil estúpid* gilipollas
+        idiot* moron* imbecil* loser losers clown clowns fool fools jerk dumb dumbass stupid*
+        cretin* dummkopf trottel vollidiot depp imbécile* crétin* abruti* imbécil estúpid* gilipollas
         """,
     "contempt": """
         scum scumbag* trash garbage filth vermin parasite pathetic worthless disgusting subhuman
@@ -45,7 +45,7 @@ _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 
 
 class Bags:
-    """Each text of a portion as a bag: `rows[i]` has the word `forms[ids[i]]`, `counts[i]` times."""
+    """The texts of a portion as bags: `rows[i]` has the word `forms[ids[i]]`, `counts[i]` times."""
 
     def __init__(self, texts: pa.Array):
         words = Words(texts)
@@ -59,7 +59,7 @@ class Bags:
         self.forms, self.lengths = forms.dictionary, words.counts
 
     def terms(self) -> Iterator[pa.Array]:
-        """The forms as terms, and then as stems of each length. A form that is too short is null."""
+        """The forms as terms, and then as stems of each length, or null where too short."""
         yield self.forms
         sizes = pc.utf8_length(self.forms)
         for length in STEM_LENGTHS:
@@ -104,7 +104,7 @@ def learn_terms(labelled: DataFrame) -> list[str]:
         F.coalesce(seen * F.log(seen / (expected * (toxic + clean))), F.lit(0))
         for seen, expected in [(toxic, share), (clean, 1 - share)]
     )
-    telling = totals.where(F.col("term").isNotNull() & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
+    telling = totals.dropna().where((lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
     best = telling.orderBy(F.round(evidence, 6).desc(), "term").limit(MAX_LEARNED_TERMS)
     return [row.term for row in best.collect()]
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.columns import named
+from rollcall.functions.columns import exactly, named
 from rollcall.llm.batches import list_array, map_documents, offsets_of, with_kernel
 from rollcall.llm.minhash import band_keys, shingle_sets, signatures
 from rollcall.llm.staging import staged
@@ -62,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     unique = _one_row_per_id(docs)
     groups = _staged_groups(unique.where(F.col("doc_id").isNotNull()), similarity)
     dropped = Lookup(groups.where(~F.col("kept")).select("doc_id"), ["doc_id"])
-    return dropped.join(unique, "left_anti").to(docs.schema)
+    return dropped.join(unique, "left_anti").select(*map(exactly, docs.columns))
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:

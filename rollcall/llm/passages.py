@@ -60,7 +60,7 @@ def find_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     sent = staged(docs.sparkSession, "passages", lambda: _recurring_passages(texts, window))
-    wanted = sent.groupBy("doc_id").agg(F.collect_list(F.struct("owner", "words")).alias("passages"))
+    wanted = sent.groupBy("doc_id").agg(F.collect_set(F.struct("owner", "words")).alias("passages"))
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint"))
     joined = salted_join(rows, wanted, ["doc_id"]).withColumn("text", F.col("row.text"))
@@ -152,7 +152,8 @@ def _cut_segments(words: Words, hashes: PhraseHashes, window: int) -> _Segments:
     firsts = np.flatnonzero(np.diff(anchor_places, prepend=-1))
     windows = np.diff(firsts, append=len(starts))
     variants = hashes(starts[firsts], windows + window - 1).view(np.int64)
-    found = _Segments(rows[firsts], starts[firsts], windows, phrases[anchor_places[firsts]], variants)
+    anchors = phrases[anchor_places[firsts]]
+    found = _Segments(rows[firsts], starts[firsts], windows, anchors, variants)
     return found.select(np.sort(np.unique(_tagged(variants, found.rows), return_index=True)[1]))
 
 
@@ -183,7 +184,8 @@ def _spell_variants(docs: DataFrame, owners: DataFrame, window: int) -> DataFram
         hashes = PhraseHashes(words)
         segments = _cut_segments(words, hashes, window)
         owned = segments.select(listed(segments, batch["owned"]))
-        lengths, windows = owned.windows + window - 1, owned.windows * listed(owned, batch["rivals"])
+        lengths = owned.windows + window - 1
+        windows = owned.windows * listed(owned, batch["rivals"])
         spelled = words.vocabulary.take(words.ids[ranges(owned.starts, lengths)]).cast(pa.string())
         window_hashes = hashes(ranges(owned.starts, windows), window).view(np.int64)
         return {

@@ -181,7 +181,7 @@ def _sorted_window_keys(words: Column) -> Column:
 
 
 def _windows_with_a_shared_hash(words: Column, keys: Column) -> Column:
-    """The few runs that may be repeats, spelled out and sorted so that equal ones are neighbours."""
+    """The few runs that may be repeats, spelled out and sorted to make equal ones neighbours."""
 
     def shares_hash(key: Column, place: Column) -> Column:
         before, after = (F.get(keys, place + step).bitwiseXOR(key) for step in (-1, 1))

@@ -32,7 +32,8 @@ PATTERNS = {
     "name_calling": r"(?i)\byou(?: are|'re)? (?:such |just )?(?:an? )?(?:\w+ )?"
     r"(?:idiot|moron|loser|fool|clown|pig|joke|disgrace|waste of|piece of)\b",
     "dismissal": r"(?i)\b(?:shut (?:up|your)|go to hell|screw you|nobody (?:likes|wants) you)\b",
-    "threat": r"(?i)\b(?:(?:will|'ll|gonna|going to) (?:kill|hurt) you|kill yourself|hope you die)\b",
+    "threat": r"(?i)\b(?:(?:will|'ll|gonna|going to) (?:kill|hurt) you"
+    r"|kill yourself|hope you die)\b",
     "masked_swearing": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole|[1!]d[i1!][o0]t)",
 }
 
@@ -80,7 +81,7 @@ class Panel:
     def _look(self, texts: pa.Array, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         hits = bags.hits(list(self.lexicons.values()))
         shares = hits / np.maximum(bags.lengths, 1)[:, None]
-        matches = [np.asarray(pc.match_substring_regex(texts, shape)) for shape in PATTERNS.values()]
+        matches = [np.array(pc.match_substring_regex(texts, each)) for each in PATTERNS.values()]
         levels = [(hits >= least) & (shares >= share) for least, share in LEXICON_VOTERS.values()]
         votes = np.column_stack([*levels, *matches]) @ (1 << np.arange(len(self.voters)))
         strengths = [hits > 0, hits > 1, np.log1p(hits), np.log1p(200 * np.minimum(shares, 0.03))]
@@ -134,7 +135,8 @@ def train_toxicity(
         )
         label_model = _fit_voters(texts, known, panel)
 
-        drawn = bounded_sample(texts.select("doc_id").dropna().distinct(), classifier_rows, "doc_id")
+        ids = texts.select("doc_id").dropna().distinct()
+        drawn = bounded_sample(ids, classifier_rows, "doc_id")
         sample = _texts_of(texts, drawn.join(known, "doc_id", "left"))
         examples = with_kernel(sample, "evidence", panel.evidence, _EVIDENCE).drop("text")
         examples = _first_with_at_most(materialize(examples, "examples"), classifier_words)

@@ -95,7 +95,8 @@ class PivotIndex:
         blocks = max(1, ceil(count * self.width / BLOCK_NUMBERS))
         block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
         visits = self.route(usable, k).withColumn("block", block)
-        shards = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        shards = self.entries.withColumn("block", each_block)
         pivots = self._directory.pivots
 
         def search_shard(visitors: pa.Table, shard: pa.Table) -> pa.Table:
@@ -247,7 +248,8 @@ class _Shard:
             if not wanted.any():
                 break
             for ring in np.flatnonzero(wanted.any(axis=0)):
-                who, rows = np.flatnonzero(wanted[:, ring]), slice(self.starts[ring], self.ends[ring])
+                who = np.flatnonzero(wanted[:, ring])
+                rows = slice(self.starts[ring], self.ends[ring])
                 scores = _scores(queries[who], self.vectors[rows])
                 scores[query_ids[who, None] == self.ids[rows]] = _NO_SCORE
                 gains = scores.max(axis=1) >= floors[who]

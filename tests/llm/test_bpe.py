@@ -23,7 +23,7 @@ TEXTS = st.lists(st.lists(FRAGMENTS, max_size=30).map("".join), min_size=1, max_
 
 
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def unpack(value):

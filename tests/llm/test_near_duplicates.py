@@ -28,7 +28,7 @@ def brute_force(rows, size=5):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
     ]
     groups = groups_by_flood_fill([*links, *zip(sets, sets)])
-    return {(one, len(sets[one]), min(group), one == min(group)) for group in groups for one in group}
+    return {(one, len(sets[one]), min(ids), one == min(ids)) for ids in groups for one in ids}
 
 
 def edited(text, edits, draw):
@@ -40,7 +40,7 @@ def edited(text, edits, draw):
 
 
 def edges_confirmed(caplog):
-    return sum(record.args[0] for record in caplog.records if record.name == near_duplicates.log.name)
+    return sum(line.args[0] for line in caplog.records if line.name == near_duplicates.log.name)
 
 
 def test_set_sizes_match_brute_force():
@@ -85,7 +85,8 @@ def test_crowds_cost_a_few_edges_for_each_member(spark, caplog):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    docs = with_clashing_columns(documents(spark, [*odd_rows(), (9, prose(9, 39_000)), (10, "ONE")]))
+    copies = [(9, prose(9, 39_000)), (10, "ONE")]
+    docs = with_clashing_columns(documents(spark, odd_rows() + copies))
     kept = drop_near_duplicates(docs.select(*reversed(docs.columns)))
     assert kept.columns == docs.columns[::-1]
     rows = kept.collect()

@@ -38,10 +38,11 @@ def test_every_token_has_one_place_in_a_full_batch(spark):
     draw = random.Random(1)
     rows = [(doc_id, draw.choice([17, draw.randint(1, 200)])) for doc_id in range(600)]
     rows += [(None, 5), (None, 5), (700, 64), (700, 64), (701, None), (702, 0), (703, 100_000)]
-    docs = spark.createDataFrame(rows, COUNTED).withColumns({"bucket": F.lit("x"), "piece": F.lit(1)})
+    clashing = {"bucket": F.lit("x"), "piece": F.lit(1)}
+    docs = spark.createDataFrame(rows, COUNTED).withColumns(clashing)
     plan = plan_batches(docs, SHAPE).collect()
 
-    assert Counter((row.doc_id, row.piece, row.token_start, row.n_tokens) for row in plan) == Counter(
+    assert Counter(row[:4] for row in plan) == Counter(
         (doc_id, start // 64, start, min(64, count - start))
         for doc_id, count in rows
         for start in range(0, count or 0, 64)

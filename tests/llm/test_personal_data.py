@@ -106,7 +106,9 @@ def test_identifiers_next_to_each_other_are_all_found():
     assert [span.kind for span in detect(text)] == ["ip", "card", "phone"]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "0.", "+1(", "a@", "a.", " at a dot", "one ", "７"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1 ", "0.", "+1(", "a@", "a.", " at a dot", "one ", "７"]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     detect(unit * 100_000 + " @ 1")

@@ -48,7 +48,8 @@ def test_plans_match_their_sql(spark, small_data, plan, sql):
 
 
 def test_quality_verdicts(spark, small_data, texts):
-    found = by_id(plans.quality_verdicts(spark, small_data), *test_quality.MEASUREMENTS, "base_failed")
+    verdicts = plans.quality_verdicts(spark, small_data)
+    found = by_id(verdicts, *test_quality.MEASUREMENTS, "base_failed")
     measured = {doc_id: test_quality.measure(text) for doc_id, text in texts.items()}
     assert found == {
         doc_id: (*counts, counts[0] < 50 or 2 * counts[-1] > counts[0])
@@ -75,7 +76,8 @@ def test_findings(spark, small_data, texts, plan, search, kinds):
 
 def test_bpe_round_trip(spark, small_data, texts):
     encode = test_bpe.library(bpe.read_ranks(tokenizer_file(plans.RANKS_FILE))).encode_ordinary
-    found = by_id(plans.bpe_round_trip(spark, small_data), "n_tokens", "ids_sha256", "decoded_sha256")
+    report = plans.bpe_round_trip(spark, small_data)
+    found = by_id(report, "n_tokens", "ids_sha256", "decoded_sha256")
     assert found == {
         doc_id: (len(ids), sha256(packed(ids)).hexdigest(), sha256(text.encode()).hexdigest())
         for (doc_id, text), ids in zip(texts.items(), map(encode, texts.values()))

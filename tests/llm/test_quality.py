@@ -95,7 +95,8 @@ def test_documents_labelled_good_are_kept(spark, medium_data, ledger):
 
 
 def test_the_ledger_needs_no_python_and_no_shuffle(ledger):
-    plan = quality.apply_policy(ledger).where("kept")._jdf.queryExecution().executedPlan().toString()
+    kept = quality.apply_policy(ledger).where("kept")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
     assert plan.count("sort_array") == 1
 

@@ -35,18 +35,19 @@ def write_corpus(spark, folder, rows):
 def flow(spark, tmp_path_factory):
     """What each stage was given, by its name, and under "result" what the last one returned."""
     planted = CLEAN | TOXIC | COPIES | QUOTING | PRIVATE | QUOTING_THE_DROPPED
-    data_dir = write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*planted.items(), *odd_rows()])
+    rows = [*planted.items(), *odd_rows()]
+    data_dir = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows)
     seen = {}
 
     def watched(name, stage):
-        return name, lambda session, docs, folder: stage(session, seen.setdefault(name, docs), folder)
+        return name, lambda _, docs, folder: stage(spark, seen.setdefault(name, docs), folder)
 
     result = run_stages(spark, data_dir, [watched(*named) for named in corpus_pipeline.STAGES])
     return seen | {"result": result}
 
 
 def change(before, after):
-    old, new = (Counter(map(tuple, docs.select("doc_id", "text").collect())) for docs in (before, after))
+    old, new = (Counter(docs.select("doc_id", "text").collect()) for docs in (before, after))
     return dict((old - new).elements()), dict((new - old).elements())
 
 

@@ -43,7 +43,8 @@ def short_documents(spark, encoder, tmp_path_factory):
 @settings(deadline=None, max_examples=300)
 @given(texts=TEXTS)
 def test_encoding_by_chunks_equals_encoding_whole_texts(encoder, expected, texts):
-    assert list(map(unpack, encoder.encode(pa.array(texts)).to_pylist())) == list(map(expected, texts))
+    ids = encoder.encode(pa.array(texts)).to_pylist()
+    assert list(map(unpack, ids)) == list(map(expected, texts))
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts(spark):

@@ -22,7 +22,7 @@ def abusive(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(seed, (abusive(seed) if seed % 8 == 0 else prose(seed, 100))) for seed in range(100, 700)]
+    rows = [(seed, prose(seed, 100) if seed % 8 else abusive(seed)) for seed in range(100, 700)]
     copies = [(1000 + copy, f"{abusive(1)} innocent bystander {copy}") for copy in range(50)]
     labels = [(seed, int(seed % 8 == 0)) for seed in range(100, 400)]
     labels += [(doc_id, 1) for doc_id, _ in copies] + [(None, 1), (5, None), (104, 0), (104, 1)]
@@ -93,7 +93,8 @@ def test_the_built_in_voters_suffice_without_labels(spark):
     rows = [(seed, prose(seed, 60) + " stupid idiot" * (seed < 20)) for seed in range(200)]
     docs = documents(spark, rows)
     unsupervised = toxicity.train_toxicity(docs, spark.createDataFrame([], LABEL))
-    assert [row.doc_id for row in toxicity.drop_toxic(docs, unsupervised).collect()] == [*range(20, 200)]
+    kept = toxicity.drop_toxic(docs, unsupervised).collect()
+    assert [row.doc_id for row in kept] == list(range(20, 200))
 
 
 def test_an_empty_table_gives_a_model_that_rejects_nothing(spark):

@@ -31,7 +31,7 @@ def brute_force(queries, rows, k):
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    limits = {"SAMPLE_VECTORS": 300, "SHARD_NUMBERS": 800, "BLOCK_NUMBERS": 200, "ANNULUS_VECTORS": 7}
+    limits = dict(SAMPLE_VECTORS=300, SHARD_NUMBERS=800, BLOCK_NUMBERS=200, ANNULUS_VECTORS=7)
     for name, value in limits.items():
         monkeypatch.setattr(vector_search, name, value)
 
@@ -58,7 +58,8 @@ def test_clusters_let_queries_skip_most_shards(spark, small_blocks):
 def test_odd_rows_have_their_defined_results(spark):
     usable = [(1, [2**30 + 1, 1]), (2, [2**30 + 3]), (3, []), (4, [1, 2, 3]), (5, [0, 0])]
     unusable = [(None, [1]), (6, None), (7, [1, None]), (8, [2**31]), (4, [1, 2, 3]), (4, [0, 9])]
-    vectors = table(spark, usable + unusable).withColumns({"score": F.lit("x"), "shard": F.lit("x")})
+    clashing = {"score": F.lit("x"), "shard": F.lit("x")}
+    vectors = table(spark, usable + unusable).withColumns(clashing)
     found = PivotIndex(vectors).search(as_queries(vectors))
     assert sorted(map(tuple, found.collect())) == brute_force(usable, usable, 10)
 
