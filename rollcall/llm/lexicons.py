@@ -21,7 +21,8 @@ from rollcall.sources.scratch import materialize
 BUILT_IN = {
     "insults": """
         idiot* moron* imbecil* loser losers clown clowns fool fools jerk dumb dumbass stupid*
-        cretin* dummkopf trottel vollidiot depp imbécile* crétin* abruti* imbécil estúpid* gilipollas
+        cretin* dummkopf trottel vollidiot depp imbécile* crétin* abruti* imbécil estúpid*
+        gilipollas
         """,
     "contempt": """
         scum scumbag* trash garbage filth vermin parasite pathetic worthless disgusting subhuman

@@ -28,7 +28,8 @@ def fit_logistic(
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
         margins, drift = features.dot(weights), weights - prior
-        loss = (np.logaddexp(0, margins) - targets * margins).sum() + penalty * (drift @ drift) / 2
+        loss = (np.logaddexp(0, margins) - targets * margins).sum()
+        loss += penalty * _dot(drift, drift) / 2
         errors = features.values * (sigmoid(margins) - targets)[features.rows]
         return loss, np.bincount(features.columns, errors, len(weights)) + penalty * drift
 
@@ -42,12 +43,12 @@ def _minimise(
     history = deque(maxlen=8)
     value, gradient = objective(point)
     for _ in range(steps):
-        if np.linalg.norm(gradient) < 1e-2:
+        if _dot(gradient, gradient) < 1e-4:
             break
         step = -_times_inverse_hessian(gradient, history)
-        while (trial := objective(point + step))[0] > value + 1e-4 * (gradient @ step):
+        while (trial := objective(point + step))[0] > value + 1e-4 * _dot(gradient, step):
             step /= 2
-        if (curvature := step @ (trial[1] - gradient)) <= 0:
+        if (curvature := _dot(step, trial[1] - gradient)) <= 0:
             break
         history.append((step, trial[1] - gradient, curvature))
         point, (value, gradient) = point + step, trial
@@ -56,13 +57,18 @@ def _minimise(
 
 def _times_inverse_hessian(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / np.linalg.norm(gradient)
+        return gradient / np.sqrt(_dot(gradient, gradient))
     result, factors = gradient.copy(), []
     for step, change, curvature in reversed(history):
-        factors.append(step @ result / curvature)
+        factors.append(_dot(step, result) / curvature)
         result -= factors[-1] * change
     _, change, curvature = history[-1]
-    result *= curvature / (change @ change)
+    result *= curvature / _dot(change, change)
     for (step, change, curvature), factor in zip(history, reversed(factors)):
-        result += step * (factor - change @ result / curvature)
+        result += step * (factor - _dot(change, result) / curvature)
     return result
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """On one thread. Those of BLAS would wait for each other on a machine that Spark keeps busy."""
+    return np.einsum("i,i", left, right)

@@ -14,7 +14,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A single file that is too small for Spark to split is dealt out to all cores."""
+    """The documents. A single file too small for Spark to split is dealt out to all cores."""
     docs = read_corpus_table(spark, data_dir, "documents")
     file_system, location = locate(spark, table_path(data_dir, "documents"))
     status = file_system.getFileStatus(location)
