@@ -57,9 +57,11 @@ def produce(
     with cached(outcomes) if rejects else nullcontext():
         counted = outcomes.observe(seen, F.count("reason").alias("skipped"))
         sent = topic.publish(to_messages(counted, schema, clock), load_id)
-        if rejects and seen.get["skipped"]:
+        # Spark may drop an observation together with a plan that turns out to be empty.
+        skipped = seen.get["skipped"] if sent else rejected(outcomes).count()
+        if rejects and skipped:
             rejects.append(rejected(outcomes), load_id)
-    return _report("responses", Delivery(sent, seen.get["skipped"]))
+    return _report("responses", Delivery(sent, skipped))
 
 
 def quarantine_responses(responses: DataFrame, rejects: RowSink) -> int:

@@ -8,10 +8,23 @@ from rollcall.operators.messages import decoded_records
 from rollcall.plans.catalog import all_plans
 from rollcall.plans.ingesting import RESPONSES_TO_DAILY_COUNTS_SQL
 from rollcall.schemas import USER_FIELDS
-from rollcall.sources.database import Database
+from rollcall.session import temporary_settings
+from rollcall.sources.database import JDBC_DRIVER_SETTING, Database
+from rollcall.sources.loads import LoadTable, UserTable
 from rollcall.sources.locations import open_summary, open_topic, read_users
-from tests.builders import body, deliver, framed, log_entries, schema_text, source_result, user
-from tests.results import assert_same_rows, records, sql_records
+from tests.builders import (
+    at,
+    body,
+    deliver,
+    event,
+    frame,
+    framed,
+    log_entries,
+    schema_text,
+    source_result,
+    user,
+)
+from tests.results import assert_same_rows, records, sql_records, values
 
 WATCHED = "--topic {data}/user_messages.parquet --output {out}/result --progress {out}/p --catch-up"
 
@@ -165,6 +178,50 @@ def test_monitors_run_by_the_live_clock(spark, run, tmp_path, name, rows):
     assert spark.read.parquet(f"{tmp_path}/result").count() == rows
 
 
+def test_a_first_start_can_skip_the_backlog_of_a_folder(spark, run, tmp_path):
+    topic = open_topic(spark, f"{tmp_path}/topic")
+    for name in ("backlog", "later"):
+        message = {"msg_key": name.encode(), "msg_value": framed(user(id=name))}
+        topic.publish(frame(spark, "msg_key binary, msg_value binary", [message]))
+        run(
+            "ingest --topic {out}/topic --users {out}/users --dead-letters {out}/letters "
+            "--progress {out}/progress --catch-up --from-latest"
+        )
+    assert values(read_users(spark, f"{tmp_path}/users"), "id") == ["later"]
+
+
+def test_the_named_driver_class_is_loaded(spark, run):
+    with temporary_settings(spark, {JDBC_DRIVER_SETTING: ""}):
+        with pytest.raises(Exception, match="no.such.Driver"):
+            run("--jdbc-driver no.such.Driver freshness --users jdbc:any:place")
+
+
+def test_the_upkeep_commands_one_after_another(spark, run, tmp_path, capsys):
+    held = frame(spark, schemas.EVENT, [event(id="held", email="a%40post.example")])
+    LoadTable(spark, f"{tmp_path}/held", schemas.EVENT).append(held)
+    missed = [user(id="missed"), user(id="invalid", country="")]
+    deliver(tmp_path / "topic", schemas.MESSAGE, log_entries(map(framed, missed)))
+    request = {"request_id": 1, "email": user()["email"], "requested_at": at("2024-01-20")}
+    deliver(tmp_path / "requests", schemas.ERASURE_REQUEST, [request])
+    retried, anew = event(id="missed"), event(id="anew", created_at=at("2024-01-21"))
+    deliver(tmp_path / "events", schemas.EVENT, [retried, anew])
+
+    sinks = "--users {out}/users --dead-letters {out}/letters"
+    run("release --holding {out}/held " + sinks)
+    run("recover --topic {out}/topic --journal {out}/journal " + sinks)
+    run("compact-days --users {out}/users --before 2024-01-16")
+    run("forget --requests {out}/requests --topic {out}/tombstones " + sinks)
+    assert len(capsys.readouterr().out.split()) == 3
+    run(
+        "enforce --events {out}/events --requests {out}/requests --users {out}/users "
+        "--reports {out}/reports --progress {out}/progress --catch-up"
+    )
+    run("archive --users {out}/users --summary {out}/sums --archive {out}/old --before 2024-01-16")
+
+    live, archived = (UserTable(spark, f"{tmp_path}/{name}").read() for name in ("users", "old"))
+    assert (values(live, "id"), values(archived, "id")) == (["anew"], ["held"])
+
+
 def test_a_mistyped_user_table_is_not_taken_for_an_empty_one(run):
     with pytest.raises(FileNotFoundError):
         run("rollup --users {out}/usres --summary {out}/summary")

@@ -86,6 +86,20 @@ def test_the_paths_for_large_data_give_the_same_answers(spark, request, small_da
     assert_same_rows(records(plan(spark, small_data)), expected)
 
 
+def test_the_cues_beat_formats_alone_on_held_out_landed_rows(spark, medium_data, monkeypatch):
+    landed = read_table(spark, medium_data, "created_users")
+    held_out = F.crc32("id") % 5 == 0
+
+    def right_guesses():
+        model = learn_countries(landed.where(~held_out))
+        guesses = predict_countries(landed.where(held_out), model)
+        return guesses.where("predicted_country = country").count()
+
+    with_all_cues = right_guesses()
+    monkeypatch.setattr("rollcall.models.country._CUES", (("post_shape", "phone_shape"), ()))
+    assert with_all_cues > right_guesses()
+
+
 def test_a_records_own_country_does_not_sway_the_guess(spark):
     training = [user()] * 3 + [user(country="Ébre", post_code="A1", phone="+9 99")] * 2
     asked = [
