@@ -3,9 +3,12 @@
 1. Documents with the same shingle set are represented by the first of them.
 2. In each bucket one hub is compared with the other members, on the full sets. That is n - 1 edges
    for n members, and settles most buckets.
-3. Two members may be alike although neither is like the hub. So a bucket that still holds several
-   components gets new hubs, more in each round, until every pair in it is connected, refuted, or
-   ruled out by counting the shingles that it could share. No bucket is capped.
+3. Two members may be alike although neither is like the hub. So the members of buckets that still
+   hold several components are seated anew, in a bucket for each of their rarest shingles. Alike
+   sets always share one of those (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+   Detection", 2008), while crowds that have only boilerplate in common fall apart.
+4. Those buckets get stars too, more in each round, until every pair in them is connected, refuted
+   or ruled out by its sizes. No bucket is capped.
 
 A link is lost only if its documents share no bucket. With the default bands the chance of that is
 5 in a million at a similarity of 0.8, and 6 in a billion at 0.85.
@@ -18,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import exactly, named
@@ -107,9 +110,8 @@ def _link(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFra
     seats = with_group_aggregates(seats, ["bucket"], crowd=F.count("*")).where("crowd > 1")
     seats = materialize(seats, "shared-buckets")
     sets = materialize(_sets_of(docs, seats, similarity), "shingle-sets")
-    members = sets.select("doc_id", "size", "popularity").withColumns(
-        {"component": F.col("doc_id"), "shareable": F.col("size")}
-    )
+    members = sets.select("doc_id", "size", "popularity", F.col("doc_id").alias("component"))
+    seats = seats.withColumn("shareable", F.lit(None).cast("bigint"))
 
     extra_hubs = 0
     while True:
@@ -124,7 +126,7 @@ def _link(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFra
             members = materialize(_merge(members, _confirm(edges, sets, similarity)), "members")
         seats = seats.where(~F.col("is_hub"))
         if not extra_hubs:
-            members = materialize(_count_shareable(members, seats, sets), "members")
+            seats = materialize(_seat_by_rare_shingles(seats, members, sets, similarity), "seats")
         extra_hubs = HUB_GROWTH * (extra_hubs or 1)
 
 
@@ -170,7 +172,8 @@ def _choose_hubs(
     since each missing link has an end there. A document draws the same lot in all its buckets, so
     that they ask for the same edges.
     """
-    seated = seats.select("bucket", "doc_id").join(members, "doc_id")
+    seated = seats.select("bucket", "doc_id", "shareable").join(members, "doc_id")
+    seated = seated.withColumn("shareable", F.coalesce("shareable", "size"))
     parts = seated.groupBy("bucket", "component").agg(
         F.count("*").alias("seats"),
         F.max(F.struct("popularity", "doc_id")).alias("centre"),
@@ -191,7 +194,7 @@ def _choose_hubs(
     lot = F.pmod(F.xxhash64("doc_id", F.lit(extra_hubs)), F.lit(2**32)) / 2**32
     drawn = (F.col("component") != F.col("largest")) & (lot * F.col("outsiders") < extra_hubs)
     is_hub = drawn | (F.col("doc_id") == F.col("centre"))
-    return hopeful.select("bucket", *members.columns, is_hub.alias("is_hub"))
+    return hopeful.select("bucket", "shareable", *members.columns, is_hub.alias("is_hub"))
 
 
 def _star_edges(seats: DataFrame, similarity: Similarity) -> DataFrame:
@@ -230,23 +233,30 @@ def _merge(members: DataFrame, links: DataFrame) -> DataFrame:
     return renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
-def _count_shareable(members: DataFrame, seats: DataFrame, sets: DataFrame) -> DataFrame:
-    """Lower `shareable` to the shingles that an unsettled member of another component has too.
+def _seat_by_rare_shingles(
+    seats: DataFrame, members: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """New seats for the members of unsettled buckets, with shingles as buckets.
 
-    This rules out, without comparing any pair, crowds that have only some boilerplate in common.
+    If a shingle is the rarest that two documents share, they share at most as many as either has of
+    that rarity or less. That is the seat's `shareable`, and a seat is needed only if it suffices.
     """
 
     def in_several_components(rows: DataFrame, key: str) -> DataFrame:
         extremes = {"lowest": F.min("component"), "highest": F.max("component")}
-        return with_group_aggregates(rows, [key], **extremes).where("lowest < highest")
+        counted = with_group_aggregates(rows, [key], crowd=F.count("*"), **extremes)
+        return counted.where("lowest < highest")
 
     seated = seats.select("bucket", "doc_id").join(members.select("doc_id", "component"), "doc_id")
     unsettled = in_several_components(seated, "bucket")
     owners = Lookup(unsettled.select("doc_id", "component").distinct(), ["doc_id"])
 
     uses = owners.join(sets, "inner").select(
-        "doc_id", "component", F.explode("shingles").alias("shingle")
+        "doc_id", "size", "component", F.explode("shingles").alias("bucket")
+    )
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("crowd"), "bucket")
+    ranked = in_several_components(uses, "bucket").withColumn(
+        "shareable", F.row_number().over(commonest_first).cast("bigint")
     )
-    common = in_several_components(uses, "shingle")
-    counted = members.join(common.groupBy("doc_id").count(), "doc_id", "left")
-    return counted.withColumn("shareable", F.coalesce("count", F.lit(0))).drop("count")
+    suffices = similarity.is_reached(F.col("shareable"), F.col("size"), F.col("shareable"))
+    return ranked.where(suffices).select("bucket", "doc_id", "shareable")
