@@ -17,8 +17,10 @@ from rollcall.session import shuffle_partitions
 from rollcall.sources.files import BYTES_PER_TASK
 from rollcall.sources.scratch import materialize, scratch_folder
 
-# A key is split once it has more rows than one task should handle alone.
+# A key is split once it has more rows than one task should handle alone, or than is a task's fair
+# share of all rows. A handful of rows is never worth splitting.
 ROWS_PER_TASK = 100_000
+_FEW_ROWS = 200
 
 # The most that is ever sent to every executor.
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -163,11 +165,12 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     A piece is at least four average buckets, which bounds the copies at a quarter of the table.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    large = F.when(F.col("count") > ROWS_PER_TASK, F.struct("bucket", "count"))
+    large = F.when(F.col("count") > min(_FEW_ROWS, ROWS_PER_TASK), F.struct("bucket", "count"))
     sizes = rows.groupBy(bucket.alias("bucket")).count()
     total, large_buckets = sizes.agg(F.sum("count"), F.collect_list(large)).first()
 
-    piece = max(ROWS_PER_TASK, 4 * (total or 0) / _BUCKETS)
+    fair_share = max(_FEW_ROWS, (total or 0) / shuffle_partitions(rows.sparkSession))
+    piece = max(min(ROWS_PER_TASK, fair_share), 4 * (total or 0) / _BUCKETS)
     pieces = {number: ceil(size / piece) for number, size in large_buckets if size > piece}
     if not pieces:
         return None
