@@ -140,7 +140,9 @@ def _join_in_pieces(
 ) -> DataFrame:
     if pieces is None:
         return rows.join(table, list(keys), how)
-    salt = f"salt_{uuid4().hex}"
+    salt = "_salt"
+    while salt in map(str.lower, rows.columns):
+        salt = f"_{salt}"
     salted = rows.withColumn(salt, _salt(rows, pieces))
     # Equal keys hash alike only if their types are the same.
     types = dict(rows.dtypes)
