@@ -61,10 +61,10 @@ def _rename(rows: DataFrame, columns: Sequence[str], renaming: DataFrame) -> Dat
 def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"}
-    roots = (
-        edges.repartitionByRange(tasks, "a", "b")
-        .withColumns(ranks)
-        .mapInArrow(_local_roots, f"node {node_type}, root {node_type}, rank bigint")
+    # The last pass is complete only if one task sees all of the few edges that are left.
+    shares = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    roots = shares.withColumns(ranks).mapInArrow(
+        _local_roots, f"node {node_type}, root {node_type}, rank bigint"
     )
     return roots.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("component"))
 
