@@ -218,9 +218,11 @@ def _confirm(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
         sizes = [len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(left, right)]
         return pa.array(sizes, pa.int64())
 
+    ends = edges.select(F.explode(F.array("hub", "spoke")).alias("doc_id")).distinct()
+    needed = Lookup(ends, ["doc_id"]).join(sets, "left_semi")
     loaded = edges
     for end in ("hub", "spoke"):
-        of_end = sets.select("doc_id", "shingles").toDF(end, f"{end}_set")
+        of_end = needed.select("doc_id", "shingles").toDF(end, f"{end}_set")
         loaded = salted_join(loaded, of_end, [end], "inner", edges)
     measured = with_kernel(loaded, "shared", overlaps, "bigint", named(a="hub_set", b="spoke_set"))
     sizes = (F.size(name).cast("bigint") for name in ("hub_set", "spoke_set"))
