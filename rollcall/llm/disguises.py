@@ -51,6 +51,10 @@ _MAY_HAVE_ASCII_FORM = re.compile(r"[^\x00-\x7F\xC0-\xFF]")
 
 _DIGIT_NAME = re.compile(rf"\b(?:{'|'.join(_DIGITS)})\b")
 _BETWEEN_DIGITS = re.compile(r",?\x20{1,3}|-")
+# The French for "1" is also the indefinite article, so it needs the company of a spelled number.
+_ARTICLE = "un"
+_NUMBER_WORDS = {*_DIGITS, *_DOT.split("|"), "plus"} - {_ARTICLE}
+_WORD = re.compile(r"\w+")
 _PLUS = re.compile(r"plus(?<!\wplus)\x20?(?=[0-9])")
 
 _BRACKETED = re.compile(rf"[\[({{<]\x20?(?:(?P<at>@|{_AT})|\.|{_DOT})\x20?[\])}}>]\x20?")
@@ -59,7 +63,7 @@ _BARE_AT = re.compile(rf"(?: (?:{_AT}) | @ ?|@ ?)(?=[a-z0-9-]++(?:\.\w|{_BARE_DO
 _DOMAIN = re.compile(rf"(?:[a-z0-9-]++(?:\.|{_BARE_DOT})){{1,8}}[a-z]{{2,}}\b")
 _SPELLED_DOT = re.compile(_BARE_DOT)
 _SPELLED_DOT_IN_NUMBER = re.compile(rf"{_BARE_DOT}(?=[0-9])")
-_HANDLE = re.compile(r"[a-z][._0-9][a-z0-9._]*\Z")
+_HANDLE = re.compile(r"[a-z][._0-9][a-z0-9._]*(?<![._])\Z")
 # Common top-level domains that are not everyday words as well.
 _FAMILIAR_ENDING = re.compile(r"\b(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|ch|nl)\Z")
 
@@ -75,8 +79,11 @@ def homoglyphs(text: str) -> Iterator[Edit]:
 
 def spelled_digits(text: str) -> Iterator[Edit]:
     """Write "four one five" as "415"."""
-    previous_end = None
-    for match in _DIGIT_NAME.finditer(_lower(text)):
+    text, previous_end = _lower(text), None
+    for match in _DIGIT_NAME.finditer(text):
+        nearby = text[max(0, match.start() - 24) : match.end() + 24]
+        if match[0] == _ARTICLE and _NUMBER_WORDS.isdisjoint(_WORD.findall(nearby)):
+            continue
         if previous_end and _BETWEEN_DIGITS.fullmatch(text, previous_end, match.start()):
             yield previous_end, match.start(), ""
         yield *match.span(), _DIGITS[match[0]]

@@ -1,7 +1,8 @@
 """The steps that turn raw documents into training batches.
 
 Each takes the session, the documents that the step before it kept, and the corpus folder. All but
-the last return rows with the columns that they were given.
+the last return the columns that they were given, whatever those are called. Texts of any length
+are taken whole, and an empty table gives an empty table.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,28 +33,47 @@ def run_stages(
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Train the toxicity classifier on `docs`, and keep those that it does not reject."""
+    """Train the toxicity classifier on `docs`, and keep those that it does not reject.
+
+    Each row is judged by its text alone, so null ids and repeated rows are like any other. A null
+    text counts as an empty one.
+    """
     model = toxicity.train_toxicity(docs, training_labels(spark, data_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Rows without words or without an id all stay. Of rows that share an id, one stays: that with the
+    greatest text.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave each long passage only in the first document that has it."""
+    """Leave each long passage only in the first document that has it, and update `n_chars`.
+
+    A document that loses all its words goes. Null and empty texts, and rows without an id, stay as
+    they are. Rows that share an id take nothing from each other.
+    """
     return _recounted(passages.remove_repeated_passages(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace addresses and numbers, disguised or not, by the name of their kind."""
+    """Replace addresses and numbers, disguised or not, by their kind, and update `n_chars`.
+
+    Every row stays, also one that is repeated or has no id, and a null text stays null.
+    """
     return _recounted(personal_data.redact_personal_data(docs))
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents, and place each of their sequences in a batch."""
+    """Tokenize the documents, and place each of their sequences in a batch.
+
+    Every row is placed, also one that is repeated or has no id. A null or empty text is one end id,
+    and a long one is cut into several sequences.
+    """
     return packing.plan_batches(with_token_counts(docs, training_encoder(spark)))
 
 

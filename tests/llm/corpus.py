@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (6, prose(66, 70)),
         (None, prose(5, 80)),
         (None, None),
-        (-7, "naïve café 東京 \U0001f600\x00 it's  \u0085 x  \n\n y's \r\n"),
+        (-7, "naïve\u00a0café 東京 \U0001f600\x00 it's\u2003 \u0085 x  \n\n y's \r\n"),
         (8, "x" * 300_000),
         (2**62, prose(9, 40_000)),
     ]

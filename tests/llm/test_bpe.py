@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 FRAGMENTS = st.one_of(
     st.sampled_from([*"the ing a aa 's 'll ' . ,! 12 é 東京 😀 <|endoftext|>".split(), " ", "  "]),
-    st.sampled_from("\n\t\r\x0b\x1c\x85\xa0   　"),
+    st.sampled_from("\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2029\u3000"),
     st.characters(exclude_categories=["Cs", "Cn"]),
 )
 TEXTS = st.lists(st.lists(FRAGMENTS, max_size=30).map("".join), min_size=1, max_size=5)

@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
 FRAGMENTS = [
     *"jo a.b _ @ . - + ( ) 0 1 25 256 4111 1111 4111111111111111 example.org 10.0.0.1".split(),
-    *[" ", " at ", " dot ", "[at]", " (dot) ", "one", "two ", "plus ", "​", "ﬁ", "７", "İ"],
+    *[" ", " at ", " dot ", "[at]", " (dot) ", "one", "two ", "plus ", "\u200b", "ﬁ", "７", "İ"],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
@@ -73,7 +73,7 @@ def test_offsets_lead_back_in_order_to_the_source(text):
         ("email", "jo.81 at mail.example.org"),
         ("email", "jo @ example.org"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
-        ("email", "jо@exаmple.​org"),
+        ("email", "jо@exаmple.\u200borg"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]1"),
         ("card", "four one one one 1111 1111 １１１１"),
@@ -83,7 +83,7 @@ def test_offsets_lead_back_in_order_to_the_source(text):
     ],
 )
 def test_a_span_covers_exactly_the_disguise(kind, disguised):
-    before = "İﬁ​ 😀 seven: "
+    before = "İﬁ\u200b 😀 seven: "
     spans = detect(f"{before}{disguised}; thanks")
     assert spans == [(kind, len(before), len(before) + len(disguised), False)]
 
@@ -92,6 +92,7 @@ def test_a_span_covers_exactly_the_disguise(kind, disguised):
     "text",
     [
         "look at example.org for more",
+        "it is over. at example.org there is more",
         "we met at some point later, at one or two",
         "version 1.2.3 of 300.1.1.1 costs 1234 5678 9012 3456",
         "Привет, это обычный текст.",
@@ -101,6 +102,11 @@ def test_ordinary_prose_is_left_alone(text):
     assert detect(text) == []
 
 
+def test_an_article_is_a_digit_only_among_spelled_digits():
+    assert detect("+33 1 99 00 12 34 un soir") == [("phone", 0, 17, True)]
+    assert detect("+33 un neuf neuf 00 12 34") == [("phone", 0, 25, False)]
+
+
 def test_identifiers_next_to_each_other_are_all_found():
     text = "+1 (202) 555-0143 4111111111111111 192.0.2.1"
     assert [span.kind for span in detect(text)] == ["ip", "card", "phone"]
