@@ -5,6 +5,7 @@ characters, and keeps 38 digits of a number. Each rewrite sits behind a cheap te
 texts do not pass, and none of them changes whether a text is valid.
 """
 
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -32,17 +33,7 @@ def within_parser_limits(rows: DataFrame, name: str) -> DataFrame:
 
     The parts are those that were cut out of the text for lying too deep. As a rule there are none.
     """
-    text = F.col(name)
-    size = F.octet_length(text)
-    numbers = _replace_tokens(text, _LONG_NUMBER, f'{{"{NUMBER_KEY}":"$2"}}')
-    keys = _replace_tokens(text, _LONG_KEY, f'"{HUGE_KEY}"')
-    openers = F.regexp_count(text, F.lit(r"[\[{]"))
-    may_be_deep = (size > 2 * READABLE_DEPTH) & (openers > READABLE_DEPTH)
-    for rewritten in (
-        F.when(text.rlike(r"\d{19}"), numbers).otherwise(text),
-        F.when(size > 50_000, keys).otherwise(text),
-        F.when(may_be_deep, _cut_out_depths(text)).otherwise(F.concat(F.lit("[],"), text)),
-    ):
+    for rewritten in _rewrites(name, READABLE_DEPTH):
         rows = rows.withColumn(name, rewritten)
     return rows
 
@@ -51,20 +42,36 @@ def with_long_numbers_restored(json_text: Column) -> Column:
     return F.regexp_replace(json_text, rf'\{{"{NUMBER_KEY}":"([^"]++)"\}}', "$1")
 
 
+@cache
+def _rewrites(name: str, band_depth: int) -> tuple[Column, ...]:
+    """Built once, since that takes hundreds of calls into the JVM."""
+    text = F.col(name)
+    size = F.octet_length(text)
+    numbers = _replace_tokens(text, _LONG_NUMBER, f'{{"{NUMBER_KEY}":"$2"}}')
+    keys = _replace_tokens(text, _LONG_KEY, f'"{HUGE_KEY}"')
+    may_be_deep = (size > 2 * band_depth) & (F.regexp_count(text, F.lit(r"[\[{]")) > band_depth)
+    no_parts = F.concat(F.lit("[],"), text)
+    return (
+        F.when(text.rlike(r"\d{19}"), numbers).otherwise(text),
+        F.when(size > 50_000, keys).otherwise(text),
+        F.when(may_be_deep, _cut_out_depths(text, band_depth)).otherwise(no_parts),
+    )
+
+
 def _replace_tokens(text: Column, token: str, replacement: str) -> Column:
     """Replace a kind of token, stepping from the start so that the inside of a string is none."""
     any_other = rf'(?!{token})(?:{_STRING}|[\w.+-]++|[^"])'
     return F.regexp_replace(text, rf"\G((?:{any_other})*+)({token})", f"$1{replacement}")
 
 
-def _cut_out_depths(text: Column) -> Column:
+def _cut_out_depths(text: Column, band_depth: int) -> Column:
     """Sort the text into bands of depth, leaving `[]` wherever a deeper band was entered."""
 
     def described(piece: Column, place: Column) -> Column:
         return named(place=place, piece=piece, opens=F.right(piece, F.lit(1)).isin("[", "{"))
 
     def in_band(depth: Column, place: Column, piece: Column) -> Column:
-        band = F.greatest(F.floor((depth - 1) / READABLE_DEPTH), F.lit(0))
+        band = F.greatest(F.floor((depth - 1) / band_depth), F.lit(0))
         return named(shallowness=-band, place=place, piece=piece)
 
     # The depth at a bracket follows from its place among all brackets and among those of its kind.
@@ -74,7 +81,7 @@ def _cut_out_depths(text: Column) -> Column:
         left_behind = F.concat(F.left(piece, F.length(piece) - 1), F.lit("[]"))
         taken_out = F.concat(F.lit(","), F.right(piece, F.lit(1)))
         split = F.array(in_band(depth, place, left_behind), in_band(depth + 1, place, taken_out))
-        enters_band = (depth > 0) & (depth % READABLE_DEPTH == 0)
+        enters_band = (depth > 0) & (depth % band_depth == 0)
         return F.when(enters_band, split).otherwise(F.array(in_band(depth, place, piece)))
 
     def closing(item: Column, closers_before: Column) -> Column:

@@ -176,12 +176,14 @@ class DatedLoadTable(LoadTable):
 
     def read_days(self, days: Collection[date | str]) -> DataFrame:
         """The rows of some days, with their day. The files of other days are not even listed."""
-        wanted = set(map(str, days))
-        return self._read_listed(wanted.__contains__).where(on_days(self.day_column, days))
+        if not days:
+            return self._with_day(self.read_parts([]))
+        rows = self._read_listed(f"{{{','.join(map(str, days))}}}")
+        return rows.where(on_days(self.day_column, days))
 
     def read_since(self, first: date) -> DataFrame:
         """Like `read_days`, for `first` and all days after it."""
-        rows = self._read_listed(lambda day: day >= str(first) or day.startswith("+"))
+        rows = self._read_listed("*", lambda day: day >= str(first) or day.startswith("+"))
         return rows.where(F.col(self.day_column) >= day_literal(first))
 
     def days_of(self, load_id: str) -> list[str]:
@@ -189,11 +191,12 @@ class DatedLoadTable(LoadTable):
         names = files.names_matching(self.spark, self.folder_of(load_id), "*=[!_]*")
         return [name.partition("=")[2] for name in names]
 
-    def parts_by_day(self) -> dict[str, list[str]]:
-        """The parts of each day, which is written as in their names."""
+    def parts_by_day(self, days: str = "*") -> dict[str, list[str]]:
+        """The parts of the `days` that match a glob pattern, by day as written in their names."""
         self._require_loads()
         parts = defaultdict(list)
-        for part in files.names_matching(self.spark, self.path, f"load_id=*/{self.day_column}=*"):
+        pattern = f"load_id=*/{self.day_column}={days}"
+        for part in files.names_matching(self.spark, self.path, pattern):
             parts[part.rpartition("=")[2]].append(part)
         return dict(parts)
 
@@ -202,13 +205,20 @@ class DatedLoadTable(LoadTable):
         listed = self.parts_by_day().items()
         return {name: parts for name, parts in listed if name < str(day) and name[0] != "+"}
 
-    def _read_listed(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        parts = {} if self._foreign_entries else self.parts_by_day()
-        if not parts:
+    def _read_listed(self, days: str, is_wanted: Callable[[str], bool] = bool) -> DataFrame:
+        if not self._is_filed_by_day():
             return self.read_with_day()
+        parts = self.parts_by_day(days)
         wanted = [part for day in filter(is_wanted, parts) for part in parts[day]]
         return self._with_day(self.read_parts(wanted))
 
+    def _is_filed_by_day(self) -> bool:
+        """A table of another layout can be read too, though only as a whole."""
+        if self._foreign_entries:
+            return False
+        file_system, undated = files.locate(self.spark, f"{self.path}/load_id=*/*.parquet")
+        return not file_system.globStatus(undated)
+
     def _with_day(self, rows: DataFrame) -> DataFrame:
         stored = self.day_column in rows.columns
         day = F.col(self.day_column).cast("date") if stored else utc_day(self.time_column)
@@ -245,16 +255,16 @@ class UserTable(DatedLoadTable):
         self._require_no_history()
         return super().read_with_part()
 
-    def parts_by_day(self) -> dict[str, list[str]]:
+    def parts_by_day(self, days: str = "*") -> dict[str, list[str]]:
         self._require_no_history()
-        return super().parts_by_day()
+        return super().parts_by_day(days)
 
     def _require_no_history(self) -> None:
         if self.history is not None:
             raise ValueError(f"The rows in {self.history} are only read, and cannot be rewritten")
 
-    def _read_listed(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        return super()._read_listed(is_wanted) if self.history is None else self.read_with_day()
+    def _is_filed_by_day(self) -> bool:
+        return self.history is None and super()._is_filed_by_day()
 
 
 class _StreamOutput(LoadTable):
