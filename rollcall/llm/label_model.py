@@ -14,6 +14,10 @@ import numpy as np
 _PRIOR_RATES = np.array([0.002, 0.2])
 _MAX_STEPS = 500
 
+# A step that gains less log-likelihood than this ends the fit. Where the votes cannot tell two
+# explanations apart, the model thus stays with the first guess, which is that voters are right.
+_LEAST_GAIN = 0.05
+
 
 class LabelModel(NamedTuple):
     """`joint[label, i, j, a, b]` is the chance that voter i votes a and voter j votes b."""
@@ -24,13 +28,17 @@ class LabelModel(NamedTuple):
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of zeros and ones."""
+        if_0, if_1 = self.log_chances(votes)
+        return sigmoid(if_1 - if_0)
+
+    def log_chances(self, votes: np.ndarray) -> np.ndarray:
+        """For each label and row of votes, the logarithm of the chance of both together."""
         voters, votes = np.arange(len(self.parents)), votes.astype(int)
         parent_votes = votes[:, self.parents]
         together = self.joint[:, voters, self.parents, votes, parent_votes]
         parent_alone = self.joint[:, self.parents, self.parents, parent_votes, parent_votes]
         given_parent = np.where(self.parents == voters, together, together / parent_alone)
-        if_0, if_1 = np.log(given_parent).sum(axis=2)
-        return sigmoid(if_1 - if_0 + np.log(self.prevalence / (1 - self.prevalence)))
+        return np.log(given_parent).sum(axis=2) + np.log(self._label_shares())[:, None]
 
     def accuracies(self) -> np.ndarray:
         """For each voter, the chance of label 1 when it fires."""
@@ -62,10 +70,14 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     share = min(1.0, counts[known].sum() / max(counts[~known].sum(), 1)) if known.any() else 1.0
     weights = np.where(known, counts, share * counts)
     beliefs = np.where(known, labels, 1 - 0.5 ** votes.sum(axis=1))
+    likelihood = -np.inf
     for _ in range(_MAX_STEPS):
         model = _most_likely_model(votes, weights * np.array([1 - beliefs, beliefs]))
-        before, beliefs = beliefs, np.where(known, labels, model.posterior(votes))
-        if np.allclose(beliefs, before, atol=1e-5):
+        if_0, if_1 = model.log_chances(votes)
+        beliefs = np.where(known, labels, sigmoid(if_1 - if_0))
+        explained = np.select([labels == 0, labels == 1], [if_0, if_1], np.logaddexp(if_0, if_1))
+        before, likelihood = likelihood, weights @ explained
+        if abs(likelihood - before) < _LEAST_GAIN:
             break
     return model
 

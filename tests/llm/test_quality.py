@@ -98,7 +98,8 @@ def test_the_ledger_needs_no_python_and_no_shuffle(ledger):
     kept = quality.apply_policy(ledger).where("kept")
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
-    assert plan.count("sort_array") == 1
+    # The filter has copied neither the sort of the hashes nor that of the spelled windows.
+    assert (plan.count("xxhash64"), plan.count("sort_array")) == (1, 2)
 
 
 def test_an_empty_corpus_has_an_empty_ledger_and_no_effects(spark):
