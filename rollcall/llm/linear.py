@@ -1,7 +1,7 @@
 """Logistic regression on sparse rows and soft labels, for samples of bounded size."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,16 +22,22 @@ class SparseRows(NamedTuple):
 
 
 def fit_logistic(
-    features: SparseRows, targets: np.ndarray, prior: np.ndarray, penalty: float
+    blocks: Sequence[tuple[SparseRows, np.ndarray]], prior: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """The weights with the least cross-entropy, drawn towards `prior` by a squared `penalty`."""
+    """The weights with the least cross-entropy, drawn towards `prior` by a squared `penalty`.
+
+    The examples come in blocks of features and targets, which keeps the temporary arrays small.
+    """
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins, drift = features.dot(weights), weights - prior
-        loss = (np.logaddexp(0, margins) - targets * margins).sum()
-        loss += penalty * _dot(drift, drift) / 2
-        errors = features.values * (sigmoid(margins) - targets)[features.rows]
-        return loss, np.bincount(features.columns, errors, len(weights)) + penalty * drift
+        drift = weights - prior
+        loss, gradient = penalty * _dot(drift, drift) / 2, penalty * drift
+        for features, targets in blocks:
+            margins = features.dot(weights)
+            loss += (np.logaddexp(0, margins) - targets * margins).sum()
+            errors = features.values * (sigmoid(margins) - targets)[features.rows]
+            gradient += np.bincount(features.columns, errors, len(weights))
+        return loss, gradient
 
     return _minimise(loss_and_gradient, prior)
 

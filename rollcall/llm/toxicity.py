@@ -43,6 +43,7 @@ LEXICON_VOTERS = {"some": (2, 0.003), "dense": (2, 0.01)}
 WORD_FEATURES = 2**18
 _PENALTY = 0.1
 _PRIOR_BIAS = -2.0
+_EXAMPLES_AT_ONCE = 1000
 
 _EVIDENCE = "votes bigint, cues array<double>, words array<int>"
 
@@ -177,16 +178,19 @@ def _first_with_at_most(examples: DataFrame, words: int) -> pa.Table:
     sizes = examples.select("doc_id", F.size("evidence.words").alias("words"))
     so_far = F.sum("words").over(Window.orderBy(F.xxhash64("doc_id")))
     fitting = sizes.withColumn("words", so_far).where(F.col("words") <= words)
-    return examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    return examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
 
 
 def _fit_classifier(examples: pa.Table, panel: Panel, label_model: LabelModel) -> np.ndarray:
     prior = np.zeros(WORD_FEATURES + len(panel.evidence(pa.array([""]))[0]["cues"]))
     prior[WORD_FEATURES] = _PRIOR_BIAS
-    evidence, labels = examples["evidence"].combine_chunks(), examples["label"].to_numpy()
-    inferred = label_model.posterior(panel.unpack(evidence.field("votes").to_numpy()))
-    posteriors = np.where(np.isnan(labels), inferred, labels)
-    return fit_logistic(_features(evidence), posteriors, prior, _PENALTY)
+    order, blocks = pc.sort_indices(examples["doc_id"]), []
+    for first in range(0, len(order), _EXAMPLES_AT_ONCE):
+        block = examples.take(order.slice(first, _EXAMPLES_AT_ONCE))
+        evidence, labels = block["evidence"].combine_chunks(), block["label"].to_numpy()
+        inferred = label_model.posterior(panel.unpack(evidence.field("votes").to_numpy()))
+        blocks.append((_features(evidence), np.where(np.isnan(labels), inferred, labels)))
+    return fit_logistic(blocks, prior, _PENALTY)
 
 
 def _features(evidence: pa.Array) -> SparseRows:
@@ -197,7 +201,7 @@ def _features(evidence: pa.Array) -> SparseRows:
     word_values = words.value_lengths().to_numpy()[word_rows] ** -0.5
     return SparseRows(
         len(evidence),
-        np.append(word_rows, cue_rows),
-        np.append(words.flatten().to_numpy(), cue_columns),
-        np.append(word_values, cues.flatten().to_numpy()),
+        np.append(word_rows, cue_rows).astype(np.min_scalar_type(len(evidence))),
+        np.append(words.flatten().to_numpy(), cue_columns).astype(np.int32),
+        np.append(word_values, cues.flatten().to_numpy()).astype(np.float32),
     )

@@ -50,7 +50,7 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
 def test_logistic_regression_recovers_weights_from_soft_labels():
     values, weights = np.random.default_rng(2).normal(size=(500, 3)), np.array([2.0, -1.0, 0.0])
     features = SparseRows(500, *np.indices(values.shape).reshape(2, -1), values.ravel())
-    fitted = fit_logistic(features, sigmoid(values @ weights), np.zeros(3), penalty=1e-3)
+    fitted = fit_logistic([(features, sigmoid(values @ weights))], np.zeros(3), penalty=1e-3)
     assert fitted == pytest.approx(weights, abs=0.01)
 
 
