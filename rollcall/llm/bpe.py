@@ -1,8 +1,8 @@
 """Byte-level BPE: documents to token ids and back, without a shuffle.
 
 The vocabulary is a file of base64 tokens and their ranks. There are no special tokens. Ids travel
-as one binary value per document (see `chunks.TOKEN_ID`). Which characters count as letters and
-digits follows the Unicode version of the installed `regex` package.
+as one binary value per document (see `chunks.TOKEN_ID`). Letters and digits are those of Unicode
+16.0, as in tiktoken, so that both give the same ids for any text.
 
 Each row is converted whole and on its own, whatever its id. A null text or a null list of ids is
 empty. A column with the name of a result is replaced, and all others stay.
@@ -26,6 +26,19 @@ from rollcall.llm.utf8 import Utf8Stream
 # The decoder takes this many ids at a time, wherever characters and documents end.
 IDS_PER_STEP = 200_000
 
+# The code points of the letters, and then of the digits, that were assigned after Unicode 16.0.
+_ASSIGNED_LATER = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+    187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+    """
+_LATER_RANGES = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _ASSIGNED_LATER)
+_LATER_CHARACTER = regex.compile(f"[{_LATER_RANGES}]")
+_PIECE = regex.compile(SPLIT_PATTERN)
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
@@ -36,6 +49,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+def split_text(text: str) -> list[str]:
+    """The pieces within which bytes are merged. Characters newer than Unicode 16.0 are symbols."""
+    if text.isascii():
+        return _PIECE.findall(text)
+    pieces = _PIECE.finditer(_LATER_CHARACTER.sub("#", text))
+    return [text[piece.start() : piece.end()] for piece in pieces]
+
+
 def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add the `token_ids` of each `text`."""
     codec = _shared_codec(docs, ranks)
@@ -65,7 +86,6 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._transducer = MergeTransducer(ranks)
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self.encode = ChunkEncoder(lambda chunks: list(map(self._encode_chunk, chunks)))
 
         self._unknown_id = max(ranks.values()) + 1
@@ -93,7 +113,7 @@ class Codec:
 
     def _encode_chunk(self, chunk: str) -> list[int]:
         ids = []
-        for piece in self._split(chunk):
+        for piece in split_text(chunk):
             ids += self._transducer.encode(piece.encode())
         return ids
 

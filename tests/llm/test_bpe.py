@@ -62,6 +62,23 @@ def test_any_order_of_merges_is_followed(merged, text):
     assert ids == library(ranks).encode_ordinary(text)
 
 
+def test_every_code_point_is_split_as_in_the_library():
+    # With these merges, the ids show whether a character shares a piece with the one before it.
+    singles = [bytes([byte]) for byte in range(256)]
+    tokens = singles + [lead + single for lead in (b"a", b"1") for single in singles]
+    encode = library({token: rank for rank, token in enumerate(tokens)}).encode_ordinary
+    characters = [chr(code) for code in range(0x80, 0x40000) if not 0xD800 <= code < 0xE000]
+    for lead in "a1":
+        text = "\n".join(lead + character for character in characters)
+        joined = [token > 255 for token in encode(text) if token > 255 or token == ord(lead)]
+        assert [piece != lead for piece in bpe.split_text(text) if piece[0] == lead] == joined
+
+
+def test_a_recently_assigned_letter_is_a_symbol(codec, expected):
+    text = "it\u088f's \U000323b0'll 4\U00011de0's"
+    assert unpack(codec.encode(pa.array([text]))[0].as_py()) == expected.encode_ordinary(text)
+
+
 def test_lookahead_does_not_grow_with_the_piece(ranks):
     machine = transducer.MergeTransducer(ranks)
     for piece in ["a" * 50_000, "ha" * 25_000, "." * 50_000, prose(1, 9000).replace(" ", "")]:
