@@ -24,6 +24,7 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
 
 # The words for "@" and "." in the same languages.
 _AT = "at|ät|arobase|arroba"
@@ -51,9 +52,9 @@ _MAY_HAVE_ASCII_FORM = re.compile(r"[^\x00-\x7F\xC0-\xFF]")
 
 _DIGIT_NAME = re.compile(rf"\b(?:{'|'.join(_DIGITS)})\b")
 _BETWEEN_DIGITS = re.compile(r",?\x20{1,3}|-")
-# The French for "1" is also the indefinite article, so it needs the company of a spelled number.
-_ARTICLE = "un"
-_NUMBER_WORDS = {*_DIGITS, *_DOT.split("|"), "plus"} - {_ARTICLE}
+# These are also an article and an exclamation, so they need the company of a spelled number.
+_EVERYDAY_WORDS = {"un", "oh"}
+_NUMBER_WORDS = {*_DIGITS, *_DOT.split("|"), "plus"} - _EVERYDAY_WORDS
 _WORD = re.compile(r"\w+")
 _PLUS = re.compile(r"plus(?<!\wplus)\x20?(?=[0-9])")
 
@@ -64,6 +65,9 @@ _DOMAIN = re.compile(rf"(?:[a-z0-9-]++(?:\.|{_BARE_DOT})){{1,8}}[a-z]{{2,}}\b")
 _SPELLED_DOT = re.compile(_BARE_DOT)
 _SPELLED_DOT_IN_NUMBER = re.compile(rf"{_BARE_DOT}(?=[0-9])")
 _HANDLE = re.compile(r"[a-z][._0-9][a-z0-9._]*(?<![._])\Z")
+_DOTTED_NAME = re.compile(rf"(?<=[a-z0-9])(?:{_BARE_DOT}[a-z0-9._+-]++)++\Z")
+# How far before an "at" the name of an address may begin.
+_NAME_REACH = 64
 # Common top-level domains that are not everyday words as well.
 _FAMILIAR_ENDING = re.compile(r"\b(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|ch|nl)\Z")
 
@@ -82,7 +86,7 @@ def spelled_digits(text: str) -> Iterator[Edit]:
     text, previous_end = _lower(text), None
     for match in _DIGIT_NAME.finditer(text):
         nearby = text[max(0, match.start() - 24) : match.end() + 24]
-        if match[0] == _ARTICLE and _NUMBER_WORDS.isdisjoint(_WORD.findall(nearby)):
+        if match[0] in _EVERYDAY_WORDS and _NUMBER_WORDS.isdisjoint(_WORD.findall(nearby)):
             continue
         if previous_end and _BETWEEN_DIGITS.fullmatch(text, previous_end, match.start()):
             yield previous_end, match.start(), ""
@@ -100,7 +104,7 @@ def bracketed_signs(text: str) -> Iterator[Edit]:
 
 
 def spelled_addresses(text: str) -> Iterator[Edit]:
-    """Write "jo at example dot org" with signs, but leave "look at example.org" alone.
+    """Write "jo dot li at example dot org" with signs, but leave "look at example.org" alone.
 
     A bare "at" is a sign only after a name such as "jo.81", or before a spelled familiar domain.
     """
@@ -110,8 +114,14 @@ def spelled_addresses(text: str) -> Iterator[Edit]:
         if not domain:
             continue
         dots = list(_SPELLED_DOT.finditer(text, *domain.span()))
-        is_handle = _HANDLE.search(text, max(0, sign.start() - 64), sign.start())
+        reach = max(0, sign.start() - _NAME_REACH)
+        is_handle = _HANDLE.search(text, reach, sign.start())
         if "@" in sign[0] or is_handle or (dots and _FAMILIAR_ENDING.search(domain[0])):
+            if name := _DOTTED_NAME.search(text, max(done, reach), sign.start()):
+                # "point" and its like are everyday words, unless the domain has them too.
+                spellings = {" dot ", *(dot[0] for dot in dots)}
+                in_name = _SPELLED_DOT.finditer(text, *name.span())
+                yield from ((*dot.span(), ".") for dot in in_name if dot[0] in spellings)
             if sign[0] != "@":
                 yield *sign.span(), "@"
             yield from ((*dot.span(), ".") for dot in dots)

@@ -63,6 +63,8 @@ def detect(text: str) -> list[Span]:
         Span(kind, *normalised.source_span(start, end), plain=False)
         for kind, start, end in _matches(normalised.text, detectors)
     ]
+    if normalised.text is not text:
+        spans += _spelled_phones(normalised)
 
     covered = {kind: bytearray(len(text)) for kind in {span.kind for span in spans}}
     kept = []
@@ -86,6 +88,14 @@ def _matches(text: str, detectors: Sequence[_Detector]) -> Iterator[tuple[str, i
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
 
 
+def _spelled_phones(normalised: Normalised) -> Iterator[Span]:
+    """Digits without a country code could be any number, unless they were mostly spelled out."""
+    for kind, start, end in _matches(normalised.text, [_LOCAL_PHONE]):
+        first, last = normalised.source_span(start, end)
+        if last - first >= 2 * (end - start):
+            yield Span(kind, first, last, plain=False)
+
+
 def _is_ip_address(found: str) -> bool:
     parts = [part.lstrip("0") for part in found.split(".")]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
@@ -101,17 +111,25 @@ def _is_phone(found: str) -> bool:
     return 9 <= sum(map(str.isdigit, found)) <= 15
 
 
+def _is_local_phone(found: str) -> bool:
+    """Counting up or down, saying a word over and over, and card numbers are left out."""
+    digits = "".join(filter(str.isdigit, found))
+    is_recital = digits in "01234567890 09876543210" or len(set(digits)) < 3
+    return _is_phone(digits) and not is_recital and not _is_card(digits)
+
+
 _DIGIT_OR_AT = re.compile("[0-9@]")
 _NAME = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
 _FOUR = "[0-9]{4}"
+_GROUPED_DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 
 # The look-behinds and possessive repeats change no match. They keep a long run of letters or digits
 # from being tried again at each of its characters.
 _BASE_DETECTORS = (
     _Detector("email", regex.compile(rf"(?:\G|(?<!{_NAME})){_NAME}++@{_LABEL}(?:\.{_LABEL})++")),
     _Detector("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip_address),
-    _Detector("card", re.compile(r"[0-9](?:[\x20-]?[0-9])++"), _is_card),
+    _Detector("card", _GROUPED_DIGITS, _is_card),
     _Detector("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _is_phone),
 )
 
@@ -121,3 +139,5 @@ _SHAPE_DETECTORS = (
     _Detector("card", re.compile(rf"\b{_FOUR}([\x20-]?){_FOUR}\1{_FOUR}\1{_FOUR}\b"), _is_card),
     _Detector("phone", re.compile(r"(?:\+[0-9]{1,3}\x20?)?\([0-9]{3}\)\x20?[0-9]{3}-[0-9]{4}\b")),
 )
+
+_LOCAL_PHONE = _Detector("phone", _GROUPED_DIGITS, _is_local_phone)

@@ -72,6 +72,9 @@ def test_offsets_lead_back_in_order_to_the_source(text):
         ("email", "jo at example dot com"),
         ("email", "jo.81 at mail.example.org"),
         ("email", "jo @ example.org"),
+        ("email", "jo dot m dot li at example dot com"),
+        ("email", "jo DOT li [at] example.org"),
+        ("email", "jo point li arobase exemple point fr"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
         ("email", "jо@exаmple.\u200borg"),
         ("ip", "one nine two dot zero dot two dot one"),
@@ -79,6 +82,8 @@ def test_offsets_lead_back_in_order_to_the_source(text):
         ("card", "four one one one 1111 1111 １１１１"),
         ("card", "vier eins eins eins-1111-1111-1111"),
         ("phone", "plus one, two zero two, five five five, zero one four three"),
+        ("phone", "two oh two, five five five, oh one four three"),
+        ("phone", "null drei null zwei drei eins zwei fünf 000"),
         ("phone", "+١ ٢٠٢ ٥٥٥ ٠١٤٣"),
     ],
 )
@@ -95,6 +100,9 @@ def test_a_span_covers_exactly_the_disguise(kind, disguised):
         "it is over. at example.org there is more",
         "we met at some point later, at one or two",
         "version 1.2.3 of 300.1.1.1 costs 1234 5678 9012 3456",
+        "count with me: one two three four five six seven eight nine",
+        "dos dos dos dos dos dos dos dos dos dos",
+        "oh, order 2025550143 took two days",
         "Привет, это обычный текст.",
     ],
 )
@@ -107,13 +115,17 @@ def test_an_article_is_a_digit_only_among_spelled_digits():
     assert detect("+33 un neuf neuf 00 12 34") == [("phone", 0, 25, False)]
 
 
+def test_an_everyday_word_before_an_address_is_no_part_of_its_name():
+    assert detect("at some point jo at example dot com") == [("email", 14, 35, False)]
+
+
 def test_identifiers_next_to_each_other_are_all_found():
     text = "+1 (202) 555-0143 4111111111111111 192.0.2.1"
     assert [span.kind for span in detect(text)] == ["ip", "card", "phone"]
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "1", "1 ", "0.", "+1(", "a@", "a.", " at a dot", "one ", "７"]
+    "unit", ["a", "1", "1 ", "0.", "+1(", "a@", "a.", " at a dot", "a dot a@a.", "one ", "７"]
 )
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
