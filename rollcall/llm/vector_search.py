@@ -34,14 +34,17 @@ SHARD_NUMBERS = 2**21
 BLOCK_NUMBERS = 2**19
 ANNULUS_VECTORS = 256
 
+# A score beyond this, in either direction, is reported as this.
+MAX_SCORE = 2**63 - 2
+
 _QUERIES_AT_ONCE = 512
-_NO_SCORE = np.iinfo(np.int64).min + 1
+_NO_SCORE = -MAX_SCORE - 1
 
 
 def quantise(vector: Column, scale: int = 1024) -> Column:
-    """floor(scale * x) for each component, or null if one is null or not finite."""
+    """floor(scale * x) for each component, or null if one is null or has no 64-bit value."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    usable = F.forall(scaled, lambda x: F.abs(x) < 2.0**62)
+    usable = F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
     return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
 
 
@@ -58,9 +61,9 @@ class PivotIndex:
     """An index of rows (`vec_id`, `vector`) whose vectors are arrays of integers.
 
     The same holds for indexed rows and for queries: a row takes no part if its id, its vector or a
-    component is null, or if its squared length reaches 2**62, as scores could then overflow. Of
-    rows that share an id, the greatest vector stands for all. Short vectors are filled up with
-    zeros. Other columns are ignored, and an empty table finds nothing.
+    component is null. Of rows that share an id, the greatest vector stands for all. Short vectors
+    are filled up with zeros, and scores are exact up to `MAX_SCORE`. Other columns are ignored, and
+    an empty table finds nothing.
     """
 
     def __init__(self, vectors: DataFrame):
@@ -126,9 +129,8 @@ class PivotIndex:
 
 def _usable(rows: DataFrame, key: str) -> DataFrame:
     typed = rows.select(F.col(key).cast("bigint"), F.col("vector").cast("array<bigint>"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    fitting = typed.where(F.col(key).isNotNull() & (square < 2.0**62))
-    return fitting.groupBy(key).agg(F.max("vector").alias("vector"))
+    complete = typed.where(F.col(key).isNotNull() & F.forall("vector", F.isnotnull))
+    return complete.groupBy(key).agg(F.max("vector").alias("vector"))
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -149,9 +151,15 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact inner products. Floating point is far faster, and exact while sums stay under 2**53."""
-    if _squares(queries).max(initial=0) * _squares(vectors).max(initial=0) < 2.0**104:
+    query_squares, squares = _squares(queries), _squares(vectors)
+    if query_squares.max(initial=0) * squares.max(initial=0) < 2.0**104:
         return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
-    return queries @ vectors.T
+    scores = queries @ vectors.T
+    may_overflow = np.outer(query_squares, squares) >= 2.0**124
+    for row, column in np.argwhere(may_overflow):
+        exact = queries[row].astype(object) @ vectors[column].astype(object)
+        scores[row, column] = max(-MAX_SCORE, min(exact, MAX_SCORE))
+    return scores
 
 
 def _ceilings(queries: np.ndarray, pivots: np.ndarray, rings: dict[str, np.ndarray]) -> np.ndarray:
@@ -160,7 +168,8 @@ def _ceilings(queries: np.ndarray, pivots: np.ndarray, rings: dict[str, np.ndarr
     to_pivot = _distances(queries, pivots[used])[:, pivot_of_ring]
     gap = np.maximum(np.maximum(to_pivot - rings["outer"], rings["inner"] - to_pivot), 0)
     squares = _squares(queries)[:, None] + rings["square"]
-    return (squares - gap**2) / 2 + 1e-6 * (squares + to_pivot**2 + rings["outer"] ** 2)
+    rounding = 1e-6 * (squares + to_pivot**2 + rings["outer"] ** 2)
+    return np.maximum((squares - gap**2) / 2 + rounding, -MAX_SCORE)
 
 
 def _fit_pivots(sample: np.ndarray, count: int, steps: int = 8) -> np.ndarray:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.llm import vector_search
-from rollcall.llm.vector_search import PivotIndex, quantise
+from rollcall.llm.vector_search import MAX_SCORE, PivotIndex, quantise
 
 
 def table(spark, rows):
@@ -20,7 +20,7 @@ def brute_force(queries, rows, k):
     found = []
     for query_id, query in queries:
         scored = [
-            (-sum(a * b for a, b in zip(query, vector)), vec_id)
+            (-max(-MAX_SCORE, min(sum(a * b for a, b in zip(query, vector)), MAX_SCORE)), vec_id)
             for vec_id, vector in rows
             if vec_id != query_id
         ]
@@ -57,7 +57,8 @@ def test_clusters_let_queries_skip_most_shards(spark, small_blocks):
 
 def test_odd_rows_have_their_defined_results(spark):
     usable = [(1, [2**30 + 1, 1]), (2, [2**30 + 3]), (3, []), (4, [1, 2, 3]), (5, [0, 0])]
-    unusable = [(None, [1]), (6, None), (7, [1, None]), (8, [2**31]), (4, [1, 2, 3]), (4, [0, 9])]
+    usable += [(8, [2**31]), (9, [2**62, 1 - 2**62]), (10, [2**40, 2**40]), (11, [-(2**63)])]
+    unusable = [(None, [1]), (6, None), (7, [1, None]), (4, [1, 2, 3]), (4, [0, 9])]
     clashing = {"score": F.lit("x"), "shard": F.lit("x")}
     vectors = table(spark, usable + unusable).withColumns(clashing)
     found = PivotIndex(vectors).search(as_queries(vectors))
