@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.columns import named
 from rollcall.functions.text import compose_accents, email_domain, shape, trim_space
-from rollcall.operators.skew import Lookup, salted_join
+from rollcall.operators.skew import Lookup, salted_join, with_group_aggregates
 from rollcall.sources.scratch import materialize
 
 # Prefixes are hashed in steps of this many characters, so that a long text is not read once each.
@@ -15,20 +15,23 @@ _STRIDE = 128
 
 
 def contact_formats(users: DataFrame, fields: Sequence[str] = ("post_code", "phone")) -> DataFrame:
-    """The shapes that `fields` take in each country, their shares, and which one is usual."""
+    """The shapes that `fields` take in each country, their shares, and which one is usual.
+
+    Free text has nearly as many shapes as values, so a country with very many is split over tasks.
+    """
     counts = (
         users.select("country", *(shape(name).alias(name) for name in fields))
         .unpivot("country", list(fields), "field_name", "shape")
         .groupBy("country", "field_name", "shape")
         .agg(F.count("*").alias("row_count"))
     )
-    peers = Window.partitionBy("country", "field_name")
-    usual = F.min(F.when(F.col("shape") != "", _by_popularity("shape"))).over(peers)["value"]
-    return counts.withColumns(
-        {
-            "row_share": F.col("row_count") / F.sum("row_count").over(peers),
-            "is_usual": F.coalesce(F.col("shape") == usual, F.lit(False)),
-        }
+    # As one struct, the key is not null even where the country is.
+    keyed = materialize(counts, "shapes").withColumn("peers", F.struct("country", "field_name"))
+    usual = F.min(F.when(F.col("shape") != "", _by_popularity("shape")))
+    return with_group_aggregates(keyed, ["peers"], total=F.sum("row_count"), usual=usual).select(
+        *counts.columns,
+        (F.col("row_count") / F.col("total")).alias("row_share"),
+        F.coalesce(F.col("shape") == F.col("usual.value"), F.lit(False)).alias("is_usual"),
     )
 
 

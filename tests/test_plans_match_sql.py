@@ -13,6 +13,7 @@ PLANS = {name: plan for name, plan in all_plans().items() if plan.sql}
 # The plans that take another path once keys are crowded or tables too large to broadcast.
 SIZE_DEPENDENT = [
     "batch_quality_gate",
+    "contact_format_profile",
     "dedupe_landed_users",
     "email_domain_typos",
     "ingest_from_latest_offsets",
