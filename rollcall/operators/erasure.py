@@ -21,6 +21,12 @@ def latest_requests(requests: DataFrame) -> Lookup:
     return Lookup(latest.dropna(), ["requester"])
 
 
+def requests_concerning(records: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests made by the owners of some records. A few owners are sent to the requests."""
+    owners = Lookup(records.select(requester().alias("requester")).distinct(), ["requester"])
+    return owners.join(requests.withColumn("requester", requester()), "left_semi").drop("requester")
+
+
 def with_coverage(records: DataFrame, requests: Lookup) -> DataFrame:
     """Add `covered`: the record's owner has asked, and the record is undated or not newer."""
     joined = requests.join(records.withColumn("requester", requester()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.operators.erasure import latest_requests, with_coverage
+from rollcall.operators.erasure import latest_requests, requests_concerning, with_coverage
 from rollcall.schemas import USER_FIELDS
 from rollcall.sources.loads import Batch, LoadTable, RowSink, UserTable
 from rollcall.sources.rewrites import remove_rows
@@ -24,8 +24,9 @@ def start_enforced_landing(
 ) -> StreamingQuery:
     """Land the `events` that no request so far covers, and remove those that a new one does.
 
-    Requests never expire, and are kept with the saved progress. Only a batch that brings requests
-    looks at the landed rows. It reads two columns, and rewrites the parts that hold a covered row.
+    Requests never expire, and are kept with the saved progress. A batch scans them, but sums up
+    only those of its own people. Only a batch that brings requests looks at the landed rows. It
+    reads two columns, and rewrites the parts that hold a covered row.
     """
     remembered = LoadTable(events.sparkSession, f"{progress.location}/requests", _REQUEST)
 
@@ -42,7 +43,8 @@ def start_enforced_landing(
         with cached(rows):
             removed = apply_requests(rows.where("is_request"), batch)
             arrivals = rows.where("NOT is_request").select(*USER_FIELDS)
-            judged = with_coverage(arrivals, latest_requests(remembered.read()))
+            asked = latest_requests(requests_concerning(arrivals, remembered.read()))
+            judged = with_coverage(arrivals, asked)
             users.append(judged.where("NOT covered"), batch.load_id)
             counts = judged.agg(
                 F.count_if("covered").alias("rows_kept_out"),

@@ -20,6 +20,7 @@ SIZE_DEPENDENT = [
     "recover_consumer_position",
     "repair_dead_letters",
     "replay_dead_letters",
+    "stream_enforce_erasures",
     "stream_flag_known_people",
     "stream_match_dead_letters",
     "stream_signup_bursts",
