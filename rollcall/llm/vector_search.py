@@ -5,10 +5,11 @@ Vectors are keyed by their nearest pivot and their distance to it, and that orde
 the triangle inequality a query is at least some `gap` away from all of an annulus, so none of its
 vectors scores more than (|q|² + |x|² - gap²) / 2.
 
-A query is sent only to the shards that may beat what it scores in a sample. There it expands the
-annuli from the most promising one on, and stops when none can reach its k-th score. The sample and
-the pivots decide how much is skipped, never what is found. On vectors without clusters little can
-be skipped, and the search costs as much as multiplying all blocks.
+A query is sent only to the shards that may beat what it scores in a sample, and a shard is copied
+once for each block of its own visitors. There a query expands the annuli from the most promising
+one on, and stops when none can reach its k-th score. The sample and the pivots decide how much is
+skipped, never what is found. On vectors without clusters little can be skipped, and the search
+costs as much as multiplying all blocks.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.sampling import bounded_sample
 from rollcall.llm.staging import staged
+from rollcall.operators.skew import Lookup
 from rollcall.sources.scratch import materialize, materialize_counted
 
 # The sample that pivots are fitted on holds at most this many vectors and this many numbers.
@@ -94,12 +96,7 @@ class PivotIndex:
 
         Ties go to the smaller id. The row whose id equals the query's is no candidate.
         """
-        usable, count = materialize_counted(_usable(queries, "query_id"), "queries")
-        blocks = max(1, ceil(count * self.width / BLOCK_NUMBERS))
-        block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
-        visits = self.route(usable, k).withColumn("block", block)
-        each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        shards = self.entries.withColumn("block", each_block)
+        visits, shards = self.deal_blocks(self.route(queries, k))
         pivots = self._directory.pivots
 
         def search_shard(visitors: pa.Table, shard: pa.Table) -> pa.Table:
@@ -121,10 +118,21 @@ class PivotIndex:
                     some = batch.slice(first, _QUERIES_AT_ONCE)
                     yield _route(some, _Directory(*directory.value), k)
 
-        routed = queries.select("query_id", "vector").mapInArrow(
+        routed = _usable(queries, "query_id").mapInArrow(
             route_all, "query_id bigint, vector array<bigint>, floor bigint, shards array<int>"
         )
-        return routed.withColumn("shard", F.explode("shards")).drop("shards")
+        return materialize(routed, "routes").withColumn("shard", F.explode("shards")).drop("shards")
+
+    def deal_blocks(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give each visit a `block` of its shard, and each block a copy of the shard's entries."""
+        needed = F.ceil(F.count("*") * self.width / BLOCK_NUMBERS).alias("blocks")
+        demand = Lookup(visits.groupBy("shard").agg(needed), ["shard"])
+        drawn = F.pmod(F.xxhash64("query_id"), F.col("blocks"))
+        each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        return (
+            demand.join(visits, "inner").withColumn("block", drawn).drop("blocks"),
+            demand.join(self.entries, "inner").withColumn("block", each).drop("blocks"),
+        )
 
 
 def _usable(rows: DataFrame, key: str) -> DataFrame:

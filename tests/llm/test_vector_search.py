@@ -54,6 +54,12 @@ def test_clusters_let_queries_skip_most_shards(spark, small_blocks):
     shards = index.entries.select("shard").distinct().count()
     assert index.route(queries, 5).count() < 20 * shards / 3
 
+    # Shards without visitors stay where they are, and the others are not copied for every block.
+    assert index.deal_blocks(index.route(queries.limit(1), 5))[1].count() < len(rows) / 3
+    _, copies = index.deal_blocks(index.route(as_queries(table(spark, rows)), 5))
+    all_blocks = vectors.size / vector_search.BLOCK_NUMBERS
+    assert copies.count() < all_blocks * len(rows) / 3
+
 
 def test_odd_rows_have_their_defined_results(spark):
     usable = [(1, [2**30 + 1, 1]), (2, [2**30 + 3]), (3, []), (4, [1, 2, 3]), (5, [0, 0])]
