@@ -53,6 +53,12 @@ def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     assert unpack(ids[0].as_py()) == library(name)(text)
 
 
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
+def test_an_encoder_knows_how_many_ids_there_are(spark, name):
+    size = Tokenizer.from_file(tokenizer_file(name)).get_vocab_size()
+    assert load_encoder(spark, tokenizer_file(name), END_ID).id_count == size
+
+
 def test_odd_rows_come_back_in_order_although_every_writer_fails_once(
     spark, encoder, expected, tmp_path
 ):
