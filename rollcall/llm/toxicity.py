@@ -174,19 +174,19 @@ def _fit_voters(texts: DataFrame, known: DataFrame, panel: Panel) -> LabelModel:
 
 
 def _first_with_at_most(examples: DataFrame, words: int) -> pa.Table:
-    """Collect examples of a bounded sample, in random order, until they have so many words."""
+    """Draw examples of a bounded sample until they have so many words, and collect them by id."""
     sizes = examples.select("doc_id", F.size("evidence.words").alias("words"))
     so_far = F.sum("words").over(Window.orderBy(F.xxhash64("doc_id")))
     fitting = sizes.withColumn("words", so_far).where(F.col("words") <= words)
-    return examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
+    return examples.join(F.broadcast(fitting), "doc_id", "left_semi").orderBy("doc_id").toArrow()
 
 
 def _fit_classifier(examples: pa.Table, panel: Panel, label_model: LabelModel) -> np.ndarray:
     prior = np.zeros(WORD_FEATURES + len(panel.evidence(pa.array([""]))[0]["cues"]))
     prior[WORD_FEATURES] = _PRIOR_BIAS
-    order, blocks = pc.sort_indices(examples["doc_id"]), []
-    for first in range(0, len(order), _EXAMPLES_AT_ONCE):
-        block = examples.take(order.slice(first, _EXAMPLES_AT_ONCE))
+    blocks = []
+    for first in range(0, len(examples), _EXAMPLES_AT_ONCE):
+        block = examples.slice(first, _EXAMPLES_AT_ONCE)
         evidence, labels = block["evidence"].combine_chunks(), block["label"].to_numpy()
         inferred = label_model.posterior(panel.unpack(evidence.field("votes").to_numpy()))
         blocks.append((_features(evidence), np.where(np.isnan(labels), inferred, labels)))
